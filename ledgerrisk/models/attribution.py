@@ -3,10 +3,9 @@
 A leaf's share in the game is its value times one factor per feature on its path: whether the wallet
 passes that feature's splits if the feature is known, and the share of the fitting rows that did if it is
 not. So a leaf's Shapley values depend on the wallet only through one bit per feature. They are tabulated
-once for all bit patterns, and explaining a wallet is one lookup per leaf.
+once for all bit patterns. Wallets that answer all of a tree's splits alike share one lookup per leaf.
 """
 
-from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -14,37 +13,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerrisk.functions.sql import exprs
 from ledgerrisk.functions.wording import reason_sentence, strongest_features
-from ledgerrisk.models.trees import Tree, over_features
+from ledgerrisk.models.trees import LEAF, Tree, over_features
 from ledgerrisk.schemas import FEATURES
 
+# Pads short paths. Everything passes it, so it changes no Shapley value and its own is 0.
+_NO_CONDITION = (0, -np.inf, np.inf, 1.0)
+
 
 class _Leaves(NamedTuple):
-    """All leaves with the same number of distinct features on their path, one row each."""
+    """A tree's leaves, indexed by leaf and by the place of a feature on the leaf's path."""
 
     features: np.ndarray
     above: np.ndarray
     at_most: np.ndarray
-    shapley: np.ndarray
+    shapley_by_pattern: np.ndarray
 
 
 def with_attributions(features: DataFrame, classifier: list[Tree]) -> DataFrame:
     """Add ``base_value`` and one attribution per feature, in feature order, that sum to the log-odds."""
-    base_value, groups = _tabulate(classifier)
+    base_value = sum(
+        float((tree.leaf_value * tree.cover)[tree.feature == LEAF].sum() / tree.cover[0]) for tree in classifier
+    )
+    tables = [(tree, _tabulate(tree)) for tree in classifier if tree.feature[0] != LEAF]
 
     def attribute(values: np.ndarray) -> pa.Array:
-        totals = np.zeros_like(values)
-        for group in groups:
-            for on_path, above, at_most, shapley in zip(*group):
-                pattern = np.zeros(values.shape[1], np.int16)
-                for bit, feature in enumerate(on_path):
-                    passes = (values[feature] > above[bit]) & (values[feature] <= at_most[bit])
-                    pattern += passes * np.int16(1 << bit)
-                pattern = pattern.astype(np.intp)
-                for feature, by_pattern in zip(on_path, shapley):
-                    totals[feature] += by_pattern[pattern]
-        offsets = np.arange(0, totals.size + 1, len(totals), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, totals.T.ravel())
+        totals = np.zeros(values.T.shape)
+        for tree, leaves in tables:
+            groups, examples = _alike_wallets(tree, values)
+            totals += _look_up(leaves, values[:, examples]).take(groups, axis=0)
+        offsets = np.arange(0, totals.size + 1, len(values), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, totals.ravel())
 
     return features.withColumns(
         {"base_value": F.lit(base_value), "attributions": over_features(attribute, "array<double>")}
@@ -68,21 +68,52 @@ def with_reasons(features: DataFrame, classifier: list[Tree]) -> DataFrame:
     )
 
 
-def _tabulate(trees: list[Tree]) -> tuple[float, list[_Leaves]]:
-    """The model's expected output, and the lookup tables of all leaves below a split."""
-    base_value, by_width = 0.0, defaultdict(list)
-    for tree in trees:
-        for path in tree.paths():
-            value = tree.leaf_value[path[-1]]
-            base_value += float(value * tree.cover[path[-1]] / tree.cover[0])
-            if conditions := _conditions(tree, path):
-                by_width[len(conditions)].append((value, conditions))
-    groups = []
-    for leaves in by_width.values():
-        values, conditions = map(np.array, zip(*leaves))
-        features, above, at_most, shares = np.moveaxis(conditions, 2, 0)
-        groups.append(_Leaves(features.astype(int), above, at_most, values[:, None, None] * _shapley(shares)))
-    return base_value, groups
+def influence_by_label(features: DataFrame, classifier: list[Tree]) -> DataFrame:
+    """Per label and feature: the mean attribution, its mean size, and how often the feature is a reason."""
+    names = ", ".join(f"'{name}', attributions[{i}]" for i, name in enumerate(FEATURES))
+    rows = with_reasons(features, classifier).selectExpr(
+        "wallet_label", "drivers", f"stack({len(FEATURES)}, {names}) AS (feature, attribution)"
+    )
+    return rows.groupBy("wallet_label", "feature").agg(
+        *exprs(
+            "count(*) AS wallets",
+            "avg(attribution) AS mean_attribution",
+            "avg(abs(attribution)) AS mean_abs_attribution",
+            "avg(int(array_contains(drivers, feature))) AS reason_share",
+        )
+    )
+
+
+def _alike_wallets(tree: Tree, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group a batch by its answers to all splits: each wallet's group, and one wallet of each group."""
+    splits, groups = np.flatnonzero(tree.feature != LEAF), np.zeros(values.shape[1], np.int64)
+    for first in range(0, len(splits), 32):
+        for node in splits[first : first + 32]:
+            groups += groups + (values[tree.feature[node]] <= tree.threshold[node])
+        groups = pa.array(groups).dictionary_encode().indices.to_numpy().astype(np.int64)
+    examples = np.empty(groups.max(initial=-1) + 1, np.int64)
+    examples[groups] = np.arange(len(groups))
+    return groups, examples
+
+
+def _look_up(leaves: _Leaves, values: np.ndarray) -> np.ndarray:
+    """One tree's attributions, with a row per wallet and a column per feature."""
+    on_path = values.T[:, leaves.features]
+    wallets, leaf_count, width = on_path.shape
+    patterns = ((on_path > leaves.above) & (on_path <= leaves.at_most)) @ (1 << np.arange(width))
+    shares = leaves.shapley_by_pattern[np.arange(leaf_count), :, patterns]
+    cells = np.arange(wallets)[:, None, None] * len(values) + leaves.features
+    return np.bincount(cells.ravel(), shares.ravel(), values.size).reshape(values.T.shape)
+
+
+def _tabulate(tree: Tree) -> _Leaves:
+    paths = list(tree.paths())
+    conditions = [_conditions(tree, path) for path in paths]
+    width = max(map(len, conditions))
+    padded = np.array([listed + [_NO_CONDITION] * (width - len(listed)) for listed in conditions])
+    features, above, at_most, shares = np.moveaxis(padded, 2, 0)
+    worth = tree.leaf_value[[path[-1] for path in paths]]
+    return _Leaves(features.astype(int), above, at_most, worth[:, None, None] * _shapley(shares))
 
 
 def _conditions(tree: Tree, path: tuple[int, ...]) -> list[tuple[int, float, float, float]]:

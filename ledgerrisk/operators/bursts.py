@@ -1,17 +1,20 @@
 """Each sender's busiest day.
 
-A sliding window per wallet would sort all sends of a busy wallet in one task. Instead time is cut
-into slots, a fixed number per window. The window that opens at a send covers the whole slots from
-its own onwards, less the earlier sends of its own slot, plus the sends of the slot in which it
-closes, up to the same offset. Those two corrections need only two slots in a task, and the whole
-slots need one row per slot, however many payments there are.
+An ordinary wallet's sends are sorted once, and a window's count is the difference of two running counts.
+
+A hot wallet must not be sorted in one task, so its time is cut into slots, a fixed number per window.
+The window that opens at a send covers the whole slots from its own onwards, less the earlier sends of its
+own slot, plus the sends of the slot in which it closes, up to the same offset. Those two corrections need
+only two slots in a task, and the whole slots need one row per slot, however many payments there are.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerrisk.defaults import BURST_WINDOW_SECONDS
 from ledgerrisk.functions.numbers import rounded_fraction
 from ledgerrisk.functions.sql import exprs
+from ledgerrisk.operators.skew import HotKeys, hot_keys
 
 _SLOTS_PER_WINDOW = 100
 
@@ -19,25 +22,48 @@ _SLOTS_PER_WINDOW = 100
 BURST_RATIO = f"if(sends = 1, 0D, {rounded_fraction('busiest_sends', 'sends', decimals=4)}) AS burst_ratio"
 
 
-def send_counts(payments: DataFrame) -> DataFrame:
-    """The number of sends per wallet and instant, the latter in microseconds."""
-    return payments.groupBy(*exprs("src_wallet AS wallet", "unix_micros(timestamp) AS instant")).agg(
-        *exprs("count(*) AS sends")
+def burst_ratios(payments: DataFrame, window_seconds: int = BURST_WINDOW_SECONDS) -> DataFrame:
+    """Each sender's busiest window and the share of its sends that fall in it."""
+    return busiest_windows(payments, hot_keys(payments, "src_wallet"), window_seconds).selectExpr("*", BURST_RATIO)
+
+
+def busiest_windows(payments: DataFrame, busy_senders: HotKeys, window_seconds: int) -> DataFrame:
+    """Per sender: its sends, the most of them in one window closed at both ends, and its earliest start."""
+    window = window_seconds * 1_000_000
+    sends = payments.selectExpr("src_wallet AS wallet", "unix_micros(timestamp) AS instant")
+    if not busy_senders:
+        return _busiest(_windows_by_wallet(sends, window))
+    is_busy = F.col("wallet").isin(list(busy_senders))
+    ordinary, busy = _windows_by_wallet(sends.where(~is_busy), window), _windows_by_slot(sends.where(is_busy), window)
+    return _busiest(ordinary).union(_busiest(busy))
+
+
+def _busiest(windows: DataFrame) -> DataFrame:
+    """From candidate windows, each with its opening ``instant``, that stand for ``sends`` sends."""
+    best = windows.groupBy("wallet").agg(*exprs("sum(sends) AS sends", "min(struct(-inside AS lack, instant)) AS best"))
+    return best.selectExpr(
+        "wallet", "sends", "-best.lack AS busiest_sends", "timestamp_micros(best.instant) AS busiest_start"
     )
 
 
-def busiest_windows(counts: DataFrame, window_seconds: int = BURST_WINDOW_SECONDS) -> DataFrame:
-    """From ``send_counts``: per wallet its sends, the most in one closed window, and its earliest start."""
-    slot_length = window_seconds * 1_000_000 // _SLOTS_PER_WINDOW
-    slotted = counts.selectExpr(
-        "*",
-        f"pmod(instant, {slot_length}) AS offset",
-        f"(instant - offset) DIV {slot_length} AS own_slot",
+def _windows_by_wallet(sends: DataFrame, window: int) -> DataFrame:
+    up_to = "count(*) OVER (PARTITION BY wallet ORDER BY instant RANGE BETWEEN UNBOUNDED PRECEDING AND {})"
+    inside = f"{up_to.format(f'{window}L FOLLOWING')} - {up_to.format('1 PRECEDING')} AS inside"
+    return sends.selectExpr("*", "1L AS sends", inside)
+
+
+def _windows_by_slot(sends: DataFrame, window: int) -> DataFrame:
+    """The best window that opens in each slot."""
+    slot_length = window // _SLOTS_PER_WINDOW
+    instants = sends.groupBy("wallet", "instant").agg(
+        *exprs(
+            "count(*) AS sends",
+            f"pmod(instant, {slot_length}) AS offset",
+            f"(instant - offset) DIV {slot_length} AS own_slot",
+        )
     )
-    marks = slotted.selectExpr(
-        "*",
-        f"inline(array(struct(own_slot AS slot, true AS opens),"
-        f"             struct(own_slot - {_SLOTS_PER_WINDOW} AS slot, false AS opens)))",
+    marks = instants.selectExpr(
+        "*", f"stack(2, own_slot, true, own_slot - {_SLOTS_PER_WINDOW}, false) AS (slot, opens)"
     )
     corrected = marks.selectExpr(
         "*",
@@ -48,22 +74,12 @@ def busiest_windows(counts: DataFrame, window_seconds: int = BURST_WINDOW_SECOND
     slots = (
         corrected.where("opens")
         .groupBy("wallet", "slot")
-        .agg(*exprs("sum(sends) AS sends", "max(struct(correction, -instant AS earliness)) AS best"))
-    )
-    windows = slots.selectExpr(
-        "*",
-        f"""best.correction + sum(sends) OVER (
-                PARTITION BY wallet ORDER BY slot
-                RANGE BETWEEN CURRENT ROW AND {_SLOTS_PER_WINDOW - 1} FOLLOWING) AS inside""",
-    )
-    busiest = windows.groupBy("wallet").agg(
-        *exprs("sum(sends) AS sends", "max(struct(inside, best.earliness)) AS best")
+        .agg(*exprs("sum(sends) AS sends", "min(struct(-correction AS lack, instant)) AS best"))
     )
-    return busiest.selectExpr(
-        "wallet", "sends", "best.inside AS busiest_sends", "timestamp_micros(-best.earliness) AS busiest_start"
+    return slots.selectExpr(
+        "wallet",
+        "best.instant",
+        "sends",
+        f"""sum(sends) OVER (PARTITION BY wallet ORDER BY slot
+                RANGE BETWEEN CURRENT ROW AND {_SLOTS_PER_WINDOW - 1} FOLLOWING) - best.lack AS inside""",
     )
-
-
-def burst_ratios(payments: DataFrame, window_seconds: int = BURST_WINDOW_SECONDS) -> DataFrame:
-    """Each sender's busiest window and the share of its sends that fall in it."""
-    return busiest_windows(send_counts(payments), window_seconds).selectExpr("*", BURST_RATIO)

@@ -14,6 +14,12 @@ def ip_clusters(uses: DataFrame) -> DataFrame:
     return stage(group_by_shared_values(stage(uses), "wallet", "ip"))
 
 
+def co_spend_clusters(inputs: DataFrame) -> DataFrame:
+    """As ``ip_clusters``, for addresses that fund a transaction together and so were signed by one party."""
+    spends = inputs.selectExpr("input_address AS wallet", "txid").dropna().distinct()
+    return stage(group_by_shared_values(stage(spends), "wallet", "txid"))
+
+
 def named_components(clusters: DataFrame) -> DataFrame:
     """Replace the opaque label by the cluster's smallest address, and add its size."""
     names = clusters.groupBy("cluster").agg(*exprs("min(wallet) AS component", "count(*) AS component_size"))

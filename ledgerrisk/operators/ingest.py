@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ledgerrisk.errors import MissingInputError
 from ledgerrisk.functions.parsing import nan_to_null, port, utc_time
 from ledgerrisk.functions.sql import exprs, union_all
-from ledgerrisk.operators.skew import hot_keys, skew_join
+from ledgerrisk.operators.skew import HOT_NULLS, hot_keys, skew_join
 from ledgerrisk.operators.validation import CLASS_RULES, MONEY_RULES, OBSERVATION_RULES, passes
 from ledgerrisk.schemas import PAYMENTS
 from ledgerrisk.sources.ledger import Ledger
@@ -107,7 +107,7 @@ def impute_amounts(rows: DataFrame, ledger: Ledger) -> DataFrame:
     means = ledger.directory.groupBy(*exprs("address AS src_wallet")).agg(
         *exprs(f"avg({nan_to_null('btc_transacted_mean')}) AS amount_btc")
     )
-    busy_senders = hot_keys(ledger.inputs, "input_address")
+    busy_senders = {**hot_keys(ledger.inputs, "input_address"), **HOT_NULLS}
     imputed = skew_join(rows.drop("amount_btc"), means, "src_wallet", "left", hot_left=busy_senders)
     return imputed.fillna(0.0, "amount_btc")
 

@@ -3,35 +3,31 @@
 In a chain each payment is sent by the previous receiver, no earlier, for at most ``tolerance`` times
 the previous amount, and no wallet sends twice. The search is exact and has no depth limit.
 
-It keeps a table of *runs*, that is, chains described by their first payment and their senders:
-
-* a *tail* is a candidate answer, and can only grow at the front;
-* a *link* also knows its last payment, and waits to be continued at that receiver.
-
-Every chain is a tail, or a link followed by a chain. Each pass continues all links by all runs at their
-receiver, so lengths double and a chain of n payments takes about log2(n) passes. Three things keep
-the table small without losing a chain:
-
-* Runs remember only the senders that could send again outside them, and equal runs merge.
-* Links do not jump over a *hub*, where that would pair every payment in with every payment out.
-  They wait there and are continued by the hub's new tails, pass by pass.
-* A hub offers only the tails that no other tail beats in time, amount and senders at once.
+It works on *runs*: chains described only by their first payment, their last payment and those of their
+senders that a chain could come back to. Runs that agree in all three are merged into the longest.
+A *hub* is a wallet with so many payments in and out that pairing them would be quadratic.
+
+1. Between hubs, open runs are joined to runs. Lengths double, so n hops take about log2(n) passes.
+2. Each hub keeps only the runs from it that no other beats in time, amount and senders at once: about
+   log(n) of n. These *exits* are handed back from hub to hub until no longer one turns up.
+3. Every other run into a hub is continued by that hub's exits.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerrisk.defaults import PEEL_TOLERANCE
 from ledgerrisk.functions.sql import double, exprs, union_all
 from ledgerrisk.operators.activity import legs
-from ledgerrisk.operators.skew import HotKeys, hot_keys, skew_join, slice_of
+from ledgerrisk.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, skew_join, slice_of
 from ledgerrisk.session import HUB_HANDOFFS
-from ledgerrisk.sources.scratch import stage, stage_measured
+from ledgerrisk.sources.scratch import stage, stage_counted, stage_measured
 
-# A run's first payment, and a link's last one. The latter is null in a tail.
-_START = ["wallet", "at_hub", "start_time", "start_amount"]
-_END = ["receiver", "end_time", "end_amount"]
-_IS_LINK, _IS_TAIL = "receiver IS NOT NULL", "receiver IS NULL"
+# A run's first payment. ``follows`` tells whether any payment could come before it.
+_START = ["wallet", "from_hub", "follows", "start_time", "start_amount"]
+# A run's last payment. All null once the run is closed, that is, not to be continued.
+_END = ["receiver", "into_hub", "end_time", "end_amount"]
 
 
 def peel_chain_depths(
@@ -41,15 +37,15 @@ def peel_chain_depths(
 
     ``last_payment`` is a SQL condition on payments; only chains that end in such a payment count.
     """
-    tails = _search(payments, tolerance, last_payment, with_txids=False).select("wallet", "depth")
-    senders = payments.where("amount_btc IS NULL").selectExpr("src_wallet AS wallet", "0L AS depth")
-    return tails.union(senders).groupBy("wallet").agg(*exprs("max(depth) AS peel_chain_depth"))
+    runs = _ChainSearch(payments, tolerance, last_payment).run().select("wallet", "depth")
+    unpriced = payments.where("amount_btc IS NULL").selectExpr("src_wallet AS wallet", "0L AS depth")
+    return runs.union(unpriced).groupBy("wallet").agg(*exprs("max(depth) AS peel_chain_depth"))
 
 
 def peel_chain_traces(payments: DataFrame, wallets: DataFrame, tolerance: float = PEEL_TOLERANCE) -> DataFrame:
     """The payments of one longest chain from each of ``wallets``, one row per hop."""
-    tails = _search(payments, tolerance, last_payment="true", with_txids=True)
-    longest = tails.groupBy("wallet").agg(*exprs("max(struct(depth, txids)) AS chain"))
+    runs = _ChainSearch(payments, tolerance, with_txids=True).run()
+    longest = runs.groupBy("wallet").agg(*exprs("max(struct(depth, txids)) AS chain"))
     hops = longest.join(wallets, "wallet", "left_semi").selectExpr(
         "wallet", "chain.depth", "posexplode(chain.txids) AS (place, txid)"
     )
@@ -59,120 +55,151 @@ def peel_chain_traces(payments: DataFrame, wallets: DataFrame, tolerance: float
     )
 
 
-def _search(payments: DataFrame, tolerance: float, last_payment: str, with_txids: bool) -> DataFrame:
-    """Tails that include a longest chain of every wallet."""
-    priced = payments.where("amount_btc IS NOT NULL")
-    busy_senders, busy_receivers = hot_keys(priced, "src_wallet"), hot_keys(priced, "dst_wallet")
-    pending = _single_payments(priced, last_payment, with_txids, busy_senders)
-    found = []
-    while True:
-        runs, counts = stage_measured(
-            pending,
-            links=f"count_if({_IS_LINK})",
-            new_tails=f"count_if({_IS_TAIL} AND is_new)",
-            hub_runs="count_if(at_hub)",
+@dataclass(frozen=True)
+class _ChainSearch:
+    payments: DataFrame
+    tolerance: float
+    last_payment: str = "true"
+    with_txids: bool = False
+
+    def run(self) -> DataFrame:
+        """Runs that include a longest chain of every wallet."""
+        busy_senders, busy_receivers = (hot_keys(self.payments, end) for end in ("src_wallet", "dst_wallet"))
+        runs, reach_a_hub = self._between_hubs(self._single_payments(busy_senders, busy_receivers))
+        found = [runs]
+        if reach_a_hub:
+            exits = [stage(_unbeaten(runs.where("from_hub"), busy_senders))]
+            bridges, remaining = stage_counted(runs.where("from_hub AND into_hub AND wallet != receiver"))
+            while remaining:
+                longer, remaining = stage_counted(self._merged(self._continued(bridges, exits[-1], busy_receivers)))
+                found.append(longer)
+                exits.append(stage(_unbeaten(longer, busy_senders)))
+            entries = runs.where("into_hub AND NOT from_hub")
+            found.append(self._continued(entries, union_all(exits), busy_receivers))
+        return union_all(found).where("may_end")
+
+    def _single_payments(self, busy_senders: HotKeys, busy_receivers: HotKeys) -> DataFrame:
+        """Every payment as a run, already closed if its receiver has no payment that could come next."""
+        priced = self.payments.where("amount_btc IS NOT NULL").selectExpr(
+            "txid",
+            "src_wallet",
+            "dst_wallet",
+            "unix_micros(timestamp) AS time",
+            "amount_btc AS amount",
+            f"{self.last_payment} AS may_end",
         )
-        found.append(runs.where(f"{_IS_TAIL} AND is_new"))
-        if not (counts["links"] and counts["new_tails"]):
-            return union_all(found)
-        pending = _next_runs(runs, tolerance, bool(counts["hub_runs"]), busy_senders, busy_receivers)
-
-
-def _single_payments(priced: DataFrame, last_payment: str, with_txids: bool, busy: HotKeys) -> DataFrame:
-    """Every payment as a tail and, unless it is a self-payment, as a link."""
-    profiles = legs(priced).groupBy(*exprs("wallet AS src_wallet")).agg(
+        profiles = _wallet_profiles(priced)
+        for end, name, busy in (("src_wallet", "src", busy_senders), ("dst_wallet", "dst", busy_receivers)):
+            described = profiles.selectExpr(f"wallet AS {end}", f"struct(* EXCEPT (wallet)) AS {name}")
+            priced = skew_join(priced, described, end, "left", busy)
+        return priced.selectExpr(
+            "src_wallet AS wallet",
+            "coalesce(src.is_hub, false) AS from_hub",
+            f"coalesce({self._hands_off('src.first_in', 'src.most_in', 'time', 'amount')}, false) AS follows",
+            "time AS start_time",
+            "amount AS start_amount",
+            f"src_wallet != dst_wallet AND {self._hands_off('time', 'amount', 'dst.last_out', 'dst.least_out')}"
+            " AS is_open",
+            *(
+                f"if(is_open, {value}, NULL) AS {name}"
+                for name, value in zip(_END, ("dst_wallet", "dst.is_hub", "time", "amount"))
+            ),
+            "if(src.may_recur, array(src_wallet), array()) AS senders",
+            "may_end",
+            "1L AS depth",
+            *(["array(txid) AS txids"] if self.with_txids else []),
+        ).drop("is_open")
+
+    def _between_hubs(self, pending: DataFrame) -> tuple[DataFrame, bool]:
+        """All runs that pass through no hub, and whether any of them leads into one.
+
+        The open runs of a pass are all equally long. Continued by each other they give the next pass's open
+        runs, and continued by the closed form of the shorter ones they give every length in between.
+        """
+        passes, reach_a_hub = [], False
+        while True:
+            runs, counts = stage_measured(pending, growing="count_if(NOT into_hub)", at_hubs="count_if(into_hub)")
+            offers = union_all([runs, *(_closed(shorter, "NOT into_hub") for shorter in passes)])
+            passes.append(runs)
+            reach_a_hub = reach_a_hub or counts["at_hubs"] > 0
+            if not counts["growing"]:
+                return union_all(passes), reach_a_hub
+            # No salt is needed: a busy wallet that is no hub has no hand-off at all, and so no rows here.
+            longer = self._continued(runs.where("NOT into_hub"), offers.where("NOT from_hub"), NO_HOT_KEYS)
+            pending = self._merged(longer) if len(passes) > 1 else longer
+
+    def _hands_off(self, time: str, amount: str, next_time: str, next_amount: str) -> str:
+        return f"({next_time} >= {time} AND {next_amount} <= {amount} * {double(self.tolerance)})"
+
+    def _continued(self, open_runs: DataFrame, offers: DataFrame, busy_receivers: HotKeys) -> DataFrame:
+        """Each open run followed by each of the ``offers`` that may come next."""
+        renamed = {name: f"next_{name}" for name in offers.columns} | {"wallet": "via"}
+        joined = skew_join(
+            open_runs.withColumnRenamed("receiver", "via"),
+            offers.where("follows").toDF(*renamed.values()),
+            "via",
+            hot_left=busy_receivers,
+            condition=f"""{self._hands_off("end_time", "end_amount", "next_start_time", "next_start_amount")}
+                          AND NOT arrays_overlap(senders, next_senders)""",
+        )
+        return joined.selectExpr(
+            *_START,
+            *(f"next_{name} AS {name}" for name in _END),
+            "concat(senders, next_senders) AS senders",
+            "next_may_end AS may_end",
+            "depth + next_depth AS depth",
+            *(["concat(txids, next_txids) AS txids"] if self.with_txids else []),
+        ).where("may_end OR receiver IS NOT NULL")
+
+    def _merged(self, runs: DataFrame) -> DataFrame:
+        longest = ["max(depth) AS depth"]
+        if self.with_txids:
+            longest.append("max(struct(depth, txids)).txids AS txids")
+        alike = runs.groupBy(*_START, *_END, *exprs("sort_array(senders) AS senders"), "may_end")
+        return alike.agg(*exprs(*longest))
+
+
+def _wallet_profiles(priced: DataFrame) -> DataFrame:
+    """The extremes of what each wallet that both receives and sends takes in and pays out."""
+    limit = HUB_HANDOFFS.get(priced.sparkSession)
+    extremes = legs(priced).groupBy("wallet").agg(
         *exprs(
-            f"double(count_if(sent)) * count_if(NOT sent) > {HUB_HANDOFFS.get(priced.sparkSession)} AS at_hub",
-            "min(if(sent, timestamp, NULL)) AS first_send",
-            "max(if(sent, timestamp, NULL)) AS last_send",
+            f"double(count_if(sent)) * count_if(NOT sent) > {limit} AS is_hub",
+            "min(if(sent, NULL, time)) AS first_in",
+            "max(if(sent, NULL, amount)) AS most_in",
+            "max(if(sent, time, NULL)) AS last_out",
+            "min(if(sent, amount, NULL)) AS least_out",
+            # To send twice in one chain, a wallet has to be paid again after it has sent.
+            "max(if(sent, NULL, time)) >= min(if(sent, time, NULL)) AS may_recur",
         )
     )
-    both = skew_join(priced, profiles, "src_wallet", hot_left=busy).selectExpr(
-        "*", "explode(array(true, false)) AS is_link"
-    )
-    return both.where(f"if(is_link, src_wallet != dst_wallet, {last_payment})").selectExpr(
-        "src_wallet AS wallet",
-        "at_hub",
-        "timestamp AS start_time",
-        "amount_btc AS start_amount",
-        "if(is_link, dst_wallet, NULL) AS receiver",
-        "if(is_link, timestamp, NULL) AS end_time",
-        "if(is_link, amount_btc, NULL) AS end_amount",
-        "array(struct(src_wallet AS wallet, first_send, last_send)) AS senders",
-        "1L AS depth",
-        "true AS is_new",
-        *(["array(txid) AS txids"] if with_txids else []),
-    )
+    return extremes.where("first_in <= last_out")
 
 
-def _next_runs(
-    runs: DataFrame, tolerance: float, has_hubs: bool, busy_senders: HotKeys, busy_receivers: HotKeys
-) -> DataFrame:
-    """One pass: continue the links, and carry over the runs that a later pass can still use."""
-    links = runs.where(_IS_LINK)
-    offers = runs.where("NOT at_hub")
-    carried = []
-    if has_hubs:
-        offers = offers.unionByName(_unbeaten(runs.where(f"at_hub AND {_IS_TAIL}"), busy_senders))
-        unfinished_hubs = links.where("at_hub").selectExpr("wallet AS receiver").distinct()
-        carried.append(skew_join(links, unfinished_hubs, "receiver", "left_semi", busy_receivers))
-    awaited = links.selectExpr("receiver AS wallet").distinct()
-    carried.append(skew_join(offers.where(_IS_TAIL), awaited, "wallet", "left_semi", busy_senders))
-    longer = _continued(links, offers, tolerance, busy_senders, busy_receivers)
-    return _merged(union_all([longer, union_all(carried).withColumn("is_new", F.lit(False))]))
-
-
-def _continued(
-    links: DataFrame, offers: DataFrame, tolerance: float, busy_senders: HotKeys, busy_receivers: HotKeys
-) -> DataFrame:
-    """Each link followed by each run that may come next, unless the two have met in an earlier pass."""
-    joined = skew_join(
-        links,
-        offers.selectExpr("wallet AS receiver", "struct(*) AS next"),
-        "receiver",
-        hot_left=busy_receivers,
-        hot_right=busy_senders,
-        condition=f"""
-            (is_new OR next.is_new)
-            AND next.start_time >= end_time
-            AND next.start_amount <= end_amount * {double(tolerance)}
-            AND NOT arrays_overlap(senders, next.senders)""",
-    )
-    may_recur = "s -> s.first_send <= start_time OR s.last_send >= next.end_time"
-    return joined.selectExpr(
-        *_START,
-        *(f"next.{name}" for name in _END),
-        f"sort_array(filter(concat(senders, next.senders), {may_recur})) AS senders",
-        "depth + next.depth AS depth",
-        "true AS is_new",
-        *(["concat(txids, next.txids) AS txids"] if "txids" in links.columns else []),
-    )
-
+def _closed(runs: DataFrame, which: str = "true") -> DataFrame:
+    """Forget the last payment of the runs that meet a SQL condition."""
+    return runs.selectExpr(*(f"if({which}, NULL, {name}) AS {name}" if name in _END else name for name in runs.columns))
 
-def _merged(runs: DataFrame) -> DataFrame:
-    """Of runs that are alike at both ends and in their senders, the longest. A tie is not new."""
-    kept = ["max(depth) AS depth", "max(depth) > max(if(is_new, 0, depth)) AS is_new"]
-    if "txids" in runs.columns:
-        kept.append("max(struct(depth, txids)).txids AS txids")
-    return runs.groupBy(*_START, *_END, "senders").agg(*exprs(*kept))
 
+def _unbeaten(hub_runs: DataFrame, busy_senders: HotKeys) -> DataFrame:
+    """The exits among runs from hubs.
 
-def _unbeaten(tails: DataFrame, busy_senders: HotKeys) -> DataFrame:
-    """Drop each tail for which an equally long one starts no earlier, with no more coin and no other sender.
-
-    Of n tails in no particular order about log(n) remain. A hot wallet's tails are thinned slice by
-    slice before they meet in one task.
+    A run is beaten by an equally long one that starts no earlier, with no more coin, and has no other
+    senders. A hot hub's runs are thinned slice by slice before the rest meet in one task.
     """
+    exits = _closed(hub_runs.where("follows AND may_end"))
     if busy_senders:
-        sliced = tails.withColumn("slice", slice_of(tails, "wallet", busy_senders))
-        tails = _unbeaten_within(sliced, "wallet, slice, depth").drop("slice")
-    return _unbeaten_within(tails, "wallet, depth")
-
-
-def _unbeaten_within(tails: DataFrame, group: str) -> DataFrame:
-    rivals = """ORDER BY start_time DESC, start_amount, size(senders), is_new
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    same_senders = f"min(start_amount) OVER (PARTITION BY {group}, senders {rivals})"
-    hub_alone = f"min(if(size(senders) = 1, start_amount, NULL)) OVER (PARTITION BY {group} {rivals})"
-    rated = tails.selectExpr("*", f"least({same_senders}, {hub_alone}) AS rival_amount")
+        sliced = exits.withColumn("slice", slice_of(exits, "wallet", busy_senders))
+        exits = _unbeaten_within(sliced, "wallet, slice, depth").drop("slice")
+    return _unbeaten_within(exits, "wallet, depth")
+
+
+def _unbeaten_within(runs: DataFrame, group: str) -> DataFrame:
+    rivals = "ORDER BY start_time DESC, start_amount, size(senders) ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    hub_alone = "size(array_remove(senders, wallet)) = 0"
+    rated = runs.selectExpr(
+        "*",
+        f"""least(min(if({hub_alone}, start_amount, NULL)) OVER (PARTITION BY {group} {rivals}),
+                  min(start_amount) OVER (PARTITION BY {group}, senders {rivals})) AS rival_amount""",
+    )
     return rated.where("rival_amount IS NULL OR start_amount < rival_amount").drop("rival_amount")

@@ -18,7 +18,7 @@ _COUNTED_IPS = 6
 
 def _co_users(requests: DataFrame, uses: DataFrame) -> DataFrame:
     """For each request with a ``wallet``: each of that wallet's IPs with each other ``neighbor`` on it."""
-    own_ips = skew_join(uses, requests, "wallet")
+    own_ips = stage(skew_join(uses, requests, "wallet"))
     return skew_join(uses.withColumnRenamed("wallet", "neighbor"), own_ips, "ip", condition="neighbor != wallet")
 
 

@@ -18,12 +18,14 @@ from ledgerrisk.session import HOT_KEY_ROWS
 # Hot key -> number of slices into which its rows are dealt.
 HotKeys = Mapping[Any, int]
 NO_HOT_KEYS: HotKeys = {}
+# For a key that may often be null but cannot be measured cheaply. Null matches nothing, so this copies no row.
+HOT_NULLS: HotKeys = {None: 4096}
 
 # A key beyond the heaviest thousand holds under 0.1% of the rows. It is joined unsalted.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MIN_BYTES_PER_ROW = 32
-_SLICE_COUNTS = [4**power for power in range(2, 9)]
+_SLICE_COUNTS = [4**power for power in range(3, 9)]
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -63,8 +65,13 @@ def _slice_count(key: str, hot: HotKeys) -> Column:
 
 
 def slice_of(rows: DataFrame, key: str, hot: HotKeys) -> Column:
-    """A row's slice of its key. It depends on the row alone, so a rerun task deals rows the same way."""
-    return F.pmod(F.xxhash64(*map(quoted, rows.columns)), _slice_count(key, hot)).cast("int")
+    """A row's slice of its key.
+
+    It depends on the row and, to part exact copies, on its partition, but not on the order in which
+    rows arrive. So a task that is rerun after a lost executor deals its rows the same way.
+    """
+    ticket = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    return F.pmod(ticket, _slice_count(key, hot)).cast("int")
 
 
 def skew_join(
@@ -106,5 +113,5 @@ def skew_join(
 def _salted(
     heavy: DataFrame, light: DataFrame, key: str, hot: HotKeys, column: str
 ) -> tuple[DataFrame, DataFrame]:
-    every_slice = F.explode(F.sequence(F.lit(0), _slice_count(key, hot) - 1))
+    every_slice = F.explode(F.sequence(F.lit(0), _slice_count(key, {**hot, None: 1}) - 1))
     return heavy.withColumn(column, slice_of(heavy, key, hot)), light.withColumn(column, every_slice)

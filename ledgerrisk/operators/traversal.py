@@ -1,6 +1,6 @@
 """Breadth-first questions about the undirected graph, each answered for many wallets in one job."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -29,13 +29,23 @@ class Adjacency:
         links = stage(undirected_links(edges))
         return cls(links, hot_keys(links, "wallet_id"), hot_keys(links, "other_id"))
 
-    def from_wallets(self, rows: DataFrame) -> DataFrame:
-        """Rows with a ``wallet_id``, once for each transaction and IP next to it."""
-        return skew_join(self.links.select("wallet_id", "other_id"), rows, "wallet_id", hot_left=self.busy_wallets)
+    def from_wallets(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Rows with a ``wallet_id``, once for each transaction and IP next to it.
 
-    def to_wallets(self, rows: DataFrame) -> DataFrame:
+        Stage the rows first where they may be few: Spark then broadcasts them, and the links do not move.
+        """
+        links = self.links.select("wallet_id", "other_id", *attributes)
+        return skew_join(links, rows, "wallet_id", hot_left=self.busy_wallets)
+
+    def to_wallets(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Rows with an ``other_id``, once for each wallet next to it."""
-        return skew_join(self.links.select("wallet_id", "other_id"), rows, "other_id", hot_left=self.busy_others)
+        links = self.links.select("wallet_id", "other_id", *attributes)
+        return skew_join(links, rows, "other_id", hot_left=self.busy_others)
+
+    def without(self, wallet_ids: DataFrame) -> "Adjacency":
+        """The graph that remains when some wallets are taken out."""
+        remaining = skew_join(self.links, wallet_ids, "wallet_id", "left_anti", self.busy_wallets)
+        return replace(self, links=stage(remaining))
 
 
 def shortest_paths(lookups: DataFrame, graph: Adjacency) -> DataFrame:
@@ -58,7 +68,7 @@ def shortest_paths(lookups: DataFrame, graph: Adjacency) -> DataFrame:
         answers.append(searches.where("found IS NOT NULL").select("lookup_id", "found"))
         if not counts["running"]:
             break
-        previous, visited = visited, stage(_grown(visited, searches.where("running"), graph))
+        previous, visited = visited, _grown(visited, searches.where("running"), graph)
         release(previous)
     release(visited)
     return lookups.join(union_all(answers), "lookup_id", "left").select(
@@ -88,14 +98,13 @@ def _search_states(visited: DataFrame) -> DataFrame:
 
 
 def _grown(visited: DataFrame, running: DataFrame, graph: Adjacency) -> DataFrame:
+    """The visited wallets of the running searches, after their chosen sides have moved two hops on."""
     side = ["lookup_id", "forward"]
     widest = f"greatest(least(ahead, behind), {_NARROW_FRONTIER})"
-    current = skew_join(visited, running, "lookup_id").selectExpr(
-        *visited.columns, f"on_frontier AND if(forward, ahead, behind) <= {widest} AS advances"
-    )
-    crossings = graph.from_wallets(current.where("advances")).groupBy(*side, "other_id").agg(
-        *exprs("min(path) AS path")
-    )
+    advances = f"on_frontier AND if(forward, ahead, behind) <= {widest} AS advances"
+    current = stage(skew_join(visited, running, "lookup_id").selectExpr(*visited.columns, advances))
+    stepped = graph.from_wallets(current.where("advances"))
+    crossings = stage(stepped.groupBy(*side, "other_id").agg(*exprs("min(path) AS path")))
     reached = graph.to_wallets(crossings).selectExpr(
         *side, "wallet_id", "concat(path, array(other_id, wallet_id)) AS path", "true AS on_frontier"
     )
@@ -103,14 +112,16 @@ def _grown(visited: DataFrame, running: DataFrame, graph: Adjacency) -> DataFram
     first = kept.union(reached).groupBy(*side, "wallet_id").agg(
         *exprs("min(struct(size(path) AS length, path, on_frontier)) AS visit")
     )
-    return first.select(*side, "wallet_id", "visit.path", "visit.on_frontier")
+    grown = stage(first.select(*side, "wallet_id", "visit.path", "visit.on_frontier"))
+    release(current, crossings)
+    return grown
 
 
-def _ego_links(lookups: DataFrame, graph: Adjacency) -> DataFrame:
-    """The links inside each lookup's neighbourhood, with the distance of both ends from its wallet.
+def _ego_links(lookups: DataFrame, graph: Adjacency) -> list[DataFrame]:
+    """The links that are followed at the first, second and third hop from each lookup's wallet.
 
-    Wallets only touch transactions and IPs, so every such link joins two consecutive distances and
-    is met on the way out.
+    Wallets only touch transactions and IPs, so every link inside a neighbourhood joins two consecutive
+    distances and is met on the way out. The third hop meets those of the second again.
     """
     asked = "radius" if "radius" in lookups.columns else "NULL"
     centers = lookups.selectExpr(
@@ -118,38 +129,34 @@ def _ego_links(lookups: DataFrame, graph: Adjacency) -> DataFrame:
         f"least(greatest(coalesce({asked}, {DEFAULT_RADIUS}), 1), {MAX_RADIUS}) AS radius",
         f"{vertex_id('wallet', 'wallet')} AS wallet_id",
     )
-    first = stage(graph.from_wallets(centers))
-    onward = first.where("radius >= 2").withColumnRenamed("wallet_id", "center")
-    second = stage(graph.to_wallets(onward).where("wallet_id != center").drop("center"))
-    third = graph.from_wallets(second.where("radius >= 3").drop("other_id").distinct())
-    met = union_all(
-        links.selectExpr("*", f"{wallet_hops} AS wallet_hops", f"{other_hops} AS other_hops")
-        for links, wallet_hops, other_hops in ((first, 0, 1), (second, 2, 1), (third, 2, 3))
-    )
-    return met.groupBy("lookup_id", "wallet_id", "other_id").agg(
-        *exprs("min(wallet_hops) AS wallet_hops", "min(other_hops) AS other_hops")
-    )
+    attributes = "relation", "multiplicity"
+    first = stage(graph.from_wallets(centers, *attributes))
+    onward = first.where("radius >= 2").drop(*attributes).withColumnRenamed("wallet_id", "center")
+    second = stage(graph.to_wallets(onward, *attributes).where("wallet_id != center").drop("center"))
+    third = graph.from_wallets(second.where("radius >= 3").select(*centers.columns).distinct(), *attributes)
+    return [first, second, third]
 
 
-def _ego_vertices(ego_links: DataFrame) -> DataFrame:
-    ends = ego_links.selectExpr(
-        "lookup_id", "stack(2, wallet_id, wallet_hops, other_id, other_hops) AS (id, hops)"
+def _ego_vertices(first: DataFrame, second: DataFrame, third: DataFrame) -> DataFrame:
+    rings = (first, "wallet_id"), (first, "other_id"), (second, "wallet_id"), (third, "other_id")
+    met = union_all(
+        links.selectExpr("lookup_id", f"{end} AS id", f"{hops} AS hops") for hops, (links, end) in enumerate(rings)
     )
-    return ends.distinct().selectExpr("lookup_id", "id", f"{vertex_type('id')} AS type", "hops")
+    return met.groupBy("lookup_id", "id").agg(*exprs(f"{vertex_type('id')} AS type", "min(hops) AS hops"))
 
 
 def ego_vertices(lookups: DataFrame, graph: Adjacency) -> DataFrame:
     """The vertices within each lookup's radius of its wallet, with their distance."""
-    return _ego_vertices(_ego_links(lookups, graph))
+    return _ego_vertices(*_ego_links(lookups, graph))
 
 
 def ego_subgraphs(lookups: DataFrame, graph: Adjacency) -> DataFrame:
     """The links among the vertices of each lookup's neighbourhood, with the neighbourhood's size."""
-    inside = stage(_ego_links(lookups, graph).join(graph.links, ["wallet_id", "other_id"]))
-    node_counts = _ego_vertices(inside).groupBy("lookup_id").agg(*exprs("count(*) AS node_count"))
+    first, second, third = map(stage, _ego_links(lookups, graph))
+    inside = union_all([first, second.where("radius = 2"), third]).select("lookup_id", *graph.links.columns)
+    node_counts = _ego_vertices(first, second, third).groupBy("lookup_id").agg(*exprs("count(*) AS node_count"))
     edge_counts = inside.groupBy("lookup_id").agg(*exprs("sum(multiplicity) AS edge_count"))
-    listed = inside.select("lookup_id", *graph.links.columns)
-    return skew_join(listed, node_counts.join(edge_counts, "lookup_id"), "lookup_id")
+    return skew_join(inside, stage(node_counts.join(edge_counts, "lookup_id")), "lookup_id")
 
 
 def illicit_proximity(labels: DataFrame, graph: Adjacency) -> DataFrame:
@@ -159,8 +166,9 @@ def illicit_proximity(labels: DataFrame, graph: Adjacency) -> DataFrame:
     itself, but its way to the next one has to leave its own territory, so its answer is the shortest
     border crossing (Mehlhorn, 1988).
     """
-    wallets = stage(labels.selectExpr("wallet", "wallet_label", f"{vertex_id('wallet', 'wallet')} AS wallet_id"))
-    territory = _nearest_sources(wallets.where(IS_ILLICIT).select("wallet_id"), graph)
+    identified = labels.selectExpr("wallet", "wallet_label", f"{vertex_id('wallet', 'wallet')} AS wallet_id")
+    wallets, counts = stage_measured(identified, others=f"count_if(NOT {IS_ILLICIT})")
+    territory = _nearest_sources(wallets.where(IS_ILLICIT).select("wallet_id"), graph, counts["others"])
     nearest = territory.where("hops > 0").unionByName(_border_crossings(territory, graph))
     return wallets.join(nearest, "wallet_id", "left").selectExpr(
         "wallet", "wallet_label", "hops", f"{vertex_key('wallet', 'source')} AS nearest_illicit"
@@ -172,9 +180,14 @@ def _closest(rows: DataFrame, key: str) -> DataFrame:
     return best.select(key, "best.hops", "best.source")
 
 
-def _nearest_sources(sources: DataFrame, graph: Adjacency) -> DataFrame:
-    """Every wallet that can reach one of ``sources``, with the nearest of them and its distance."""
+def _nearest_sources(sources: DataFrame, graph: Adjacency, unreached: int) -> DataFrame:
+    """Every wallet that can reach one of ``sources``, with the nearest of them and its distance.
+
+    Most wallets are reached in a few levels and the rest in many. So whenever the ``unreached`` wallets
+    have shrunk to a quarter, the finished ones are taken out of the graph.
+    """
     levels = [sources.selectExpr("wallet_id", "0 AS hops", "wallet_id AS source")]
+    levels_removed, unreached_at_removal = 0, unreached
     while True:
         crossings = _closest(graph.from_wallets(levels[-1]), "other_id")
         reached = graph.to_wallets(crossings).selectExpr("wallet_id", "hops + 2 AS hops", "source")
@@ -183,7 +196,11 @@ def _nearest_sources(sources: DataFrame, graph: Adjacency) -> DataFrame:
         level, size = stage_counted(_closest(reached.union(settled), "wallet_id").where("hops > 0"))
         if not size:
             return union_all(levels)
+        if unreached < unreached_at_removal / 4:
+            graph = graph.without(union_all(levels[levels_removed:]).select("wallet_id"))
+            levels_removed, unreached_at_removal = len(levels), unreached
         levels.append(level)
+        unreached -= size
 
 
 def _border_crossings(territory: DataFrame, graph: Adjacency) -> DataFrame:

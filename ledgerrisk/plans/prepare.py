@@ -1,6 +1,7 @@
 """From raw tables to stored payments, wallet features and graph."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,8 @@ from ledgerrisk.operators.activity import legs
 from ledgerrisk.operators.features import wallet_features
 from ledgerrisk.operators.ingest import complete_payments
 from ledgerrisk.plans.stages import report, run_stage
-from ledgerrisk.schemas import FEATURES, PAYMENTS
+from ledgerrisk.schemas import FEATURES
 from ledgerrisk.session import concurrently
-from ledgerrisk.sources.csv_files import read_csv, write_csv
 from ledgerrisk.sources.ledger import RawFolder
 from ledgerrisk.sources.outputs import OutputFolder
 
@@ -32,34 +32,20 @@ class Ingested(NamedTuple):
     first_errors: list[str]
 
 
-def audited_payments(raw: RawFolder, export: str = "txs_features") -> Ingested:
-    """Ingest one export without storing anything."""
+def ingest(raw: RawFolder, output: OutputFolder, export: str = "txs_features", as_csv: bool = False) -> Ingested:
+    """Overwrite the stored payments, or their CSV copy, in time order. Nothing is written if no row survives."""
+    raw.protect_from(output.location("csv/payments" if as_csv else "payments"))
     ledger, observations = raw.ledger_and_observations(export)
     audited, funnel = audit.audited_transactions(ledger, observations)
-    return Ingested(complete_payments(audited), funnel, audit.first_errors(audited, ledger, observations))
-
-
-def _checked_payments(raw: RawFolder, export: str) -> Ingested:
-    ingested = audited_payments(raw, export)
-    log.info("Ingest: %s; first errors: %s", ingested.funnel, ingested.first_errors)
-    if not ingested.funnel.payments:
-        raise UnusableDataError(f"no valid payment: {ingested.funnel}; first errors: {ingested.first_errors}")
-    return ingested._replace(payments=ingested.payments.orderBy(*TIME_ORDER))
-
-
-def ingest(raw: RawFolder, output: OutputFolder, export: str = "txs_features") -> Ingested:
-    """Overwrite the stored payments, in time order. Nothing is written if no row survives."""
-    raw.protect_from(output.location("payments"))
-    ingested = _checked_payments(raw, export)
-    return ingested._replace(payments=output.write("payments", ingested.payments))
-
-
-def ingest_to_csv(raw: RawFolder, path: str, export: str = "txs_features") -> Ingested:
-    """As ``ingest``, into a folder of headed CSV files for other tools."""
-    raw.protect_from(path)
-    ingested = _checked_payments(raw, export)
-    write_csv(ingested.payments, path)
-    return ingested._replace(payments=read_csv(raw.spark, path, PAYMENTS))
+    find_errors = partial(audit.first_errors, audited, ledger, observations)
+    if not funnel.payments:
+        raise UnusableDataError(f"no valid payment: {funnel}; first errors: {find_errors()}")
+    write = output.export_csv if as_csv else output.write
+    payments, errors = concurrently(
+        raw.spark, lambda: write("payments", complete_payments(audited).orderBy(*TIME_ORDER)), find_errors
+    )
+    log.info("Ingest: %s; first errors: %s", funnel, errors)
+    return Ingested(payments, funnel, errors)
 
 
 def build_features(output: OutputFolder, directory: DataFrame) -> DataFrame:

@@ -60,10 +60,12 @@ def subsample(
     wallet_cap: int = SAMPLE_WALLETS,
     illicit_share: float = SAMPLE_ILLICIT_SHARE,
     seed: int = SEED,
+    with_observations: bool = False,
 ) -> Sample:
     """Draw transactions with a quota of illicit ones, cap their wallets, and cut all six ledger tables.
 
     If the cap bites, transactions that lose all inputs or all outputs are dropped as well.
+    ``with_observations`` also cuts the network feed, if there is one.
     """
     full = dict(zip(_KEY_COLUMNS, raw.tables(*_KEY_COLUMNS)))
     quota = sampling.quota_sample(full["txs_classes"], transactions, illicit_share, seed)
@@ -88,4 +90,6 @@ def subsample(
         "tx_addr": keep_rows(outputs, txid=txids, output_address=wallets),
         "wallets": keep_rows(full["wallets"], address=wallets),
     }
+    if with_observations and raw.find("net_observations"):
+        cut["net_observations"] = keep_rows(raw.observations(), txid=txids)
     return Sample(write_raw_tables(raw, path, cut), drawn, wallets, drawn_count - kept_count)

@@ -38,7 +38,7 @@ def wallets_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burst_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's busiest 24 hours, and the share of its sends that fall in them."""
-    return bursts.burst_ratios(Analysis(spark, data_dir).ingest_plan)
+    return bursts.burst_ratios(Analysis(spark, data_dir).payments)
 
 
 def network_features(spark: SparkSession, data_dir: str) -> DataFrame:

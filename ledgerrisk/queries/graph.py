@@ -6,6 +6,7 @@ from ledgerrisk.models.embedding import embedding_clusters
 from ledgerrisk.operators import clusters, graph, shared_ips, traversal
 from ledgerrisk.plans import prepare
 from ledgerrisk.plans.analysis import Analysis
+from ledgerrisk.sources.ledger import RawFolder
 from ledgerrisk.sources.outputs import OutputFolder
 
 
@@ -72,6 +73,11 @@ def ip_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.named_components(Analysis(spark, data_dir).clusters)
 
 
+def co_spend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses grouped by spending together: on-chain evidence to hold the shared-IP clusters against."""
+    return clusters.named_components(clusters.co_spend_clusters(RawFolder(spark, data_dir).table("addr_tx")))
+
+
 def cluster_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guilt by association: the illicit share among the other labeled wallets of a wallet's cluster."""
     analysis = Analysis(spark, data_dir)

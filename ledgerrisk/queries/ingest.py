@@ -47,7 +47,9 @@ def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fused rows were incomplete, invalid, duplicate or kept, and the first three errors."""
-    _, funnel, errors = prepare.audited_payments(RawFolder(spark, data_dir))
+    ledger, observations = RawFolder(spark, data_dir).ledger_and_observations()
+    audited, funnel = audit.audited_transactions(ledger, observations)
+    errors = audit.first_errors(audited, ledger, observations)
     counts = (F.lit(count).cast("bigint").alias(name) for name, count in funnel._asdict().items())
     return spark.range(1, numPartitions=1).select(*counts, F.lit(errors).cast("array<string>").alias("first_errors"))
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerrisk.defaults import TOP_K
 from ledgerrisk.models import blend
+from ledgerrisk.models.evaluation import separation
 from ledgerrisk.operators import profiles, reports
+from ledgerrisk.operators.labels import labeled_wallets
 from ledgerrisk.operators.traversal import ego_vertices
 from ledgerrisk.plans.analysis import Analysis
 from ledgerrisk.plans.score import store_risk
+from ledgerrisk.schemas import SCORES
 from ledgerrisk.session import concurrently
 from ledgerrisk.sources.outputs import OutputFolder
 from ledgerrisk.sources.scratch import stage
@@ -36,6 +39,11 @@ def score_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.means_by_label(Analysis(spark, data_dir).scores, ["final_score"])
 
 
+def signal_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each signal, and the blend, tells illicit from licit wallets: the case for the weights."""
+    return separation(labeled_wallets(Analysis(spark, data_dir).scores), list(SCORES))
+
+
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the final score for illicit, licit and unlabeled wallets."""
     return reports.score_histogram(Analysis(spark, data_dir).scores)

@@ -51,6 +51,19 @@ SCORES_BY_LABEL = Statement(
     RANKED_WALLETS,
 )
 
+SIGNAL_SEPARATION = Statement(
+    "signal_separation",
+    f"""
+    WITH signals AS (SELECT wallet, wallet_label, signal, round(score, 9) AS score
+                     FROM ranked_wallets UNPIVOT (score FOR signal IN ({", ".join(SCORES)})))
+    SELECT signal, count(DISTINCT a.wallet) AS illicit_wallets, count(DISTINCT b.wallet) AS licit_wallets,
+           avg((1 + sign(a.score - b.score)) / 2) AS roc_auc
+    FROM signals a JOIN signals b USING (signal) WHERE a.wallet_label = 1 AND b.wallet_label = 2
+    GROUP BY signal
+    """,
+    RANKED_WALLETS,
+)
+
 SCORE_HISTOGRAM = Statement(
     "score_histogram",
     """

@@ -58,6 +58,11 @@ def wallet_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select("wallet", "drivers", "reason")
 
 
+def feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reasons tell different stories for illicit and licit wallets, feature by feature."""
+    return attribution.influence_by_label(*Analysis(spark, data_dir).gather("features", "classifier"))
+
+
 def explain_top_wallets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a reason and an alert line for each of the riskiest wallets."""
     folder = _scored_folder(Analysis(spark, data_dir), output)

@@ -22,7 +22,7 @@ class Setting(NamedTuple):
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.ledgerrisk.hotKeyRows", 100_000)
 # The most rows that one task may finish alone, such as the last edges of a contracted graph.
-SINGLE_TASK_ROWS = Setting("spark.ledgerrisk.singleTaskRows", 200_000)
+SINGLE_TASK_ROWS = Setting("spark.ledgerrisk.singleTaskRows", 100_000)
 # A wallet with more (received, sent) combinations than this is a hub in the peel chain search.
 HUB_HANDOFFS = Setting("spark.ledgerrisk.hubHandoffs", 16_384)
 
@@ -46,7 +46,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that the thin stages of one leave no cores idle."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        # Each thread needs its own copy of the job properties, so the wrapper is made anew for each.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

@@ -29,6 +29,8 @@ def conform(frame: DataFrame, table: RawTable, origin: str) -> DataFrame:
             selected[source] = quoted(source)
     if missing := [name for name in table.required if name not in selected]:
         raise MissingInputError(f"{origin} lacks the required column(s) {', '.join(missing)}")
+    if all(value == quoted(name) for name, value in selected.items()):
+        return frame
     return frame.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in selected.items()))
 
 

@@ -1,7 +1,9 @@
 """Headed UTF-8 CSV that keeps text exact: spaces, quotes, commas and line breaks included."""
 
 import csv
+import uuid
 from collections import defaultdict
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +33,20 @@ def _is_nested(kind: str) -> bool:
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Overwrite a folder of headed CSV files. Nested columns are written as JSON text."""
+    """Overwrite a folder of headed CSV files. Nested columns are written as JSON text.
+
+    Null is written as an empty field, and empty text as a pair of quotes.
+    """
     flat = frame.withColumns({name: F.to_json(name) for name, kind in frame.dtypes if _is_nested(kind)})
-    flat.write.options(**_DIALECT, quoteAll=True).csv(path, mode="overwrite")
+    flat.write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read back what ``write_csv`` wrote. An empty field is null."""
+    """Read back what ``write_csv`` wrote."""
     flat = {name: "string" if _is_nested(kind) else kind for name, kind in columns.items()}
-    frame = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema=ddl(flat))
+    # With a null marker that never occurs, only an unquoted empty field is null.
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    frame = reader.csv(path, schema=ddl(flat))
     nested = {name: F.from_json(name, kind) for name, kind in columns.items() if _is_nested(kind)}
     return frame.withColumns(nested)
 
@@ -48,16 +55,17 @@ def read_delivered_csv(spark: SparkSession, path: str, table: RawTable) -> DataF
     """Read a raw table from one CSV file or a folder of them, each by its own header.
 
     Spark binds CSV columns by position, so files are read in groups of equal header. Unless the files
-    bring an ``ord`` column, rows are numbered by file name and then by line. Because a field may hold
-    a line break, a file is read by one task: deliver a large table as many files.
+    bring an ``ord`` column, rows are numbered by file name and then by line. An empty field is null.
+    Because a field may hold a line break, a file is read by one task: deliver a large table as many files.
     """
-    headers = _headers(spark, path)
+    headers = _headers(spark, path, expected=next(name for name in table.required if name != "ord"))
     if not headers:
         raise MissingInputError(f"{path} holds no CSV file with a header")
     layouts = defaultdict(list)
     for file, header in headers.items():
         layouts[header].append(file)
-    file_order = spark.createDataFrame(pa.table({"_file": sorted(headers), "_place": range(len(headers))}))
+    by_name = sorted(headers, key=unquote)
+    file_order = spark.createDataFrame(pa.table({"_file": by_name, "_place": range(len(by_name))}))
 
     parts = []
     for header, members in layouts.items():
@@ -80,12 +88,22 @@ def _numbered(rows: DataFrame, file_order: DataFrame) -> DataFrame:
     )
 
 
-def _headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
-    """The column names in the first line of each file: one short row per file reaches the caller."""
+def _headers(spark: SparkSession, path: str, expected: str) -> dict[str, tuple[str, ...]]:
+    """The column names in the first line of each file. Like the file listing, this is one row per file.
+
+    Lines that do not mention the ``expected`` column are blanked, so that they collapse at the scan.
+    """
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
-    placed = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line")
-    first = placed.groupBy("file").agg(*exprs("min_by(value, line) AS header"))
-    return {file: _column_names(header) for file, header in first.collect()}
+    placed = lines.selectExpr(
+        "_metadata.file_path AS file",
+        f"if(contains(lower(value), '{expected}'), value, NULL) AS text",
+        "monotonically_increasing_id() AS line",
+    )
+    candidates = placed.groupBy("file", "text").agg(*exprs("min(line) AS line"))
+    first_lines = dict(candidates.groupBy("file").agg(*exprs("min_by(text, line)")).collect())
+    if lacking := [file for file, text in first_lines.items() if text is None]:
+        raise MissingInputError(f"{min(lacking)} lacks the required column {expected}")
+    return {file: _column_names(text) for file, text in first_lines.items()}
 
 
 def _column_names(header: str) -> tuple[str, ...]:

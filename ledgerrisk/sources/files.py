@@ -11,7 +11,7 @@ def child(folder: str, *names: str) -> str:
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its qualified form."""
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
     file_system = location.getFileSystem(context._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 

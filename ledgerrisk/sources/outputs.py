@@ -10,7 +10,7 @@ from ledgerrisk.sources import files
 from ledgerrisk.sources.csv_files import read_csv, write_csv
 from ledgerrisk.sources.scratch import new_location
 
-_COLUMNS = {
+STORED_TABLES = {
     "payments": schemas.PAYMENTS,
     "quarantine": schemas.FUSED | {"errors": "array<string>"},
     "export": {"sequence_no": "bigint"} | schemas.PAYMENTS,
@@ -57,7 +57,7 @@ class OutputFolder:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Overwrite a table, keeping the frame's row order, and return it as read back."""
-        rows, path = frame.select(*_COLUMNS[name]), self.location(name)
+        rows, path = frame.select(*STORED_TABLES[name]), self.location(name)
         match _TEXT_FORMATS.get(name):
             case "csv":
                 write_csv(rows, path)
@@ -67,18 +67,23 @@ class OutputFolder:
                 rows.write.parquet(path, mode="overwrite")
         return self.read(name)
 
+    def export_csv(self, name: str, frame: DataFrame) -> DataFrame:
+        """As ``write``, into ``csv/NAME`` as headed CSV for tools that cannot read Parquet."""
+        path = self.location(files.child("csv", name))
+        write_csv(frame.select(*STORED_TABLES[name]), path)
+        return read_csv(self.spark, path, STORED_TABLES[name])
+
     def read(self, name: str) -> DataFrame:
         """A stored table with its declared schema."""
         self.require(name)
-        columns, path = _COLUMNS[name], self.location(name)
+        columns, path = STORED_TABLES[name], self.location(name)
         file_format = _TEXT_FORMATS.get(name, "parquet")
         if file_format == "csv":
-            # No stored text is null, so an empty field can only be empty text.
-            return read_csv(self.spark, path, columns).fillna("")
+            return read_csv(self.spark, path, columns)
         return self.spark.read.load(path, format=file_format, schema=schemas.ddl(columns))
 
     def read_optional(self, name: str) -> DataFrame:
         """A stored table, or an empty one if it has not been written."""
         if self.has(name):
             return self.read(name)
-        return self.spark.createDataFrame([], schemas.ddl(_COLUMNS[name])).limit(0)
+        return self.spark.createDataFrame([], schemas.ddl(STORED_TABLES[name])).limit(0)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerrisk.defaults import BURST_WINDOW_SECONDS
 from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.operators import activity, bursts
-from ledgerrisk.operators.skew import skew_join
+from ledgerrisk.operators.skew import hot_keys, skew_join
 from ledgerrisk.sources.batch_table import BatchTable
 from ledgerrisk.sources.ledger import Ledger
 from ledgerrisk.sources.scratch import stage
@@ -73,7 +73,7 @@ class BurstStream(PaymentStreamJob):
         nearby = skew_join(history, around.selectExpr(place), "place", "left_semi")
 
         added = new.groupBy(*exprs("src_wallet AS wallet")).agg(*exprs("count(*) AS sends"))
-        recounted = bursts.busiest_windows(bursts.send_counts(nearby), self._window_seconds).drop("sends")
+        recounted = bursts.busiest_windows(nearby, hot_keys(history, "src_wallet"), self._window_seconds).drop("sends")
         merged = union_all([self._senders.read(batch, among=added), added, recounted]).groupBy("wallet").agg(
             *exprs(
                 "sum(sends) AS sends",
