@@ -12,7 +12,7 @@ from ledgerrisk.functions.sql import double, exprs
 from ledgerrisk.models.trees import BOOSTED, Tree, leaf_value_sum
 from ledgerrisk.schemas import FEATURES
 from ledgerrisk.sources import files
-from ledgerrisk.sources.scratch import freeze, new_location
+from ledgerrisk.sources.scratch import freeze, scratch_location
 
 PROBABILITY = "1 / (1 + exp(-log_odds)) AS gbt_prob"
 
@@ -57,7 +57,7 @@ def as_tree_table(model: GBTClassificationModel, spark: SparkSession) -> DataFra
 
     MLlib only exposes the nodes through its saved form. Its margin is half the log-odds, hence the 2.
     """
-    saved = new_location(spark, "model")
+    saved = scratch_location(spark, "model")
     model.write().session(spark).save(saved)
     names = ", ".join(f"'{name}'" for name in FEATURES)
     weights = ", ".join(map(double, model.treeWeights))

@@ -68,35 +68,38 @@ def audited_transactions(ledger: Ledger, observations: DataFrame) -> tuple[DataF
 
     The staged result has one row per txid and feeds ``ingest.complete_payments`` and ``first_errors``.
     """
+    # A transaction that is repeated millions of times in each table has more fused rows than a BIGINT holds.
     firsts = ingest.first_pieces(
         ingest.all_pieces(ledger, observations),
-        "count(entry_ord) * if(txid IS NULL, 1, greatest(count_if(source = 'verdict'), 1)) AS ledger_rows",
-        "if(txid IS NULL, 1, greatest(count_if(source IN ('sighting', 'untimed')), 1)) AS observed_rows",
-        "count_if(source = 'sighting') AS timed_rows",
-        "count(verdict) * count(sighting) AS valid_partners",
-        "count(entry_ord) AS entries",
-        "count(entry) AS valid_entries",
+        "CAST(count(entry_ord) AS DECIMAL(38)) AS entries",
+        "CAST(count(entry) AS DECIMAL(38)) AS valid_entries",
+        "greatest(count_if(source = 'verdict'), 1) AS verdicts",
+        "count(verdict) AS valid_verdicts",
+        "greatest(count_if(source IN ('sighting', 'untimed')), 1) AS observed",
+        "count_if(source = 'sighting') AS sightings",
+        "count(sighting) AS valid_sightings",
         "min(entry_ord) AS first_entry",
         "min(if(entry IS NULL, entry_ord, NULL)) AS first_faulty_entry",
     )
+    amount_is_valid, valid_combinations = passes(MONEY_RULES), "valid_entries * valid_verdicts * valid_sightings"
+    others_are_valid = f"{amount_is_valid} AND verdicts = valid_verdicts AND sightings = valid_sightings"
     counted = ingest.ledger_fields(firsts, ledger).selectExpr(
-        "* EXCEPT (input, output, verdict, valid_partners)",
-        f"if({passes(MONEY_RULES)}, valid_partners, 0) AS partners",
-        f"if({_HAS_ENDPOINTS}, ledger_rows * timed_rows, 0) AS complete_rows",
-        f"if({_HAS_ENDPOINTS}, valid_entries * partners, 0) AS valid_rows",
-        "CASE WHEN complete_rows = valid_rows THEN NULL"
-        " WHEN complete_rows = entries * partners THEN first_faulty_entry"
-        " ELSE first_entry END AS first_rejected_entry",
+        *ingest.LEDGER_FIELDS,
+        "sighting",
+        "if(txid IS NULL, entries, entries * verdicts * observed) AS joined_rows",
+        f"if({_HAS_ENDPOINTS}, entries * verdicts * sightings, 0) AS complete_rows",
+        f"if(complete_rows > 0 AND {amount_is_valid}, {valid_combinations}, 0) AS valid_rows",
+        f"if(complete_rows = 0, NULL, if({others_are_valid}, first_faulty_entry, first_entry)) AS first_rejected_entry",
     )
     staged, totals = stage_measured(
         counted,
-        joined_rows="sum(ledger_rows * observed_rows)",
-        incomplete_rows="sum(ledger_rows * observed_rows - complete_rows)",
+        joined_rows="sum(joined_rows)",
+        incomplete_rows="sum(joined_rows - complete_rows)",
         invalid_rows="sum(complete_rows - valid_rows)",
-        duplicate_rows="sum(greatest(valid_rows - 1, 0))",
-        payments="sum(least(valid_rows, 1))",
+        duplicate_rows="sum(valid_rows) - count_if(valid_rows > 0)",
+        payments="count_if(valid_rows > 0)",
     )
-    return staged, Funnel(**{name: total or 0 for name, total in totals.items()})
+    return staged, Funnel(**{name: int(total or 0) for name, total in totals.items()})
 
 
 def first_errors(audited: DataFrame, ledger: Ledger, observations: DataFrame, limit: int = 3) -> list[str]:

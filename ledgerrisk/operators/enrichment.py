@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from ledgerrisk.defaults import DAYS_PER_STEP
 from ledgerrisk.errors import MissingInputError
-from ledgerrisk.functions.parsing import ipv4_number, step_start, utc_time
+from ledgerrisk.functions.parsing import ipv4_number, step_start
 from ledgerrisk.functions.sql import exprs, union_all
+from ledgerrisk.operators.ingest import first_pieces, sighting_pieces
 from ledgerrisk.operators.skew import hot_keys, skew_join
-from ledgerrisk.operators.validation import OBSERVATION_RULES, passes
 from ledgerrisk.sources.scratch import stage
 
 # Addresses are joined to ranges on their /16 block.
@@ -70,11 +70,7 @@ def locate_observations(observations: DataFrame, ranges: DataFrame) -> DataFrame
 def align_time_steps(exports: list[DataFrame], observations: DataFrame) -> DataFrame:
     """Each export row's week on the ledger calendar, beside the time its transaction was first seen."""
     steps = union_all(map(_time_steps, exports))
-    seen = (
-        observations.where(passes(OBSERVATION_RULES))
-        .groupBy("txid")
-        .agg(*exprs(f"min_by({utc_time('observed_at')}, ord) AS observed_time"))
-    )
+    seen = first_pieces(sighting_pieces(observations)).selectExpr("txid", "sighting.timestamp AS observed_time")
     return skew_join(steps, seen, "txid", "left").selectExpr(
         "dialect",
         "ord",

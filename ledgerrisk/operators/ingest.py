@@ -11,25 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerrisk.errors import MissingInputError
-from ledgerrisk.functions.parsing import nan_to_null, port, utc_time
+from ledgerrisk.functions.parsing import nan_to_null
 from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.operators.skew import HOT_NULLS, hot_keys, skew_join
-from ledgerrisk.operators.validation import CLASS_RULES, MONEY_RULES, OBSERVATION_RULES, passes
+from ledgerrisk.operators.validation import CLASS_RULES, MONEY_RULES, OBSERVED_FIELDS, passes
 from ledgerrisk.schemas import PAYMENTS
 from ledgerrisk.sources.ledger import Ledger
 
 PIECES = ("entry", "verdict", "input", "output", "sighting")
 
-# A valid observation with its fields parsed; null for any other.
-SIGHTING = f"""
-    if({passes(OBSERVATION_RULES)},
-       struct(ord, {utc_time("observed_at")} AS timestamp, src_ip, dst_ip,
-              {port("src_port")} AS src_port, {port("dst_port")} AS dst_port, country, asn),
-       NULL)"""
-
-# True for a row of ``ledger_fields`` that only needs a sighting to become a payment.
+# What the ledger says of a transaction, and when that is enough to make a payment once it is sighted.
+LEDGER_FIELDS = ("txid", "has_entry", "src_wallet", "dst_wallet", "amount_btc", "fee_btc", "tx_class")
 AWAITS_SIGHTING = f"""
-    txid IS NOT NULL AND entry IS NOT NULL AND tx_class IS NOT NULL
+    txid IS NOT NULL AND has_entry AND tx_class IS NOT NULL
     AND src_wallet IS NOT NULL AND dst_wallet IS NOT NULL AND {passes(MONEY_RULES)}"""
 
 
@@ -68,11 +62,19 @@ def _endpoint_pieces(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     )
 
 
+def sighting_pieces(observations: DataFrame) -> DataFrame:
+    """As ``ledger_pieces``, for the network feed. An observation without a time is of source 'untimed'."""
+    fields = ", ".join(f"{value} AS {name}" for name, value in OBSERVED_FIELDS.items())
+    parsed = observations.selectExpr(
+        "txid", "if(observed_at IS NULL, 'untimed', 'sighting') AS source", f"struct(ord, {fields}) AS parsed"
+    )
+    unreadable = " OR ".join(f"parsed.{name} IS NULL" for name in OBSERVED_FIELDS)
+    return parsed.selectExpr("txid", "source", f"if({unreadable}, NULL, parsed) AS sighting")
+
+
 def all_pieces(ledger: Ledger, observations: DataFrame, figures: Sequence[str] = ()) -> DataFrame:
-    """``ledger_pieces`` together with one row per observation."""
-    source = "if(observed_at IS NULL, 'untimed', 'sighting') AS source"
-    sightings = observations.selectExpr("txid", source, f"{SIGHTING} AS sighting")
-    return union_all([ledger_pieces(ledger, figures), sightings])
+    """One row per row of the five raw tables."""
+    return union_all([ledger_pieces(ledger, figures), sighting_pieces(observations)])
 
 
 def first_pieces(pieces: DataFrame, *tallies: str) -> DataFrame:
@@ -88,9 +90,10 @@ def first_endpoints(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 
 
 def ledger_fields(firsts: DataFrame, ledger: Ledger) -> DataFrame:
-    """Add the payment columns that come from the ledger, imputing amounts if the export has none."""
+    """Add the ``LEDGER_FIELDS``, imputing amounts if the export has none."""
     fields = firsts.selectExpr(
         "*",
+        "entry IS NOT NULL AS has_entry",
         "input.address AS src_wallet",
         "output.address AS dst_wallet",
         "entry.amount_btc",

@@ -77,8 +77,9 @@ def with_feature_values(risk: DataFrame, features: DataFrame) -> DataFrame:
 def wallet_profiles(lookups: DataFrame, risk: DataFrame, features: DataFrame) -> DataFrame:
     """Label, rank, scores and features for each lookup; all null if its wallet was not scored."""
     requests = lookups.select("lookup_id", "wallet")
-    wanted = risk.join(requests.select("wallet").distinct(), "wallet", "left_semi")
-    return skew_join(requests, with_feature_values(wanted, features), "wallet", "left").selectExpr(
+    wanted = requests.select("wallet").distinct()
+    known = with_feature_values(*(table.join(wanted, "wallet", "left_semi") for table in (risk, features)))
+    return skew_join(requests, known, "wallet", "left").selectExpr(
         "lookup_id", "wallet", "risk_rank IS NOT NULL AS found", "label_text", "risk_rank", *SCORES, *FEATURES
     )
 

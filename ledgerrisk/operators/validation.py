@@ -5,24 +5,26 @@ from ledgerrisk.schemas import ILLICIT, LICIT, PAYMENTS, UNKNOWN
 
 Rules = dict[str, str]
 
-TXID_RULES: Rules = {"txid": "txid IS NULL"}
-
 # A missing amount or fee passes: the payment still counts, and adds nothing to sums.
 MONEY_RULES: Rules = {name: f"coalesce({name} < 0, false)" for name in ("amount_btc", "fee_btc")}
 
 CLASS_RULES: Rules = {"tx_class": f"coalesce(tx_class NOT IN ({ILLICIT}, {LICIT}, {UNKNOWN}), true)"}
 
-OBSERVATION_RULES: Rules = {
-    "timestamp": f"{utc_time('observed_at')} IS NULL",
-    "src_ip": "src_ip IS NULL",
-    "dst_ip": "dst_ip IS NULL",
-    "src_port": f"{port('src_port')} IS NULL",
-    "dst_port": f"{port('dst_port')} IS NULL",
-    "country": "country IS NULL",
-    "asn": "asn IS NULL",
+# The payment fields that an observation supplies. All of them have to be readable.
+OBSERVED_FIELDS = {
+    "timestamp": utc_time("observed_at"),
+    "src_ip": "src_ip",
+    "dst_ip": "dst_ip",
+    "src_port": port("src_port"),
+    "dst_port": port("dst_port"),
+    "country": "country",
+    "asn": "asn",
 }
+OBSERVATION_RULES: Rules = {name: f"{value} IS NULL" for name, value in OBSERVED_FIELDS.items()}
+
+FEED_RULES: Rules = {"txid": "txid IS NULL"} | OBSERVATION_RULES
 
-ALL_RULES: Rules = TXID_RULES | MONEY_RULES | CLASS_RULES | OBSERVATION_RULES
+ALL_RULES: Rules = FEED_RULES | MONEY_RULES | CLASS_RULES
 
 
 def passes(rules: Rules) -> str:

@@ -1,6 +1,6 @@
 """Everything that can be derived from a raw folder, computed on first use."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from ledgerrisk.operators.labels import resolve_labels
 from ledgerrisk.operators.traversal import Adjacency
 from ledgerrisk.session import concurrently
 from ledgerrisk.sources.ledger import RawFolder
-from ledgerrisk.sources.scratch import stage
+from ledgerrisk.sources.scratch import stage, stage_outcome
 
 
 class Analysis:
@@ -48,14 +48,9 @@ class Analysis:
     def labels(self) -> DataFrame:
         return resolve_labels(self.payments, self.directory).select("wallet", "wallet_label")
 
-    @cached_property
-    def feature_plan(self) -> DataFrame:
-        """The features with their last join still to run."""
-        return wallet_features(self.payments, self.directory)
-
     @cached_property
     def features(self) -> DataFrame:
-        return stage(self.feature_plan)
+        return stage_outcome(self.spark, partial(wallet_features, self.payments, self.directory))
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -93,4 +88,4 @@ class Analysis:
     def gather(self, *names: str) -> list:
         """Several of the properties above that share only the payments, computed side by side."""
         concurrently(self.spark, lambda: self.payments, lambda: self.directory)
-        return concurrently(self.spark, *(lambda name=name: getattr(self, name) for name in names))
+        return concurrently(self.spark, *(partial(getattr, self, name) for name in names))

@@ -20,7 +20,7 @@ def approx_wallets_per_ip(spark: SparkSession, data_dir: str, output: str | None
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles and upper tail of each feature per label, since a few huge wallets distort means."""
-    return sketches.feature_quantiles(Analysis(spark, data_dir).feature_plan)
+    return sketches.feature_quantiles(Analysis(spark, data_dir).features)
 
 
 def approx_neighborhood_size(spark: SparkSession, data_dir: str) -> DataFrame:

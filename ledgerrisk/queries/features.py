@@ -85,7 +85,7 @@ def majority_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, minimum and maximum of each numeric column of the feature table."""
-    return profiles.column_summary(Analysis(spark, data_dir).feature_plan, [*FEATURES, "wallet_label"])
+    return profiles.column_summary(Analysis(spark, data_dir).features, [*FEATURES, "wallet_label"])
 
 
 def features_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -52,20 +52,37 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return files.child(checkpoint_folder(spark), f"ledgerrisk-{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """A ``new_location`` that is deleted when the enclosing ``scratch_scope`` ends."""
+    path = new_location(spark, purpose)
+    if (scope := _paths_in_scope.get()) is not None:
+        scope.append(path)
+    return path
+
+
 def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and return it as a scan of the written table, in its own or another session."""
     if frame in _staged_paths:
         return frame
     spark = spark or frame.sparkSession
-    path = new_location(spark, "stage")
-    if (scope := _paths_in_scope.get()) is not None:
-        scope.append(path)
-    frame.write.parquet(path)
+    return _stage_at(frame, spark, scratch_location(spark, "stage"))
+
+
+def _stage_at(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    # Dictionaries of addresses and txids double the cost of a write, and hide a table's size from the optimizer.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     staged = spark.read.schema(frame.schema).parquet(path)
     _staged_paths[staged] = path
     return staged
 
 
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a computation, and delete the tables that it staged on the way."""
+    path = scratch_location(spark, "stage")
+    with scratch_scope(spark):
+        return _stage_at(compute(), spark, path)
+
+
 def stage_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``frame`` and take whole-table aggregates, given in SQL, in the same pass."""
     observation = Observation()

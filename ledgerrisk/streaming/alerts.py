@@ -8,7 +8,7 @@ from ledgerrisk.operators.skew import skew_join
 from ledgerrisk.schemas import ILLICIT
 from ledgerrisk.session import concurrently
 from ledgerrisk.sources.ledger import Ledger
-from ledgerrisk.sources.scratch import stage, stage_measured
+from ledgerrisk.sources.scratch import stage
 from ledgerrisk.streaming.base import PaymentStreamJob
 from ledgerrisk.streaming.features import record_unseen
 
@@ -20,8 +20,6 @@ _ALERTS = {
     "src_ip": "string",
     "illicit_wallets": "bigint",
 }
-# A batch's range of ords is cut into this many stretches, so that a busy IP is counted by many tasks.
-_STRETCHES = 1024
 
 
 class IllicitIpAlerts(PaymentStreamJob):
@@ -37,11 +35,7 @@ class IllicitIpAlerts(PaymentStreamJob):
         self._alerts = self.table("alerts", _ALERTS, "txid")
 
     def apply_payments(self, payments: DataFrame, batch: int) -> None:
-        sends, span = stage_measured(
-            payments.select(*list(_ALERTS)[:-1]), first="min(observation_ord)", last="max(observation_ord)"
-        )
-        if span["first"] is None:
-            return
+        sends = stage(payments.select("txid", "observation_ord", "timestamp", "src_wallet", "src_ip"))
         marked = skew_join(sends, self._listed, "src_wallet", "left")
         illicit_uses = marked.where("is_listed").groupBy("src_ip", "src_wallet").agg(
             *exprs("min(observation_ord) AS observation_ord")
@@ -49,9 +43,10 @@ class IllicitIpAlerts(PaymentStreamJob):
         first_uses = record_unseen(self._first_uses, illicit_uses, batch)
         earlier = self._tainted.read(batch, among=sends.select("src_ip").distinct())
 
-        stretch = f"(observation_ord - {span['first']}L) DIV {(span['last'] - span['first']) // _STRETCHES + 1}L"
         flagged = marked.join(first_uses.selectExpr("observation_ord", "1 AS users"), "observation_ord", "left")
-        arrivals = stage(flagged.fillna({"users": 0, "is_listed": False}).selectExpr("*", f"{stretch} AS stretch"))
+        # The batch is cut into even stretches of arrivals, so that a busy IP is counted by many tasks.
+        stretches = flagged.fillna({"users": 0, "is_listed": False}).repartitionByRange("observation_ord")
+        arrivals = stage(stretches.selectExpr("*", "spark_partition_id() AS stretch"))
         grown = first_uses.groupBy("src_ip").agg(*exprs("count(*) AS added")).join(earlier, "src_ip", "left")
         concurrently(
             self.spark,
@@ -69,7 +64,7 @@ def _alerts(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
     ``users`` is 1 on an illicit wallet's first payment from an IP, and ``earlier`` has the count so far.
     """
     stretches = arrivals.groupBy("src_ip", "stretch").agg(*exprs("sum(users) AS users"))
-    openings = stretches.unionByName(earlier.selectExpr("*", "-1L AS stretch")).selectExpr(
+    openings = stretches.unionByName(earlier.selectExpr("*", "-1 AS stretch")).selectExpr(
         "src_ip", "stretch", "sum(users) OVER (PARTITION BY src_ip ORDER BY stretch) - users AS users"
     )
     so_far = "sum(users) OVER (PARTITION BY src_ip, stretch ORDER BY observation_ord NULLS FIRST)"

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerrisk.functions.sql import exprs
 from ledgerrisk.operators import ingest
+from ledgerrisk.operators.validation import FEED_RULES, passes
 from ledgerrisk.schemas import RAW_TABLES, Columns, ddl
 from ledgerrisk.sources import files
 from ledgerrisk.sources.batch_table import BatchTable
@@ -92,7 +93,7 @@ class PaymentStreamJob(StreamJob):
     def __init__(self, ledger: Ledger, path: str):
         super().__init__(ledger.transactions.sparkSession, path)
         fields = ingest.ledger_fields(ingest.first_pieces(ingest.ledger_pieces(ledger)), ledger)
-        self._awaiting = stage(fields.where(ingest.AWAITS_SIGHTING).drop("verdict", "input", "output"))
+        self._awaiting = stage(fields.where(ingest.AWAITS_SIGHTING).select(*ingest.LEDGER_FIELDS))
 
     @abstractmethod
     def apply_payments(self, payments: DataFrame, batch: int) -> None:
@@ -108,4 +109,4 @@ class PaymentStreamJob(StreamJob):
 
 def valid_sightings(observations: DataFrame) -> DataFrame:
     """The txid and parsed fields of each valid observation."""
-    return observations.selectExpr("txid", f"{ingest.SIGHTING} AS sighting").dropna()
+    return ingest.sighting_pieces(observations.where(passes(FEED_RULES))).drop("source")

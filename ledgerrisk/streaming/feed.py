@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerrisk.functions.sql import exprs
-from ledgerrisk.operators.validation import OBSERVATION_RULES, TXID_RULES, failing_fields, passes
+from ledgerrisk.operators.validation import FEED_RULES, OBSERVATION_RULES, failing_fields, passes
 from ledgerrisk.schemas import PAYMENTS, RAW_TABLES, ddl
 from ledgerrisk.sources import files
 from ledgerrisk.sources.ledger import Ledger
@@ -23,8 +23,8 @@ class PaymentStream(PaymentStreamJob):
         self._quarantine = files.child(self.path, "quarantine")
 
     def start(self, observations: DataFrame, **trigger) -> list[StreamingQuery]:
-        rules = TXID_RULES | OBSERVATION_RULES
-        invalid = observations.where(f"NOT {passes(rules)}").selectExpr("*", f"{failing_fields(rules)} AS errors")
+        errors = f"{failing_fields(FEED_RULES)} AS errors"
+        invalid = observations.where(f"NOT {passes(FEED_RULES)}").selectExpr("*", errors)
         writer = invalid.writeStream.format("parquet").option("path", self._quarantine)
         return [*super().start(observations, **trigger), self._started(writer, "quarantine", trigger)]
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerrisk.errors import MissingInputError, UnusableDataError
 from ledgerrisk.operators import audit, enrichment, ingest
@@ -109,6 +110,17 @@ def test_counted_rejections_equal_the_listed_ones(spark, dirty, export):
         assert audit.first_errors(audited, ledger, observations, limit) == errors[:limit]
 
 
+def test_a_transaction_repeated_in_every_table_is_counted_without_being_multiplied(spark, tmp_path):
+    raw = RawFolder(spark, write_raw(tmp_path, raw_tables([payment("t", 0, "a", "b")])))
+    export, classes, observations = (
+        spark.range(2_200_000).select(F.col("id").alias("ord"), table.select(F.struct("*")).scalar().alias("row"))
+        for table in (raw.table(name).drop("ord") for name in ("txs_features", "txs_classes", "net_observations"))
+    )
+    ledger = Ledger(export.select("ord", "row.*"), classes.select("ord", "row.*"), *raw.tables("addr_tx", "tx_addr"))
+    _, funnel = audit.audited_transactions(ledger, observations.select("ord", "row.*"))
+    assert funnel == (2_200_000**3, 0, 0, 2_200_000**3 - 1, 1)
+
+
 def test_nothing_is_overwritten_when_no_row_survives(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path / "out"))
     good, bad = payment("t", 0, "a", "b"), payment("t", 0, "a", "b", tx_class=4)
