@@ -8,13 +8,11 @@ senders that a chain could come back to. Runs that agree in all three are merged
 A *hub* is a wallet with so many payments in and out that pairing them would be quadratic.
 
 1. Between hubs, open runs are joined to runs. Lengths double, so n hops take about log2(n) passes.
-2. Each hub keeps only the runs from it that no other beats in time, amount and senders at once: about
-   log(n) of n. These *exits* are handed back from hub to hub until no longer one turns up.
+2. Each hub keeps only the runs from it that no other beats in time, amount and senders at once, which
+   is a tiny share of them. These *exits* are handed back from hub to hub until no longer one turns up.
 3. Every other run into a hub is continued by that hub's exits.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from ledgerrisk.defaults import PEEL_TOLERANCE
@@ -37,14 +35,14 @@ def peel_chain_depths(
 
     ``last_payment`` is a SQL condition on payments; only chains that end in such a payment count.
     """
-    runs = _ChainSearch(payments, tolerance, last_payment).run().select("wallet", "depth")
+    runs = _ChainSearch(payments, tolerance).run(last_payment).select("wallet", "depth")
     unpriced = payments.where("amount_btc IS NULL").selectExpr("src_wallet AS wallet", "0L AS depth")
     return runs.union(unpriced).groupBy("wallet").agg(*exprs("max(depth) AS peel_chain_depth"))
 
 
 def peel_chain_traces(payments: DataFrame, wallets: DataFrame, tolerance: float = PEEL_TOLERANCE) -> DataFrame:
     """The payments of one longest chain from each of ``wallets``, one row per hop."""
-    runs = _ChainSearch(payments, tolerance, with_txids=True).run()
+    runs = _ChainSearch(payments, tolerance).run(with_txids=True)
     longest = runs.groupBy("wallet").agg(*exprs("max(struct(depth, txids)) AS chain"))
     hops = longest.join(wallets, "wallet", "left_semi").selectExpr(
         "wallet", "chain.depth", "posexplode(chain.txids) AS (place, txid)"
@@ -55,66 +53,51 @@ def peel_chain_traces(payments: DataFrame, wallets: DataFrame, tolerance: float
     )
 
 
-@dataclass(frozen=True)
 class _ChainSearch:
-    payments: DataFrame
-    tolerance: float
-    last_payment: str = "true"
-    with_txids: bool = False
+    def __init__(self, payments: DataFrame, tolerance: float):
+        self._payments, self._tolerance = payments, tolerance
+        self._busy_senders = hot_keys(payments, "src_wallet")
+        self._busy_receivers = hot_keys(payments, "dst_wallet")
 
-    def run(self) -> DataFrame:
+    def run(self, last_payment: str = "true", with_txids: bool = False) -> DataFrame:
         """Runs that include a longest chain of every wallet."""
-        busy_senders, busy_receivers = (hot_keys(self.payments, end) for end in ("src_wallet", "dst_wallet"))
-        runs, reach_a_hub = self._between_hubs(self._single_payments(busy_senders, busy_receivers))
-        found = [runs]
-        if reach_a_hub:
-            exits = [stage(_unbeaten(runs.where("from_hub"), busy_senders))]
-            bridges, remaining = stage_counted(runs.where("from_hub AND into_hub AND wallet != receiver"))
-            while remaining:
-                longer, remaining = stage_counted(self._merged(self._continued(bridges, exits[-1], busy_receivers)))
-                found.append(longer)
-                exits.append(stage(_unbeaten(longer, busy_senders)))
-            entries = runs.where("into_hub AND NOT from_hub")
-            found.append(self._continued(entries, union_all(exits), busy_receivers))
-        return union_all(found).where("may_end")
-
-    def _single_payments(self, busy_senders: HotKeys, busy_receivers: HotKeys) -> DataFrame:
+        runs, reach_a_hub = self._between_hubs(self._single_payments(last_payment, with_txids))
+        return union_all([runs, *(self._through_hubs(runs) if reach_a_hub else [])]).where("may_end")
+
+    def _single_payments(self, last_payment: str, with_txids: bool) -> DataFrame:
         """Every payment as a run, already closed if its receiver has no payment that could come next."""
-        priced = self.payments.where("amount_btc IS NOT NULL").selectExpr(
-            "txid",
+        priced = self._payments.where("amount_btc IS NOT NULL").selectExpr(
             "src_wallet",
             "dst_wallet",
             "unix_micros(timestamp) AS time",
             "amount_btc AS amount",
-            f"{self.last_payment} AS may_end",
+            f"{last_payment} AS may_end",
+            *(["array(txid) AS txids"] if with_txids else []),
         )
         profiles = _wallet_profiles(priced)
-        for end, name, busy in (("src_wallet", "src", busy_senders), ("dst_wallet", "dst", busy_receivers)):
-            described = profiles.selectExpr(f"wallet AS {end}", f"struct(* EXCEPT (wallet)) AS {name}")
-            priced = skew_join(priced, described, end, "left", busy)
+        for end, busy in (("src", self._busy_senders), ("dst", self._busy_receivers)):
+            described = profiles.selectExpr(f"wallet AS {end}_wallet", f"struct(* EXCEPT (wallet)) AS {end}")
+            priced = skew_join(priced, described, f"{end}_wallet", "left", busy)
+        is_open = f"src_wallet != dst_wallet AND {self._hands_off('time', 'amount', 'dst.last_out', 'dst.least_out')}"
+        last = zip(_END, ("dst_wallet", "dst.is_hub", "time", "amount"))
         return priced.selectExpr(
             "src_wallet AS wallet",
             "coalesce(src.is_hub, false) AS from_hub",
             f"coalesce({self._hands_off('src.first_in', 'src.most_in', 'time', 'amount')}, false) AS follows",
             "time AS start_time",
             "amount AS start_amount",
-            f"src_wallet != dst_wallet AND {self._hands_off('time', 'amount', 'dst.last_out', 'dst.least_out')}"
-            " AS is_open",
-            *(
-                f"if(is_open, {value}, NULL) AS {name}"
-                for name, value in zip(_END, ("dst_wallet", "dst.is_hub", "time", "amount"))
-            ),
+            *(f"if({is_open}, {value}, NULL) AS {name}" for name, value in last),
             "if(src.may_recur, array(src_wallet), array()) AS senders",
             "may_end",
             "1L AS depth",
-            *(["array(txid) AS txids"] if self.with_txids else []),
-        ).drop("is_open")
+            *_present(priced, "txids"),
+        )
 
     def _between_hubs(self, pending: DataFrame) -> tuple[DataFrame, bool]:
         """All runs that pass through no hub, and whether any of them leads into one.
 
-        The open runs of a pass are all equally long. Continued by each other they give the next pass's open
-        runs, and continued by the closed form of the shorter ones they give every length in between.
+        The growing runs of a pass are all equally long. Continued by each other they give those of the next
+        pass, and continued by the closed form of the shorter ones they give every length in between.
         """
         passes, reach_a_hub = [], False
         while True:
@@ -125,42 +108,61 @@ class _ChainSearch:
             if not counts["growing"]:
                 return union_all(passes), reach_a_hub
             # No salt is needed: a busy wallet that is no hub has no hand-off at all, and so no rows here.
-            longer = self._continued(runs.where("NOT into_hub"), offers.where("NOT from_hub"), NO_HOT_KEYS)
-            pending = self._merged(longer) if len(passes) > 1 else longer
-
-    def _hands_off(self, time: str, amount: str, next_time: str, next_amount: str) -> str:
-        return f"({next_time} >= {time} AND {next_amount} <= {amount} * {double(self.tolerance)})"
-
-    def _continued(self, open_runs: DataFrame, offers: DataFrame, busy_receivers: HotKeys) -> DataFrame:
-        """Each open run followed by each of the ``offers`` that may come next."""
-        renamed = {name: f"next_{name}" for name in offers.columns} | {"wallet": "via"}
+            longer = self._continued(runs.where("NOT into_hub"), offers.where("NOT from_hub"))
+            pending = _merged(longer) if len(passes) > 1 else longer
+
+    def _through_hubs(self, runs: DataFrame) -> list[DataFrame]:
+        """The runs that pass through at least one hub, as far as they can be a wallet's longest."""
+        runs = runs.selectExpr("*", "if(from_hub, array(wallet), array()) AS hubs")
+        bridges, remaining = stage_counted(runs.where("from_hub AND into_hub AND wallet != receiver"))
+        found, exits = [], [self._exits(runs.where("from_hub"))]
+        while remaining:
+            longer, remaining = stage_counted(_merged(self._leaving_by(bridges, exits[-1])))
+            found.append(longer)
+            exits.append(self._exits(longer))
+        return [*found, self._leaving_by(runs.where("into_hub AND NOT from_hub"), union_all(exits))]
+
+    def _exits(self, hub_runs: DataFrame) -> DataFrame:
+        """A hot hub's runs are thinned slice by slice before the rest meet in one task."""
+        candidates = _closed(hub_runs.where("follows AND may_end"))
+        if self._busy_senders:
+            sliced = candidates.withColumn("slice", slice_of(candidates, "wallet", self._busy_senders))
+            candidates = _unbeaten(sliced, "wallet, slice").drop("slice")
+        return stage(_unbeaten(candidates, "wallet"))
+
+    def _leaving_by(self, into_hubs: DataFrame, exits: DataFrame) -> DataFrame:
+        return self._continued(into_hubs, exits, self._busy_receivers, hot_keys(exits, "wallet"))
+
+    def _continued(
+        self, runs: DataFrame, offers: DataFrame, hot_runs: HotKeys = NO_HOT_KEYS, hot_offers: HotKeys = NO_HOT_KEYS
+    ) -> DataFrame:
+        """Each of the open ``runs`` followed by each of the ``offers`` that may come next."""
         joined = skew_join(
-            open_runs.withColumnRenamed("receiver", "via"),
-            offers.where("follows").toDF(*renamed.values()),
-            "via",
-            hot_left=busy_receivers,
+            runs.withColumnRenamed("receiver", "next_wallet"),
+            offers.where("follows").toDF(*(f"next_{name}" for name in offers.columns)),
+            "next_wallet",
+            hot_left=hot_runs,
+            hot_right=hot_offers,
             condition=f"""{self._hands_off("end_time", "end_amount", "next_start_time", "next_start_amount")}
                           AND NOT arrays_overlap(senders, next_senders)""",
         )
         return joined.selectExpr(
             *_START,
-            *(f"next_{name} AS {name}" for name in _END),
-            "concat(senders, next_senders) AS senders",
-            "next_may_end AS may_end",
+            *(f"next_{name} AS {name}" for name in (*_END, "may_end")),
+            *(f"concat({name}, next_{name}) AS {name}" for name in _present(runs, "senders", "hubs", "txids")),
             "depth + next_depth AS depth",
-            *(["concat(txids, next_txids) AS txids"] if self.with_txids else []),
         ).where("may_end OR receiver IS NOT NULL")
 
-    def _merged(self, runs: DataFrame) -> DataFrame:
-        longest = ["max(depth) AS depth"]
-        if self.with_txids:
-            longest.append("max(struct(depth, txids)).txids AS txids")
-        alike = runs.groupBy(*_START, *_END, *exprs("sort_array(senders) AS senders"), "may_end")
-        return alike.agg(*exprs(*longest))
+    def _hands_off(self, time: str, amount: str, next_time: str, next_amount: str) -> str:
+        return f"({next_time} >= {time} AND {next_amount} <= {amount} * {double(self._tolerance)})"
+
+
+def _present(runs: DataFrame, *names: str) -> list[str]:
+    return [name for name in names if name in runs.columns]
 
 
 def _wallet_profiles(priced: DataFrame) -> DataFrame:
-    """The extremes of what each wallet that both receives and sends takes in and pays out."""
+    """The extremes of what each wallet that both receives and later sends takes in and pays out."""
     limit = HUB_HANDOFFS.get(priced.sparkSession)
     extremes = legs(priced).groupBy("wallet").agg(
         *exprs(
@@ -176,30 +178,29 @@ def _wallet_profiles(priced: DataFrame) -> DataFrame:
     return extremes.where("first_in <= last_out")
 
 
+def _merged(runs: DataFrame) -> DataFrame:
+    sets = exprs(*(f"sort_array({name}) AS {name}" for name in _present(runs, "senders", "hubs")))
+    evidence = (f"max(struct(depth, {name})).{name} AS {name}" for name in _present(runs, "txids"))
+    return runs.groupBy(*_START, *_END, *sets, "may_end").agg(*exprs("max(depth) AS depth", *evidence))
+
+
 def _closed(runs: DataFrame, which: str = "true") -> DataFrame:
     """Forget the last payment of the runs that meet a SQL condition."""
-    return runs.selectExpr(*(f"if({which}, NULL, {name}) AS {name}" if name in _END else name for name in runs.columns))
+    columns = (f"if({which}, NULL, {name}) AS {name}" if name in _END else name for name in runs.columns)
+    return runs.selectExpr(*columns)
 
 
-def _unbeaten(hub_runs: DataFrame, busy_senders: HotKeys) -> DataFrame:
-    """The exits among runs from hubs.
+def _unbeaten(runs: DataFrame, group: str) -> DataFrame:
+    """Drop each run that has a rival which starts no earlier and with no more coin.
 
-    A run is beaten by an equally long one that starts no earlier, with no more coin, and has no other
-    senders. A hot hub's runs are thinned slice by slice before the rest meet in one task.
+    A rival is as long, passes the same hubs, and has either the same other senders or none. So whatever
+    chain could go on with the run could go on with the rival.
     """
-    exits = _closed(hub_runs.where("follows AND may_end"))
-    if busy_senders:
-        sliced = exits.withColumn("slice", slice_of(exits, "wallet", busy_senders))
-        exits = _unbeaten_within(sliced, "wallet, slice, depth").drop("slice")
-    return _unbeaten_within(exits, "wallet, depth")
-
-
-def _unbeaten_within(runs: DataFrame, group: str) -> DataFrame:
-    rivals = "ORDER BY start_time DESC, start_amount, size(senders) ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    hub_alone = "size(array_remove(senders, wallet)) = 0"
-    rated = runs.selectExpr(
-        "*",
-        f"""least(min(if({hub_alone}, start_amount, NULL)) OVER (PARTITION BY {group} {rivals}),
-                  min(start_amount) OVER (PARTITION BY {group}, senders {rivals})) AS rival_amount""",
-    )
+    alike = f"PARTITION BY {group}, depth, hubs"
+    later = "ORDER BY start_time DESC, start_amount, size(senders) ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    only_hubs = "size(array_except(senders, hubs)) = 0"
+    without_others = f"min(if({only_hubs}, start_amount, NULL)) OVER ({alike} {later})"
+    with_the_same = f"min(if({only_hubs}, NULL, start_amount)) OVER ({alike}, senders {later})"
+    # No run is a rival in both windows, or two equal runs that they order differently could drop each other.
+    rated = runs.selectExpr("*", f"least({without_others}, {with_the_same}) AS rival_amount")
     return rated.where("rival_amount IS NULL OR start_amount < rival_amount").drop("rival_amount")

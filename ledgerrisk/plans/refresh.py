@@ -167,9 +167,9 @@ class StoredClusters:
         )
         renames = stage(skew_join(groups, names, "cluster"))
 
-        stored = self._members.read(batch).selectExpr("wallet", "component AS former")
-        large = hot_keys(self._members.appended(batch), "component")
-        moved = skew_join(stored, renames.where("component_size > former_size"), "former", hot_left=large)
+        # Components never split, so even a superseded row that names a current component is still true.
+        stored = self._members.appended(batch).selectExpr("wallet", "component AS former")
+        moved = skew_join(stored, renames.where("component_size > former_size"), "former").distinct()
         return moved.unionByName(nodes.where("is_new").select("wallet", "former").join(renames, "former"))
 
 

@@ -12,3 +12,6 @@ class Statement(str):
         statement = super().__new__(cls, f"WITH RECURSIVE {tables}\nSELECT * FROM {name}")
         statement.steps = steps
         return statement
+
+    def __reduce__(self):
+        return str, (str(self),)

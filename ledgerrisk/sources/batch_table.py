@@ -44,7 +44,7 @@ class BatchTable:
         return self._scan([self._folder("batch", batch)]).where("NOT _deleted").select(*self.columns)
 
     def appended(self, before: int | None = None) -> DataFrame:
-        """All rows, without a shuffle, of a table in which no key is ever written twice."""
+        """The stored rows without a shuffle. Where a key was written twice, older rows may be among them."""
         return self._scan(self._folders(before)).select(*self.columns)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
