@@ -3,7 +3,7 @@
 A leaf's share in the game is its value times one factor per feature on its path: whether the wallet
 passes that feature's splits if the feature is known, and the share of the fitting rows that did if it is
 not. So a leaf's Shapley values depend on the wallet only through one bit per feature. They are tabulated
-once for all bit patterns. Wallets that answer all of a tree's splits alike share one lookup per leaf.
+for all bit patterns, and wallets that answer all of a tree's splits alike share one lookup per leaf.
 """
 
 from typing import NamedTuple
@@ -28,7 +28,8 @@ class _Leaves(NamedTuple):
     features: np.ndarray
     above: np.ndarray
     at_most: np.ndarray
-    shapley_by_pattern: np.ndarray
+    shares: np.ndarray
+    worth: np.ndarray
 
 
 def with_attributions(features: DataFrame, classifier: list[Tree]) -> DataFrame:
@@ -36,11 +37,11 @@ def with_attributions(features: DataFrame, classifier: list[Tree]) -> DataFrame:
     base_value = sum(
         float((tree.leaf_value * tree.cover)[tree.feature == LEAF].sum() / tree.cover[0]) for tree in classifier
     )
-    tables = [(tree, _tabulate(tree)) for tree in classifier if tree.feature[0] != LEAF]
+    described = [(tree, _leaves(tree)) for tree in classifier if tree.feature[0] != LEAF]
 
     def attribute(values: np.ndarray) -> pa.Array:
         totals = np.zeros(values.T.shape)
-        for tree, leaves in tables:
+        for tree, leaves in described:
             groups, examples = _alike_wallets(tree, values)
             totals += _look_up(leaves, values[:, examples]).take(groups, axis=0)
         offsets = np.arange(0, totals.size + 1, len(values), dtype=np.int32)
@@ -101,19 +102,20 @@ def _look_up(leaves: _Leaves, values: np.ndarray) -> np.ndarray:
     on_path = values.T[:, leaves.features]
     wallets, leaf_count, width = on_path.shape
     patterns = ((on_path > leaves.above) & (on_path <= leaves.at_most)) @ (1 << np.arange(width))
-    shares = leaves.shapley_by_pattern[np.arange(leaf_count), :, patterns]
+    by_pattern = leaves.worth[:, None, None] * _shapley(leaves.shares)
+    found = by_pattern[np.arange(leaf_count), :, patterns]
     cells = np.arange(wallets)[:, None, None] * len(values) + leaves.features
-    return np.bincount(cells.ravel(), shares.ravel(), values.size).reshape(values.T.shape)
+    return np.bincount(cells.ravel(), found.ravel(), values.size).reshape(values.T.shape)
 
 
-def _tabulate(tree: Tree) -> _Leaves:
+def _leaves(tree: Tree) -> _Leaves:
     paths = list(tree.paths())
     conditions = [_conditions(tree, path) for path in paths]
     width = max(map(len, conditions))
     padded = np.array([listed + [_NO_CONDITION] * (width - len(listed)) for listed in conditions])
     features, above, at_most, shares = np.moveaxis(padded, 2, 0)
     worth = tree.leaf_value[[path[-1] for path in paths]]
-    return _Leaves(features.astype(int), above, at_most, worth[:, None, None] * _shapley(shares))
+    return _Leaves(features.astype(int), above, at_most, shares, worth)
 
 
 def _conditions(tree: Tree, path: tuple[int, ...]) -> list[tuple[int, float, float, float]]:

@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass maps every node to the neighbour with the lowest hash and merges the edges, which removes a
-constant share of the nodes whatever the graph's shape or diameter. Choosing that neighbour is a partial
+Each pass merges every node into whichever of itself and its neighbours has the lowest hash, which removes a
+constant share of the nodes whatever the graph's shape or diameter. Choosing that node is a partial
 aggregation, so a node with very many edges is never gathered in one task. Once the contracted graph is
 below ``SINGLE_TASK_ROWS`` edges, one task finishes it, which saves the many passes over almost nothing.
 """
@@ -26,7 +26,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     remaining, size = stage_counted(_distinct_edges(pairs.toDF("a", "b")))
     contractions = []
     while size > limit:
-        leaders = stage(_lowest_neighbors(remaining, seed=len(contractions)))
+        leaders = stage(_leaders(remaining, len(contractions)))
         contractions.append(leaders)
         previous = remaining
         remaining, size = stage_counted(_contracted(previous, leaders))
@@ -46,7 +46,7 @@ def group_by_shared_values(memberships: DataFrame, member: str, value: str) -> D
     """Label members that are linked, directly or not, by common values: ``member`` and ``cluster``.
 
     ``memberships`` is a stored table. No pair of members is formed. Each member joins its smallest value,
-    and only those with several values add edges, so the graph to contract is small from the start.
+    and only those with several values add edges, so the graph is small from the start.
     """
     homes = stage(memberships.groupBy(member).agg(*exprs(f"min({value}) AS node", "count(*) AS values")))
     bridges = skew_join(memberships, homes.where("values > 1"), member).select(value, "node")
@@ -58,10 +58,17 @@ def _distinct_edges(pairs: DataFrame) -> DataFrame:
     return pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS leader")
-    return offers.groupBy("node").agg(*exprs(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+def _leaders(edges: DataFrame, number: int) -> DataFrame:
+    """The node that each node merges into in pass ``number``.
+
+    In every second pass a node with one neighbour follows it whatever their hashes, which clears the star
+    around a public IP at once. Doing so in every pass would let two lone nodes swap places for ever.
+    """
+    neighbors = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)").groupBy("node").agg(
+        *exprs(f"min_by(neighbor, xxhash64({number}, neighbor)) AS lowest", "count(*) AS degree")
+    )
+    follows = f"xxhash64({number}, lowest) < xxhash64({number}, node) OR (degree = 1 AND {number} % 2 = 1)"
+    return neighbors.selectExpr("node", f"if({follows}, lowest, node) AS leader")
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

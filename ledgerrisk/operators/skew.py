@@ -26,6 +26,7 @@ _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MIN_BYTES_PER_ROW = 32
 _SLICE_COUNTS = [4**power for power in range(3, 9)]
+_STABLE_TYPES = ("string", "int", "bigint", "boolean", "timestamp")
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -67,10 +68,11 @@ def _slice_count(key: str, hot: HotKeys) -> Column:
 def slice_of(rows: DataFrame, key: str, hot: HotKeys) -> Column:
     """A row's slice of its key.
 
-    It depends on the row and, to part exact copies, on its partition, but not on the order in which
-    rows arrive. So a task that is rerun after a lost executor deals its rows the same way.
+    It depends on the row and, to part exact copies, on its partition, but not on the order in which rows
+    arrive, as the last digit of a sum would. So a task rerun after a lost executor deals rows the same way.
     """
-    ticket = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    stable = [quoted(name) for name, kind in rows.dtypes if kind in _STABLE_TYPES]
+    ticket = F.xxhash64(F.spark_partition_id(), *stable)
     return F.pmod(ticket, _slice_count(key, hot)).cast("int")
 
 

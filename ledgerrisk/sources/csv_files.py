@@ -3,6 +3,8 @@
 import csv
 import uuid
 from collections import defaultdict
+from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -24,8 +26,15 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
-# monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
-_ROWS_PER_FILE = 2**33
+# A row's ord is the place of its file split in the high bits, and its place within the task in the low 33.
+_SPLIT_PLACES, _ROWS_PER_TASK = 2**29, 2**33
+
+
+class _CsvFile(NamedTuple):
+    path: str
+    size: int
+    header: tuple[str, ...]
+    has_line_breaks: bool
 
 
 def _is_nested(kind: str) -> bool:
@@ -52,58 +61,72 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 
 def read_delivered_csv(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
-    """Read a raw table from one CSV file or a folder of them, each by its own header.
+    """Read a raw table from one CSV file or a folder of them. An empty field is null.
 
-    Spark binds CSV columns by position, so files are read in groups of equal header. Unless the files
-    bring an ``ord`` column, rows are numbered by file name and then by line. An empty field is null.
-    Because a field may hold a line break, a file is read by one task: deliver a large table as many files.
+    Spark binds CSV columns by position, so files are read in groups of equal header. A file is split
+    among tasks unless one of its fields holds a line break. If the files bring no ``ord`` column, rows
+    are numbered by file name and then by line.
     """
-    headers = _headers(spark, path, expected=next(name for name in table.required if name != "ord"))
-    if not headers:
-        raise MissingInputError(f"{path} holds no CSV file with a header")
+    found = _inspect_files(spark, path, expected=next(name for name in table.required if name != "ord"))
     layouts = defaultdict(list)
-    for file, header in headers.items():
-        layouts[header].append(file)
-    by_name = sorted(headers, key=unquote)
-    file_order = spark.createDataFrame(pa.table({"_file": by_name, "_place": range(len(by_name))}))
+    for file in found:
+        layouts[file.header, file.has_line_breaks].append(file.path)
 
     parts = []
-    for header, members in layouts.items():
+    for (header, has_line_breaks), members in layouts.items():
         schema = StructType([StructField(name, StringType()) for name in header])
-        rows = spark.read.options(**_DIALECT, multiLine=True).csv(path, schema=schema)
+        rows = spark.read.options(**_DIALECT, multiLine=has_line_breaks).csv(path, schema=schema)
         if len(layouts) > 1:
             rows = rows.where(F.col("_metadata.file_path").isin(members))
         if "ord" in table.required and "ord" not in map(str.lower, header):
-            rows = _numbered(rows, file_order)
+            rows = _numbered(rows, found)
         parts.append(conform(rows, table, origin=members[0]))
     return union_all(parts)
 
 
-def _numbered(rows: DataFrame, file_order: DataFrame) -> DataFrame:
-    line = f"monotonically_increasing_id() % {_ROWS_PER_FILE} AS _line"
-    return (
-        rows.selectExpr("*", "_metadata.file_path AS _file", line)
-        .join(file_order, "_file")
-        .selectExpr(f"_place * {_ROWS_PER_FILE} + _line AS ord", *map(quoted, rows.columns))
+def _numbered(rows: DataFrame, found: list[_CsvFile]) -> DataFrame:
+    """A split's place is its offset in the files laid end to end, in units far smaller than a split."""
+    unit = sum(file.size for file in found) // _SPLIT_PLACES + 1
+    starts = list(accumulate((file.size // unit + 1 for file in found[:-1]), initial=0))
+    file_starts = pa.table({"_file": [file.path for file in found], "_start": starts})
+    placed = rows.selectExpr(
+        "*",
+        "_metadata.file_path AS _file",
+        f"_metadata.file_block_start DIV {unit} AS _split",
+        f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS _line",
+    )
+    return placed.join(rows.sparkSession.createDataFrame(file_starts), "_file").selectExpr(
+        f"(_start + _split) * {_ROWS_PER_TASK} + _line AS ord", *map(quoted, rows.columns)
     )
 
 
-def _headers(spark: SparkSession, path: str, expected: str) -> dict[str, tuple[str, ...]]:
-    """The column names in the first line of each file. Like the file listing, this is one row per file.
+def _inspect_files(spark: SparkSession, path: str, expected: str) -> list[_CsvFile]:
+    """The files in name order, from one scan as plain text. Like a file listing, this collects a row per file.
 
     Lines that do not mention the ``expected`` column are blanked, so that they collapse at the scan.
     """
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
-    placed = lines.selectExpr(
-        "_metadata.file_path AS file",
+    lines = spark.read.text(path).where("value != ''").selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start",
         f"if(contains(lower(value), '{expected}'), value, NULL) AS text",
         "monotonically_increasing_id() AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_broken""",
     )
-    candidates = placed.groupBy("file", "text").agg(*exprs("min(line) AS line"))
-    first_lines = dict(candidates.groupBy("file").agg(*exprs("min_by(text, line)")).collect())
-    if lacking := [file for file, text in first_lines.items() if text is None]:
-        raise MissingInputError(f"{min(lacking)} lacks the required column {expected}")
-    return {file: _column_names(text) for file, text in first_lines.items()}
+    splits = lines.groupBy("file_path", "file_size", "file_block_start", "text").agg(
+        *exprs("min(line) AS line", "bool_or(is_broken) AS is_broken")
+    )
+    described = splits.groupBy("file_path", "file_size").agg(
+        *exprs("min_by(text, struct(file_block_start, line))", "bool_or(is_broken)")
+    )
+    found = []
+    for file, size, first_line, has_line_breaks in sorted(described.collect(), key=lambda row: unquote(row[0])):
+        if first_line is None:
+            raise MissingInputError(f"{file} lacks the required column {expected}")
+        found.append(_CsvFile(file, size, _column_names(first_line), has_line_breaks))
+    if not found:
+        raise MissingInputError(f"{path} holds no CSV file with a header")
+    return found
 
 
 def _column_names(header: str) -> tuple[str, ...]:

@@ -1,3 +1,4 @@
+import csv
 import math
 from pathlib import Path
 from types import SimpleNamespace
@@ -48,6 +49,19 @@ def test_each_csv_file_is_read_by_its_own_header_and_in_name_order(spark, tmp_pa
     assert len({row.ord for row in rows}) == len(rows)
 
 
+def test_a_large_csv_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
+    single_line = [text for text in AWKWARD if not set(text) & set("\r\n")]
+    rows = [(f"t{i}", single_line[i % len(single_line)]) for i in range(3000)]
+    (tmp_path / "addr_tx").mkdir()
+    for name, part in {"1.csv": rows[:2500], "2.csv": rows[2500:2510], "3.csv": rows[2510:]}.items():
+        with open(tmp_path / "addr_tx" / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows([("txid", "input_address"), *part])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}):
+        table = RawFolder(spark, str(tmp_path)).table("addr_tx")
+        assert table.rdd.getNumPartitions() > 10
+        assert [row[1:] for row in sorted(table.collect())] == [(txid, text or None) for txid, text in rows]
+
+
 def test_csv_ingest_accepts_common_spellings_and_rejects_unreadable_amounts(spark, tmp_path):
     seen = "2026-01-01T00:00:00,ip-a,ip-b,40000,8333.0,XA,AS64500"
     files = {
