@@ -21,6 +21,7 @@ from ledgerrisk.schemas import FEATURES, MODEL_TREES, ddl
 from ledgerrisk.sources.scratch import stage, stage_measured
 
 _EULER_GAMMA = 0.5772156649
+_LOTTERY_TASKS = 8
 
 # The whole-table figures that raw scores are scaled by.
 ANOMALY_RANGE = {"least_odd": "min(raw_score)", "most_odd": "max(raw_score)"}
@@ -39,11 +40,9 @@ def fit_forest(
     sample_size = min(sample_size, population)
     pool_size = min(trees * sample_size, population)
     pool = draw(features.select("wallet", *FEATURES), "wallet", pool_size, seed, population)
-    generator = np.random.default_rng(seed)
-    picks = {
-        "tree_id": np.repeat(np.arange(trees), sample_size),
-        "draw_no": 1 + np.concatenate([generator.choice(pool_size, sample_size, False) for _ in range(trees)]),
-    }
+    # A seeded shuffle depends on the partition, so the number of partitions is fixed.
+    lottery = F.slice(F.shuffle(F.expr(f"sequence(1L, {pool_size})"), seed), 1, sample_size)
+    picks = spark.range(trees, numPartitions=_LOTTERY_TASKS).select("id", F.explode(lottery)).toDF("tree_id", "draw_no")
     schema = StructType.fromDDL(ddl(MODEL_TREES))
     arrow_schema = to_arrow_schema(schema)
 
@@ -53,7 +52,7 @@ def fit_forest(
         nodes = _grow_tree(values, np.random.default_rng([seed, tree_id]))
         return pa.table({"tree_id": [tree_id], "model_name": [ISOLATION], "nodes": [nodes]}, arrow_schema)
 
-    samples = spark.createDataFrame(pa.table(picks)).join(pool, "draw_no").drop("wallet")
+    samples = picks.join(pool, "draw_no").drop("wallet")
     spread = samples.repartition(min(trees, spark.sparkContext.defaultParallelism), "tree_id")
     return stage(spread.groupBy("tree_id").applyInArrow(grow, schema))
 

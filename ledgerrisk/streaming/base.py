@@ -1,7 +1,7 @@
 """What the streaming jobs share: a checkpointed stream that updates tables batch by batch.
 
 No job sets a watermark. An observation that is weeks late still counts, so the state grows with the
-number of transactions; use the RocksDB state store for a long-running feed.
+number of transactions. Keep it off the heap with the RocksDB state store, as ``build_session`` does.
 """
 
 from abc import ABC, abstractmethod

@@ -1,6 +1,7 @@
 """Each stream must end where the batch computation does, through late rows, crashes and restarts."""
 
 from collections import defaultdict
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,23 +37,30 @@ def raw(spark, tmp_path_factory):
     return RawFolder(spark, write_raw(tmp_path_factory.mktemp("raw"), delivered))
 
 
-def feed(job, landing, last_table, batches=BATCHES):
-    """Deliver the batches one by one. The job first crashes in the second, before writing its last table."""
-    landing.mkdir()
+def deliver(landing, number, rows):
+    """A file appears in one step, as the file source requires."""
+    landing.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(RAW_TABLES["net_observations"].columns, rows), landing / "_arriving")
+    (landing / "_arriving").rename(landing / f"{number}.parquet")
+
+
+def feed(start_job, landing, last_table, batches=BATCHES):
+    """Deliver the batches one by one. The job crashes in the second, before its last write, and is started anew."""
+    job = start_job()
     for number, rows in enumerate(batches):
-        pq.write_table(arrow_table(RAW_TABLES["net_observations"].columns, rows), landing / f"{number}.parquet")
+        deliver(landing, number, rows)
         if number == 1:
             with stopped_before_writing(last_table):
                 job.catch_up(observation_stream(job.spark, landing))
+            job = start_job()
         else:
             job.catch_up(observation_stream(job.spark, landing, files_per_batch=1))
-    return job.read()
+    return job
 
 
 def test_payments_from_a_feed_in_reverse_order(raw, tmp_path):
-    job = PaymentStream(raw.ledger(), tmp_path / "job")
-    stored = feed(job, tmp_path / "landing", "payments", BATCHES[::-1])
-    assert_same_rows(stored, run_sql(ingest_sql.PAYMENTS, raw.path))
+    job = feed(partial(PaymentStream, raw.ledger(), tmp_path / "job"), tmp_path / "landing", "payments", BATCHES[::-1])
+    assert_same_rows(job.read(), run_sql(ingest_sql.PAYMENTS, raw.path))
     seen = run_sql(ingest_sql.PARSED_OBSERVATIONS, raw.path)
     invalid = [row["ord"] for row in seen if not row["is_valid"] or row["txid"] is None]
     assert sorted(row.ord for row in job.quarantined().where("size(errors) > 0").collect()) == sorted(invalid)
@@ -68,8 +76,23 @@ def test_payments_from_a_feed_in_reverse_order(raw, tmp_path):
     ids=["activity", "bursts", "network"],
 )
 def test_features(raw, tmp_path, at_scale, job_type, last_table, statement):
-    stored = feed(job_type(raw.ledger(), tmp_path / "job"), tmp_path / "landing", last_table)
-    assert_same_rows(stored, run_sql(statement, raw.path))
+    job = feed(partial(job_type, raw.ledger(), tmp_path / "job"), tmp_path / "landing", last_table)
+    assert_same_rows(job.read(), run_sql(statement, raw.path))
+
+
+def test_a_running_job_can_be_read_between_batches(spark, raw, tmp_path):
+    job, landing = ActivityStream(raw.ledger(), tmp_path / "job"), tmp_path / "landing"
+    deliver(landing, 0, FEED[:300])
+    [query] = job.start(observation_stream(spark, landing), processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        so_far = write_raw(tmp_path / "so_far", TABLES | {"net_observations": FEED[:300]})
+        assert_same_rows(job.read(), run_sql(features_sql.WALLET_ACTIVITY, so_far))
+        deliver(landing, 1, FEED[300:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), run_sql(features_sql.WALLET_ACTIVITY, raw.path))
 
 
 def test_alerts_follow_the_order_of_arrival(raw, tmp_path):
@@ -83,9 +106,9 @@ def test_alerts_follow_the_order_of_arrival(raw, tmp_path):
             expected.append(arrived | sent | {"illicit_wallets": len(others)})
         if listed.get(row["src_wallet"]) == 1:
             users[row["src_ip"]].add(row["src_wallet"])
-    job = IllicitIpAlerts(raw.ledger(), raw.label_directory(), tmp_path / "job")
+    start_job = partial(IllicitIpAlerts, raw.ledger(), raw.label_directory(), tmp_path / "job")
     assert max(row["illicit_wallets"] for row in expected) > 1
-    assert_same_rows(feed(job, tmp_path / "landing", "tainted_ips"), expected)
+    assert_same_rows(feed(start_job, tmp_path / "landing", "tainted_ips").read(), expected)
 
 
 def test_feed_health_counts_copies_once_and_rows_every_time(spark, raw, tmp_path):
@@ -102,4 +125,4 @@ def test_feed_health_counts_copies_once_and_rows_every_time(spark, raw, tmp_path
         }
         for day, rows in days.items()
     ]
-    assert_same_rows(feed(FeedHealth(spark, tmp_path / "job"), tmp_path / "landing", "days"), expected)
+    assert_same_rows(feed(partial(FeedHealth, spark, tmp_path / "job"), tmp_path / "landing", "days").read(), expected)
