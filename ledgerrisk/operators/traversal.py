@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.operators.graph import undirected_links, vertex_id, vertex_key, vertex_type
@@ -12,8 +13,10 @@ from ledgerrisk.sources.scratch import release, stage, stage_counted, stage_meas
 
 DEFAULT_RADIUS, MAX_RADIUS = 2, 3
 
-# A path search always advances its smaller frontier, and the other too while that is at most this wide.
-_NARROW_FRONTIER = 200
+# A path search always advances its narrower frontier, and the other too while that is at most this wide.
+_NARROW_FRONTIER = 1000
+# A busy vertex counts as this many, so that a search only fans out from it when it has no other choice.
+_BUSY_WIDTH = 10**12
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,15 @@ class Adjacency:
         links = self.links.select("wallet_id", "other_id", *attributes)
         return skew_join(links, rows, "other_id", hot_left=self.busy_others)
 
+    @property
+    def busy_vertices(self) -> HotKeys:
+        return {**self.busy_wallets, **self.busy_others}
+
+    def step(self, rows: DataFrame) -> DataFrame:
+        """Rows with the ``id`` of a vertex of any type, once for each ``neighbor``."""
+        both_ways = self.links.selectExpr("stack(2, wallet_id, other_id, other_id, wallet_id) AS (id, neighbor)")
+        return skew_join(both_ways, rows, "id", hot_left=self.busy_vertices)
+
     def without(self, wallet_ids: DataFrame) -> "Adjacency":
         """The graph that remains when some wallets are taken out."""
         remaining = skew_join(self.links, wallet_ids, "wallet_id", "left_anti", self.busy_wallets)
@@ -52,23 +64,22 @@ def shortest_paths(lookups: DataFrame, graph: Adjacency) -> DataFrame:
     """One shortest path from each lookup's ``wallet`` to its ``other_wallet``; null if there is none.
 
     Each lookup grows a ball around both of its ends and leaves the job as soon as the two meet or one
-    stops growing. Advancing the smaller side keeps a search that starts near an exchange from flooding
-    the graph.
+    stops growing. Advancing the narrower side lets a search meet at an exchange or a public IP instead
+    of flooding the graph from there.
     """
     ends = lookups.selectExpr(
         "lookup_id",
         f"stack(2, true, {vertex_id('wallet', 'wallet')}, false, {vertex_id('wallet', 'other_wallet')})"
-        " AS (forward, wallet_id)",
+        " AS (forward, id)",
     )
-    known = graph.from_wallets(ends).select(*ends.columns).distinct()
-    visited = stage(known.selectExpr("*", "array(wallet_id) AS path", "true AS on_frontier"))
+    visited = stage(_first_visits(graph.step(ends).selectExpr("*", "array(id) AS path", "true AS on_frontier")))
     answers = []
     while True:
-        searches, counts = stage_measured(_search_states(visited), running="count_if(running)")
+        searches, counts = stage_measured(_search_states(visited, graph), running="count_if(running)")
         answers.append(searches.where("found IS NOT NULL").select("lookup_id", "found"))
         if not counts["running"]:
             break
-        previous, visited = visited, _grown(visited, searches.where("running"), graph)
+        previous, visited = visited, stage(_grown(visited, searches.where("running"), graph))
         release(previous)
     release(visited)
     return lookups.join(union_all(answers), "lookup_id", "left").select(
@@ -76,45 +87,43 @@ def shortest_paths(lookups: DataFrame, graph: Adjacency) -> DataFrame:
     )
 
 
-def _search_states(visited: DataFrame) -> DataFrame:
-    """Per lookup: the best path through a wallet that both sides have reached, and the frontier sizes."""
-    wallets = visited.groupBy("lookup_id", "wallet_id").agg(
-        *exprs(
-            "max(if(forward, path, NULL)) AS out",
-            "max(if(forward, NULL, reverse(path))) AS back",
-            "count_if(on_frontier AND forward) AS ahead",
-            "count_if(on_frontier AND NOT forward) AS behind",
-        )
+def _first_visits(visits: DataFrame) -> DataFrame:
+    """One row per lookup and vertex, with the shortest way there from the start and from the goal."""
+    visit = "struct(size(path) - 1 AS hops, path, on_frontier)"
+    return visits.groupBy("lookup_id", "id").agg(
+        *exprs(f"min(if(forward, {visit}, NULL)) AS out", f"min(if(forward, NULL, {visit})) AS back")
     )
-    joined = wallets.selectExpr("*", "concat(out, slice(back, 2, size(back))) AS path")
-    searches = joined.groupBy("lookup_id").agg(
+
+
+def _search_states(visited: DataFrame, graph: Adjacency) -> DataFrame:
+    """Per lookup: the best path through a vertex that both sides have reached, and the frontiers' widths."""
+    width = F.when(F.col("id").isin(list(graph.busy_vertices)), float(_BUSY_WIDTH)).otherwise(1.0)
+    through = "struct(out.hops + back.hops AS hops, concat(slice(out.path, 1, out.hops), reverse(back.path)) AS path)"
+    searches = visited.withColumn("width", width).groupBy("lookup_id").agg(
         *exprs(
-            "min(if(path IS NULL, NULL, struct(size(path) - 1 AS hops, path))) AS found",
-            "sum(ahead) AS ahead",
-            "sum(behind) AS behind",
+            f"min(if(out IS NULL OR back IS NULL, NULL, {through})) AS found",
+            "sum(if(out.on_frontier, width, 0)) AS ahead",
+            "sum(if(back.on_frontier, width, 0)) AS behind",
         )
     )
     return searches.selectExpr("*", "found IS NULL AND ahead > 0 AND behind > 0 AS running")
 
 
 def _grown(visited: DataFrame, running: DataFrame, graph: Adjacency) -> DataFrame:
-    """The visited wallets of the running searches, after their chosen sides have moved two hops on."""
-    side = ["lookup_id", "forward"]
-    widest = f"greatest(least(ahead, behind), {_NARROW_FRONTIER})"
-    advances = f"on_frontier AND if(forward, ahead, behind) <= {widest} AS advances"
-    current = stage(skew_join(visited, running, "lookup_id").selectExpr(*visited.columns, advances))
-    stepped = graph.from_wallets(current.where("advances"))
-    crossings = stage(stepped.groupBy(*side, "other_id").agg(*exprs("min(path) AS path")))
-    reached = graph.to_wallets(crossings).selectExpr(
-        *side, "wallet_id", "concat(path, array(other_id, wallet_id)) AS path", "true AS on_frontier"
+    """The visited vertices of the running searches, after their chosen sides have moved one hop on."""
+    busy = hot_keys(visited, "lookup_id")
+    sides = visited.selectExpr("lookup_id", "id", "stack(2, true, out, false, back) AS (forward, visit)")
+    visits = sides.where("visit IS NOT NULL").select("lookup_id", "id", "forward", "visit.path", "visit.on_frontier")
+    advances = f"if(forward, ahead, behind) <= greatest(least(ahead, behind), {_NARROW_FRONTIER})"
+    # A semi join keeps the size that Spark knows, so a small frontier is broadcast and the links stay put.
+    frontier = skew_join(visits.where("on_frontier"), running, "lookup_id", "left_semi", busy, condition=advances)
+    reached = graph.step(frontier).selectExpr(
+        "lookup_id", "neighbor AS id", "forward", "array_append(path, neighbor) AS path", "on_frontier"
     )
-    kept = current.selectExpr(*side, "wallet_id", "path", "on_frontier AND NOT advances AS on_frontier")
-    first = kept.union(reached).groupBy(*side, "wallet_id").agg(
-        *exprs("min(struct(size(path) AS length, path, on_frontier)) AS visit")
+    kept = skew_join(visits, running, "lookup_id", hot_left=busy).selectExpr(
+        "lookup_id", "id", "forward", "path", f"on_frontier AND NOT {advances} AS on_frontier"
     )
-    grown = stage(first.select(*side, "wallet_id", "visit.path", "visit.on_frontier"))
-    release(current, crossings)
-    return grown
+    return _first_visits(kept.union(reached))
 
 
 def _ego_links(lookups: DataFrame, graph: Adjacency) -> list[DataFrame]:

@@ -85,9 +85,8 @@ def test_busy_vertices_count_in_full(spark, tmp_path, at_scale, query, statement
     assert_same_rows(query(spark, folder), run_sql(statement, folder))
 
 
-@pytest.mark.parametrize("narrow_frontier", [0, 200], ids=["one side at a time", "both sides"])
-def test_paths_are_real_and_shortest(spark, monkeypatch, narrow_frontier):
-    monkeypatch.setattr(traversal, "_NARROW_FRONTIER", narrow_frontier)
+def test_paths_are_real_and_shortest(spark, at_any_scale):
+    """Without busy vertices both sides advance together; with them, the sides take turns."""
     pairs = [(a, b) for a in ("tail3", "hub", "island", "w9", None) for b in (*WALLETS, "unknown", None)]
     lookups = frame(spark, RAW_TABLES["wallet_lookups"].columns, [(i, *pair) for i, pair in enumerate(pairs)])
     answers = by_key(traversal.shortest_paths(lookups, adjacency(spark)), "lookup_id")
