@@ -1,4 +1,4 @@
-"""Default parameters of the analysis. Each is a keyword argument of the function that uses it."""
+"""Default parameters of the analysis. The operators take those worth tuning as keyword arguments."""
 
 from typing import NamedTuple
 

@@ -54,6 +54,8 @@ def peel_chain_traces(payments: DataFrame, wallets: DataFrame, tolerance: float
 
 
 class _ChainSearch:
+    """The three steps above over one stored table of payments, whose hot wallets are measured once."""
+
     def __init__(self, payments: DataFrame, tolerance: float):
         self._payments, self._tolerance = payments, tolerance
         self._busy_senders = hot_keys(payments, "src_wallet")

@@ -24,7 +24,7 @@ HOT_NULLS: HotKeys = {None: 4096}
 # A key beyond the heaviest thousand holds under 0.1% of the rows. It is joined unsalted.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_MIN_BYTES_PER_ROW = 32
+_MIN_BYTES_PER_KEY = 8
 _SLICE_COUNTS = [4**power for power in range(3, 9)]
 _STABLE_TYPES = ("string", "int", "bigint", "boolean", "timestamp")
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -41,11 +41,11 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     This runs ``rows``, so give it a stored table or a cheap view of one. A wrong estimate can only
     cost time, never rows.
     """
-    limit = HOT_KEY_ROWS.get(rows.sparkSession)
-    if estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
+    limit, keys = HOT_KEY_ROWS.get(rows.sparkSession), rows.select(key)
+    if estimated_bytes(keys) < limit * _MIN_BYTES_PER_KEY:
         return NO_HOT_KEYS
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
+    counts = keys.sample(fraction=fraction, seed=0).groupBy(key).count()
     heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     return {value: _slices_for(count / fraction / limit) for value, count in heaviest}
 
