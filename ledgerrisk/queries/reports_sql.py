@@ -58,7 +58,7 @@ SIGNAL_SEPARATION = Statement(
                      FROM ranked_wallets UNPIVOT (score FOR signal IN ({", ".join(SCORES)})))
     SELECT signal, count(DISTINCT a.wallet) AS illicit_wallets, count(DISTINCT b.wallet) AS licit_wallets,
            avg((1 + sign(a.score - b.score)) / 2) AS roc_auc
-    FROM signals a JOIN signals b USING (signal) WHERE a.wallet_label = 1 AND b.wallet_label = 2
+    FROM (FROM signals WHERE wallet_label = 1) a FULL JOIN (FROM signals WHERE wallet_label = 2) b USING (signal)
     GROUP BY signal
     """,
     RANKED_WALLETS,

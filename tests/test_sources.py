@@ -125,6 +125,14 @@ def test_the_configured_checkpoint_folder_is_used():
     assert scratch.new_location(session, "stage").startswith("hdfs:///shared/")
 
 
+def test_only_a_local_session_falls_back_on_a_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(scratch.checkpoint_folder(session)).is_dir()
+    assert [scratch.checkpoint_folder(session)] == folders[1:]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
