@@ -1,6 +1,6 @@
 """DataFrame helpers that the text operators share. None of them runs Python on the executors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,11 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     )
 
 
+def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents, unchanged, that meet a condition on the columns which ``judge`` derives from ``text``."""
+    return judge(docs.select(F.struct("*").alias("document"), "text")).where(condition).select("document.*")
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, table_rows: int, key: str, how: str = "inner") -> DataFrame:
     """Join a large frame with a table of ``table_rows`` narrow rows, whichever keys are hot in the frame."""
     if table_rows <= BROADCAST_ROWS.get(rows.sparkSession):

@@ -1,19 +1,24 @@
 """Each text operator with its usual parameters, over the Parquet tables in a folder.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html). Every query returns a compact report on all rows of its table.
+text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Every query returns a
+compact report on all rows of its table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerrisk.llm.chat import audit_chats, format_chats
 from ledgerrisk.llm.decontamination import with_contamination
 from ledgerrisk.llm.language import fit_languages, identify_languages
 from ledgerrisk.llm.licenses import scan_licenses
+from ledgerrisk.llm.main_text import extract_main_text
+from ledgerrisk.llm.near_duplicates import with_duplicate_classes
 from ledgerrisk.llm.packing import cut_pieces, pack_pieces
 from ledgerrisk.llm.quality import fit_quality_rules, judge_quality
 from ledgerrisk.llm.records import read_index, read_records, write_records
 from ledgerrisk.llm.tokens import ID_TYPE
+from ledgerrisk.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerrisk.sources import files
 from ledgerrisk.sources.scratch import scratch_location
 
@@ -27,6 +32,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(folder, f"{name}.parquet"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of each document. A fifth is held out of training, to measure accuracy on."""
     in_first_fold = F.expr(f"crc32(string(doc_id)) % {LANGUAGE_FOLDS} = 0")
@@ -36,6 +46,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its lowest id."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return with_duplicate_classes(docs).select("doc_id", "class_id", "class_size")
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names, and where the commonest notices stand in it word for word."""
     base = F.filter("notices", lambda match: (match["edits"] == 0) & match["phrase"].isin(*BASE_PHRASES))
@@ -91,3 +107,16 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(read_index(spark, output), output).selectExpr(
         "doc_id", "start", f"length(ids) DIV {ID_TYPE.itemsize} AS n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def chat_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Format every conversation, and digest the turns and the loss mask that are read back from the output."""
+    return audit_chats(format_chats(table(spark, folder, "conversations")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic, with the probability of that and of each kind of abuse."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    chain = fit_toxicity(docs, table(spark, folder, "labels"))
+    kinds = [F.col("category_scores")[link.category].alias(f"p_{link.category}") for link in chain[:-1]]
+    return score_toxicity(docs, chain).select("doc_id", "is_toxic", "toxicity", *kinds)
