@@ -9,8 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
-from operator import attrgetter
+from itertools import accumulate, compress
 
 FEATURES = (
     "words",
@@ -21,7 +20,6 @@ FEATURES = (
     "next_link_density",
     "is_headline",
     "is_prose",
-    "is_furniture",
     "before_headline",
     "story_fit",
 )
@@ -54,6 +52,8 @@ _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 # Classes that describe a state or a topic, such as has-sidebar, say nothing about the element itself.
 _ASIDE_CLASS = re.compile(r"\b(?:category|has|is|no|tag|with)-\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A headline further than this many blocks before the story is taken for the name of the site.
+_HEADLINE_REACH = 3
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,6 +71,11 @@ class _Element:
     article: "_Element | None" = None
     container: "_Element | None" = None
 
+    @property
+    def kind(self) -> tuple:
+        """What the siblings that play the same part have in common."""
+        return self.parent, self.tag, self.names
+
 
 @dataclass
 class _Block:
@@ -156,8 +161,9 @@ class _Flattener(HTMLParser):
 def page_blocks(html: str) -> list[tuple]:
     """The text and the ``FEATURES`` of each visible block, in page order.
 
-    ``story_fit`` is 0 outside the part of the page where the story seems to be. Inside, it is 1 if that part is
-    the whole page, 2 if it is some container, and 3 if the markup calls it an article.
+    ``story_fit`` is 0 in furniture and outside the part of the page where the story seems to be. Inside, it is 1
+    if that part is the whole page, 2 if it is some container, and 3 if the markup calls it an article.
+    ``is_prose`` marks elements made for text, and those of the same kind as the story's longest block.
     """
     page = _Flattener()
     page.feed(html)
@@ -166,6 +172,9 @@ def page_blocks(html: str) -> list[tuple]:
     _read_markup(page.elements, blocks)
     story, headline = _find_story(root, blocks)
     fit = 1 if story is root else 3 if story.article else 2
+    fits = [fit * (story.first <= n < story.last and not block.element.is_furniture) for n, block in enumerate(blocks)]
+    longest = max(compress(blocks, fits), key=lambda block: block.plain_words, default=None)
+    usual_kind = longest and longest.element.kind
     shallow = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
     return [
         (
@@ -174,10 +183,9 @@ def page_blocks(html: str) -> list[tuple]:
             *shallow[place],
             *shallow[place + 2],
             int(place == headline),
-            int(block.element.tag in _PROSE or (block.element.tag in _CELLS and story is not root)),
-            int(block.element.is_furniture),
+            int(block.element.tag in _PROSE or block.element.tag in _CELLS or block.element.kind == usual_kind),
             int(place < headline),
-            fit if story.first <= place < story.last else 0,
+            fits[place],
         )
         for place, block in enumerate(blocks)
     ]
@@ -227,15 +235,14 @@ def _find_story(root: _Element, blocks: list[_Block]) -> tuple[_Element, int]:
 
     densest = max(weights, key=worth, default=root)
     story = densest.article or densest
-    inside = [place for place in headlines if story.first <= place < story.last]
-    headline = inside[0] if inside else max((place for place in headlines if place < story.first), default=-1)
+    near = [place for place in headlines if story.first - _HEADLINE_REACH <= place < story.last]
+    headline = next((place for place in near if place >= story.first), max(near, default=-1))
     wider = story
     while wider.first > headline >= 0:
         wider = wider.parent
     if wider is root or headline < 0:
         # Without a headline to go by, a container that is one of a row of its kind is a section of the story.
-        kind = attrgetter("parent", "tag", "names")
-        has_kin = any(other is not story and kind(other) == kind(story) for other in weights)
+        has_kin = any(other is not story and other.kind == story.kind for other in weights)
         is_section = story.tag == "section" or story.names or story.last - story.first == 1
         wider = story.parent if has_kin and is_section else story
     return wider, headline

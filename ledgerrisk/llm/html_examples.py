@@ -54,8 +54,8 @@ class _Page:
             parts.append(self.passage())
             if self.chance(0.1):
                 parts.append(self.advert() if self.is_marked else self.share())
-            if self.chance(0.03):
-                parts.append(self.links())
+            if self.chance(0.06):
+                parts.append(self.links() if self.chance(0.5) else f"<div class=x>{self.text(1, 18)}</div>")
         if self.style in ("named", "anonymous") and self.chance(0.2):
             return parts[0] + self.wrap("article", "".join(parts[1:]))
         return self.wrap("article", "".join(parts))
@@ -73,7 +73,7 @@ class _Page:
             case "list" if self.style != "flat":
                 return "<ul>" + "".join(f"<li>{self.main(1, 20)}</li>" for _ in range(3)) + "</ul>"
             case "bare":
-                return f"<div>{self.main(1 if self.is_marked else 20, 50)}</div>"
+                return f"<div>{self.main(25, 80)}</div>"
         return f"<p>{self.main(20, 250)}</p>"
 
     def header(self) -> str:
@@ -107,12 +107,13 @@ class _Page:
         return self.wrap("footer", self.some(self.links) + self.remark())
 
     def links(self) -> str:
-        items = (f"<li><a href=/>{self.text(1, 9)}</a></li>" for _ in range(self.random.randint(2, 5)))
+        longest = self.random.choice([3, 9, 30])
+        items = (f"<li><a href=/>{self.text(1, longest)}</a></li>" for _ in range(self.random.randint(2, 5)))
         return f"<ul>{''.join(items)}</ul>"
 
     def remark(self) -> str:
         tag = self.random.choice(["p", "div"])
-        return f"<{tag}>{self.text(2, 70 if self.is_marked else 16)}</{tag}>"
+        return f"<{tag}>{self.text(2, self.random.choice([16, 60, 300]) if self.is_marked else 16)}</{tag}>"
 
     def wrap(self, part: str, html: str) -> str:
         if self.style == "semantic" and _PARTS[part]:

@@ -59,7 +59,9 @@ def fit_block_tree(labelled: DataFrame, labelled_pages: int = LABELLED_PAGES, ma
         blocks, size = stage_counted(blocks)
         if not size:
             raise UnusableDataError("the labelled pages hold no text")
-        learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, minInstancesPerNode=5, seed=SEED)
+        learner = DecisionTreeClassifier(
+            impurity="entropy", maxDepth=max_depth, maxBins=128, minInstancesPerNode=5, seed=SEED
+        )
         model = learner.fit(blocks.withColumn("features", array_to_vector("features")))
     return _condition(iter(model.toDebugString.splitlines()[1:]))
 
