@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerrisk.llm.frames import digest_of, lookup_join, text_of, unpacked, with_digest
+from ledgerrisk.llm.frames import digest_of, lookup_join, text_of, unpacked, with_digest, with_fields
 from ledgerrisk.llm.phrase_index import find_phrases, postings_of, terms_of, words_of
 from ledgerrisk.operators.skew import skew_join
 from ledgerrisk.sources.scratch import stage, stage_outcome
