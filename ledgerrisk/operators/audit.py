@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerrisk.functions.sql import union_all
+from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.operators import ingest
-from ledgerrisk.operators.skew import hot_keys, skew_join
+from ledgerrisk.operators.skew import HotKeys, hot_keys, skew_join
 from ledgerrisk.operators.validation import (
     ALL_RULES,
     CLASS_RULES,
@@ -24,7 +24,7 @@ from ledgerrisk.operators.validation import (
 )
 from ledgerrisk.schemas import FUSED, PAYMENTS
 from ledgerrisk.sources.ledger import Ledger
-from ledgerrisk.sources.scratch import stage_measured
+from ledgerrisk.sources.scratch import stage, stage_measured
 
 _HAS_ENDPOINTS = "txid IS NOT NULL AND src_wallet IS NOT NULL AND dst_wallet IS NOT NULL"
 
@@ -41,26 +41,54 @@ class Funnel(NamedTuple):
 
 def fuse_layers(ledger: Ledger, observations: DataFrame) -> DataFrame:
     """Every export row with its endpoints and each of its class rows and observations, uncleaned."""
-    fused = ingest.ledger_entries(ledger.transactions).withColumnRenamed("ord", "features_ord")
-    hot = dict(hot_keys(fused, "txid"))
-    fused = skew_join(fused, ingest.first_endpoints(ledger.inputs, ledger.outputs), "txid", "left", hot)
-    if ledger.is_anonymized:
-        fused = ingest.impute_amounts(fused, ledger)
+    entries, *others = _layers(ledger, observations)
+    hot = hot_keys(entries, "txid")
+    return _fused(_with_endpoints(entries, ledger, hot), hot, others, "left")
+
+
+def rejected_rows(ledger: Ledger, observations: DataFrame) -> DataFrame:
+    """The complete fused rows that break a rule, with the faulty fields in ``errors``.
+
+    Each table is validated alone. The faulty rows of one are then joined to the sound rows of the tables before
+    it and to all rows of those after it, so no join makes more rows than are rejected.
+    """
+    entries, verdicts, sightings = _layers(ledger, observations)
+    sightings = sightings.where("observed_at IS NOT NULL")
+    listed = union_all([verdicts.selectExpr("txid", "true AS classed"), sightings.selectExpr("txid", "true AS seen")])
+    seen = listed.groupBy("txid").agg(*exprs("bool_or(classed) AS classed", "bool_or(seen) AS seen")).where("seen")
+    hot = hot_keys(entries, "txid")
+    entries = stage(skew_join(_with_endpoints(entries, ledger, hot).where(_HAS_ENDPOINTS), seen, "txid", hot_left=hot))
+    # A transaction without a class row has a null class.
+    verdicts = union_all([verdicts, stage(entries.where("classed IS NULL").select("txid").distinct())])
+
+    layers = (entries, MONEY_RULES), (verdicts, CLASS_RULES), (sightings, OBSERVATION_RULES)
+    sound = [layer.where(passes(rules)) for layer, rules in layers]
+    faulty = [layer.where(f"NOT {passes(rules)}") for layer, rules in layers]
+    ways = (faulty[0], [verdicts, sightings]), (sound[0], [faulty[1], sightings]), (sound[0], [faulty[2], sound[1]])
+    rejected = union_all(_fused(first, hot, others, "inner") for first, others in ways)
+    return rejected.selectExpr("*", f"{failing_fields(ALL_RULES)} AS errors")
+
+
+def _layers(ledger: Ledger, observations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The export rows, class rows and observations, each with an order column of its own name."""
     observed = ["observed_at" if name == "timestamp" else name for name in OBSERVATION_RULES]
-    for layer in (
+    return (
+        ingest.ledger_entries(ledger.transactions).withColumnRenamed("ord", "features_ord"),
         ledger.classes.selectExpr("txid", "ord AS class_ord", "tx_class"),
         observations.selectExpr("txid", "ord AS observation_ord", *observed),
-    ):
-        hot_in_layer = hot_keys(layer, "txid")
-        fused = skew_join(fused, layer, "txid", "left", hot, hot_in_layer)
-        hot = {**hot_in_layer, **hot}
-    return fused.select(*FUSED)
+    )
+
 
+def _with_endpoints(entries: DataFrame, ledger: Ledger, hot: HotKeys) -> DataFrame:
+    entries = skew_join(entries, ingest.first_endpoints(ledger.inputs, ledger.outputs), "txid", "left", hot)
+    return ingest.impute_amounts(entries, ledger) if ledger.is_anonymized else entries
 
-def rejected_rows(fused: DataFrame) -> DataFrame:
-    """The complete fused rows that break a rule, with the faulty fields in ``errors``."""
-    faulty = fused.where(f"{_HAS_ENDPOINTS} AND observed_at IS NOT NULL AND NOT {passes(ALL_RULES)}")
-    return faulty.selectExpr("*", f"{failing_fields(ALL_RULES)} AS errors")
+
+def _fused(entries: DataFrame, hot: HotKeys, layers: list[DataFrame], how: str) -> DataFrame:
+    for layer in layers:
+        hot_in_layer = hot_keys(layer, "txid")
+        entries, hot = skew_join(entries, layer, "txid", how, hot, hot_in_layer), hot | hot_in_layer
+    return entries.select(*FUSED)
 
 
 def audited_transactions(ledger: Ledger, observations: DataFrame) -> tuple[DataFrame, Funnel]:

@@ -9,7 +9,6 @@ only two slots in a task, and the whole slots need one row per slot, however man
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerrisk.defaults import BURST_WINDOW_SECONDS
 from ledgerrisk.functions.numbers import rounded_fraction
@@ -33,9 +32,9 @@ def busiest_windows(payments: DataFrame, busy_senders: HotKeys, window_seconds:
     sends = payments.selectExpr("src_wallet AS wallet", "unix_micros(timestamp) AS instant")
     if not busy_senders:
         return _busiest(_windows_by_wallet(sends, window))
-    is_busy = F.col("wallet").isin(list(busy_senders))
-    ordinary, busy = _windows_by_wallet(sends.where(~is_busy), window), _windows_by_slot(sends.where(is_busy), window)
-    return _busiest(ordinary).union(_busiest(busy))
+    marked = busy_senders.marked(sends, "wallet", "slices")
+    ordinary, busy = marked.where("slices = 1"), marked.where("slices > 1")
+    return _busiest(_windows_by_wallet(ordinary, window)).union(_busiest(_windows_by_slot(busy, window)))
 
 
 def _busiest(windows: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def impute_amounts(rows: DataFrame, ledger: Ledger) -> DataFrame:
     means = ledger.directory.groupBy(*exprs("address AS src_wallet")).agg(
         *exprs(f"avg({nan_to_null('btc_transacted_mean')}) AS amount_btc")
     )
-    busy_senders = {**hot_keys(ledger.inputs, "input_address"), **HOT_NULLS}
+    busy_senders = hot_keys(ledger.inputs, "input_address") | HOT_NULLS
     imputed = skew_join(rows.drop("amount_btc"), means, "src_wallet", "left", hot_left=busy_senders)
     return imputed.fillna(0.0, "amount_btc")
 

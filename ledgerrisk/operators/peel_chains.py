@@ -5,28 +5,37 @@ the previous amount, and no wallet sends twice. The search is exact and has no d
 
 It works on *runs*: chains described only by their first payment, their last payment and those of their
 senders that a chain could come back to. Runs that agree in all three are merged into the longest.
-A *hub* is a wallet with so many payments in and out that pairing them would be quadratic.
+A *hub* is a wallet with so many ways in and out that pairing them would be quadratic.
 
 1. Between hubs, open runs are joined to runs. Lengths double, so n hops take about log2(n) passes.
+   Where runs pile up on both sides of a wallet, as in a ring, the search starts over: first with only the
+   senders near a cycle remembered, and then with such wallets as further hubs.
 2. Each hub keeps only the runs from it that no other beats in time, amount and senders at once, which
    is a tiny share of them. These *exits* are handed back from hub to hub until no longer one turns up.
 3. Every other run into a hub is continued by that hub's exits.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from ledgerrisk.defaults import PEEL_TOLERANCE
 from ledgerrisk.functions.sql import double, exprs, union_all
 from ledgerrisk.operators.activity import legs
-from ledgerrisk.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, skew_join, slice_of
+from ledgerrisk.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, skew_join
+from ledgerrisk.operators.subsets import keep_rows
 from ledgerrisk.session import HUB_HANDOFFS
-from ledgerrisk.sources.scratch import stage, stage_counted, stage_measured
+from ledgerrisk.sources.scratch import release, stage, stage_counted, stage_measured
 
 # A run's first payment. ``follows`` tells whether any payment could come before it.
 _START = ["wallet", "from_hub", "follows", "start_time", "start_amount"]
 # A run's last payment. All null once the run is closed, that is, not to be continued.
 _END = ["receiver", "into_hub", "end_time", "end_amount"]
 
+# A wallet is crowded once its pairs of runs are this many times a hub's hand-offs, and this many times its runs.
+_CROWDED_FACTOR = 8
+_TRACED_HOPS = 8
+
 
 def peel_chain_depths(
     payments: DataFrame, tolerance: float = PEEL_TOLERANCE, last_payment: str = "true"
@@ -35,128 +44,194 @@ def peel_chain_depths(
 
     ``last_payment`` is a SQL condition on payments; only chains that end in such a payment count.
     """
-    runs = _ChainSearch(payments, tolerance).run(last_payment).select("wallet", "depth")
+    runs = _ChainSearch(payments, tolerance, last_payment).run().select("wallet", "depth")
     unpriced = payments.where("amount_btc IS NULL").selectExpr("src_wallet AS wallet", "0L AS depth")
     return runs.union(unpriced).groupBy("wallet").agg(*exprs("max(depth) AS peel_chain_depth"))
 
 
 def peel_chain_traces(payments: DataFrame, wallets: DataFrame, tolerance: float = PEEL_TOLERANCE) -> DataFrame:
-    """The payments of one longest chain from each of ``wallets``, one row per hop."""
-    runs = _ChainSearch(payments, tolerance).run(with_txids=True)
-    longest = runs.groupBy("wallet").agg(*exprs("max(struct(depth, txids)) AS chain"))
-    hops = longest.join(wallets, "wallet", "left_semi").selectExpr(
-        "wallet", "chain.depth", "posexplode(chain.txids) AS (place, txid)"
+    """The payments of one longest chain from each of ``wallets``, one row per hop.
+
+    During the search a run only names the two runs that it was made of. Those of the requested wallets are
+    then taken apart again, from the last stored table to the first.
+    """
+    search = _ChainSearch(payments, tolerance, with_parts=True)
+    longest = search.run().groupBy("wallet").agg(*exprs("max(struct(depth, parts)) AS chain"))
+    pieces = longest.join(wallets, "wallet", "left_semi").selectExpr(
+        "wallet", "chain.depth", "1 AS hop", "string(NULL) AS id", "chain.parts"
     )
+    halves = """inline(if(parts.tail IS NULL, array(struct(hop, id, parts)), array(
+                    struct(hop, parts.head AS id, NULL AS parts),
+                    struct(int(hop + parts.head_depth) AS hop, parts.tail AS id, NULL AS parts))))"""
+    for table in reversed(search.stored):
+        asked = stage(pieces.selectExpr("wallet", "depth", halves))
+        pieces = skew_join(asked, table.selectExpr("id", "parts AS found"), "id", "left").selectExpr(
+            "wallet", "depth", "hop", "id", "coalesce(parts, found) AS parts"
+        )
     details = payments.select("txid", "timestamp", "src_wallet", "dst_wallet", "amount_btc")
-    return skew_join(stage(hops), details, "txid").selectExpr(
-        "wallet", "place + 1 AS hop", "depth AS peel_chain_depth", *details.columns
-    )
+    hops = stage(pieces.selectExpr("wallet", "hop", "depth AS peel_chain_depth", "parts.head AS txid"))
+    return skew_join(hops, details, "txid")
 
 
-class _ChainSearch:
-    """The three steps above over one stored table of payments, whose hot wallets are measured once."""
+def payments_leading_to(
+    new: DataFrame, old: DataFrame, old_depths: DataFrame, tolerance: float = PEEL_TOLERANCE
+) -> DataFrame:
+    """The ``new`` payments, and every one of the earlier ``old`` ones that a chain into them can use.
 
-    def __init__(self, payments: DataFrame, tolerance: float):
-        self._payments, self._tolerance = payments, tolerance
-        self._busy_senders = hot_keys(payments, "src_wallet")
-        self._busy_receivers = hot_keys(payments, "dst_wallet")
+    Hand-offs are followed back for a few hops, each a scan of the history that shuffles only what it finds.
+    A payment further back starts a longer chain than that, which its sender's row in ``old_depths`` shows.
+    """
+    columns = "txid", "timestamp", "src_wallet", "dst_wallet", "amount_btc"
+    old, levels, busy = old.select(*columns), [new.select(*columns)], hot_keys(old, "dst_wallet")
+    for _ in range(_TRACED_HOPS):
+        onward = levels[-1].groupBy("src_wallet").agg(*exprs("max(timestamp)", "min(amount_btc)"))
+        wanted = stage(onward.toDF("dst_wallet", "last_out", "least_out"))
+        condition = _hands_off("timestamp", "amount_btc", "last_out", "least_out", tolerance)
+        level, size = stage_counted(skew_join(old, wanted, "dst_wallet", "left_semi", busy, condition=condition))
+        if not size:
+            break
+        levels.append(level)
+    else:
+        deep = stage(old_depths.where(f"peel_chain_depth > {_TRACED_HOPS}").select("wallet").distinct())
+        levels.append(keep_rows(old, src_wallet=deep))
+    return stage(union_all(levels).distinct())
 
-    def run(self, last_payment: str = "true", with_txids: bool = False) -> DataFrame:
-        """Runs that include a longest chain of every wallet."""
-        runs, reach_a_hub = self._between_hubs(self._single_payments(last_payment, with_txids))
-        return union_all([runs, *(self._through_hubs(runs) if reach_a_hub else [])]).where("may_end")
 
-    def _single_payments(self, last_payment: str, with_txids: bool) -> DataFrame:
-        """Every payment as a run, already closed if its receiver has no payment that could come next."""
-        priced = self._payments.where("amount_btc IS NOT NULL").selectExpr(
+class _Doubling(NamedTuple):
+    """How the search between hubs ended. If it names ``crowded`` wallets, it was broken off."""
+
+    reach_a_hub: bool
+    crowded: DataFrame | None = None
+
+
+class _ChainSearch:
+    """The three steps above over one stored table of payments, whose hot wallets are measured once."""
+
+    def __init__(self, payments: DataFrame, tolerance: float, last_payment: str = "true", with_parts: bool = False):
+        self._tolerance = tolerance
+        self._busy_ends = {end: hot_keys(payments, f"{end}_wallet") for end in ("src", "dst")}
+        self._priced = payments.where("amount_btc IS NOT NULL").selectExpr(
             "src_wallet",
             "dst_wallet",
             "unix_micros(timestamp) AS time",
             "amount_btc AS amount",
             f"{last_payment} AS may_end",
-            *(["array(txid) AS txids"] if with_txids else []),
+            *(["struct(txid AS head, string(NULL) AS tail, 0L AS head_depth) AS parts"] if with_parts else []),
         )
-        profiles = _wallet_profiles(priced)
-        for end, busy in (("src", self._busy_senders), ("dst", self._busy_receivers)):
+        # The tables of runs, in the order in which they were made.
+        self.stored: list[DataFrame] = []
+
+    def run(self) -> DataFrame:
+        """Runs that include a longest chain of every wallet."""
+        profiles = _wallet_profiles(self._priced)
+        outcome = self._between_hubs(profiles)
+        if outcome.crowded is not None:
+            profiles = _amended(profiles, _near_cycles(self.stored[0]), "may_recur", "may_recur AND listed")
+            outcome = self._between_hubs(profiles)
+        while outcome.crowded is not None:
+            profiles = _amended(profiles, outcome.crowded, "is_hub", "is_hub OR listed")
+            outcome = self._between_hubs(profiles)
+        runs = union_all(self.stored)
+        return union_all([runs, *(self._through_hubs(runs) if outcome.reach_a_hub else [])]).where("may_end")
+
+    def _store(self, runs: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+        if "parts" in runs.columns:
+            name = f"concat('{len(self.stored)}:', monotonically_increasing_id()) AS id"
+            runs = runs.drop("id").selectExpr("*", name)
+        runs, measured = stage_measured(runs, **aggregates)
+        self.stored.append(runs)
+        return runs, measured
+
+    def _single_payments(self, profiles: DataFrame) -> DataFrame:
+        """Every payment as a run, already closed if its receiver has no payment that could come next."""
+        priced = self._priced
+        for end, busy in self._busy_ends.items():
             described = profiles.selectExpr(f"wallet AS {end}_wallet", f"struct(* EXCEPT (wallet)) AS {end}")
             priced = skew_join(priced, described, f"{end}_wallet", "left", busy)
-        is_open = f"src_wallet != dst_wallet AND {self._hands_off('time', 'amount', 'dst.last_out', 'dst.least_out')}"
+        follows = _hands_off("src.first_in", "src.most_in", "time", "amount", self._tolerance)
+        goes_on = _hands_off("time", "amount", "dst.last_out", "dst.least_out", self._tolerance)
         last = zip(_END, ("dst_wallet", "dst.is_hub", "time", "amount"))
         return priced.selectExpr(
             "src_wallet AS wallet",
             "coalesce(src.is_hub, false) AS from_hub",
-            f"coalesce({self._hands_off('src.first_in', 'src.most_in', 'time', 'amount')}, false) AS follows",
+            f"coalesce({follows}, false) AS follows",
             "time AS start_time",
             "amount AS start_amount",
-            *(f"if({is_open}, {value}, NULL) AS {name}" for name, value in last),
+            *(f"if(src_wallet != dst_wallet AND {goes_on}, {value}, NULL) AS {name}" for name, value in last),
             "if(src.may_recur, array(src_wallet), array()) AS senders",
             "may_end",
             "1L AS depth",
-            *_present(priced, "txids"),
+            *_present(priced, "parts"),
         )
 
-    def _between_hubs(self, pending: DataFrame) -> tuple[DataFrame, bool]:
-        """All runs that pass through no hub, and whether any of them leads into one.
+    def _between_hubs(self, profiles: DataFrame) -> _Doubling:
+        """Store all runs that pass through no hub, in place of those of an earlier attempt.
 
         The growing runs of a pass are all equally long. Continued by each other they give those of the next
         pass, and continued by the closed form of the shorter ones they give every length in between.
         """
-        passes, reach_a_hub = [], False
+        release(*self.stored)
+        self.stored, pending, reach_a_hub = [], self._single_payments(profiles), False
         while True:
-            runs, counts = stage_measured(pending, growing="count_if(NOT into_hub)", at_hubs="count_if(into_hub)")
-            offers = union_all([runs, *(_closed(shorter, "NOT into_hub") for shorter in passes)])
-            passes.append(runs)
+            runs, counts = self._store(pending, growing="count_if(NOT into_hub)", at_hubs="count_if(into_hub)")
             reach_a_hub = reach_a_hub or counts["at_hubs"] > 0
             if not counts["growing"]:
-                return union_all(passes), reach_a_hub
-            # No salt is needed: a busy wallet that is no hub has no hand-off at all, and so no rows here.
-            longer = self._continued(runs.where("NOT into_hub"), offers.where("NOT from_hub"))
-            pending = _merged(longer) if len(passes) > 1 else longer
+                return _Doubling(reach_a_hub)
+            shorter = [_closed(earlier, "NOT into_hub") for earlier in self.stored[:-1]]
+            growing, offers = runs.where("NOT into_hub"), union_all([runs, *shorter]).where("follows AND NOT from_hub")
+            if not shorter:
+                # A wallet with many single payments on either side is a hub, or has no hand-off at all.
+                pending = self._continued(growing, offers, NO_HOT_KEYS, NO_HOT_KEYS)
+            elif (crowded := _crowded(growing, offers)).isEmpty():
+                busy = hot_keys(growing, "receiver", counts["growing"]), hot_keys(offers, "wallet")
+                pending = _merged(self._continued(growing, offers, *busy))
+            else:
+                return _Doubling(reach_a_hub, crowded)
 
     def _through_hubs(self, runs: DataFrame) -> list[DataFrame]:
         """The runs that pass through at least one hub, as far as they can be a wallet's longest."""
-        runs = runs.selectExpr("*", "if(from_hub, array(wallet), array()) AS hubs")
-        bridges, remaining = stage_counted(runs.where("from_hub AND into_hub AND wallet != receiver"))
-        found, exits = [], [self._exits(runs.where("from_hub"))]
-        while remaining:
-            longer, remaining = stage_counted(_merged(self._leaving_by(bridges, exits[-1])))
-            found.append(longer)
-            exits.append(self._exits(longer))
-        return [*found, self._leaving_by(runs.where("into_hub AND NOT from_hub"), union_all(exits))]
-
-    def _exits(self, hub_runs: DataFrame) -> DataFrame:
-        """A hot hub's runs are thinned slice by slice before the rest meet in one task."""
-        candidates = _closed(hub_runs.where("follows AND may_end"))
-        if self._busy_senders:
-            sliced = candidates.withColumn("slice", slice_of(candidates, "wallet", self._busy_senders))
-            candidates = _unbeaten(sliced, "wallet, slice").drop("slice")
-        return stage(_unbeaten(candidates, "wallet"))
-
-    def _leaving_by(self, into_hubs: DataFrame, exits: DataFrame) -> DataFrame:
-        return self._continued(into_hubs, exits, self._busy_receivers, hot_keys(exits, "wallet"))
-
-    def _continued(
-        self, runs: DataFrame, offers: DataFrame, hot_runs: HotKeys = NO_HOT_KEYS, hot_offers: HotKeys = NO_HOT_KEYS
-    ) -> DataFrame:
+        runs = runs.selectExpr(
+            "* EXCEPT (senders)",
+            "if(from_hub AND array_contains(senders, wallet), array(wallet), array()) AS hubs",
+            "if(from_hub, array_remove(senders, wallet), senders) AS senders",
+        )
+        busy_starts = self._busy_ends["src"] | hot_keys(runs.where("from_hub"), "wallet")
+        busy_ends = self._busy_ends["dst"] | hot_keys(runs.where("into_hub"), "receiver")
+        bridges, bridge_count = stage_counted(runs.where("from_hub AND into_hub AND wallet != receiver"))
+        exits, longer = [], runs.where("from_hub")
+        while True:
+            latest, counts = self._store(_exits(longer, busy_starts), wanted="count_if(follows)")
+            exits.append(latest)
+            if not bridge_count or not counts["wanted"]:
+                break
+            longer = self._continued(bridges, latest, busy_ends, hot_keys(latest, "wallet", counts["wanted"]))
+        every_exit, entries = union_all(exits), runs.where("into_hub AND NOT from_hub")
+        return [every_exit, self._continued(entries, every_exit, busy_ends, hot_keys(every_exit, "wallet"))]
+
+    def _continued(self, runs: DataFrame, offers: DataFrame, hot_runs: HotKeys, hot_offers: HotKeys) -> DataFrame:
         """Each of the open ``runs`` followed by each of the ``offers`` that may come next."""
+        sets = _present(runs, "senders", "hubs")
+        in_turn = _hands_off("end_time", "end_amount", "next_start_time", "next_start_amount", self._tolerance)
         joined = skew_join(
             runs.withColumnRenamed("receiver", "next_wallet"),
             offers.where("follows").toDF(*(f"next_{name}" for name in offers.columns)),
             "next_wallet",
             hot_left=hot_runs,
             hot_right=hot_offers,
-            condition=f"""{self._hands_off("end_time", "end_amount", "next_start_time", "next_start_amount")}
-                          AND NOT arrays_overlap(senders, next_senders)""",
+            condition=" AND ".join([in_turn, *(f"NOT arrays_overlap({name}, next_{name})" for name in sets)]),
         )
+        made_of = "struct(id AS head, next_id AS tail, depth AS head_depth)"
         return joined.selectExpr(
             *_START,
             *(f"next_{name} AS {name}" for name in (*_END, "may_end")),
-            *(f"concat({name}, next_{name}) AS {name}" for name in _present(runs, "senders", "hubs", "txids")),
+            *(f"sort_array(concat({name}, next_{name})) AS {name}" for name in sets),
+            *(f"{made_of} AS {name}" for name in _present(runs, "parts")),
             "depth + next_depth AS depth",
         ).where("may_end OR receiver IS NOT NULL")
 
-    def _hands_off(self, time: str, amount: str, next_time: str, next_amount: str) -> str:
-        return f"({next_time} >= {time} AND {next_amount} <= {amount} * {double(self._tolerance)})"
+
+def _hands_off(time: str, amount: str, next_time: str, next_amount: str, tolerance: float) -> str:
+    return f"({next_time} >= {time} AND {next_amount} <= {amount} * {double(tolerance)})"
 
 
 def _present(runs: DataFrame, *names: str) -> list[str]:
@@ -180,10 +255,44 @@ def _wallet_profiles(priced: DataFrame) -> DataFrame:
     return extremes.where("first_in <= last_out")
 
 
+def _amended(profiles: DataFrame, wallets: DataFrame, flag: str, value: str) -> DataFrame:
+    """Set a flag of the profiles to a SQL ``value``, in which ``listed`` is true for ``wallets``."""
+    marked = profiles.join(wallets.selectExpr("wallet", "true AS listed"), "wallet", "left").fillna(False, "listed")
+    return stage(marked.withColumn(flag, *exprs(value)).drop("listed"))
+
+
+def _crowded(growing: DataFrame, offers: DataFrame) -> DataFrame:
+    """The wallets at which pairing the runs in with the runs out would multiply their number."""
+    sides = growing.selectExpr("receiver AS wallet", "true AS arrives").union(offers.selectExpr("wallet", "false"))
+    limit = f"{_CROWDED_FACTOR} * greatest(count(*), {HUB_HANDOFFS.get(growing.sparkSession)})"
+    pairs = "double(count_if(arrives)) * count_if(NOT arrives)"
+    return sides.groupBy("wallet").agg(*exprs(f"{pairs} > {limit} AS is_crowded")).where("is_crowded")
+
+
+def _near_cycles(single_payments: DataFrame) -> DataFrame:
+    """Wallets that include all those on a cycle of hand-offs.
+
+    Wallets that are not both paid and paying are peeled off for as long as that removes a fork. What is left of
+    a chain without forks does no harm, as there is only one way through it.
+    """
+    edges = stage(single_payments.where("receiver IS NOT NULL").select("wallet", "receiver").distinct())
+    forks = None
+    while True:
+        ends = edges.selectExpr("stack(2, wallet, true, receiver, false) AS (wallet, sent)").groupBy("wallet")
+        degrees = ends.agg(*exprs("count_if(sent) AS ways_out", "count_if(NOT sent) AS ways_in"))
+        inner, counts = stage_measured(
+            degrees.where("ways_out > 0 AND ways_in > 0"), forks="count_if(ways_out + ways_in > 2)"
+        )
+        if counts["forks"] == forks:
+            return inner
+        forks, remaining = counts["forks"], inner.select("wallet")
+        previous, edges = edges, stage(keep_rows(edges, wallet=remaining, receiver=remaining))
+        release(previous, inner)
+
+
 def _merged(runs: DataFrame) -> DataFrame:
-    sets = exprs(*(f"sort_array({name}) AS {name}" for name in _present(runs, "senders", "hubs")))
-    evidence = (f"max(struct(depth, {name})).{name} AS {name}" for name in _present(runs, "txids"))
-    return runs.groupBy(*_START, *_END, *sets, "may_end").agg(*exprs("max(depth) AS depth", *evidence))
+    evidence = (f"max(struct(depth, {name})).{name} AS {name}" for name in _present(runs, "parts"))
+    return runs.groupBy(*_START, *_END, "senders", "may_end").agg(*exprs("max(depth) AS depth", *evidence))
 
 
 def _closed(runs: DataFrame, which: str = "true") -> DataFrame:
@@ -192,17 +301,27 @@ def _closed(runs: DataFrame, which: str = "true") -> DataFrame:
     return runs.selectExpr(*columns)
 
 
+def _exits(hub_runs: DataFrame, busy_hubs: HotKeys) -> DataFrame:
+    """A hot hub's runs are thinned slice by slice before the rest meet in one task."""
+    candidates = _closed(hub_runs.where("may_end"))
+    if busy_hubs:
+        candidates = _unbeaten(busy_hubs.sliced(candidates, "wallet", "slice"), "wallet, slice").drop("slice")
+    return _unbeaten(candidates, "wallet")
+
+
 def _unbeaten(runs: DataFrame, group: str) -> DataFrame:
     """Drop each run that has a rival which starts no earlier and with no more coin.
 
     A rival is as long, passes the same hubs, and has either the same other senders or none. So whatever
     chain could go on with the run could go on with the rival.
     """
-    alike = f"PARTITION BY {group}, depth, hubs"
+    # Leading with a hash lets the sort tell nearly all rows apart without comparing their arrays.
+    alike = f"PARTITION BY sort_key, {group}, depth, hubs"
     later = "ORDER BY start_time DESC, start_amount, size(senders) ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    only_hubs = "size(array_except(senders, hubs)) = 0"
-    without_others = f"min(if({only_hubs}, start_amount, NULL)) OVER ({alike} {later})"
-    with_the_same = f"min(if({only_hubs}, NULL, start_amount)) OVER ({alike}, senders {later})"
+    without_others = f"min(if(size(senders) = 0, start_amount, NULL)) OVER ({alike} {later})"
+    with_the_same = f"min(if(size(senders) = 0, NULL, start_amount)) OVER ({alike}, senders {later})"
     # No run is a rival in both windows, or two equal runs that they order differently could drop each other.
-    rated = runs.selectExpr("*", f"least({without_others}, {with_the_same}) AS rival_amount")
-    return rated.where("rival_amount IS NULL OR start_amount < rival_amount").drop("rival_amount")
+    rated = runs.selectExpr("*", f"xxhash64({group}, depth, hubs) AS sort_key").selectExpr(
+        "*", f"least({without_others}, {with_the_same}) AS rival_amount"
+    )
+    return rated.where("rival_amount IS NULL OR start_amount < rival_amount").drop("sort_key", "rival_amount")

@@ -5,75 +5,100 @@ which the usual "aggregate by key and join back" is not. So hot keys are found u
 Without hot keys ``skew_join`` is an ordinary join, and Spark broadcasts a side that it measures as small.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping
-from typing import Any
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerrisk.functions.sql import quoted
+from ledgerrisk.functions.sql import double, quoted, union_all
 from ledgerrisk.session import HOT_KEY_ROWS
+from ledgerrisk.sources.scratch import estimated_bytes, release, stage_measured
 
-# Hot key -> number of slices into which its rows are dealt.
-HotKeys = Mapping[Any, int]
-NO_HOT_KEYS: HotKeys = {}
-# For a key that may often be null but cannot be measured cheaply. Null matches nothing, so this copies no row.
-HOT_NULLS: HotKeys = {None: 4096}
-
-# A key beyond the heaviest thousand holds under 0.1% of the rows. It is joined unsalted.
-_MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MIN_BYTES_PER_KEY = 8
-_SLICE_COUNTS = [4**power for power in range(3, 9)]
+_MIN_SLICES = 64
+_BYTES_PER_ENTRY = 48
+_MAX_BROADCAST_BYTES = 2**27
 _STABLE_TYPES = ("string", "int", "bigint", "boolean", "timestamp")
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate, the one behind its own broadcast decisions. Runs no job."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys with too many rows for one task, however many, and the number of slices that each is dealt into.
 
+    ``table`` has the non-null ones as ``_hot_key`` and ``_hot_slices``, and takes ``table_bytes`` in memory.
+    """
 
-def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The values of ``key`` with too many rows for one task, estimated from a sample of the column.
+    table: DataFrame | None = None
+    table_bytes: int = 0
+    null_slices: int = 1
 
-    This runs ``rows``, so give it a stored table or a cheap view of one. A wrong estimate can only
-    cost time, never rows.
-    """
-    limit, keys = HOT_KEY_ROWS.get(rows.sparkSession), rows.select(key)
-    if estimated_bytes(keys) < limit * _MIN_BYTES_PER_KEY:
-        return NO_HOT_KEYS
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = keys.sample(fraction=fraction, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return {value: _slices_for(count / fraction / limit) for value, count in heaviest}
+    def __bool__(self) -> bool:
+        return self.table is not None or self.null_slices > 1
+
+    def __or__(self, other: "HotKeys") -> "HotKeys":
+        tables = [hot.table for hot in (self, other) if hot.table is not None]
+        table = next(iter(tables), None)
+        if len(tables) > 1:
+            table = union_all(tables).groupBy("_hot_key").agg(F.max("_hot_slices").alias("_hot_slices"))
+        return HotKeys(table, self.table_bytes + other.table_bytes, max(self.null_slices, other.null_slices))
 
+    def marked(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the number of slices of each row's key, which is 1 unless the key is hot.
 
-def _slices_for(tasks_needed: float) -> int:
-    return next((count for count in _SLICE_COUNTS if count >= tasks_needed), _SLICE_COUNTS[-1])
+        A table too large to broadcast is joined by two plain shuffles, which adaptive execution can split.
+        """
+        unlisted = F.when(F.isnull(key), self.null_slices).otherwise(1)
+        if self.table is None:
+            return rows.withColumn(name, unlisted)
+        table = F.broadcast(self.table) if self.table_bytes <= _MAX_BROADCAST_BYTES else self.table
+        listed = rows.join(table, F.col(key) == F.col("_hot_key"), "left")
+        return listed.withColumn(name, F.coalesce("_hot_slices", unlisted)).drop("_hot_key", "_hot_slices")
 
+    def sliced(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add each row's slice of its key.
 
-def _slice_count(key: str, hot: HotKeys) -> Column:
-    by_count = defaultdict(list)
-    for value, count in hot.items():
-        if value is not None:
-            by_count[count].append(value)
-    slices = F.when(F.isnull(key), hot.get(None, 1))
-    for count, values in by_count.items():
-        slices = slices.when(F.col(key).isin(values), count)
-    return slices.otherwise(1)
+        It depends on the row and, to part exact copies, on its partition, but not on the order in which rows
+        arrive, as the last digit of a sum would. So a task rerun after a lost executor deals rows the same way.
+        """
+        stable = [quoted(column) for column, kind in rows.dtypes if kind in _STABLE_TYPES]
+        ticket = F.xxhash64(F.spark_partition_id(), *stable)
+        marked = self.marked(rows.withColumn("_ticket", ticket), key, name)
+        return marked.withColumn(name, F.pmod("_ticket", name).cast("int")).drop("_ticket")
 
+    def repeated(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Each row once for every slice of its key. Null matches nothing, so its rows are not repeated."""
+        marked = replace(self, null_slices=1).marked(rows, key, name)
+        return marked.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(name) - 1)))
 
-def slice_of(rows: DataFrame, key: str, hot: HotKeys) -> Column:
-    """A row's slice of its key.
 
-    It depends on the row and, to part exact copies, on its partition, but not on the order in which rows
-    arrive, as the last digit of a sum would. So a task rerun after a lost executor deals rows the same way.
+NO_HOT_KEYS = HotKeys()
+# For a key that may often be null but cannot be measured cheaply.
+HOT_NULLS = HotKeys(null_slices=4096)
+
+
+def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys:
+    """The values of ``key`` with too many rows for one task, estimated from a sample of the column.
+
+    This runs ``rows``, so give it a stored table or a cheap view of one. A wrong estimate can only
+    cost time, never rows. Small tables are not sampled; ``row_count`` tells that more surely than file sizes.
     """
-    stable = [quoted(name) for name, kind in rows.dtypes if kind in _STABLE_TYPES]
-    ticket = F.xxhash64(F.spark_partition_id(), *stable)
-    return F.pmod(ticket, _slice_count(key, hot)).cast("int")
+    limit, keys = HOT_KEY_ROWS.get(rows.sparkSession), rows.select(F.col(key).alias("_hot_key"))
+    if (estimated_bytes(keys) // _MIN_BYTES_PER_KEY if row_count is None else row_count) < limit:
+        return NO_HOT_KEYS
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    tasks_needed = f"count / {double(limit * fraction)}"
+    heavy = keys.sample(fraction=fraction, seed=0).groupBy("_hot_key").count().where(f"{tasks_needed} > 1")
+    table, measured = stage_measured(
+        heavy.selectExpr("_hot_key", f"int(greatest(ceil({tasks_needed}), {_MIN_SLICES})) AS _hot_slices"),
+        table_bytes=f"coalesce(sum(octet_length(string(_hot_key)) + {_BYTES_PER_ENTRY}), 0)",
+        null_slices="coalesce(max(if(_hot_key IS NULL, _hot_slices, 1)), 1)",
+    )
+    if not measured["table_bytes"]:
+        release(table)
+        return HotKeys(**measured)
+    return HotKeys(table.where("_hot_key IS NOT NULL"), **measured)
 
 
 def skew_join(
@@ -94,26 +119,29 @@ def skew_join(
     plain_left = how == "left" and condition == "true"
     if how not in _JOIN_TYPES or (hot_right and how != "inner" and not plain_left):
         raise ValueError(f"cannot salt a {how} join this way")
-    hot_left = hot_keys(left, key) if hot_left is None else hot_left
-    hot_right = {value: count for value, count in hot_right.items() if value is not None}
+    if hot_left is not NO_HOT_KEYS and not hot_right and _will_be_broadcast(right):
+        hot_left = NO_HOT_KEYS
+    elif hot_left is None:
+        hot_left = hot_keys(left, key)
     keys = [key]
     if hot_left:
-        left, right = _salted(left, right, key, hot_left, "_left_slice")
+        left, right = hot_left.sliced(left, key, "_left_slice"), hot_left.repeated(right, key, "_left_slice")
         keys.append("_left_slice")
     if hot_right:
-        right, left = _salted(right, left, key, hot_right, "_right_slice")
+        left, right = hot_right.repeated(left, key, "_right_slice"), hot_right.sliced(right, key, "_right_slice")
         keys.append("_right_slice")
+    if hot_right and plain_left:
+        left = replace(hot_right, null_slices=1).marked(left, key, "_copies")
     twins = {name: f"_matched_{name}" for name in keys}
     equal = " AND ".join(f"{name} = {twin}" for name, twin in twins.items())
     joined = left.join(right.withColumnsRenamed(twins), F.expr(f"{equal} AND ({condition})"), how)
     if hot_right and plain_left:
         # A key that is hot on the right has matches; a copy that met an empty slice is no miss.
-        joined = joined.where(F.isnotnull(twins[key]) | (_slice_count(key, hot_right) == 1))
-    return joined.drop(*keys[1:], *twins.values())
+        joined = joined.where(f"{twins[key]} IS NOT NULL OR _copies = 1")
+    return joined.drop(*keys[1:], *twins.values(), "_copies")
 
 
-def _salted(
-    heavy: DataFrame, light: DataFrame, key: str, hot: HotKeys, column: str
-) -> tuple[DataFrame, DataFrame]:
-    every_slice = F.explode(F.sequence(F.lit(0), _slice_count(key, {**hot, None: 1}) - 1))
-    return heavy.withColumn(column, slice_of(heavy, key, hot)), light.withColumn(column, every_slice)
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark broadcasts this side by itself. The other side then stays where it is, and needs no salt."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

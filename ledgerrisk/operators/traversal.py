@@ -1,15 +1,15 @@
 """Breadth-first questions about the undirected graph, each answered for many wallets in one job."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.operators.graph import undirected_links, vertex_id, vertex_key, vertex_type
 from ledgerrisk.operators.labels import IS_ILLICIT
 from ledgerrisk.operators.skew import HotKeys, hot_keys, skew_join
-from ledgerrisk.sources.scratch import release, stage, stage_counted, stage_measured
+from ledgerrisk.sources.scratch import estimated_bytes, release, stage, stage_bucketed, stage_counted, stage_measured
 
 DEFAULT_RADIUS, MAX_RADIUS = 2, 3
 
@@ -17,6 +17,7 @@ DEFAULT_RADIUS, MAX_RADIUS = 2, 3
 _NARROW_FRONTIER = 1000
 # A busy vertex counts as this many, so that a search only fans out from it when it has no other choice.
 _BUSY_WIDTH = 10**12
+_VISIT = ("lookup_id", "forward", "id")
 
 
 @dataclass(frozen=True)
@@ -45,43 +46,52 @@ class Adjacency:
         links = self.links.select("wallet_id", "other_id", *attributes)
         return skew_join(links, rows, "other_id", hot_left=self.busy_others)
 
-    @property
+    @cached_property
     def busy_vertices(self) -> HotKeys:
-        return {**self.busy_wallets, **self.busy_others}
+        return self.busy_wallets | self.busy_others
 
     def step(self, rows: DataFrame) -> DataFrame:
-        """Rows with the ``id`` of a vertex of any type, once for each ``neighbor``."""
-        both_ways = self.links.selectExpr("stack(2, wallet_id, other_id, other_id, wallet_id) AS (id, neighbor)")
-        return skew_join(both_ways, rows, "id", hot_left=self.busy_vertices)
+        """Rows with the ``id`` of a vertex of any type, once for each ``neighbor``. Only the rows are shuffled."""
+        if self.busy_vertices:
+            rows = self.busy_vertices.repeated(rows, "id", "slice")
+        return self._neighbors.join(rows.hint("shuffle_hash"), self._step_keys).drop("slice")
 
-    def without(self, wallet_ids: DataFrame) -> "Adjacency":
-        """The graph that remains when some wallets are taken out."""
-        remaining = skew_join(self.links, wallet_ids, "wallet_id", "left_anti", self.busy_wallets)
-        return replace(self, links=stage(remaining))
+    @property
+    def _step_keys(self) -> list[str]:
+        return ["id", "slice"] if self.busy_vertices else ["id"]
+
+    @cached_property
+    def _neighbors(self) -> DataFrame:
+        """The links in both directions, bucketed once, with those of a busy vertex spread over many buckets."""
+        both_ways = self.links.selectExpr("stack(2, wallet_id, other_id, other_id, wallet_id) AS (id, neighbor)")
+        if self.busy_vertices:
+            both_ways = self.busy_vertices.sliced(both_ways, "id", "slice")
+        return stage_bucketed(both_ways, self._step_keys, 2 * estimated_bytes(self.links))
 
 
 def shortest_paths(lookups: DataFrame, graph: Adjacency) -> DataFrame:
     """One shortest path from each lookup's ``wallet`` to its ``other_wallet``; null if there is none.
 
-    Each lookup grows a ball around both of its ends and leaves the job as soon as the two meet or one
-    stops growing. Advancing the narrower side lets a search meet at an exchange or a public IP instead
-    of flooding the graph from there.
+    Each lookup grows a ball around both of its ends, from wallets to wallets in one pass, and leaves the job
+    as soon as the two meet or one stops growing. Advancing the narrower side lets a search meet at an exchange
+    or a public IP instead of flooding the graph from there. Only the rim of a ball is written: in an
+    undirected graph nothing further in can be reached again.
     """
     ends = lookups.selectExpr(
         "lookup_id",
         f"stack(2, true, {vertex_id('wallet', 'wallet')}, false, {vertex_id('wallet', 'other_wallet')})"
         " AS (forward, id)",
     )
-    visited = stage(_first_visits(graph.step(ends).selectExpr("*", "array(id) AS path", "true AS on_frontier")))
+    rims = stage(_first_visits(graph.step(ends).selectExpr("*", "array(id) AS path", "true AS on_frontier")))
     answers = []
     while True:
-        searches, counts = stage_measured(_search_states(visited, graph), running="count_if(running)")
+        searches, counts = stage_measured(_search_states(rims, graph), running="count_if(running)")
         answers.append(searches.where("found IS NOT NULL").select("lookup_id", "found"))
         if not counts["running"]:
             break
-        previous, visited = visited, stage(_grown(visited, searches.where("running"), graph))
+        previous, rims = rims, stage(_grown(rims, searches.where("running").drop("found"), graph))
         release(previous)
-    release(visited)
+    release(rims)
     return lookups.join(union_all(answers), "lookup_id", "left").select(
         "lookup_id", "wallet", "other_wallet", "found.hops", "found.path"
     )
@@ -95,35 +105,51 @@ def _first_visits(visits: DataFrame) -> DataFrame:
     )
 
 
-def _search_states(visited: DataFrame, graph: Adjacency) -> DataFrame:
-    """Per lookup: the best path through a vertex that both sides have reached, and the frontiers' widths."""
-    width = F.when(F.col("id").isin(list(graph.busy_vertices)), float(_BUSY_WIDTH)).otherwise(1.0)
+def _search_states(rims: DataFrame, graph: Adjacency) -> DataFrame:
+    """Per lookup: the best path through a vertex that both sides have reached, and the state of each side.
+
+    A side is ``held`` if its last pass stopped short at a busy IP.
+    """
     through = "struct(out.hops + back.hops AS hops, concat(slice(out.path, 1, out.hops), reverse(back.path)) AS path)"
-    searches = visited.withColumn("width", width).groupBy("lookup_id").agg(
-        *exprs(
-            f"min(if(out IS NULL OR back IS NULL, NULL, {through})) AS found",
-            "sum(if(out.on_frontier, width, 0)) AS ahead",
-            "sum(if(back.on_frontier, width, 0)) AS behind",
-        )
+    sides = (
+        f"""struct(sum(if({visit}.on_frontier, if(slices > 1, {_BUSY_WIDTH}D, 1), 0)) AS width,
+                   count_if({visit}.on_frontier AND {visit}.hops % 2 = 1) > 0 AS held) AS {side}"""
+        for visit, side in (("out", "ahead"), ("back", "behind"))
+    )
+    searches = graph.busy_vertices.marked(rims, "id", "slices").groupBy("lookup_id").agg(
+        *exprs(f"min(if(out IS NULL OR back IS NULL, NULL, {through})) AS found", *sides)
     )
-    return searches.selectExpr("*", "found IS NULL AND ahead > 0 AND behind > 0 AS running")
-
-
-def _grown(visited: DataFrame, running: DataFrame, graph: Adjacency) -> DataFrame:
-    """The visited vertices of the running searches, after their chosen sides have moved one hop on."""
-    busy = hot_keys(visited, "lookup_id")
-    sides = visited.selectExpr("lookup_id", "id", "stack(2, true, out, false, back) AS (forward, visit)")
-    visits = sides.where("visit IS NOT NULL").select("lookup_id", "id", "forward", "visit.path", "visit.on_frontier")
-    advances = f"if(forward, ahead, behind) <= greatest(least(ahead, behind), {_NARROW_FRONTIER})"
-    # A semi join keeps the size that Spark knows, so a small frontier is broadcast and the links stay put.
-    frontier = skew_join(visits.where("on_frontier"), running, "lookup_id", "left_semi", busy, condition=advances)
-    reached = graph.step(frontier).selectExpr(
-        "lookup_id", "neighbor AS id", "forward", "array_append(path, neighbor) AS path", "on_frontier"
+    return searches.selectExpr("*", "found IS NULL AND ahead.width > 0 AND behind.width > 0 AS running")
+
+
+def _grown(rims: DataFrame, running: DataFrame, graph: Adjacency) -> DataFrame:
+    """The rims of the running searches, after their chosen sides have moved on.
+
+    A side moves from its wallets to the next ones, except through busy IPs. A held side only makes up for that.
+    """
+    sides = rims.selectExpr("lookup_id", "id", "stack(2, true, out, false, back) AS (forward, visit)")
+    visits = skew_join(sides.where("visit IS NOT NULL"), running, "lookup_id").selectExpr(
+        *_VISIT,
+        "visit.*",
+        "if(forward, ahead, behind) AS side",
+        f"side.width <= greatest(least(ahead.width, behind.width), {_NARROW_FRONTIER}) AS advances",
+        "advances AND visit.on_frontier AND (visit.hops % 2 = 1) = side.held AS moves",
     )
-    kept = skew_join(visits, running, "lookup_id", hot_left=busy).selectExpr(
-        "lookup_id", "id", "forward", "path", f"on_frontier AND NOT {advances} AS on_frontier"
+
+    def moved(rows: DataFrame) -> DataFrame:
+        return graph.step(rows.select(*_VISIT, "path")).selectExpr(
+            "lookup_id", "forward", "neighbor AS id", "array_append(path, neighbor) AS path", "true AS on_frontier"
+        )
+
+    crossed_before = visits.where("hops % 2 = 1").selectExpr(*_VISIT, "path", "false AS on_frontier")
+    crossings = moved(visits.where("moves AND NOT side.held")).union(crossed_before).groupBy(*_VISIT)
+    crossings = crossings.agg(*exprs("min(path) AS path", "bool_and(on_frontier) AS is_new")).where("is_new")
+    crossings = graph.busy_others.marked(crossings, "id", "slices").selectExpr("*", "slices > 1 AS on_frontier")
+    reached = moved(union_all([crossings.where("NOT on_frontier"), visits.where("moves AND side.held")]))
+    kept = visits.where("on_frontier OR side.held OR NOT advances").selectExpr(
+        *_VISIT, "path", "on_frontier AND NOT moves AS on_frontier"
     )
-    return _first_visits(kept.union(reached))
+    return _first_visits(union_all([kept, crossings, reached]))
 
 
 def _ego_links(lookups: DataFrame, graph: Adjacency) -> list[DataFrame]:
@@ -175,9 +201,8 @@ def illicit_proximity(labels: DataFrame, graph: Adjacency) -> DataFrame:
     itself, but its way to the next one has to leave its own territory, so its answer is the shortest
     border crossing (Mehlhorn, 1988).
     """
-    identified = labels.selectExpr("wallet", "wallet_label", f"{vertex_id('wallet', 'wallet')} AS wallet_id")
-    wallets, counts = stage_measured(identified, others=f"count_if(NOT {IS_ILLICIT})")
-    territory = _nearest_sources(wallets.where(IS_ILLICIT).select("wallet_id"), graph, counts["others"])
+    wallets = stage(labels.selectExpr("wallet", "wallet_label", f"{vertex_id('wallet', 'wallet')} AS wallet_id"))
+    territory = _nearest_sources(wallets.where(IS_ILLICIT).select("wallet_id"), graph)
     nearest = territory.where("hops > 0").unionByName(_border_crossings(territory, graph))
     return wallets.join(nearest, "wallet_id", "left").selectExpr(
         "wallet", "wallet_label", "hops", f"{vertex_key('wallet', 'source')} AS nearest_illicit"
@@ -189,27 +214,21 @@ def _closest(rows: DataFrame, key: str) -> DataFrame:
     return best.select(key, "best.hops", "best.source")
 
 
-def _nearest_sources(sources: DataFrame, graph: Adjacency, unreached: int) -> DataFrame:
-    """Every wallet that can reach one of ``sources``, with the nearest of them and its distance.
+def _nearest_sources(sources: DataFrame, graph: Adjacency) -> DataFrame:
+    """Every wallet that can reach one of ``sources``, with the nearest of them and its distance."""
 
-    Most wallets are reached in a few levels and the rest in many. So whenever the ``unreached`` wallets
-    have shrunk to a quarter, the finished ones are taken out of the graph.
-    """
-    levels = [sources.selectExpr("wallet_id", "0 AS hops", "wallet_id AS source")]
-    levels_removed, unreached_at_removal = 0, unreached
+    def moved(rows: DataFrame) -> DataFrame:
+        return graph.step(rows).selectExpr("neighbor AS id", "hops + 1 AS hops", "source")
+
+    levels = [sources.selectExpr("wallet_id AS id", "0 AS hops", "wallet_id AS source")]
     while True:
-        crossings = _closest(graph.from_wallets(levels[-1]), "other_id")
-        reached = graph.to_wallets(crossings).selectExpr("wallet_id", "hops + 2 AS hops", "source")
+        reached = moved(_closest(moved(levels[-1]), "id"))
         # In an undirected graph only the last two levels can be reached again.
-        settled = union_all(levels[-2:]).selectExpr("wallet_id", "-1 AS hops", "source")
-        level, size = stage_counted(_closest(reached.union(settled), "wallet_id").where("hops > 0"))
+        settled = union_all(levels[-2:]).selectExpr("id", "-1 AS hops", "source")
+        level, size = stage_counted(_closest(reached.union(settled), "id").where("hops > 0"))
         if not size:
-            return union_all(levels)
-        if unreached < unreached_at_removal / 4:
-            graph = graph.without(union_all(levels[levels_removed:]).select("wallet_id"))
-            levels_removed, unreached_at_removal = len(levels), unreached
+            return stage(union_all(levels).withColumnRenamed("id", "wallet_id"))
         levels.append(level)
-        unreached -= size
 
 
 def _border_crossings(territory: DataFrame, graph: Adjacency) -> DataFrame:

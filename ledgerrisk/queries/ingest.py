@@ -42,7 +42,8 @@ def fuse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the fused rows that fail validation, naming each faulty field."""
-    return OutputFolder.at(spark, output).write("quarantine", audit.rejected_rows(fuse_layers(spark, data_dir)))
+    rejected = audit.rejected_rows(*RawFolder(spark, data_dir).ledger_and_observations())
+    return OutputFolder.at(spark, output).write("quarantine", rejected)
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

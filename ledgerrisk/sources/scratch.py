@@ -6,13 +6,15 @@ prune its columns, and gives the optimizer its true size.
 """
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -23,6 +25,7 @@ from ledgerrisk.functions.sql import exprs
 from ledgerrisk.sources import files
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_BUCKET_BYTES = 2**26
 
 _setup_lock = threading.Lock()
 _staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -53,13 +56,23 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """A ``new_location`` that is deleted when the enclosing ``scratch_scope`` ends."""
+    """A ``new_location`` that is deleted when the enclosing ``scratch_scope`` ends, or else the application."""
+    if (scope := _paths_in_scope.get()) is None:
+        return files.child(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
     path = new_location(spark, purpose)
-    if (scope := _paths_in_scope.get()) is not None:
-        scope.append(path)
+    scope.append(path)
     return path
 
 
+@cache
+def _application_folder(spark: SparkSession) -> str:
+    folder = new_location(spark, "scratch")
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and return it as a scan of the written table, in its own or another session."""
     if frame in _staged_paths:
@@ -76,6 +89,26 @@ def _stage_at(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     return staged
 
 
+def stage_bucketed(frame: DataFrame, keys: Sequence[str], size_bytes: int) -> DataFrame:
+    """Stage a table of about ``size_bytes`` so that no later join on ``keys`` shuffles it.
+
+    Spark keeps a bucket layout only for tables in the catalog. The entry is dropped again at once, since the
+    returned frame remembers the layout, and the files are scratch like any other.
+    """
+    spark, name = frame.sparkSession, f"ledgerrisk_{uuid.uuid4().hex}"
+    buckets = max(math.ceil(size_bytes / _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("parquet.enable.dictionary", False)
+    writer.saveAsTable(name, "parquet", path=scratch_location(spark, "stage"))
+    staged = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate, the one behind its own broadcast decisions. Runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage the result of a computation, and delete the tables that it staged on the way."""
     path = scratch_location(spark, "stage")

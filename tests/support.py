@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -32,6 +33,21 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """A list that is filled, when the block ends, with the rows that each of its stages wrote to a shuffle."""
+    context, sizes = spark.sparkContext, []
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    sizes.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def stopped_before_writing(table: str):
     """Make the block crash just before it updates the batch table of that name."""

@@ -1,14 +1,17 @@
 import random
+from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from functools import cache
 
+import numpy as np
 import pytest
 
 from ledgerrisk.functions.numbers import rounded_fraction
 from ledgerrisk.operators.bursts import burst_ratios
 from ledgerrisk.operators.link_chains import link_chain_depths
 from ledgerrisk.operators.peel_chains import peel_chain_depths, peel_chain_traces
+from ledgerrisk.operators.skew import HotKeys
 from ledgerrisk.session import HUB_HANDOFFS
 from ledgerrisk.sources.scratch import stage
 from tests import brute_force
@@ -59,6 +62,64 @@ def test_a_hub_does_not_pair_its_payments_in_with_its_payments_out(spark):
     assert dict(peel_chain_depths(stage(ledger)).groupBy("peel_chain_depth").count().collect()) == {2: 50_000, 1: 1}
 
 
+def ring(name, wallets, payments):
+    """Equal payments between random pairs, one a minute."""
+    rng = random.Random(name)
+    pairs = (rng.sample(range(wallets), 2) for _ in range(payments))
+    return [payment(f"{name}/t{i}", 60 * i, f"{name}/{a}", f"{name}/{b}") for i, (a, b) in enumerate(pairs)]
+
+
+def ring_depths(ledger):
+    """Going back in time, mark every set of senders that a chain from each wallet can have."""
+    bits = {wallet: 1 << place for place, wallet in enumerate({row["src_wallet"] for row in ledger})}
+    sets = np.arange(2 ** len(bits))
+    possible = defaultdict(lambda: sets == 0)
+    for row in reversed(ledger):
+        bit = bits[row["src_wallet"]]
+        possible[row["src_wallet"]].reshape(-1, 2, bit)[:, 1] |= possible[row["dst_wallet"]].reshape(-1, 2, bit)[:, 0]
+    sizes = sum((sets & bit) > 0 for bit in bits.values())
+    return {wallet: sizes[possible[wallet]].max() for wallet in bits}
+
+
+def test_small_rings_with_ways_in_and_out_equal_trying_every_chain(spark):
+    ledger = [*ring("a", 8, 70), *ring("b", 10, 70), *separate_ledgers(5, payments=40, wallets=9, hours=2)]
+    ledger += [payment("in", -2, "far", "near"), payment("join", -1, "near", "a/0"), payment("out", 9999, "a/3", "far")]
+    with settings(spark, {HUB_HANDOFFS.key: 120}):
+        assert depths_of(spark, ledger) == brute_force.peel_depths(ledger)
+
+
+@pytest.mark.slow
+def test_a_ring_of_twenty_wallets_and_400_payments_is_solved_exactly(spark):
+    ledger = ring("ring", 20, 400)
+    assert depths_of(spark, ledger) == ring_depths(ledger)
+
+
+def test_routes_that_cannot_come_back_are_merged_even_at_equal_times(spark):
+    ladder = [payment(f"{a}{b}{i}", 0, f"{a}{i}", f"{b}{i + 1}") for i in range(26) for a in "xyz" for b in "xyz"]
+    assert depths_of(spark, ladder) == {f"{a}{i}": 26 - i for i in range(26) for a in "xyz"}
+
+
+def test_runs_that_pile_up_at_the_end_of_a_funnel_are_salted(spark, monkeypatch):
+    senders = spark.range(200_000).selectExpr("0 AS second", "string(id) AS src_wallet", "concat('c', id % 100)")
+    collectors = spark.range(100).selectExpr("1", "concat('c', id)", "'neck'")
+    ledger = senders.union(collectors).union(spark.range(1).selectExpr("2", "'neck'", "'out'"))
+    ledger = ledger.toDF("second", "src_wallet", "dst_wallet").selectExpr(
+        "*", "src_wallet AS txid", "timestamp_seconds(second) AS timestamp", "1D AS amount_btc"
+    )
+    slice_sizes, sliced = [], HotKeys.sliced
+
+    def recording(hot, rows, key, name):
+        dealt = sliced(hot, rows, key, name)
+        slice_sizes.extend(size for _, size in dealt.where(f"{key} = 'neck'").groupBy(name).count().collect())
+        return dealt
+
+    monkeypatch.setattr(HotKeys, "sliced", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        depths = dict(peel_chain_depths(stage(ledger)).groupBy("peel_chain_depth").count().collect())
+    assert depths == {3: 200_000, 2: 100, 1: 1}
+    assert sum(slice_sizes) == 200_000 and max(slice_sizes) < 5000
+
+
 def test_traces_through_hubs_are_valid_longest_chains(spark):
     ledger = separate_ledgers(10, payments=40, wallets=9, hours=10)
     stored, depths = stage(payments_frame(spark, ledger)), brute_force.peel_depths(ledger)

@@ -101,7 +101,7 @@ def test_damaged_tables_with_hot_keys_in_another_time_zone(spark, dirty, at_scal
 @pytest.mark.parametrize("export", ["txs_features", "txs_features_anon"])
 def test_counted_rejections_equal_the_listed_ones(spark, dirty, export):
     ledger, observations = RawFolder(spark, dirty).ledger_and_observations(export)
-    listed = audit.rejected_rows(audit.fuse_layers(ledger, observations))
+    listed = audit.rejected_rows(ledger, observations)
     errors = [",".join(row.errors) for row in listed.orderBy(*listed.columns[:3]).collect()]
     audited, funnel = audit.audited_transactions(ledger, observations)
     assert funnel.invalid_rows == len(errors)
@@ -178,3 +178,10 @@ def test_the_narrowest_range_locates_an_ip(spark, at_any_scale):
     observations = frame(spark, RAW_TABLES["net_observations"].columns, seen)
     located = enrichment.locate_observations(observations, frame(spark, RAW_TABLES["ip_ranges"].columns, ranges))
     assert {ip: (row["range_id"], row["agrees"]) for ip, row in by_key(located, "src_ip").items()} == expected
+
+
+def test_repeats_of_a_sound_transaction_are_not_multiplied_to_find_the_rejected_rows(spark, tmp_path):
+    """There are a trillion fused rows here."""
+    tables = raw_tables([payment("sound", 0, "a", "b")] * 10_000 + [payment("faulty", 0, "a", "b", tx_class=4)])
+    rejected = queries.rejected_rows(spark, write_raw(tmp_path, tables))
+    assert rejected.select("txid", "errors").collect() == [("faulty", ["tx_class"])]
