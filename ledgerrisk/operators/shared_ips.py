@@ -13,7 +13,8 @@ from ledgerrisk.session import concurrently
 from ledgerrisk.sources.scratch import stage, stage_measured
 
 # A wallet's busiest shared IPs are counted by inclusion and exclusion, at 2^n - 1 rows for n of them.
-_COUNTED_IPS = 6
+_COUNTED_IPS = 4
+_LARGEST_CORE = 24
 
 
 def _co_users(requests: DataFrame, uses: DataFrame) -> DataFrame:
@@ -53,35 +54,46 @@ def _shared_uses(uses: DataFrame) -> DataFrame:
 def shared_ip_degrees(uses: DataFrame, counted_ips: int = _COUNTED_IPS) -> DataFrame:
     """Each wallet's number of IPs and its exact number of distinct neighbours on them.
 
-    Call a wallet's ``counted_ips`` busiest shared IPs its *core*. Neighbours whose cores meet are counted,
-    not listed. The few wallets with more shared IPs than that list the users of the rest, which by
-    construction never includes the busiest IPs of the table.
+    IPs with the same users act as one, and wallets with the same shared IPs as one weighted *profile*. A
+    profile's busiest IPs are its *core*: the first ``counted_ips``, and every further one whose users would take
+    more rows to list than to count. Neighbours whose cores meet are counted. Only the quiet rest is listed.
     """
-    shared = _shared_uses(uses)
-    place = "row_number() OVER (PARTITION BY wallet ORDER BY users DESC, ip) AS place"
-    leading = shared.selectExpr("*", place).where(f"place <= {counted_ips + 1}")
+    crowds = uses.groupBy("ip").agg(*exprs("count(*) AS users", f"{_set_name('wallet')} AS crowd")).where("users > 1")
+    shared = stage(skew_join(uses, crowds.groupBy("crowd").agg(*exprs("min(ip) AS ip")), "ip", "left_semi"))
+    profiles = stage(shared.groupBy("wallet").agg(*exprs(f"{_set_name('ip')} AS profile")))
+    examples = profiles.groupBy("profile").agg(*exprs("min(wallet) AS wallet", "count(*) AS wallets"))
+    held = stage(skew_join(shared, examples, "wallet").drop("wallet"))
+
+    placed = skew_join(held, held.groupBy("ip").agg(*exprs("count(*) AS holders")), "ip").selectExpr(
+        "*", "row_number() OVER (PARTITION BY profile ORDER BY holders DESC, ip) AS place"
+    )
+    is_counted = f"place <= {_LARGEST_CORE} AND (place <= {counted_ips} OR holders > pow(2, place))"
     cores, measured = stage_measured(
-        leading.groupBy("wallet").agg(
+        placed.where(f"place <= {_LARGEST_CORE + 1}").groupBy("profile", "wallets").agg(
             *exprs(
-                f"sort_array(collect_list(if(place <= {counted_ips}, ip, NULL))) AS core",
-                f"max(place) > {counted_ips} AS has_more",
+                f"sort_array(collect_list(if({is_counted}, ip, NULL))) AS core", f"NOT every({is_counted}) AS has_more"
             )
         ),
         beyond_core="count_if(has_more)",
     )
-    parts = [uses.selectExpr("wallet", "1L AS ips"), _neighbors_within_cores(cores)]
+    parts = [_neighbors_within_cores(cores)]
     if measured["beyond_core"]:
-        parts.append(_neighbors_beyond_cores(shared, cores))
-    return union_all(parts).groupBy("wallet").agg(
-        *exprs("sum(ips) AS ips", "coalesce(sum(neighbors), 0) AS neighbors")
-    )
+        parts.append(_neighbors_beyond_cores(held, cores))
+    totals = union_all(parts).groupBy("profile").agg(*exprs("sum(neighbors) AS neighbors"))
+    counts = union_all([uses.selectExpr("wallet", "1L AS ips"), skew_join(profiles, totals, "profile")])
+    return counts.groupBy("wallet").agg(*exprs("sum(ips) AS ips", "coalesce(sum(neighbors), 0) AS neighbors"))
+
+
+def _set_name(column: str) -> str:
+    """SQL that aggregates distinct values into 128 bits, which stand for their set."""
+    return f"concat_ws(':', bit_xor(xxhash64(1, {column})), bit_xor(xxhash64(2, {column})))"
 
 
 def _neighbors_within_cores(cores: DataFrame) -> DataFrame:
     """The size of a union of user sets is the alternating sum of the sizes of their intersections."""
     subsets = stage(
         cores.groupBy("core")
-        .agg(*exprs("count(*) AS wallets"))
+        .agg(*exprs("sum(wallets) AS wallets"))
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(core)) - 1)) AS mask")
         .selectExpr(
             "to_json(core) AS core_key",
@@ -94,23 +106,23 @@ def _neighbors_within_cores(cores: DataFrame) -> DataFrame:
     reach = skew_join(subsets, common_users, "subset").groupBy("core_key").agg(
         *exprs("sum(sign * users) - 1 AS neighbors")
     )
-    keyed = cores.selectExpr("wallet", "to_json(core) AS core_key")
-    return skew_join(keyed, reach, "core_key").select("wallet", "neighbors")
+    keyed = cores.selectExpr("profile", "to_json(core) AS core_key")
+    return skew_join(keyed, reach, "core_key").select("profile", "neighbors")
 
 
-def _neighbors_beyond_cores(shared: DataFrame, cores: DataFrame) -> DataFrame:
-    """One row for each end of a pair that shares an IP although their cores do not meet."""
-    described = skew_join(shared.select("wallet", "ip"), cores, "wallet")
+def _neighbors_beyond_cores(held: DataFrame, cores: DataFrame) -> DataFrame:
+    """One row for each end of a pair of profiles that share an IP although their cores do not meet."""
+    described = skew_join(held.drop("wallets"), cores, "profile").selectExpr("*", "struct(profile, wallets) AS one")
     beyond = described.where("has_more AND NOT array_contains(core, ip)")
     met = skew_join(
         described,
-        beyond.selectExpr("ip", "wallet AS other", "core AS other_core"),
+        beyond.selectExpr("ip", "one AS other", "core AS other_core"),
         "ip",
-        hot_left=hot_keys(shared, "ip"),
+        hot_left=hot_keys(held, "ip"),
         condition="NOT arrays_overlap(core, other_core)",
     )
-    pairs = met.selectExpr("least(wallet, other) AS a", "greatest(wallet, other) AS b").distinct()
-    return pairs.selectExpr("explode(array(a, b)) AS wallet", "1L AS neighbors")
+    pairs = met.selectExpr("least(one, other) AS a", "greatest(one, other) AS b").distinct()
+    return pairs.selectExpr("stack(2, a.profile, b.wallets, b.profile, a.wallets) AS (profile, neighbors)")
 
 
 def shared_ip_transfers(payments: DataFrame, uses: DataFrame) -> DataFrame:

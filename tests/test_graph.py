@@ -6,10 +6,11 @@ import pytest
 from ledgerrisk.models.embedding import embedding_clusters
 from ledgerrisk.operators import graph, shared_ips, traversal
 from ledgerrisk.operators.components import connected_components
+from ledgerrisk.plans.analysis import Analysis
 from ledgerrisk.queries import graph as queries
 from ledgerrisk.queries import graph_sql
 from ledgerrisk.schemas import RAW_TABLES
-from ledgerrisk.sources.scratch import stage
+from ledgerrisk.sources.scratch import stage, stage_counted
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -20,6 +21,8 @@ from tests.support import (
     random_payments,
     raw_tables,
     run_sql,
+    settings,
+    shuffled_rows,
     write_raw,
 )
 
@@ -134,3 +137,55 @@ def test_embeddings_recover_operators_that_one_public_ip_would_merge(spark):
     recovered = [sizes for cluster, sizes in operators.items() if cluster is not None and len(sizes) == 1]
     assert sum(sizes.total() >= 7 for sizes in recovered) >= 27
     assert found["lonely"] is None
+
+
+def test_embedding_clusters_ignore_the_seed_and_an_unconnected_wallet(spark, data_root):
+    links = Analysis(spark, str(data_root / "sf0.01")).adjacency.links
+    with_stranger = links.union(adjacency(spark, [payment("own", 0, " first", " first")]).links)
+    one = by_key(embedding_clusters(links), "wallet")
+    other = by_key(embedding_clusters(with_stranger, seed=7), "wallet")
+    assert all(row["cluster"] == other[wallet]["cluster"] for wallet, row in one.items())
+    assert all(row["embedding"] != other[wallet]["embedding"] for wallet, row in one.items())
+    sizes = Counter(row["cluster"] for row in one.values() if row["cluster"] is not None)
+    assert len(sizes) > 50 and sizes.total() > len(one) / 5 and max(sizes.values()) < len(one) / 10
+
+
+def test_degrees_on_pools_of_shared_ips_take_no_pairs(spark):
+    """Any two wallets of a pool share an IP, which makes five billion pairs in each. Couples share one more."""
+    wallets = spark.range(100_000)
+    eight_of_twelve = "slice(sort_array(transform(sequence(1, 12), n -> struct(xxhash64(id, n), n))).n, 1, 8)"
+    same = wallets.selectExpr("id AS wallet", "explode(sequence(-8L, -1L)) AS ip")
+    varied = wallets.selectExpr("-1 - id", f"explode(array_append({eight_of_twelve}, int(100 + id DIV 2)))")
+    uses = stage(same.union(varied).selectExpr("string(wallet)", "string(ip)"))
+    degrees = shared_ips.shared_ip_degrees(uses).groupBy("ips", "neighbors").count().collect()
+    assert sorted(degrees) == [(8, 99_999, 100_000), (9, 99_999, 100_000)]
+
+
+def test_a_step_shuffles_only_the_frontier(spark, at_any_scale):
+    links = adjacency(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stepped = links.step(frame(spark, "id string", [("wallet::island",)]))
+        with shuffled_rows(spark) as sizes:
+            assert {row.neighbor for row in stepped.collect()} == NEIGHBORS["wallet::island"]
+    assert max(sizes) < links.links.count() / 4
+
+
+@pytest.mark.slow
+def test_a_chain_of_a_hundred_wallets_is_searched_with_a_constant_rim(spark, monkeypatch):
+    chain = adjacency(spark, [payment(f"t{i}", i, f"w{i}", f"w{i + 1}") for i in range(99)])
+    labels = frame(spark, "wallet string, wallet_label int", [(f"w{i}", 3 if i % 99 else 1) for i in range(100)])
+    hops = by_key(traversal.illicit_proximity(labels, chain), "wallet", "hops")
+    assert hops == {f"w{i}": 2 * (min(i, 99 - i) or 99) for i in range(100)}
+
+    written = []
+
+    def counting(rows):
+        staged, size = stage_counted(rows)
+        written.append(size)
+        return staged
+
+    monkeypatch.setattr(traversal, "stage", counting)
+    lookups = frame(spark, RAW_TABLES["wallet_lookups"].columns, [(1, "w0", "w99")])
+    [found] = traversal.shortest_paths(lookups, chain).collect()
+    assert found.path[::2] == [f"wallet::w{i}" for i in range(100)]
+    assert len(written) <= 26 and max(written) <= 8
