@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,25 +34,44 @@ Options = argparse.Namespace
 
 def _prepare(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Turn raw tables into stored payments, wallet features and graph."""
-    raw = RawFolder(spark, options.raw, dict(options.table))
-    return [prepare.prepare(raw, OutputFolder(spark, options.output), options.export)]
+    raw, output = RawFolder(spark, options.raw, dict(options.table)), OutputFolder(spark, options.output)
+    summary = prepare.prepare(raw, output, options.export)
+    if options.csv:
+        raw.protect_from(output.location("csv"))
+        _copy_to_csv(output, "payments", "features")
+    return [summary]
 
 
 def _score(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Fit the models on a prepared folder, rank all wallets and explain the riskiest."""
-    alerts = score.score_and_explain(OutputFolder(spark, options.output), trees=options.trees)
+    output = OutputFolder(spark, options.output)
+    alerts = score.score_and_explain(output, _tuning(options))
+    if options.csv:
+        _copy_to_csv(output, "risk")
     return [alerts.orderBy("risk_rank").select("alert_line")]
 
 
 def _rescore(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Rank and explain again with saved models, without training."""
-    output = OutputFolder(spark, options.output)
+    output, tuning = OutputFolder(spark, options.output), _tuning(options)
     if options.models:
         handed_over = RawFolder(spark, options.output, {"model_trees": options.models})
-        handed_over.protect_from(output.location("classifier"), output.location("forest"))
-        score.install_models(handed_over.table("model_trees"), output)
-    score.rescore(output)
-    return [score.explain_top(output).orderBy("risk_rank").select("alert_line")]
+        handed_over.protect_from(*map(output.location, ("classifier", "forest", "metrics")))
+        score.install_models(handed_over.table("model_trees"), output, tuning)
+    score.rescore(output, tuning.weights)
+    if options.csv:
+        _copy_to_csv(output, "risk")
+    return [score.explain_top(output, tuning.k).orderBy("risk_rank").select("alert_line")]
+
+
+def _tuning(options: Options) -> score.Tuning:
+    given = {field.name: getattr(options, field.name) for field in fields(score.Tuning) if field.name in options}
+    return score.Tuning(**given | {"weights": defaults.BlendWeights(*options.weights)})
+
+
+def _copy_to_csv(output: OutputFolder, *names: str) -> None:
+    for name in names:
+        output.export_csv(name, output.read(name))
 
 
 def _subsample(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -93,8 +113,7 @@ def _path(spark: SparkSession, options: Options) -> list[DataFrame]:
 
 def _csv(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Copy a stored table to OUTPUT/csv as headed CSV, for tools that cannot read Parquet."""
-    output = OutputFolder(spark, options.output)
-    output.export_csv(options.name, output.read(options.name))
+    _copy_to_csv(OutputFolder(spark, options.output), options.name)
     return []
 
 
@@ -139,8 +158,18 @@ def _parser() -> argparse.ArgumentParser:
     preparing.add_argument("--export", choices=["txs_features", "txs_features_anon"], default="txs_features")
     cutting.add_argument("--transactions", type=int, default=defaults.SAMPLE_TRANSACTIONS)
     cutting.add_argument("--wallet-cap", type=int, default=defaults.SAMPLE_WALLETS)
-    command(_score, "output").add_argument("--trees", type=int, default=defaults.BOOSTED_TREES)
-    command(_rescore, "output").add_argument("--models", help="a table of trees to install first")
+    fitting, ranking = command(_score, "output"), command(_rescore, "output")
+    for stores in (preparing, fitting, ranking):
+        stores.add_argument("--csv", action="store_true", help="also write the main tables to OUTPUT/csv")
+    for ranks in (fitting, ranking):
+        signals = defaults.BlendWeights._fields
+        ranks.add_argument("--weights", type=float, nargs=4, default=defaults.BLEND_WEIGHTS, metavar=signals)
+        ranks.add_argument("--top", dest="k", type=int, default=defaults.TOP_K, help="how many wallets to explain")
+    fitting.add_argument("--trees", type=int, default=defaults.BOOSTED_TREES)
+    fitting.add_argument("--test-share", type=float, default=defaults.TEST_SHARE)
+    fitting.add_argument("--training-wallets", type=int, default=defaults.TRAINING_WALLETS)
+    fitting.add_argument("--seed", type=int, default=defaults.SEED)
+    ranking.add_argument("--models", help="a table of trees to install first")
     command(_overview, "output")
     command(_search, "output", "pattern")
     command(_wallet, "output", "wallet")

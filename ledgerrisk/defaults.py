@@ -25,6 +25,8 @@ BOOSTED_TREES = 300
 BOOSTED_DEPTH = 5
 LEARNING_RATE = 0.05
 TEST_SHARE = 0.30
+# The most labeled wallets that the classifier is fitted on. All wallets are scored.
+TRAINING_WALLETS = 200_000
 
 # Reports.
 TOP_K = 20

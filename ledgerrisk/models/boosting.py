@@ -1,86 +1,119 @@
-"""The supervised signal: class-weighted gradient-boosted trees, fitted with MLlib."""
+"""The supervised signal: class-weighted gradient-boosted trees with logistic loss.
 
-import math
+Boosting is a chain of well over a thousand small dependent steps, one per tree level, and as Spark jobs they
+cost minutes whatever the data. So Spark draws a bounded, stratified sample of the training wallets, the trees
+are fitted to that sample by histograms in one process, and Spark scores every wallet with them.
+"""
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from ledgerrisk.defaults import BOOSTED_DEPTH, BOOSTED_TREES, LEARNING_RATE, SEED
-from ledgerrisk.functions.sql import double, exprs
-from ledgerrisk.models.trees import BOOSTED, Tree, leaf_value_sum
+from ledgerrisk.defaults import BOOSTED_DEPTH, BOOSTED_TREES, LEARNING_RATE, SEED, TRAINING_WALLETS
+from ledgerrisk.functions.sql import double, union_all
+from ledgerrisk.models.trees import BOOSTED, Tree, leaf_value_sum, tree_table_schema
+from ledgerrisk.operators.sampling import draw
 from ledgerrisk.schemas import FEATURES
-from ledgerrisk.sources import files
-from ledgerrisk.sources.scratch import freeze, scratch_location
+from ledgerrisk.sources.scratch import stage_measured
 
 PROBABILITY = "1 / (1 + exp(-log_odds)) AS gbt_prob"
 
 _MIN_LEAF_WALLETS = 20
-_SPLIT_CANDIDATES = 128
-# Boosting runs one job per tree level, so needless tasks are paid for over a thousand times.
-_WALLETS_PER_TASK = 500_000
-_MIN_WALLETS_PER_CORE = 4_000
+_BINS = 128
+_LEAF_RIDGE = 1.0
 
 
-def fit_boosted_trees(
-    training: DataFrame,
+def training_sample(training: DataFrame, limit: int = TRAINING_WALLETS, seed: int = SEED) -> DataFrame:
+    """At most ``limit`` of the wallets, which have a 0/1 ``target`` and a ``class_weight``.
+
+    The rarer class gets up to half of the places. Weights are raised so that each class keeps its total.
+    """
+    training, sizes = stage_measured(training, licit="count_if(target = 0)", illicit="count_if(target = 1)")
+    (rarer, rarer_target), (commoner, commoner_target) = sorted([(sizes["licit"], 0), (sizes["illicit"], 1)])
+    quota = min(rarer, limit // 2)
+    strata = (rarer_target, rarer, quota), (commoner_target, commoner, min(commoner, limit - quota))
+    return union_all(
+        draw(training.where(f"target = {target}"), "wallet", drawn, seed, size).selectExpr(
+            "wallet", *FEATURES, "target", f"class_weight * {double(size / max(drawn, 1))} AS class_weight"
+        )
+        for target, size, drawn in strata
+    )
+
+
+def fit_classifier(
+    features: DataFrame,
+    split: DataFrame,
     trees: int = BOOSTED_TREES,
-    learning_rate: float = LEARNING_RATE,
-    max_depth: int = BOOSTED_DEPTH,
+    training_wallets: int = TRAINING_WALLETS,
     seed: int = SEED,
-) -> GBTClassificationModel:
-    """Fit on wallets that have the features, a 0/1 ``target`` and a ``class_weight``."""
-    wallets = training.count()
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(wallets / _WALLETS_PER_TASK), min(cores, math.ceil(wallets / _MIN_WALLETS_PER_CORE)))
-    # A fixed placement of the rows makes the fit independent of how they were stored.
-    placed = training.repartition(tasks, "wallet").sortWithinPartitions("wallet")
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(placed)
-    learner = GBTClassifier(
-        labelCol="target",
-        weightCol="class_weight",
-        lossType="logistic",
-        maxIter=trees,
-        stepSize=learning_rate,
-        maxDepth=max_depth,
-        maxBins=_SPLIT_CANDIDATES,
-        minInstancesPerNode=_MIN_LEAF_WALLETS,
-        checkpointInterval=10,
-        seed=seed,
-    )
-    return learner.fit(freeze(vectors.select("features", "target", "class_weight")))
+) -> DataFrame:
+    """Fit on at most ``training_wallets`` of a ``stratified_split``'s training part; returns the table of trees."""
+    training = features.join(split.where("split = 'train'"), "wallet")
+    sample = training_sample(training, training_wallets, seed).toArrow().sort_by("wallet")
+    values = np.array([sample[name].to_numpy() for name in FEATURES], float)
+    nodes, _ = boost(values, sample["target"].to_numpy(), sample["class_weight"].to_numpy(), trees)
+    table = {"tree_id": range(trees), "model_name": [BOOSTED] * trees, "nodes": nodes}
+    return features.sparkSession.createDataFrame(pa.table(table, tree_table_schema()))
 
 
-def as_tree_table(model: GBTClassificationModel, spark: SparkSession) -> DataFrame:
-    """A fitted model as a table of trees whose leaf values add up to the log-odds.
+def boost(
+    values: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    trees: int = BOOSTED_TREES,
+    learning_rate: float = LEARNING_RATE,
+    max_depth: int = BOOSTED_DEPTH,
+) -> tuple[list[list[dict]], np.ndarray]:
+    """The nodes of each tree, and the fitted log-odds. ``values`` has one row per feature.
 
-    MLlib only exposes the nodes through its saved form. Its margin is half the log-odds, hence the 2.
+    Each leaf takes a Newton step. The log-odds start at 0, as the class weights balance the classes.
     """
-    saved = scratch_location(spark, "model")
-    model.write().session(spark).save(saved)
-    names = ", ".join(f"'{name}'" for name in FEATURES)
-    weights = ", ".join(map(double, model.treeWeights))
-    nodes = spark.read.parquet(files.child(saved, "data")).select("treeID", "nodeData.*").selectExpr(
-        "bigint(treeID) AS tree_id",
-        "id",
-        "leftChild < 0 AS is_leaf",
-        f"""struct(if(is_leaf, NULL, array({names})[split.featureIndex]) AS feature,
-                   if(is_leaf, NULL, split.leftCategoriesOrThreshold[0]) AS threshold,
-                   if(is_leaf, NULL, leftChild) AS left_child,
-                   if(is_leaf, NULL, rightChild) AS right_child,
-                   if(is_leaf, 2 * array({weights})[treeID] * prediction, NULL) AS leaf_value,
-                   rawCount AS cover) AS node""",
-    )
-    return nodes.groupBy("tree_id").agg(
-        F.lit(BOOSTED).alias("model_name"), *exprs("sort_array(collect_list(struct(id, node))).node AS nodes")
+    thresholds = [_split_candidates(column) for column in values]
+    bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(thresholds, values)])
+    cells, log_odds, model = bins + _BINS * np.arange(len(values)), np.zeros(len(targets)), []
+    for _ in range(trees):
+        probabilities = 1 / (1 + np.exp(-log_odds))
+        pulls, stiffness = weights * (targets - probabilities), weights * probabilities * (1 - probabilities)
+        nodes, queue = [], [(np.arange(len(targets)), 0)]
+        for rows, depth in queue:
+            nodes.append({"cover": len(rows)})
+            if depth < max_depth and (split := _best_split(cells[rows], pulls[rows], stiffness[rows])):
+                feature, last_bin = split
+                nodes[-1].update(feature=list(FEATURES)[feature], threshold=thresholds[feature][last_bin])
+                nodes[-1].update(left_child=len(queue), right_child=len(queue) + 1)
+                goes_left = bins[rows, feature] <= last_bin
+                queue += [(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)]
+            else:
+                nodes[-1]["leaf_value"] = learning_rate * pulls[rows].sum() / (stiffness[rows].sum() + _LEAF_RIDGE)
+                log_odds[rows] += nodes[-1]["leaf_value"]
+        model.append(nodes)
+    return model, log_odds
+
+
+def _split_candidates(column: np.ndarray) -> np.ndarray:
+    """Midpoints between neighbouring values: all of them if they are few, else those after evenly spaced ranks."""
+    distinct, counts = np.unique(column, return_counts=True)
+    midpoints = (distinct[:-1] + distinct[1:]) / 2
+    if len(distinct) <= _BINS:
+        return midpoints
+    return midpoints[np.diff(counts.cumsum()[:-1] * _BINS // len(column), prepend=0) > 0]
+
+
+def _best_split(cells: np.ndarray, pulls: np.ndarray, stiffness: np.ndarray) -> tuple[int, int] | None:
+    """The feature, and the last bin to go left, that lower the loss most; None if no split does."""
+    wallets, features = cells.shape
+    left_wallets, left_pull, left_stiffness = (
+        np.bincount(cells.ravel(), amounts, features * _BINS).reshape(features, _BINS).cumsum(axis=1)
+        for amounts in (None, pulls.repeat(features), stiffness.repeat(features))
     )
 
+    def drop(pull, stiff):
+        return pull**2 / (stiff + _LEAF_RIDGE)
 
-def fit_classifier(features: DataFrame, split: DataFrame, trees: int = BOOSTED_TREES) -> DataFrame:
-    """Fit on the training wallets of a ``stratified_split`` alone, and return the table of trees."""
-    training = features.join(split.where("split = 'train'"), "wallet")
-    return as_tree_table(fit_boosted_trees(training, trees), features.sparkSession)
+    pull, stiff = pulls.sum(), stiffness.sum()
+    gains = drop(left_pull, left_stiffness) + drop(pull - left_pull, stiff - left_stiffness) - drop(pull, stiff)
+    gains[np.minimum(left_wallets, wallets - left_wallets) < _MIN_LEAF_WALLETS] = 0
+    return divmod(int(gains.argmax()), _BINS) if gains.max() > 0 else None
 
 
 def with_probability(features: DataFrame, classifier: list[Tree]) -> DataFrame:

@@ -9,52 +9,48 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ledgerrisk.defaults import ISOLATION_SAMPLE, ISOLATION_TREES, SEED
 from ledgerrisk.errors import UnusableDataError
 from ledgerrisk.functions.numbers import min_max_scaled
-from ledgerrisk.models.trees import ISOLATION, Tree, leaf_value_sum
-from ledgerrisk.operators.sampling import draw
+from ledgerrisk.models.trees import ISOLATION, Tree, leaf_value_sum, tree_table_schema
+from ledgerrisk.operators.ranking import with_rank
 from ledgerrisk.schemas import FEATURES, MODEL_TREES, ddl
 from ledgerrisk.sources.scratch import stage, stage_measured
 
 _EULER_GAMMA = 0.5772156649
-_LOTTERY_TASKS = 8
 
 # The whole-table figures that raw scores are scaled by.
 ANOMALY_RANGE = {"least_odd": "min(raw_score)", "most_odd": "max(raw_score)"}
 
 
-def fit_forest(
-    features: DataFrame, trees: int = ISOLATION_TREES, sample_size: int = ISOLATION_SAMPLE, seed: int = SEED
-) -> DataFrame:
-    """Grow a forest on a stored feature table and return it as a staged table of trees.
-
-    One uniform draw picks as many wallets as all trees together can see, and each tree draws from those.
-    """
+def tree_samples(features: DataFrame, trees: int, sample_size: int, seed: int = SEED) -> DataFrame:
+    """For each ``tree_id``, an independent uniform draw without replacement from all wallets of a stored table."""
     spark, population = features.sparkSession, features.count()
     if not population:
         raise UnusableDataError("there are no wallets to fit an isolation forest on")
-    sample_size = min(sample_size, population)
-    pool_size = min(trees * sample_size, population)
-    pool = draw(features.select("wallet", *FEATURES), "wallet", pool_size, seed, population)
-    # A seeded shuffle depends on the partition, so the number of partitions is fixed.
-    lottery = F.slice(F.shuffle(F.expr(f"sequence(1L, {pool_size})"), seed), 1, sample_size)
-    picks = spark.range(trees, numPartitions=_LOTTERY_TASKS).select("id", F.explode(lottery)).toDF("tree_id", "draw_no")
-    schema = StructType.fromDDL(ddl(MODEL_TREES))
-    arrow_schema = to_arrow_schema(schema)
+    size, generator = min(sample_size, population), np.random.default_rng(seed)
+    places = np.concatenate([generator.choice(population, size, replace=False) + 1 for _ in range(trees)])
+    picks = spark.createDataFrame(pa.table({"tree_id": np.arange(trees).repeat(size), "place": places}))
+    numbered = with_rank(features.select("wallet"), ["wallet"], "place")
+    return features.join(stage(numbered.join(picks, "place").drop("place")), "wallet")
+
+
+def fit_forest(
+    features: DataFrame, trees: int = ISOLATION_TREES, sample_size: int = ISOLATION_SAMPLE, seed: int = SEED
+) -> DataFrame:
+    """Grow a forest on a stored feature table and return it as a staged table of trees."""
+    schema = tree_table_schema()
 
     def grow(key, sample):
-        tree_id, ordered = key[0].as_py(), sample.sort_by("draw_no")
+        tree_id, ordered = key[0].as_py(), sample.sort_by("wallet")
         values = np.column_stack([ordered[name].to_numpy() for name in FEATURES])
-        nodes = _grow_tree(values, np.random.default_rng([seed, tree_id]))
-        return pa.table({"tree_id": [tree_id], "model_name": [ISOLATION], "nodes": [nodes]}, arrow_schema)
+        nodes = _grow_tree(values, np.random.default_rng([seed, 1, tree_id]))
+        return pa.table({"tree_id": [tree_id], "model_name": [ISOLATION], "nodes": [nodes]}, schema)
 
-    samples = picks.join(pool, "draw_no").drop("wallet")
-    spread = samples.repartition(min(trees, spark.sparkContext.defaultParallelism), "tree_id")
-    return stage(spread.groupBy("tree_id").applyInArrow(grow, schema))
+    samples = tree_samples(features.select("wallet", *FEATURES), trees, sample_size, seed)
+    spread = samples.repartition(min(trees, features.sparkSession.sparkContext.defaultParallelism), "tree_id")
+    return stage(spread.groupBy("tree_id").applyInArrow(grow, ddl(MODEL_TREES)))
 
 
 def _grow_tree(sample: np.ndarray, generator: np.random.Generator) -> list[dict]:

@@ -13,10 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerrisk.errors import UnusableDataError
 from ledgerrisk.functions.sql import exprs, ratio
-from ledgerrisk.schemas import FEATURES
+from ledgerrisk.schemas import FEATURES, MODEL_TREES, ddl
 
 BOOSTED, ISOLATION = "boosted", "isolation"
 
@@ -54,6 +56,11 @@ class Tree(NamedTuple):
         return right + (left - right) * (values[self.feature[node]] <= self.threshold[node])
 
 
+def tree_table_schema() -> pa.Schema:
+    """The table format of a model, for Arrow."""
+    return to_arrow_schema(StructType.fromDDL(ddl(MODEL_TREES)))
+
+
 def load_trees(table: DataFrame, model_name: str) -> list[Tree]:
     """The trees of one model, with their features matched by name. Oversized models are refused."""
     rows = (

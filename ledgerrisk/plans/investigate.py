@@ -81,7 +81,7 @@ class Investigation:
         return traversal.shortest_paths(lookups, self._adjacency)
 
     def metrics(self) -> DataFrame:
-        """The classifier's held-out metrics; no row if it was fitted elsewhere."""
+        """The classifier's metrics on wallets that it was not fitted on; no row if none are stored."""
         return self._output.read_optional("metrics")
 
     def feature_importance(self) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgerrisk.operators import audit, graph, profiles
 from ledgerrisk.operators.activity import legs
 from ledgerrisk.operators.features import wallet_features
 from ledgerrisk.operators.ingest import complete_payments
+from ledgerrisk.operators.sampling import draw
 from ledgerrisk.plans.stages import report, run_stage
 from ledgerrisk.schemas import FEATURES
 from ledgerrisk.session import concurrently
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 PREPARED_TABLES = ("payments", "features", "vertices", "edges")
 TIME_ORDER = ["timestamp", "txid"]
 
+_PREVIEW_PAYMENTS = 5
+
 
 class Ingested(NamedTuple):
     """Clean payments, with an account of the rows that did not become one."""
@@ -48,6 +51,14 @@ def ingest(raw: RawFolder, output: OutputFolder, export: str = "txs_features", a
     return Ingested(payments, funnel, errors)
 
 
+def report_payments(output: OutputFolder) -> None:
+    """Log a few of the stored payments, their class balance and their missing values, for a person to check."""
+    payments = output.read("payments")
+    report("Sample payment", draw(payments, "txid", _PREVIEW_PAYMENTS))
+    report("Payments per class", profiles.class_balance(payments, "tx_class"))
+    report("Missing values", profiles.null_profile({"payments": payments}))
+
+
 def build_features(output: OutputFolder, directory: DataFrame) -> DataFrame:
     """Overwrite the feature table from the stored payments, and report its ranges and labels."""
     features = output.write("features", wallet_features(output.read("payments"), directory))
@@ -79,7 +90,7 @@ def prepare(raw: RawFolder, output: OutputFolder, export: str = "txs_features")
     with run_stage(raw.spark, "ingest"):
         ingest(raw, output, export)
     with run_stage(raw.spark, "features"):
-        build_features(output, raw.label_directory())
+        concurrently(raw.spark, lambda: build_features(output, raw.label_directory()), lambda: report_payments(output))
     with run_stage(raw.spark, "graph"):
         build_graph(output)
     return describe_prepared(output)

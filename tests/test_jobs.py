@@ -1,6 +1,7 @@
 """The stored workflow from end to end, through the command line. Few trees suffice to test the plumbing."""
 
 import json
+import logging
 import math
 from pathlib import Path
 
@@ -11,8 +12,9 @@ from ledgerrisk.errors import MissingOutputError, StageError
 from ledgerrisk.operators import graph
 from ledgerrisk.plans import prepare, score
 from ledgerrisk.plans.investigate import Investigation, lookups_for
+from ledgerrisk.plans.stages import report
 from ledgerrisk.queries import features_sql, graph_sql, ingest_sql, scoring_sql
-from ledgerrisk.schemas import FEATURES, RISK, SCORES
+from ledgerrisk.schemas import FEATURES, QUALITY, RISK, SCORES
 from ledgerrisk.sources.csv_files import read_csv
 from ledgerrisk.sources.ledger import RawFolder
 from ledgerrisk.sources.outputs import OutputFolder
@@ -100,13 +102,40 @@ def test_investigating_prints_answers_and_changes_nothing(output, capsys):
 
 def test_rescoring_with_handed_over_models(spark, output, raw, tmp_path):
     copy = OutputFolder(spark, str(tmp_path))
-    for name in ("features", "edges"):
+    for name in ("features", "edges", "metrics"):
         copy.write(name, output.read(name))
     assert cli.main(["rescore", copy.path, "--models", f"{raw}/model_trees.parquet"]) == 0
+    assert_same_rows(copy.read("metrics").select(*QUALITY), run_sql(scoring_sql.CLASSIFIER_QUALITY, raw))
     assert cli.main(["csv", copy.path, "risk"]) == 0
     assert_same_rows(read_csv(spark, f"{copy.path}/csv/risk", RISK), run_sql(scoring_sql.RANKED_WALLETS, raw))
 
 
+def test_tuning_reaches_every_step_of_a_run(spark, output, tmp_path, caplog):
+    copy = OutputFolder(spark, str(tmp_path))
+    for name in ("features", "vertices", "edges"):
+        copy.write(name, output.read(name))
+    tuning = "--trees 3 --top 4 --test-share 0.5 --seed 7 --weights 1 0 0 0 --csv"
+    assert cli.main(["score", copy.path, *tuning.split()]) == 0
+    risk, metrics = read_csv(spark, f"{copy.path}/csv/risk", RISK), copy.read("metrics").first()
+    assert by_key(risk, "wallet", "final_score") == by_key(risk, "wallet", "iso_score")
+    assert by_key(risk, "wallet", "iso_score") != by_key(output.read("risk"), "wallet", "iso_score")
+    assert metrics.n_test == math.ceil(risk.where("wallet_label IN (1, 2)").count() / 2)
+    assert (metrics.k, copy.read("explanations").count(), copy.read("classifier").count()) == (4, 4, 3)
+    assert "Score by label" in caplog.text and "hit_rate" in caplog.text
+
+
+def test_too_many_trees_are_refused_before_anything_is_written(output, caplog):
+    before = file_times(output.path)
+    assert cli.main(["score", output.path, "--trees", "2500"]) == 1
+    assert "trees must be" in caplog.text and file_times(output.path) == before
+
+
+def test_a_report_logs_every_row(spark, caplog):
+    with caplog.at_level(logging.INFO, "ledgerrisk"):
+        report("Codes", spark.range(250))
+    assert sum(message.startswith("Codes: id=") for message in caplog.messages) == 250
+
+
 def test_a_query_can_be_saved(spark, raw, tmp_path):
     assert cli.main(["query", "first_endpoints", raw, "--save", str(tmp_path / "saved")]) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "saved")), run_sql(ingest_sql.FIRST_ENDPOINTS, raw))

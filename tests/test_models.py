@@ -1,8 +1,8 @@
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 
 from ledgerrisk.errors import UnusableDataError
 from ledgerrisk.functions import wording
@@ -120,18 +120,40 @@ def test_a_single_wallet_is_not_odd(features):
     assert 0 < row.raw_score <= 1 and row.iso_score == 0
 
 
-def test_the_saved_classifier_predicts_as_fitted_and_learns_a_planted_signal(spark, features):
-    labeled = stage(features.join(stratified_split(features), "wallet"))
-    model = boosting.fit_boosted_trees(labeled.where("split = 'train'"), trees=8)
-    table = stage(boosting.as_tree_table(model, spark))
-    scored = boosting.with_probability(labeled, trees.load_trees(table, trees.BOOSTED))
-    both = model.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scored))
-    ours, fitted = zip(*both.select("gbt_prob", vector_to_array("probability")[1]).collect())
-    assert ours == pytest.approx(fitted, abs=1e-12)
+def test_trees_draw_independently_from_all_wallets(spark):
+    wallets = stage(spark.range(200_000).selectExpr("string(id) AS wallet"))
+    drawn = isolation.tree_samples(wallets, trees=20, sample_size=100).collect()
+    assert set(Counter(row.tree_id for row in set(drawn)).values()) == {100}
+    assert len({row.wallet for row in drawn}) > 0.98 * 2000
+
+
+def test_the_saved_classifier_predicts_as_fitted_and_learns_a_planted_signal(features):
+    split = stratified_split(features)
+    table = stage(boosting.fit_classifier(features, split, trees=8))
+    scored = boosting.with_probability(features.join(split, "wallet"), trees.load_trees(table, trees.BOOSTED))
+    seen = scored.where("split = 'train'").orderBy("wallet").toPandas()
+    _, fitted = boosting.boost(seen[list(FEATURES)].to_numpy(float).T, seen.target.values, seen.class_weight.values, 8)
+    assert seen.log_odds.tolist() == pytest.approx(fitted, abs=1e-12)
     assert evaluation.quality(scored.where("split = 'test'")).first().f1 > 0.95
     assert by_key(trees.split_counts(table), "feature", "split_count")["peel_chain_depth"] >= 8
 
 
+def test_the_first_tree_takes_a_shrunken_newton_step():
+    values = np.zeros((len(FEATURES), 40))
+    values[1, 20:] = 3
+    [[root, left, right]], _ = boosting.boost(values, values[1] / 3, np.ones(40), trees=1)
+    assert (root["feature"], root["threshold"], root["cover"]) == ("fan_out", 1.5, 40)
+    assert (left["leaf_value"], right["leaf_value"]) == pytest.approx((-0.05 * 10 / 6, 0.05 * 10 / 6))
+
+
+@pytest.mark.parametrize("limit", [100, 400, 10_000])
+def test_the_training_sample_is_bounded_and_keeps_each_class_weight(features, limit):
+    training = features.selectExpr("*", "2 - wallet_label AS target", "double(wallet_label) AS class_weight")
+    illicit, drawn = training.where("target = 1").count(), boosting.training_sample(training, limit).toPandas()
+    assert len(drawn) == drawn.wallet.nunique() == min(limit, 600) and drawn.target.sum() == min(illicit, limit // 2)
+    assert drawn.groupby("target").class_weight.sum().tolist() == pytest.approx([2 * (600 - illicit), illicit])
+
+
 def scored_frame(spark, outcomes):
     return frame(spark, "wallet string, target int, gbt_prob double", [(f"w{i}", *o) for i, o in enumerate(outcomes)])
 
