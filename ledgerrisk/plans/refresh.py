@@ -15,7 +15,7 @@ from ledgerrisk.operators.clusters import ip_clusters, named_components
 from ledgerrisk.operators.components import group_by_shared_values
 from ledgerrisk.operators.features import aggregate_features, wallet_features
 from ledgerrisk.operators.network import ip_reuse
-from ledgerrisk.operators.peel_chains import peel_chain_depths
+from ledgerrisk.operators.peel_chains import payments_leading_to, peel_chain_depths
 from ledgerrisk.operators.skew import hot_keys, skew_join
 from ledgerrisk.operators.subsets import keep_rows
 from ledgerrisk.schemas import FEATURE_TABLE
@@ -57,13 +57,14 @@ class StoredFeatures:
         Wallets in a new payment are recomputed from their own payments. Any other wallet can only be
         reached through an IP that a new payment was sent from, or by a chain that ends in a new payment.
         """
-        new = payments.where(paid_since(since))
+        new, old = payments.where(paid_since(since)), payments.where(f"NOT {paid_since(since)}")
+        old_depths = self._table.appended(_batch(since))
         with scratch_scope(self._spark):
             recomputed, reuse, depths = concurrently(
                 self._spark,
                 lambda: stage(_touched_features(payments, new, directory)),
                 lambda: stage(ip_reuse(stage(keep_rows(payments, src_ip=new.select("src_ip").distinct())))),
-                lambda: peel_chain_depths(payments, last_payment=paid_since(since)),
+                lambda: peel_chain_depths(payments_leading_to(new, old, old_depths), last_payment=paid_since(since)),
             )
             news = stage(recomputed.join(reuse, "wallet", "full").join(depths, "wallet", "full"))
             stored = self._table.read(_batch(since), among=news).selectExpr("wallet", "struct(*) AS old")

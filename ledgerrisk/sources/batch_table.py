@@ -1,6 +1,6 @@
 """A keyed table that is updated in numbered batches, on plain Parquet folders."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,8 @@ class BatchTable:
     A batch reads the table as it was ``before`` its own number and then overwrites its own folder.
     So replaying a batch after a stop gives the same table, however far the first attempt got. Every
     ``batches_per_snapshot`` batches the rows so far are merged into a snapshot, after which the older
-    folders are no longer read. They are not deleted.
+    folders are no longer read. Those that this object wrote are deleted one snapshot later, which leaves running
+    readers time to finish. What an earlier run left is never deleted.
     """
 
     spark: SparkSession
@@ -25,6 +26,7 @@ class BatchTable:
     columns: Columns
     key: tuple[str, ...]
     batches_per_snapshot: int = 32
+    _own_folders: set[tuple[str, int]] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def last_batch(self) -> int | None:
         """The highest completely written batch number."""
@@ -35,9 +37,10 @@ class BatchTable:
         if batch < (self.last_batch() or 0):
             raise ConfigurationError(f"{self.path} already holds later batches than {batch}")
         if len(self._folders(before=batch)) > self.batches_per_snapshot:
-            merged = self._tagged(self.read(before=batch), batch - 1, "false")
-            merged.write.parquet(self._folder("snapshot", batch), mode="overwrite")
-        self._tagged(rows, batch, deleted).write.parquet(self._folder("batch", batch), mode="overwrite")
+            previous_snapshot = max(self._numbers()["snapshot"], default=0)
+            self._write("snapshot", batch, self._tagged(self.read(before=batch), batch - 1, "false"))
+            self._delete_own_folders(before=previous_snapshot)
+        self._write("batch", batch, self._tagged(rows, batch, deleted))
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
@@ -58,6 +61,16 @@ class BatchTable:
         )
         return latest.select("*", "latest.*").where("NOT _deleted").select(*self.columns)
 
+    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
+        rows.write.parquet(self._folder(kind, number), mode="overwrite")
+        self._own_folders.add((kind, number))
+
+    def _delete_own_folders(self, before: int) -> None:
+        for kind, number in [folder for folder in self._own_folders if folder[1] < before]:
+            file_system, location = files.locate(self.spark, self._folder(kind, number))
+            file_system.delete(location, True)
+            self._own_folders.remove((kind, number))
+
     def _tagged(self, rows: DataFrame, batch: int, deleted: str) -> DataFrame:
         typed = (f"CAST({name} AS {kind})" for name, kind in self.columns.items())
         return rows.selectExpr(*typed, f"{batch}L AS _batch", f"{deleted} AS _deleted")

@@ -16,7 +16,7 @@ from ledgerrisk.schemas import RAW_TABLES, Columns, ddl
 from ledgerrisk.sources import files
 from ledgerrisk.sources.batch_table import BatchTable
 from ledgerrisk.sources.ledger import Ledger
-from ledgerrisk.sources.scratch import scratch_scope, stage
+from ledgerrisk.sources.scratch import estimated_bytes, scratch_scope, stage, stage_bucketed
 
 
 def observation_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -87,13 +87,15 @@ class StreamJob(ABC):
 class PaymentStreamJob(StreamJob):
     """A job over the payments that arise as observations meet a static ledger.
 
-    Observations are expected in ``ord`` order, and a txid becomes a payment only once.
+    Observations are expected in ``ord`` order, and a txid becomes a payment only once. The ledger is
+    bucketed by txid when the job starts, so no batch shuffles it.
     """
 
     def __init__(self, ledger: Ledger, path: str):
         super().__init__(ledger.transactions.sparkSession, path)
         fields = ingest.ledger_fields(ingest.first_pieces(ingest.ledger_pieces(ledger)), ledger)
-        self._awaiting = stage(fields.where(ingest.AWAITS_SIGHTING).select(*ingest.LEDGER_FIELDS))
+        awaiting = fields.where(ingest.AWAITS_SIGHTING).select(*ingest.LEDGER_FIELDS)
+        self._awaiting = stage_bucketed(awaiting, ["txid"], sum(map(estimated_bytes, (ledger.inputs, ledger.outputs))))
 
     @abstractmethod
     def apply_payments(self, payments: DataFrame, batch: int) -> None:

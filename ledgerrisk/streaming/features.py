@@ -12,15 +12,19 @@ from ledgerrisk.operators import activity, bursts
 from ledgerrisk.operators.skew import hot_keys, skew_join
 from ledgerrisk.sources.batch_table import BatchTable
 from ledgerrisk.sources.ledger import Ledger
-from ledgerrisk.sources.scratch import stage
+from ledgerrisk.sources.scratch import stage, stage_measured
 from ledgerrisk.streaming.base import PaymentStreamJob
 
 _WALLET = {"wallet": "string"}
 
 
 def record_unseen(table: BatchTable, rows: DataFrame, batch: int) -> DataFrame:
-    """Append the rows whose key no earlier batch had, and return them. ``rows`` has each key once."""
-    table.upsert(batch, rows.join(table.appended(batch), list(table.key), "left_anti"))
+    """Append the rows whose key no earlier batch had, and return them. ``rows`` has each key once.
+
+    The history is first cut down to the batch's keys. Spark broadcasts those if they are few, and it stays put.
+    """
+    rows, key = stage(rows), list(table.key)
+    table.upsert(batch, rows.join(table.appended(batch).join(rows, key, "left_semi"), key, "left_anti"))
     return table.written_in(batch)
 
 
@@ -69,11 +73,15 @@ class BurstStream(PaymentStreamJob):
         period = f"floor(unix_seconds(timestamp) / {self._window_seconds})"
         around = new.selectExpr("src_wallet", f"explode(sequence({period} - 1, {period} + 1)) AS period").distinct()
         place = "concat(period, ' ', src_wallet) AS place"
-        history = self._sends.appended(batch + 1).selectExpr("*", f"{period} AS period", place)
-        nearby = skew_join(history, around.selectExpr(place), "place", "left_semi")
+        around, span = stage_measured(around, first="coalesce(min(period), 0)", last="coalesce(max(period), 0)")
+        # Parquet's own statistics then skip the stored files that lie outside these periods.
+        start, end = (f"timestamp_seconds({n * self._window_seconds})" for n in (span["first"], span["last"] + 1))
+        history = self._sends.appended(batch + 1).where(f"timestamp BETWEEN {start} AND {end}")
+        history = history.selectExpr("*", f"{period} AS period", place)
+        nearby = stage(skew_join(history, around.selectExpr(place), "place", "left_semi"))
 
         added = new.groupBy(*exprs("src_wallet AS wallet")).agg(*exprs("count(*) AS sends"))
-        recounted = bursts.busiest_windows(nearby, hot_keys(history, "src_wallet"), self._window_seconds).drop("sends")
+        recounted = bursts.busiest_windows(nearby, hot_keys(nearby, "src_wallet"), self._window_seconds).drop("sends")
         merged = union_all([self._senders.read(batch, among=added), added, recounted]).groupBy("wallet").agg(
             *exprs(
                 "sum(sends) AS sends",

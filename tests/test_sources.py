@@ -153,3 +153,13 @@ def test_batch_table_upserts_deletes_replays_and_snapshots(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
     with pytest.raises(ConfigurationError, match="later batches"):
         table.upsert(0, frame(spark, columns, []))
+
+
+def test_a_batch_table_deletes_only_the_superseded_folders_that_it_wrote(spark, tmp_path):
+    columns = {"key": "string", "value": "int"}
+    earlier_run, table = (BatchTable(spark, str(tmp_path), columns, ("key",), batches_per_snapshot=2) for _ in range(2))
+    for batch in range(8):
+        (table if batch else earlier_run).upsert(batch, frame(spark, columns, [(f"k{batch}", batch)]))
+    kept = {(kind, int(number)) for kind, number in (folder.name.split("-") for folder in tmp_path.iterdir())}
+    assert kept == {("batch", 0), ("snapshot", 5), ("batch", 5), ("batch", 6), ("snapshot", 7), ("batch", 7)}
+    assert table.read().count() == 8
