@@ -124,7 +124,7 @@ def _linked_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     crowds = members.groupBy("bucket").agg(*exprs("min(node) AS leader", "count(*) AS crowd"))
-    candidates = stage(skew_join(members, stage(crowds.where("crowd > 1")).hint("merge"), "bucket"))
+    candidates = stage(skew_join(members, stage(crowds.where("crowd > 1")), "bucket"))
 
     votes = candidates.groupBy("node", "leader").count()
     partners = votes.groupBy("node").agg(F.expr("max_by(leader, if(leader = node, 0, count)) AS partner"))

@@ -49,7 +49,7 @@ def _contenders(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = stage(held.groupBy("element").agg(*holders).where("kin != last").drop("last"))
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "element", "kin"))).alias("shared")
     needed = f"int(({threshold.numerator}L * size + {threshold.denominator - 1}) DIV {threshold.denominator})"
-    gathered = skew_join(held, shared.hint("merge"), "element").groupBy("node", "component", "size").agg(by_rarity)
+    gathered = skew_join(held, shared, "element").groupBy("node", "component", "size").agg(by_rarity)
     return stage(
         gathered.where(f"size(shared) >= {needed}").selectExpr(
             "node",
