@@ -6,6 +6,7 @@ and pruned on the other third. The list is read as one Spark ``CASE`` expression
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import combinations
 from operator import and_
 from typing import NamedTuple
 
@@ -81,7 +82,7 @@ def learn_rules(
                     candidates.append(rule)
         if not candidates:
             return rules
-        rules.append(max(candidates, key=lambda rule: ((rule.right + 1) / (rule.wrong + 1), -len(rule.conditions))))
+        rules.append(max(candidates, key=lambda rule: (rule.right - rule.wrong, -len(rule.conditions))))
         remaining = remaining[~_covered(rules[-1].conditions, rows)]
 
 
@@ -119,10 +120,11 @@ def _best_cuts(name: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[flo
 def _pruned(
     conditions: tuple[Condition, ...], rows: Table, bad: np.ndarray, held_out: np.ndarray
 ) -> tuple[Condition, ...]:
-    """The shortest beginning of the rule with the best smoothed precision on the held-out rows."""
+    """The fewest of the conditions that judge the held-out rows as accurately as any choice of them does."""
 
-    def precision(beginning: tuple[Condition, ...]) -> float:
-        covered = bad[held_out & _covered(beginning, rows)]
-        return (covered.sum() + 1) / (len(covered) + 2)
+    def net_right(chosen: tuple[Condition, ...]) -> int:
+        covered = bad[held_out & _covered(chosen, rows)]
+        return 2 * covered.sum() - len(covered)
 
-    return max((conditions[:size] for size in range(1, len(conditions) + 1)), key=precision, default=())
+    choices = (chosen for size in range(len(conditions)) for chosen in combinations(conditions, size + 1))
+    return max(choices, key=net_right, default=())
