@@ -52,11 +52,12 @@ def with_contamination(
         return _findings(find_phrases(postings, windows.drop("item_id").distinct(), slop), windows)
 
     findings = stage_outcome(docs.sparkSession, search)
+    (entries,) = findings.selectExpr("coalesce(sum(size(spans) + size(item_ids)), 0)").first()
     rows = with_fields(with_digest(docs), F.struct(F.size(words_of(text_of("row.text"))).cast("long").alias("n_words")))
     # With a slop, a window's implied place may reach past either end of the text.
     clipped = "s -> struct(greatest(s.start, 0L) AS start, least(s.end, n_words) AS end)"
     found = (
-        lookup_join(rows, findings, findings.count(), "digest", "left")
+        lookup_join(rows, findings, entries, "digest", "left")
         .withColumn("spans", F.expr(f"transform(coalesce(spans, array()), {clipped})"))
         .withColumn("n_hit", F.expr("aggregate(spans, 0L, (total, s) -> total + s.end - s.start)"))
     )
@@ -72,15 +73,11 @@ def with_contamination(
 
 def _findings(matches: DataFrame, windows: DataFrame) -> DataFrame:
     """Per text with a match: ``digest``, ``item_ids``, and the ``spans`` that its matches cover together."""
-    merged = """
-        aggregate(places, slice(places, 1, 1), (runs, next) -> if(
-            next.start > element_at(runs, -1).end,
-            array_append(runs, next),
-            array_append(
-                slice(runs, 1, size(runs) - 1),
-                struct(element_at(runs, -1).start AS start, greatest(element_at(runs, -1).end, next.end) AS end))))"""
-    places = F.expr("sort_array(collect_set(struct(start, start + length AS end))) AS places")
-    spans = matches.groupBy("digest").agg(places).selectExpr("digest", f"{merged} AS spans")
+    in_order = "OVER (PARTITION BY digest ORDER BY start RANGE BETWEEN UNBOUNDED PRECEDING AND {})"
+    marked = matches.selectExpr("*", f"start > max(start + length) {in_order.format('1 PRECEDING')} AS after_gap")
+    numbered = marked.selectExpr("*", f"count_if(after_gap) {in_order.format('CURRENT ROW')} AS run")
+    runs = numbered.groupBy("digest", "run").agg(F.min("start").alias("start"), F.expr("max(start + length) AS end"))
+    spans = runs.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     named = skew_join(matches.select("digest", "phrase_id").distinct(), windows.drop("terms"), "phrase_id")
     items = named.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return spans.join(items, "digest")
