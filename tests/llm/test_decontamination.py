@@ -3,11 +3,13 @@ from random import Random
 
 import pytest
 
+from ledgerrisk.llm import queries, queries_sql
 from ledgerrisk.llm.decontamination import with_contamination
 from ledgerrisk.llm.frames import digest_of, text_of
 from ledgerrisk.llm.phrase_index import find_phrases, postings_of
 from ledgerrisk.sources.scratch import stage
 from tests.llm.corpus import ODD_ROWS, frame, prose, same_rows, terms, with_clashes
+from tests.support import assert_same_rows, run_sql
 
 ITEMS = "item_id long, text string"
 
@@ -71,3 +73,9 @@ def test_empty_tables(spark):
     assert with_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
     [row] = with_contamination(frame(spark, [(1, "a")]), frame(spark, [], ITEMS)).collect()
     assert tuple(row) == (1, "a", 1, 0, [], [], False)
+
+
+def test_the_report_on_the_sample_documents_agrees_with_its_sql(spark, sample):
+    expected = run_sql(queries_sql.CONTAMINATION, sample)
+    assert any(row["contaminated"] for row in expected)
+    assert_same_rows(queries.contamination_report(spark, sample), expected)

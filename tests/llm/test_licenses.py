@@ -1,8 +1,10 @@
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from ledgerrisk.llm import queries
 from ledgerrisk.llm.licenses import NOTICES, Notice, Scanner, scan_licenses
 from tests.llm.corpus import ODD_ROWS, frame, same_rows, terms, with_clashes
 
@@ -64,3 +66,17 @@ def test_odd_rows_and_clashing_columns(spark):
     expected.append((1, 100_006, ["cc-by", "cc-by-nc", "mpl"], 1.0, "mine"))
     assert same_rows(scanned.select("doc_id", "n_words", "licenses", "license_score", "_result").collect(), expected)
     assert scan_licenses(frame(spark, [])).collect() == []
+
+
+def test_the_report_on_the_sample_documents_counts_the_exact_phrases(spark, sample):
+    base = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    expected = []
+    for doc in pq.read_table(f"{sample}/documents.parquet").to_pylist():
+        words = terms(doc["text"])
+        runs = ((place, " ".join(words[place : place + size])) for place in range(len(words)) for size in (2, 3))
+        found = {place: base[run] for place, run in runs if run in base}
+        places = min(found, default=None), max(found, default=None)
+        expected.append((doc["doc_id"], len(words), len(found), *places, ",".join(sorted(set(found.values())))))
+    report = queries.license_report(spark, sample).collect()
+    assert same_rows((row[:6] for row in report), expected)
+    assert all({*row.base_labels.split(",")} <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in report)
