@@ -6,6 +6,8 @@ benchmark text. What is left is packed. Each stage takes what the one before kep
 documents, so the examples that an earlier stage has dropped still teach the later one.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from ledgerrisk.llm.near_duplicates import drop_near_duplicates
 from ledgerrisk.llm.quality import fit_quality_rules, judge_quality
 from ledgerrisk.llm.queries import sequence_layout, table
 from ledgerrisk.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerrisk.session import build_session
 from ledgerrisk.sources.scratch import release, stage_outcome
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, stage_outcome(spark, partial(step, spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its result to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output")
+    options = parser.parse_args(arguments)
+    run(SparkSession.getActiveSession() or build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
