@@ -14,8 +14,7 @@ FOLDS = 3
 MIN_LIFT = 4
 MIN_EVIDENCE = 6.0
 
-_RIDGE = 0.02
-_LASSO = 0.3
+_RIDGE = 0.1
 _STEPS = 400
 
 
@@ -68,7 +67,7 @@ def fit_chain(inputs: SparseRows, targets: Mapping[str, np.ndarray], folds: int
 
 
 def _fit_link(category: str, inputs: SparseRows, earlier: np.ndarray, target: np.ndarray) -> Link:
-    """Minimise the elastic-net logistic loss by accelerated proximal steps. No positive row gives probability 0."""
+    """Minimise the ridge logistic loss by accelerated gradient steps. No positive row gives probability 0."""
     if not (target == 1).any():
         return Link(category, inputs.features[:0], np.append(np.zeros(earlier.shape[1]), -np.inf))
     features = _telling_features(inputs, target)
@@ -78,12 +77,11 @@ def _fit_link(category: str, inputs: SparseRows, earlier: np.ndarray, target: np
     width = len(features) + earlier.shape[1] + 1
     # A diagonal bound on the curvature gives every weight the longest step that is still safe.
     steps = 1 / (np.bincount(columns, values * np.bincount(rows, values)[rows], width) / 4 + _RIDGE)
-    shrinkage = steps * _LASSO * (np.arange(width) < width - 1)
     weights = ahead = np.zeros(width)
     for step in range(_STEPS):
         errors = _probabilities(design, ahead) - target
-        moved = ahead - steps * (np.bincount(columns, values * errors[rows], width) + _RIDGE * ahead)
-        previous, weights = weights, moved - np.clip(moved, -shrinkage, shrinkage)
+        slopes = np.bincount(columns, values * errors[rows], width) + _RIDGE * ahead
+        previous, weights = weights, ahead - steps * slopes
         ahead = weights + step / (step + 3) * (weights - previous)
     return Link(category, features, weights)
 
