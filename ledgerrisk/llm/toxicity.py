@@ -125,13 +125,13 @@ def _features(known: np.ndarray | None = None) -> Column:
 
 
 def _candidate_features(examples: DataFrame, shares: Sequence[float | None], limit: int) -> np.ndarray:
-    """The features that come at least halfway to serving some category. Each fold chooses among them anew."""
+    """The features with the lift, and half the evidence, to serve some category. Each fold chooses among them."""
     held = examples.select("targets", F.explode_outer(_features()["features"]).alias("feature"))
     evidence = [F.lit(0.0)]
     for number, share in enumerate(shares):
         if share:
             inside, holders = f"sum(targets[{number}])", f"count(targets[{number}])"
-            lifted = f"{inside} > 0 AND {inside} * {1 - share}D >= {MIN_LIFT / 2 * share}D * ({holders} - {inside})"
+            lifted = f"{inside} > 0 AND {inside} * {1 - share}D >= {MIN_LIFT * share}D * ({holders} - {inside})"
             surprise = f"{inside} * (ln({inside} / ({holders} * {share}D)) - 1) + {holders} * {share}D"
             evidence.append(F.expr(f"if({lifted}, {surprise}, 0)"))
     strongest = F.array_max(F.array(*evidence)).alias("evidence")
