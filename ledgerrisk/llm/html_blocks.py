@@ -6,6 +6,7 @@ from a paragraph, so a few flags say what the markup around the block suggests.
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -33,13 +34,14 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSHOWN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_PROSE = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 _CELLS = frozenset({"td", "th"})
 _FURNITURE = frozenset("aside dialog footer menu nav".split())
 # The open elements that a start tag ends without an end tag.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
-# Words in a class, id or role that mark page furniture, a page's header, and the article.
+# Words in a class, id or role that mark page furniture, a page's header, an article, and the main column.
 _FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
@@ -48,12 +50,17 @@ _FURNITURE_NAMES = frozenset(
     "toolbar widget".split()
 )
 _HEADER_NAMES = frozenset("head header masthead topbar".split())
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_COLUMN_NAMES = frozenset("content main".split())
+# The heading that a box of furniture may begin with.
+_FURNITURE_CAPTION = re.compile(r"(\d+ |reader )?(comments|replies)[\d ():]*|related (articles|posts)", re.IGNORECASE)
 # Classes that describe a state or a topic, such as has-sidebar, say nothing about the element itself.
 _ASIDE_CLASS = re.compile(r"\b(?:category|has|is|no|tag|with)-\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A headline further than this many blocks before the story is taken for the name of the site.
 _HEADLINE_REACH = 3
+# Each hint in the markup that a container holds the story makes its words count this many times over.
+_HINT_FACTOR = 6
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -63,6 +70,7 @@ class _Element:
 
     tag: str
     parent: "_Element | None"
+    classes: str | None = None
     names: frozenset[str] = frozenset()
     is_hidden: bool = False
     first: int = 0
@@ -74,7 +82,12 @@ class _Element:
     @property
     def kind(self) -> tuple:
         """What the siblings that play the same part have in common."""
-        return self.parent, self.tag, self.names
+        return self.parent, self.tag, self.classes
+
+    @property
+    def is_in_article(self) -> bool:
+        """Whether ``article`` is marked as one, and not only as the page's main column."""
+        return self.article is not None and not _ARTICLE_NAMES.isdisjoint([self.article.tag, *self.article.names])
 
 
 @dataclass
@@ -95,7 +108,7 @@ class _Flattener(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.current = _Element("", None)
-        self.elements, self.blocks = [self.current], []
+        self.elements, self.blocks, self.title_words = [self.current], [], []
         self._open, self._texts, self._linked, self._link_owner = Counter(), [], [], None
 
     def handle_starttag(self, tag, attrs):
@@ -111,7 +124,8 @@ class _Flattener(HTMLParser):
             return
         named = _ASIDE_CLASS.sub("", " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop")))
         names = frozenset(map(str.lower, _NAME.findall(named)))
-        self.current = _Element(tag, self.current, names, hidden or self.current.is_hidden, len(self.blocks))
+        hidden = hidden or self.current.is_hidden
+        self.current = _Element(tag, self.current, values.get("class"), names, hidden, len(self.blocks))
         self.elements.append(self.current)
         self._open[tag] += 1
 
@@ -125,7 +139,9 @@ class _Flattener(HTMLParser):
             self._leave()
 
     def handle_data(self, data):
-        if not self.current.is_hidden:
+        if self.current.tag == "title" and not self.current.parent.is_hidden:
+            self.title_words += data.split()
+        elif not self.current.is_hidden:
             self._texts.append(data)
             if self._link_owner:
                 self._linked.append(data)
@@ -168,9 +184,9 @@ def page_blocks(html: str) -> list[tuple]:
     page = _Flattener()
     page.feed(html)
     page.close()
-    blocks, root = page.blocks, page.elements[0]
-    _read_markup(page.elements, blocks)
-    story, headline = _find_story(root, blocks)
+    blocks, root, headlines = page.blocks, page.elements[0], _headlines(page.blocks, " ".join(page.title_words))
+    _read_markup(page.elements, blocks, headlines)
+    story, headline = _find_story(root, blocks, headlines)
     fit = 1 if story is root else 3 if story.article else 2
     fits = [fit * (story.first <= n < story.last and not block.element.is_furniture) for n, block in enumerate(blocks)]
     longest = max(compress(blocks, fits), key=lambda block: block.plain_words, default=None)
@@ -191,50 +207,64 @@ def page_blocks(html: str) -> list[tuple]:
     ]
 
 
-def _read_markup(elements: list[_Element], blocks: list[_Block]) -> None:
+def _headlines(blocks: list[_Block], title: str) -> list[int]:
+    """The places of the longest heading that the page's title repeats, or else of all top-level headings."""
+    headings = {place: block for place, block in enumerate(blocks) if block.element.tag in _HEADINGS}
+    repeated = (block.text for block in headings.values() if len(title) <= 2 * len(block.text) and block.text in title)
+    if longest := max(repeated, key=len, default=None):
+        return [place for place, block in headings.items() if block.text == longest]
+    return [place for place, block in headings.items() if block.element.tag == "h1"]
+
+
+def _read_markup(elements: list[_Element], blocks: list[_Block], headlines: list[int]) -> None:
     """Hand down from each element whether it is furniture, and its nearest article and container.
 
     Sites wrap whole pages in forms and in oddly named boxes. So neither counts as furniture if it holds the
     ``main`` element, or a headline and most of the page's words.
     """
     words = [*accumulate((block.plain_words for block in blocks), initial=0)]
-    headlines = [*accumulate((block.element.tag == "h1" for block in blocks), initial=0)]
     main = next((element for element in elements if element.tag == "main" and element.last > element.first), None)
     elements[0].container = elements[0]
     for element in elements[1:]:
         tag, parent, names, first, last = element.tag, element.parent, element.names, element.first, element.last
-        is_article = tag in ("article", "main") or not names.isdisjoint(_ARTICLE_NAMES)
-        is_header = tag == "header" or not names.isdisjoint(_HEADER_NAMES)
+        is_article = not _ARTICLE_NAMES.isdisjoint([tag, *names]) or not _COLUMN_NAMES.isdisjoint([tag, *names])
+        is_header = not _HEADER_NAMES.isdisjoint([tag, *names])
         holds_main = main is not None and first <= main.first and main.last <= last
-        wraps = holds_main or (headlines[last] > headlines[first] and words[last] - words[first] > words[-1] / 2)
-        suspect = tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
-        suspect = suspect or (is_header and not is_article and not parent.article)
+        holds_headline = bisect_left(headlines, first) < bisect_left(headlines, last)
+        wraps = holds_main or (holds_headline and words[last] - words[first] > words[-1] / 2)
+        caption = blocks[first].text if first < last and blocks[first].element.tag in _HEADINGS else ""
+        suspect = (
+            tag == "form"
+            or not names.isdisjoint(_FURNITURE_NAMES)
+            or (is_header and not is_article and not parent.article)
+            or (not holds_headline and _FURNITURE_CAPTION.fullmatch(caption) is not None)
+        )
         element.is_furniture = parent.is_furniture or tag in _FURNITURE or (suspect and not wraps)
         element.article = element if is_article and not is_header and tag not in _PROSE else parent.article
         element.container = parent.container if tag in _PROSE else element
 
 
-def _find_story(root: _Element, blocks: list[_Block]) -> tuple[_Element, int]:
+def _find_story(root: _Element, blocks: list[_Block], headlines: list[int]) -> tuple[_Element, int]:
     """The element that seems to hold the story, and the place of its headline, or -1.
 
     It is the container with the most unlinked words, preferring one in an article and one near a headline,
     widened to its article and to the headline before it.
     """
-    weights, headlines = Counter(), []
-    for place, block in enumerate(blocks):
+    weights = Counter()
+    for block in blocks:
         if not block.element.is_furniture:
             weights[block.element.container] += block.plain_words
-            if block.element.tag == "h1":
-                headlines.append(place)
+    headlines = [place for place in headlines if not blocks[place].element.is_furniture]
     titled = {blocks[place].element.container for place in headlines} - {root}
 
     def worth(container: _Element) -> float:
         is_titled = not titled.isdisjoint([container, container.parent, container.article])
-        marked = 0 if container.article is None else 2 if container.article.tag == "article" else 1
-        return weights[container] * 4 ** (marked + is_titled)
+        return weights[container] * _HINT_FACTOR ** (is_titled + bool(container.article) + container.is_in_article)
 
-    densest = max(weights, key=worth, default=root)
-    story = densest.article or densest
+    story = max(weights, key=worth, default=root)
+    # A main column also holds what follows the story, so a container with a headline of its own is the better guess.
+    if story.is_in_article or story not in titled:
+        story = story.article or story
     near = [place for place in headlines if story.first - _HEADLINE_REACH <= place < story.last]
     headline = next((place for place in near if place >= story.first), max(near, default=-1))
     wider = story
@@ -243,6 +273,6 @@ def _find_story(root: _Element, blocks: list[_Block]) -> tuple[_Element, int]:
     if wider is root or headline < 0:
         # Without a headline to go by, a container that is one of a row of its kind is a section of the story.
         has_kin = any(other is not story and other.kind == story.kind for other in weights)
-        is_section = story.tag == "section" or story.names or story.last - story.first == 1
+        is_section = story.tag == "section" or story.classes or story.last - story.first == 1
         wider = story.parent if has_kin and is_section else story
     return wider, headline

@@ -32,6 +32,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>Made by us. <a href=/>Imprint</a></table>",
     "wrapped in a form": f"<form><div id=nav>{LINKS}</div><div>{STORY}</div><div id=footer>Bye</div></form>",
     "links inside": f"<article>{STORY}{LINKS}<aside>{REMARK}</aside><p hidden>{REMARK}</p></article><p>{REMARK}</p>",
+    "site name on top": f"""<title>A title | Site</title><div><h1>Site</h1><p>{REMARK}</p></div>
+        <div>{STORY.replace('h1', 'h2')}</div><div><p>{prose(5, 300)}</p></div>""",
+    "main column": f"<main><div class=c1>{STORY}</div><div class=c2><p>{REMARK}</p><p>{REMARK}</p></div></main>",
+    "captioned comments": f"<div>{STORY}<div><h3>2 Comments</h3><p>{REMARK}</p><p>{REMARK}</p></div></div>",
     "paragraphs as boxes": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>Made by us.</div>",
 }
 
