@@ -101,15 +101,10 @@ def spaced_words(texts: pa.Array, table: bytes = WORD_BYTES) -> Ragged:
     return Ragged(mapped[keep], offsets_of(sizes))
 
 
-def distinct_rows(rows: Ragged) -> tuple[list[bytes], np.ndarray]:
-    """The distinct rows as byte strings, and each row's place among them."""
-    encoded = rows.as_binary().dictionary_encode()
-    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
-
-
 def numbered_words(texts: pa.Array) -> tuple[list[bytes], Ragged]:
     """The distinct words of the texts, each with its closing space, and every text as places in that list."""
     data, offsets = spaced_words(texts)
     word_offsets = np.concatenate([[0], np.flatnonzero(data == SPACE) + 1])
-    vocabulary, numbers = distinct_rows(Ragged(data, word_offsets))
-    return vocabulary, Ragged(numbers, np.searchsorted(word_offsets, offsets))
+    numbered = Ragged(data, word_offsets).as_binary().dictionary_encode()
+    vocabulary = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return vocabulary, Ragged(numbered.indices.to_numpy(), np.searchsorted(word_offsets, offsets))

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerrisk.errors import ConfigurationError
-from ledgerrisk.llm.batches import Ragged, broadcast_model, bytes_of, distinct_rows, offsets_of, text_slices
+from ledgerrisk.llm.batches import Ragged, broadcast_model, bytes_of, offsets_of, text_slices
 from ledgerrisk.llm.frames import text_of
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -28,9 +28,7 @@ END_ID = 2
 ID_TYPE = np.dtype("<u4")
 
 _MAX_VOCABULARY_BYTES = 2**27
-_CACHED_CHUNKS = 400_000
-_CACHED_CHUNK_BYTES = 64
-_CHUNKS_PER_CALL = 500
+_CHUNKS_PER_CALL = 100
 # The bytes that can begin a white-space character in UTF-8.
 _SPACE_STARTS = bytes([*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORD_OPENERS = b" \n"
@@ -41,7 +39,7 @@ class Encoder:
 
     The string of a special token inside a text is ordinary text. A byte-level tokenizer always starts a token
     at the last white space before a word, and at punctuation after a letter. So texts are cut there, and
-    each distinct chunk goes to the tokenizer once and is remembered. Any other tokenizer gets whole texts.
+    each distinct chunk of a batch goes to the tokenizer once. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID):
@@ -54,59 +52,63 @@ class Encoder:
         self._is_byte_level = _is_plain_byte_level(json.loads(definition))
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each non-null text."""
+    def encode(self, batch: pa.Array) -> Iterator[Ragged]:
+        """The ids of each non-null text, a slice of the batch at a time."""
+        slices = [self._chunks(texts) for texts in text_slices([batch])]
+        # Arrow cannot number no chunks at all, which is what a batch of empty texts has.
+        spare = pa.array([b" "], pa.large_binary())
+        numbered = pa.chunked_array([*(chunks for chunks, _ in slices), spare]).dictionary_encode().combine_chunks()
+        ids_by_number, first = self._chunk_ids(bytes_of(numbered.dictionary)).as_binary(), 0
+        for chunks, first_chunks in slices:
+            encoded = bytes_of(ids_by_number.take(numbered.indices[first : first + len(chunks)]))
+            bounds = encoded.offsets[first_chunks] // ID_TYPE.itemsize
+            ids = np.insert(encoded.values.view(ID_TYPE), bounds[1:], self.end_id)
+            yield Ragged(ids, bounds + np.arange(len(bounds)))
+            first += len(chunks)
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The chunks of all texts, and the place among them where each text begins."""
         data, offsets = bytes_of(texts)
         cuts = _token_starts(data, offsets) if self._is_byte_level else np.unique(offsets)
-        chunks, numbers = distinct_rows(Ragged(data, cuts))
-        encoded = bytes_of(pa.array(self._chunk_ids(chunks), pa.large_binary()).take(numbers))
-        bounds = encoded.offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
-        return Ragged(np.insert(encoded.values.view(ID_TYPE), bounds[1:], self.end_id), bounds + np.arange(len(bounds)))
-
-    def _chunk_ids(self, chunks: list[bytes]) -> list[bytes]:
-        known = list(map(self._known.get, chunks))
-        if len(self._known) > _CACHED_CHUNKS:
-            self._known = {chunk: ids for chunk, ids in zip(chunks, known) if ids is not None}
-        missing = [chunk for chunk, ids in zip(chunks, known) if ids is None]
-        words = [chunk for chunk in missing if self._is_byte_level and _opens_word(chunk)]
-        fresh = {}
-        for first in range(0, len(words), _CHUNKS_PER_CALL):
-            fresh.update(self._tokenize_together(words[first : first + _CHUNKS_PER_CALL]))
-        fresh.update({chunk: self._tokenize(chunk).tobytes() for chunk in missing if chunk not in fresh})
-        self._known.update((chunk, ids) for chunk, ids in fresh.items() if len(chunk) <= _CACHED_CHUNK_BYTES)
-        return [fresh[chunk] if ids is None else ids for chunk, ids in zip(chunks, known)]
-
-    def _tokenize_together(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Chunks that open a word start a token wherever they stand, so one call serves many."""
-        ids = self._tokenize(b"".join(words))
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words))))
-        data = ids.tobytes()
-        return zip(words, (data[first:last] for first, last in pairwise((bounds * ID_TYPE.itemsize).tolist())))
-
-    def _tokenize(self, text: bytes) -> np.ndarray:
+        return Ragged(data, cuts).as_binary(), np.searchsorted(cuts, offsets)
+
+    def _chunk_ids(self, chunks: Ragged) -> Ragged:
+        """A chunk that opens a word starts a token whatever stands before it, so it can share a call."""
+        begins_call = np.ones(len(chunks.offsets), bool)
+        if self._is_byte_level:
+            begins_call[:-1] = ~_word_openings(*chunks)[chunks.offsets[:-1]]
+            begins_call[::_CHUNKS_PER_CALL] = True
+        calls = [self._tokenize(chunks.values[first:last]) for first, last in pairwise(chunks.offsets[begins_call])]
+        ids = np.concatenate([np.empty(0, ID_TYPE), *calls])
+        if self._is_byte_level:
+            return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunks.offsets))
+        return Ragged(ids, offsets_of(list(map(len, calls))))
+
+    def _tokenize(self, data: np.ndarray) -> np.ndarray:
         # This flag is lost when a tokenizer is pickled, so it is set where it is needed.
         self._tokenizer.encode_special_tokens = True
-        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, ID_TYPE)
+        [encoding] = self._tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
-def _opens_word(chunk: bytes) -> bool:
-    return len(chunk) > 1 and chunk[0] in _WORD_OPENERS and chunk[1] not in _SPACE_STARTS
+def _among(data: np.ndarray, values: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in values for byte in range(256))), bool)
 
 
-def _token_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where a byte-level tokenizer is sure to start a token, and the end of the data."""
-    raw = data.tobytes()
+def _word_openings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte and for the end: whether it is a space or newline before something other than white space."""
+    opens = np.zeros(len(data) + 1, bool)
+    opens[:-2] = _among(data[:-1], _WORD_OPENERS) & ~_among(data[1:], _SPACE_STARTS)
+    # A text's last byte is followed by nothing, whatever the next text begins with.
+    opens[offsets[1:] - 1] = False
+    return opens
 
-    def among(values: bytes) -> np.ndarray:
-        return np.frombuffer(raw.translate(bytes(byte in values for byte in range(256))), bool)
 
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[:-2] = among(_WORD_OPENERS)[:-1] & ~among(_SPACE_STARTS)[1:]
-    # A text's last byte is followed by nothing, whatever the next text begins with.
-    is_start[offsets[1:] - 1] = False
-    is_start[1:-1] |= among(ascii_letters.encode())[:-1] & among(punctuation.encode())[1:]
+def _token_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where a byte-level tokenizer is sure to start a token, and the end of the data."""
+    is_start = _word_openings(data, offsets)
+    is_start[1:-1] |= _among(data[:-1], ascii_letters.encode()) & _among(data[1:], punctuation.encode())
     is_start[offsets] = True
     return np.flatnonzero(is_start)
 
@@ -148,7 +150,8 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None, end_id: i
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            yield task_encoder(shared).encode(texts).as_binary().cast(pa.binary())
+        for batch in batches:
+            for ids in task_encoder(shared).encode(batch):
+                yield ids.as_binary().cast(pa.binary())
 
     return docs.withColumn("ids", token_ids(text_of()))

@@ -31,27 +31,32 @@ def ids_of(text: str | None) -> list[int]:
     return [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
+    return [ids for part in encoder.encode(pa.array(texts, pa.string())) for ids in part.as_lists().to_pylist()]
+
+
 def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
-def test_encoding_by_remembered_chunks_equals_the_tokenizer(texts):
-    assert ENCODER.encode(pa.array(texts)).as_lists().to_pylist() == [ids_of(text) for text in texts]
+def test_encoding_by_distinct_chunks_equals_the_tokenizer(texts):
+    assert encoded(ENCODER, texts) == [ids_of(text) for text in texts]
 
 
-def test_a_full_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr("ledgerrisk.llm.tokens._CACHED_CHUNKS", 10)
-    for text in [prose(1, 50), prose(1, 80), prose(2, 50), prose(1, 20)]:
-        assert ENCODER.encode(pa.array([text])).values.tolist() == ids_of(text)
+def test_the_slices_of_a_batch_share_their_chunks(monkeypatch):
+    monkeypatch.setattr("ledgerrisk.llm.batches._SLICE_BYTES", 1000)
+    texts = ["", prose(1, 50), prose(1, 800), "", "", prose(2, 50), prose(1, 20)]
+    assert encoded(ENCODER, texts) == [ids_of(text) for text in texts]
+    assert encoded(ENCODER, []) == []
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     texts = ["It's  A test.\nTwo", "", " "]
     expected = [[*Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids, 7] for text in texts]
-    assert Encoder(definition, 7).encode(pa.array(texts)).as_lists().to_pylist() == expected
+    assert encoded(Encoder(definition, 7), texts) == expected
 
 
 def test_a_record_is_framed_by_its_length_and_two_masked_checksums():
@@ -111,7 +116,7 @@ def test_an_empty_table_and_an_occupied_or_unfinished_folder(spark, tmp_path):
 
 def test_the_report_on_the_sample_documents(spark, sample):
     docs = pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id").to_pylist()
-    encoded = [ids_of(doc["text"]) for doc in docs]
-    places = zip(docs, accumulate(map(len, encoded), initial=0), encoded)
+    sequences = [ids_of(doc["text"]) for doc in docs]
+    places = zip(docs, accumulate(map(len, sequences), initial=0), sequences)
     expected = [(doc["doc_id"], start, len(ids), zlib.crc32(as_bytes(ids))) for doc, start, ids in places]
     assert same_rows(queries.token_records(spark, sample).collect(), expected)
