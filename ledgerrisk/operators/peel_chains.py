@@ -4,7 +4,7 @@ In a chain each payment is sent by the previous receiver, no earlier, for at mos
 the previous amount, and no wallet sends twice. The search is exact and has no depth limit.
 
 It works on *runs*: chains described only by their first payment, their last payment and those of their
-senders that a chain could come back to. Runs that agree in all three are merged into the longest.
+senders that a chain could come back to, as 64-bit hashes. Runs that agree in all three are merged into the longest.
 A *hub* is a wallet with so many ways in and out that pairing them would be quadratic.
 
 1. Between hubs, open runs are joined to runs. Lengths double, so n hops take about log2(n) passes.
@@ -158,7 +158,7 @@ class _ChainSearch:
             "time AS start_time",
             "amount AS start_amount",
             *(f"if(src_wallet != dst_wallet AND {goes_on}, {value}, NULL) AS {name}" for name, value in last),
-            "if(src.may_recur, array(src_wallet), array()) AS senders",
+            "if(src.may_recur, array(xxhash64(src_wallet)), array()) AS senders",
             "may_end",
             "1L AS depth",
             *_present(priced, "parts"),
@@ -192,8 +192,8 @@ class _ChainSearch:
         """The runs that pass through at least one hub, as far as they can be a wallet's longest."""
         runs = runs.selectExpr(
             "* EXCEPT (senders)",
-            "if(from_hub AND array_contains(senders, wallet), array(wallet), array()) AS hubs",
-            "if(from_hub, array_remove(senders, wallet), senders) AS senders",
+            "if(from_hub, array_intersect(senders, array(xxhash64(wallet))), array()) AS hubs",
+            "if(from_hub, array_remove(senders, xxhash64(wallet)), senders) AS senders",
         )
         busy_starts = self._busy_ends["src"] | hot_keys(runs.where("from_hub"), "wallet")
         busy_ends = self._busy_ends["dst"] | hot_keys(runs.where("into_hub"), "receiver")
