@@ -8,7 +8,7 @@ from ledgerrisk import schemas
 from ledgerrisk.errors import MissingOutputError
 from ledgerrisk.sources import files
 from ledgerrisk.sources.csv_files import read_csv, write_csv
-from ledgerrisk.sources.scratch import new_location
+from ledgerrisk.sources.scratch import scratch_location
 
 STORED_TABLES = {
     "payments": schemas.PAYMENTS,
@@ -41,8 +41,8 @@ class OutputFolder:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> "OutputFolder":
-        """The folder at ``path``, or a new one in the checkpoint folder if there is no path."""
-        return cls(spark, str(path) if path else new_location(spark, "output"))
+        """The folder at ``path``, or without a path a new one that is scratch, like a staged table."""
+        return cls(spark, str(path) if path else scratch_location(spark, "output"))
 
     def location(self, name: str) -> str:
         return files.child(self.path, name)

@@ -58,15 +58,15 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A ``new_location`` that is deleted when the enclosing ``scratch_scope`` ends, or else the application."""
     if (scope := _paths_in_scope.get()) is None:
-        return files.child(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+        return files.child(_application_folder(spark, checkpoint_folder(spark)), f"{purpose}-{uuid.uuid4().hex}")
     path = new_location(spark, purpose)
     scope.append(path)
     return path
 
 
 @cache
-def _application_folder(spark: SparkSession) -> str:
-    folder = new_location(spark, "scratch")
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    folder = files.child(parent, f"ledgerrisk-scratch-{uuid.uuid4().hex}")
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
