@@ -29,7 +29,7 @@ def tree_samples(features: DataFrame, trees: int, sample_size: int, seed: int =
     spark, population = features.sparkSession, features.count()
     if not population:
         raise UnusableDataError("there are no wallets to fit an isolation forest on")
-    size, generator = min(sample_size, population), np.random.default_rng(seed)
+    size, generator = min(sample_size, population), np.random.default_rng([seed, trees])
     places = np.concatenate([generator.choice(population, size, replace=False) + 1 for _ in range(trees)])
     picks = spark.createDataFrame(pa.table({"tree_id": np.arange(trees).repeat(size), "place": places}))
     numbered = with_rank(features.select("wallet"), ["wallet"], "place")
@@ -45,7 +45,7 @@ def fit_forest(
     def grow(key, sample):
         tree_id, ordered = key[0].as_py(), sample.sort_by("wallet")
         values = np.column_stack([ordered[name].to_numpy() for name in FEATURES])
-        nodes = _grow_tree(values, np.random.default_rng([seed, 1, tree_id]))
+        nodes = _grow_tree(values, np.random.default_rng([seed, tree_id]))
         return pa.table({"tree_id": [tree_id], "model_name": [ISOLATION], "nodes": [nodes]}, schema)
 
     samples = tree_samples(features.select("wallet", *FEATURES), trees, sample_size, seed)

@@ -8,10 +8,11 @@ from ledgerrisk.errors import UnusableDataError
 from ledgerrisk.functions import wording
 from ledgerrisk.models import attribution, boosting, evaluation, isolation, trees
 from ledgerrisk.operators.sampling import stratified_split
+from ledgerrisk.queries import features_sql
 from ledgerrisk.schemas import FEATURE_TABLE, FEATURES, MODEL_TREES
 from ledgerrisk.sources.scratch import stage
 from tests import brute_force
-from tests.support import by_key, frame, records
+from tests.support import by_key, frame, records, run_sql
 
 
 def made_up_wallets(count, seed=11):
@@ -114,6 +115,13 @@ def test_the_forest_is_well_formed_repeatable_and_finds_planted_outliers(feature
     assert by_key(isolation.fit_forest(features.repartition(5)), "tree_id") == by_key(table, "tree_id")
 
 
+def test_forests_with_different_seeds_rank_the_sample_wallets_alike(spark, data_root):
+    wallets = stage(frame(spark, FEATURE_TABLE, run_sql(features_sql.WALLET_FEATURES, data_root / "sf0.01")))
+    forests = (trees.load_trees(isolation.fit_forest(wallets, seed=seed), trees.ISOLATION) for seed in (42, 1))
+    scores = wallets.select(*map(isolation.raw_anomaly_score, forests)).toDF("one", "other").toPandas().rank()
+    assert 0.95 < scores.one.corr(scores.other) < 1
+
+
 def test_a_single_wallet_is_not_odd(features):
     alone = features.where("wallet = 'w7'")
     [row] = isolation.anomaly_scores(alone, trees.load_trees(isolation.fit_forest(alone), trees.ISOLATION)).collect()
