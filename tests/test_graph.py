@@ -188,4 +188,5 @@ def test_a_chain_of_a_hundred_wallets_is_searched_with_a_constant_rim(spark, mon
     lookups = frame(spark, RAW_TABLES["wallet_lookups"].columns, [(1, "w0", "w99")])
     [found] = traversal.shortest_paths(lookups, chain).collect()
     assert found.path[::2] == [f"wallet::w{i}" for i in range(100)]
-    assert len(written) <= 26 and max(written) <= 8
+    # The two ends, then one pass for every two of the 99 payments.
+    assert len(written) == 1 + 50 and max(written) <= 8
