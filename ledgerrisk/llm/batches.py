@@ -15,7 +15,7 @@ SPACE = ord(" ")
 # Maps A-Z to a-z, and every other ASCII byte that is no letter or digit to a space.
 WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 # What a row costs beside its text, such as a signature. It keeps slices of tiny texts small too.
 _ROW_BYTES = 1024
 
@@ -71,14 +71,20 @@ def places_within(sizes: np.ndarray) -> np.ndarray:
 
 
 def slice_bounds(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row ranges of about two megabytes, which bound a task's working memory. A larger row is never cut."""
+    """Row ranges of about a megabyte, which bound a task's working memory. A larger row is never cut."""
     numbers = np.cumsum(sizes.astype(np.int64) + _ROW_BYTES) // _SLICE_BYTES
     return pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(sizes)])
 
 
+def releasing(batches: Iterable) -> Iterator:
+    """The batches, after which Arrow hands its free memory back. A worker outlives its task and would keep it."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Batches of non-null texts, cut at their ``slice_bounds``."""
-    for texts in batches:
+    for texts in releasing(batches):
         for first, last in slice_bounds(pc.binary_length(texts).to_numpy()):
             yield texts[first:last]
 

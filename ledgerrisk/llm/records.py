@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerrisk.errors import ConfigurationError, MissingOutputError, UnusableDataError
-from ledgerrisk.llm.batches import slice_bounds
+from ledgerrisk.llm.batches import releasing, slice_bounds
 from ledgerrisk.llm.frames import lookup_join, text_of
 from ledgerrisk.llm.tokens import END_ID, ID_TYPE, shared_encoder, task_encoder
 from ledgerrisk.sources import files
@@ -137,7 +137,7 @@ def _write_shard(uri: str, shared: Broadcast, batches: Iterator[pa.RecordBatch])
     unfinished = files.child(root, f"_{uuid.uuid4().hex}.unfinished")
     offset = start = 0
     with file_system.open_output_stream(unfinished, buffer_size=2**20) as stream:
-        for batch in chain([first], batches):
+        for batch in chain([first], releasing(batches)):
             encoded = encoder.encode(batch["text"])
             sequences = (ids for values, ends in encoded for ids in np.split(values.astype(stored_type), ends[1:-1]))
             entries = []

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerrisk.errors import ConfigurationError
-from ledgerrisk.llm.batches import Ragged, broadcast_model, bytes_of, offsets_of, text_slices
+from ledgerrisk.llm.batches import Ragged, broadcast_model, bytes_of, offsets_of, releasing, text_slices
 from ledgerrisk.llm.frames import text_of
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -150,7 +150,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None, end_id: i
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             for ids in task_encoder(shared).encode(batch):
                 yield ids.as_binary().cast(pa.binary())
 
