@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerrisk.models.embedding import embedding_clusters
-from ledgerrisk.operators import clusters, graph, shared_ips, traversal
+from ledgerrisk.operators import clusters, exposure, graph, shared_ips, traversal
 from ledgerrisk.plans import prepare
 from ledgerrisk.plans.analysis import Analysis
 from ledgerrisk.sources.ledger import RawFolder
@@ -68,6 +68,11 @@ def illicit_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     return traversal.illicit_proximity(analysis.labels, analysis.adjacency)
 
 
+def illicit_fund_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each wallet's receipts stems from known-illicit payments, directly or through other wallets."""
+    return exposure.fund_exposure(Analysis(spark, data_dir).payments)
+
+
 def ip_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallets grouped into clusters that are connected, directly or not, by shared IPs."""
     return clusters.named_components(Analysis(spark, data_dir).clusters)

@@ -87,3 +87,24 @@ def shapley_values(trees, wallet: dict) -> list[float]:
 def roc_auc(positives, negatives) -> float:
     wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
     return wins / (len(positives) * len(negatives))
+
+
+def fund_exposure(payments) -> list[dict]:
+    """Give each payment, in time order, the weighted mean share of all that its sender received before."""
+    receipts = {row[end]: [] for row in payments for end in ("src_wallet", "dst_wallet")}
+    for row in sorted(payments, key=lambda row: row["timestamp"]):
+        if row["amount_btc"] is not None and row["src_wallet"] != row["dst_wallet"]:
+            earlier = [r for r in receipts[row["src_wallet"]] if r["timestamp"] < row["timestamp"]]
+            share = sum(r["tainted"] for r in earlier) / (sum(r["amount_btc"] for r in earlier) or 1)
+            tainted = row["amount_btc"] * (1 if row["tx_class"] == 1 else share)
+            receipts[row["dst_wallet"]].append(row | {"tainted": tainted})
+    return [
+        {
+            "wallet": wallet,
+            "btc_received": sum((r["amount_btc"] for r in rows), 0.0),
+            "direct_btc": sum((r["tainted"] for r in rows if r["tx_class"] == 1), 0.0),
+            "indirect_btc": sum((r["tainted"] for r in rows if r["tx_class"] != 1), 0.0),
+            "exposure": sum(r["tainted"] for r in rows) / (sum(r["amount_btc"] for r in rows) or 1),
+        }
+        for wallet, rows in receipts.items()
+    ]
