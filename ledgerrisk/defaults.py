@@ -25,11 +25,13 @@ BOOSTED_TREES = 300
 BOOSTED_DEPTH = 5
 LEARNING_RATE = 0.05
 TEST_SHARE = 0.30
-# The most labeled wallets that the classifier is fitted on. All wallets are scored.
+GRAPH_UNITS = 32
+# The most labeled wallets that a classifier is fitted on. All wallets are scored.
 TRAINING_WALLETS = 200_000
 
 # Reports.
 TOP_K = 20
+ALERT_LIST_LENGTHS = (20, 100, 1000)
 DECISION_THRESHOLD = 0.5
 WEAK_PRECISION = 0.2
 HIGH_RISK_SCORE = 0.7

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerrisk.defaults import TOP_K
 from ledgerrisk.models import blend
 from ledgerrisk.models.evaluation import separation
+from ledgerrisk.models.weight_sweep import weight_sweep
 from ledgerrisk.operators import profiles, reports
 from ledgerrisk.operators.labels import labeled_wallets
 from ledgerrisk.operators.traversal import ego_vertices
@@ -44,6 +45,11 @@ def signal_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation(labeled_wallets(Analysis(spark, data_dir).scores), list(SCORES))
 
 
+def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every weighting of the signals in tenths: whom the alert list would catch, and how much it would change."""
+    return weight_sweep(Analysis(spark, data_dir).scores)
+
+
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the final score for illicit, licit and unlabeled wallets."""
     return reports.score_histogram(Analysis(spark, data_dir).scores)

@@ -64,6 +64,32 @@ SIGNAL_SEPARATION = Statement(
     RANKED_WALLETS,
 )
 
+ALERT_PLACES = Statement(
+    "alert_places",
+    """
+    SELECT i, g, c, r, wallet, wallet_label, row_number() OVER (PARTITION BY i, g, c, r ORDER BY
+               round((i * iso_score + g * gbt_prob + c * cluster_risk + r * network_redflags) / 10, 9) DESC, wallet)
+               AS place
+    FROM (FROM range(11) a(i), range(11) b(g), range(11) d(c), range(11) e(r) WHERE i + g + c + r = 10)
+    LEFT JOIN ranked_wallets ON true
+    """,
+    RANKED_WALLETS,
+)
+
+WEIGHT_SWEEP = Statement(
+    "weight_sweep",
+    """
+    SELECT i::INT AS iso_tenths, g::INT AS gbt_tenths, c::INT AS cluster_tenths, r::INT AS redflag_tenths, top_k,
+           count(wallet) AS alerts, count(*) FILTER (wallet_label = 1) AS illicit_alerts,
+           count(*) FILTER (wallet_label = 2) AS licit_alerts, illicit_alerts / greatest(alerts, 1) AS hit_rate,
+           count(*) FILTER (usual_place <= top_k) AS shared_with_default
+    FROM alert_places JOIN (VALUES (20), (100), (1000)) lengths(top_k) ON place <= top_k
+    LEFT JOIN (SELECT wallet, place AS usual_place FROM alert_places WHERE [i, g, c, r] = [3, 4, 2, 1]) USING (wallet)
+    GROUP BY i, g, c, r, top_k
+    """,
+    ALERT_PLACES,
+)
+
 SCORE_HISTOGRAM = Statement(
     "score_histogram",
     """
