@@ -5,6 +5,8 @@ cost minutes whatever the data. So Spark draws a bounded, stratified sample of t
 are fitted to that sample by histograms in one process, and Spark scores every wallet with them.
 """
 
+from collections.abc import Collection
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +25,10 @@ _BINS = 128
 _LEAF_RIDGE = 1.0
 
 
-def training_sample(training: DataFrame, limit: int = TRAINING_WALLETS, seed: int = SEED) -> DataFrame:
-    """At most ``limit`` of the wallets, which have a 0/1 ``target`` and a ``class_weight``.
+def training_sample(
+    training: DataFrame, limit: int = TRAINING_WALLETS, seed: int = SEED, inputs: Collection[str] = FEATURES
+) -> DataFrame:
+    """At most ``limit`` of the wallets, which have ``inputs``, a 0/1 ``target`` and a ``class_weight``.
 
     The rarer class gets up to half of the places. Weights are raised so that each class keeps its total.
     """
@@ -34,7 +38,7 @@ def training_sample(training: DataFrame, limit: int = TRAINING_WALLETS, seed: in
     strata = (rarer_target, rarer, quota), (commoner_target, commoner, min(commoner, limit - quota))
     return union_all(
         draw(training.where(f"target = {target}"), "wallet", drawn, seed, size).selectExpr(
-            "wallet", *FEATURES, "target", f"class_weight * {double(size / max(drawn, 1))} AS class_weight"
+            "wallet", *inputs, "target", f"class_weight * {double(size / max(drawn, 1))} AS class_weight"
         )
         for target, size, drawn in strata
     )

@@ -185,6 +185,12 @@ SCORES: Columns = dict.fromkeys(
 
 RISK: Columns = {"risk_rank": "bigint", "wallet": "string", "wallet_label": "int"} | SCORES
 
+SPLIT: Columns = {"wallet": "string", "split": "string"}
+
+GRAPH_NETWORK: Columns = {"unit": "int", "weights": "array<double>", "bias": "double", "output_weight": "double"}
+
+GRAPH_SCORES: Columns = {"wallet": "string", "wallet_label": "int", "split": "string", "graph_prob": "double"}
+
 EXPLANATIONS: Columns = RISK | {
     "base_value": "double",
     "attributions": "array<double>",

@@ -20,6 +20,9 @@ STORED_TABLES = {
     "edges": schemas.EDGES,
     "classifier": schemas.MODEL_TREES,
     "forest": schemas.MODEL_TREES,
+    "split": schemas.SPLIT,
+    "graph_network": schemas.GRAPH_NETWORK,
+    "graph_scores": schemas.GRAPH_SCORES,
     "risk": schemas.RISK,
     "metrics": schemas.METRICS,
     "explanations": schemas.EXPLANATIONS,
