@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerrisk import defaults
 from ledgerrisk.errors import LedgerRiskError
+from ledgerrisk.functions.numbers import highest_first
 from ledgerrisk.plans import prepare, score
+from ledgerrisk.plans.full_run import run_all
+from ledgerrisk.plans.graph_training import train_graph_network
 from ledgerrisk.plans.investigate import Investigation, lookups_for
 from ledgerrisk.plans.subsample import subsample
 from ledgerrisk.queries import estimates, features, graph, ingest, reports, sampling, scoring, training, updates
@@ -32,6 +35,13 @@ QUERIES = {
 Options = argparse.Namespace
 
 
+def _run(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Prepare and score in one go, and write the main tables to OUTPUT/csv."""
+    raw, output = RawFolder(spark, options.raw, dict(options.table)), OutputFolder(spark, options.output)
+    results = run_all(raw, output, _tuning(options), options.export)
+    return [results.where("reason IS NOT NULL").orderBy("risk_rank")]
+
+
 def _prepare(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Turn raw tables into stored payments, wallet features and graph."""
     raw, output = RawFolder(spark, options.raw, dict(options.table)), OutputFolder(spark, options.output)
@@ -64,9 +74,15 @@ def _rescore(spark: SparkSession, options: Options) -> list[DataFrame]:
     return [score.explain_top(output, tuning.k).orderBy("risk_rank").select("alert_line")]
 
 
+def _graphscore(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Fit a graph network on a prepared folder, and score all wallets with it."""
+    scores = train_graph_network(OutputFolder(spark, options.output), _tuning(options))
+    return [scores.orderBy(*highest_first("graph_prob"))]
+
+
 def _tuning(options: Options) -> score.Tuning:
     given = {field.name: getattr(options, field.name) for field in fields(score.Tuning) if field.name in options}
-    return score.Tuning(**given | {"weights": defaults.BlendWeights(*options.weights)})
+    return score.Tuning(**given | {"weights": defaults.BlendWeights(*given.get("weights", ()))})
 
 
 def _copy_to_csv(output: OutputFolder, *names: str) -> None:
@@ -145,8 +161,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
+    running = command(_run, "raw", "output")
     preparing, cutting = command(_prepare, "raw", "output"), command(_subsample, "raw", "output")
-    for reads_raw in (preparing, cutting):
+    for reads_raw in (running, preparing, cutting):
         reads_raw.add_argument(
             "--table",
             type=_table_location,
@@ -155,20 +172,23 @@ def _parser() -> argparse.ArgumentParser:
             metavar="NAME=PATH",
             help="a raw table that lies elsewhere or goes by another name",
         )
-    preparing.add_argument("--export", choices=["txs_features", "txs_features_anon"], default="txs_features")
+    for prepares in (running, preparing):
+        prepares.add_argument("--export", choices=["txs_features", "txs_features_anon"], default="txs_features")
     cutting.add_argument("--transactions", type=int, default=defaults.SAMPLE_TRANSACTIONS)
     cutting.add_argument("--wallet-cap", type=int, default=defaults.SAMPLE_WALLETS)
     fitting, ranking = command(_score, "output"), command(_rescore, "output")
     for stores in (preparing, fitting, ranking):
         stores.add_argument("--csv", action="store_true", help="also write the main tables to OUTPUT/csv")
-    for ranks in (fitting, ranking):
+    for ranks in (running, fitting, ranking):
         signals = defaults.BlendWeights._fields
         ranks.add_argument("--weights", type=float, nargs=4, default=defaults.BLEND_WEIGHTS, metavar=signals)
         ranks.add_argument("--top", dest="k", type=int, default=defaults.TOP_K, help="how many wallets to explain")
-    fitting.add_argument("--trees", type=int, default=defaults.BOOSTED_TREES)
-    fitting.add_argument("--test-share", type=float, default=defaults.TEST_SHARE)
-    fitting.add_argument("--training-wallets", type=int, default=defaults.TRAINING_WALLETS)
-    fitting.add_argument("--seed", type=int, default=defaults.SEED)
+    for boosts in (running, fitting):
+        boosts.add_argument("--trees", type=int, default=defaults.BOOSTED_TREES)
+    for fits in (running, fitting, command(_graphscore, "output")):
+        fits.add_argument("--test-share", type=float, default=defaults.TEST_SHARE)
+        fits.add_argument("--training-wallets", type=int, default=defaults.TRAINING_WALLETS)
+        fits.add_argument("--seed", type=int, default=defaults.SEED)
     ranking.add_argument("--models", help="a table of trees to install first")
     command(_overview, "output")
     command(_search, "output", "pattern")
