@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerrisk.functions.sql import ratio
 from ledgerrisk.llm.decision_list import Rule, first_rule, learn_rules
-from ledgerrisk.llm.frames import labelled_sample, text_of, with_fields
+from ledgerrisk.llm.frames import labelled_sample, text_of, unpacked, with_fields
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -25,7 +25,10 @@ _CHARACTER_CLASSES = {
     "n_digits": "[0-9]",
     "n_stops": "[.!?]",
 }
+# The bulk of any text, in none of the classes above. It is taken out once, and they are counted in the rest.
+_UNCOUNTED = "[a-z ]+"
 _WINDOW_WORDS = 3
+_PLACE_BITS = 32
 
 # What a learned rule may test, in terms of the columns of ``with_statistics``.
 RULE_STATISTICS = {
@@ -50,7 +53,16 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     * ``n_symbols`` (``#*$%&|<>``), ``n_capitals``, ``n_digits`` and ``n_stops`` (``.!?``).
     * ``base_failed``: fewer than 50 words, or over half of them repeat.
     """
-    counted = with_fields(docs, _let(text_of(), _counts))
+    # Each step's columns are used several times by the next, so the optimizer computes them once, in generated code.
+    texts = docs.select(F.struct("*").alias("row"), text_of().alias("text"))
+    parts = texts.select(
+        "row",
+        F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace("text", _UNCOUNTED, "").alias("marks"),
+    )
+    counts = with_fields(parts.withColumn("keys", _window_keys(F.col("words"))), _counts())
+    counted = unpacked(counts, **{name: F.col(name) for name in counts.drop(*parts.columns, "keys").columns})
     return counted.withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     )
@@ -83,41 +95,57 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _counts(text: Column) -> Column:
-    def characters(kind: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{kind}+", ""))
+def _counts() -> Column:
+    """All statistics, from the columns ``words``, ``lines``, ``marks`` and ``keys``."""
+    figures = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_repeat_words": _repeat_words(F.col("words"), F.col("keys")),
+        "n_lines": F.size("lines"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        **{
+            name: F.length("marks") - F.length(F.regexp_replace("marks", f"{kind}+", ""))
+            for name, kind in _CHARACTER_CLASSES.items()
+        },
+    }
+    return F.struct(*(figure.cast("long").alias(name) for name, figure in figures.items()))
 
-    def counts(words: Column, lines: Column) -> Column:
-        figures = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_repeat_words": _repeat_words(words),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            **{name: characters(kind) for name, kind in _CHARACTER_CLASSES.items()},
-        }
-        return F.struct(*(figure.cast("long").alias(name) for name, figure in figures.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return _let(all_words, lambda words: _let(worded_lines, lambda lines: counts(words, lines)))
+def _window_at(words: Column, place: Column) -> list[Column]:
+    return [F.get(words, place + step) for step in range(_WINDOW_WORDS)]
 
 
-def _repeat_words(words: Column) -> Column:
-    """Sort the windows with their places, so that equal ones meet, and count the places that those cover."""
+def _window_keys(words: Column) -> Column:
+    """One number per window, its hash above its place, sorted. Numbers that cannot be null sort fastest."""
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = F.get(windows, rank - 1), F.get(windows, rank + 1)
-            return (window["words"] == before["words"]) | (window["words"] == after["words"])
+    def key(place: Column) -> Column:
+        return F.shiftleft(F.hash(*_window_at(words, place)).cast("long"), _PLACE_BITS).bitwiseOR(place)
+
+    last = F.size(words) - _WINDOW_WORDS
+    return F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), key))
+
+
+def _with_twins(ordered: Column, identity: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array whose ``identity`` a neighbour shares."""
+
+    def has_twin(element: Column, rank: Column) -> Column:
+        before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
+        return (identity(element) == identity(before)) | (identity(element) == identity(after))
 
-        starts = F.filter(windows, has_twin)["place"]
+    return F.filter(ordered, has_twin)
+
+
+def _repeat_words(words: Column, keys: Column) -> Column:
+    """Count the places that equal windows cover. The few that share a hash are compared by their words."""
+
+    def window(key: Column) -> Column:
+        place = key.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window_at(words, place)).alias("words"), place.alias("place"))
+
+    def covered(windows: Column) -> Column:
+        starts = _with_twins(windows, lambda found: found["words"])["place"]
         spans = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    def window(place: Column) -> Column:
-        joined = F.concat_ws(" ", *(words[place + step] for step in range(_WINDOW_WORDS)))
-        return F.struct(joined.alias("words"), place.alias("place"))
-
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window))
-    return F.when(F.size(words) > _WINDOW_WORDS, _let(windows, covered)).otherwise(0)
+    suspects = _with_twins(keys, lambda key: F.shiftright(key, _PLACE_BITS))
+    return _let(F.sort_array(F.transform(suspects, window)), covered)
