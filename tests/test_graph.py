@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerrisk.models.embedding import embedding_clusters
@@ -150,6 +151,32 @@ def test_embedding_clusters_ignore_the_seed_and_an_unconnected_wallet(spark, dat
     assert len(sizes) > 50 and sizes.total() > len(one) / 5 and max(sizes.values()) < len(one) / 10
 
 
+def test_walks_cross_a_busy_wallet_and_a_busy_ip(spark, at_any_scale, monkeypatch):
+    """A treasury pays eight clerks 240 times, and 240 kiosks are tied by nothing but one IP."""
+    monkeypatch.setattr("ledgerrisk.models.embedding._BLOCK_WALLETS", 40)
+    clerks, kiosks = [f"clerk{i}" for i in range(8)], [f"kiosk{i}" for i in range(240)]
+    pairs = [(f"wallet::{wallet}", f"tx::{i}") for i in range(240) for wallet in ("treasury", clerks[i % 8])]
+    pairs += [(f"wallet::{wallet}", "ip::gateway") for wallet in kiosks]
+    links = spark.createDataFrame(pairs, "wallet_id string, other_id string")
+    found = by_key(embedding_clusters(links, seed=3), "wallet")
+    clusters = dict.fromkeys([*clerks, "treasury"], "clerk0") | dict.fromkeys(kiosks, "kiosk0")
+    assert {wallet: row["cluster"] for wallet, row in found.items()} == clusters
+
+    vertices = links.selectExpr("explode(array(wallet_id, other_id)) AS id").distinct()
+    hashes = dict(vertices.selectExpr("id", "xxhash64(3, id)").collect())
+    place = {vertex: number for number, vertex in enumerate(hashes)}
+    linked = np.zeros((len(place), len(place)))
+    for a, b in pairs:
+        linked[place[a], place[b]] = linked[place[b], place[a]] = 1
+    degrees = linked.sum(axis=1)
+    visits = sum(np.linalg.matrix_power(linked / degrees[:, None], steps) for steps in range(1, 7))
+    weights = np.array([not vertex.startswith("tx::") for vertex in place]) / np.sqrt(degrees)
+    projected = visits * weights @ [[2 * (value >> bit & 1) - 1 for bit in range(64)] for value in hashes.values()]
+    for wallet, row in found.items():
+        expected = projected[place[f"wallet::{wallet}"]]
+        assert row["embedding"] == pytest.approx(expected / np.linalg.norm(expected), abs=1e-6)
+
+
 def test_degrees_on_pools_of_shared_ips_take_no_pairs(spark):
     """Any two wallets of a pool share an IP, which makes five billion pairs in each. Couples share one more."""
     wallets = spark.range(100_000)
