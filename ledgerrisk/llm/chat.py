@@ -7,9 +7,8 @@ Within a span, the turn's own text is found by rendering two different stand-ins
 """
 
 import hashlib
-from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -20,13 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from ledgerrisk.llm import chat_template
 from ledgerrisk.llm.chat_template import Turn
-from ledgerrisk.llm.frames import lookup_join, text_of, with_fields
-from ledgerrisk.operators.ranking import with_rank
-from ledgerrisk.sources.scratch import stage_counted
+from ledgerrisk.llm.frames import text_of, with_fields
 
 Template = Callable[[Sequence[Turn]], str]
 
-MAX_TURNS = 64
 LOSS_ROLES = ("assistant",)
 
 _ROWS_AT_ONCE = 256
@@ -61,23 +57,25 @@ class Rendering(NamedTuple):
     rewrites_history: bool
 
 
-def locate_turns(template: Template, turns: Sequence[Turn]) -> Rendering:
-    """Render a conversation and find its turns.
+def locate_turns(template: Template, turns: Sequence[Turn], context: int = 0) -> Rendering:
+    """Render a conversation and find its turns, apart from the first ``context`` ones.
 
     If the template rewrites history, earlier outputs say nothing about the final one. The texts are then
     located in the whole conversation, and each turn runs from the end of the text before it to its own end.
     """
-    formatted, ends, rewrites = "", [0], False
-    for count in range(1, len(turns) + 1):
-        previous, formatted = formatted, template(turns[:count])
+    formatted = template(turns[:context]) if context else ""
+    places, ends, rewrites = range(context, len(turns)), [len(formatted)], False
+    for place in places:
+        previous, formatted = formatted, template(turns[: place + 1])
         rewrites = rewrites or not formatted.startswith(previous)
         ends.append(len(formatted))
     if rewrites:
-        texts = [_text_span(template, turns, place, len(formatted)) for place in range(len(turns))]
+        texts = [_text_span(template, turns, place, len(formatted)) for place in places]
+        ends[0] = _text_span(template, turns, context - 1, len(formatted))[1] if context else 0
         ends[1:-1] = [end for _, end in texts[:-1]]
     else:
-        texts = [_text_span(template, turns[: place + 1], place, end) for place, end in enumerate(ends[1:])]
-    spans = [Span(turn.role, start, end, *text) for turn, start, end, text in zip(turns, ends, ends[1:], texts)]
+        texts = [_text_span(template, turns[: place + 1], place, end) for place, end in zip(places, ends[1:])]
+    spans = [Span(turn.role, *bounds, *text) for turn, bounds, text in zip(turns[context:], pairwise(ends), texts)]
     return Rendering(formatted, spans, rewrites)
 
 
@@ -88,25 +86,40 @@ def _text_span(template: Template, turns: Sequence[Turn], place: int, length: in
         start = _common_start(one, template(turns[:place])) if place else 0
         return start, start
     start = min(_common_start(one, other), length)
-    return start, max(length - _common_start(one[::-1], other[::-1]), start)
+    return start, max(length - _common_end(one, other), start)
 
 
 def _common_start(one: str, other: str) -> int:
     """The length of the longest common beginning."""
-    return bisect_left(range(1, len(other) + 1), True, key=lambda size: not one.startswith(other[:size]))
+    low, high = 0, min(len(one), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if one.startswith(other[low:middle], low) else (low, middle - 1)
+    return low
+
+
+def _common_end(one: str, other: str) -> int:
+    """The length of the longest common ending. It is mostly short, so only as much as needed is turned around."""
+    size = 32
+    while (common := _common_start(one[-size:][::-1], other[-size:][::-1])) == size:
+        size *= 8
+    return common
 
 
 def format_chats(
     turns: DataFrame,
     template: Template = chat_template.render,
     loss_roles: Sequence[str] = LOSS_ROLES,
-    max_turns: int = MAX_TURNS,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """Format the rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples. Other columns are ignored.
 
     Returns ``conv_id``, ``part``, ``is_whole``, the fields of ``Rendering``, and ``loss_spans``: the texts of
-    ``loss_roles``. A conversation of more than ``max_turns`` rows continues in further parts of that many, each
-    an example of its own. That bounds every group, and the quadratic cost of rendering all beginnings.
+    ``loss_roles``. Each conversation is one example, however long. It has to fit in one task's memory, and
+    rendering all its beginnings takes time quadratic in its turns.
+
+    ``max_turns`` shares that work among tasks. A longer conversation then gives one example per that many rows,
+    which has spans for those rows only and begins with all earlier turns as context outside the loss mask.
 
     Rows are ordered by ``turn``, null first, then by role and text. Repeated rows are kept. A null role or text
     is empty, and rows without a ``conv_id`` form one conversation.
@@ -115,16 +128,17 @@ def format_chats(
     @F.arrow_udf(from_arrow_type(_RENDERING))
     def rendered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in _row_lists(batches):
-            chats = ([Turn(turn["role"], turn["text"]) for turn in row] for row in rows)
-            yield pa.array([locate_turns(template, chat) for chat in chats], _RENDERING)
+            chats = (([Turn(turn["role"], turn["text"]) for turn in row["turns"]], row["context"]) for row in rows)
+            yield pa.array([locate_turns(template, *chat) for chat in chats], _RENDERING)
 
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    parts = _in_parts(turns, max_turns).groupBy("conv_id", "part", "is_whole").agg(in_order)
+    row = F.struct("turn", text_of("role").alias("role"), text_of().alias("text"))
+    parts = _in_parts(turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns")), max_turns)
     under_loss = F.transform(
         F.filter("spans", lambda span: span["role"].isin(*loss_roles)),
         lambda span: F.struct(span["text_start"].alias("start"), span["text_end"].alias("end")),
     )
-    return with_fields(parts, rendered("turns")).drop("turns").withColumn("loss_spans", under_loss)
+    examples = with_fields(parts, rendered(F.struct("turns", "context")))
+    return examples.drop("turns", "context").withColumn("loss_spans", under_loss)
 
 
 def _row_lists(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[list]:
@@ -134,19 +148,18 @@ def _row_lists(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[list]:
             yield batch[first : first + _ROWS_AT_ONCE].to_pylist()
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part`` and ``is_whole``. Long conversations are numbered by a range sort, so none meets in one task."""
-    key = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key")
-    rows = turns.select(key, "conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
-    long_ones, size = stage_counted(rows.groupBy("key").count().where(F.col("count") > max_turns).select("key"))
-    whole = lookup_join(rows, long_ones, size, "key", "left_anti").selectExpr("*", "0L AS part", "true AS is_whole")
-    if not size:
-        return whole
-    split = lookup_join(rows, long_ones, size, "key", "left_semi").withColumn("copy", F.monotonically_increasing_id())
-    placed = with_rank(split, ["key", "turn", "role", "text", "copy"], "place")
-    firsts = placed.groupBy("key").agg(F.min("place").alias("first"))
-    parted = lookup_join(placed, firsts, size, "key")
-    return whole.union(parted.selectExpr(*rows.columns, f"(place - first) DIV {max_turns}", "false"))
+def _in_parts(chats: DataFrame, max_turns: int | None) -> DataFrame:
+    """Each ``part`` with the ``turns`` up to its end, of which the first ``context`` belong to earlier parts."""
+    if max_turns is None:
+        return chats.selectExpr("conv_id", "0L AS part", "true AS is_whole", "turns", "0 AS context")
+    starts = chats.selectExpr("*", f"explode(sequence(0, size(turns) - 1, {max_turns})) AS context")
+    return starts.selectExpr(
+        "conv_id",
+        f"context DIV {max_turns} AS part",
+        f"size(turns) <= {max_turns} AS is_whole",
+        f"slice(turns, 1, context + {max_turns}) AS turns",
+        "context",
+    ).repartition("conv_id", "part")
 
 
 def audit_chats(examples: DataFrame) -> DataFrame:
@@ -158,7 +171,7 @@ def audit_chats(examples: DataFrame) -> DataFrame:
     """
     examples = examples.withColumn("conv_id", F.col("conv_id").cast("long"))
     continued = examples.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    read = ["conv_id", "formatted", "loss_spans", "rewrites_history"]
+    read = ["conv_id", "formatted", "loss_spans", "rewrites_history", F.expr("spans[0].start AS own_start")]
     schema = from_arrow_schema(_AUDIT)
     whole, split = (rows.select(read).mapInArrow(_audit, schema) for rows in (examples.where("is_whole"), continued))
     return whole.union(split)
@@ -175,13 +188,14 @@ def _digests(conv_id: int | None, parts: Iterator[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns, loss_chars, formatted_chars, rewrites = 0, 0, 0, False
     for part in parts:
-        for role, text in chat_template.parse(part["formatted"]):
+        own = part["formatted"][part["own_start"] :]
+        for role, text in chat_template.parse(own):
             turns.update(f"{role}\n{text}\n".encode())
             n_turns += 1
         for span in part["loss_spans"]:
             text = chat_template.unescape(part["formatted"][span["start"] : span["end"]])
             loss.update(text.encode())
             loss_chars += len(text)
-        formatted_chars += len(part["formatted"])
+        formatted_chars += len(own)
         rewrites |= part["rewrites_history"]
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, rewrites

@@ -22,7 +22,7 @@ class Turn(NamedTuple):
 
 
 def escape(text: str) -> str:
-    return _CONTROL.sub(r"<\\\1", text)
+    return _CONTROL.sub(r"<\\\1", text) if "|" in text else text
 
 
 def unescape(text: str) -> str:

@@ -1,6 +1,7 @@
 import hashlib
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,6 +13,8 @@ from tests.llm.corpus import frame, prose, same_rows, with_clashes
 TURNS = "conv_id long, turn long, role string, text string"
 # All turns in this file are made up, as are the attempts to forge one.
 CHAT = [Turn("system", "Be brief."), Turn("user", "a?"), Turn("assistant", "<think>hm</think>b"), Turn("user", "")]
+LONG_CHAT = [CHAT[0], *(Turn(["user", "assistant"][place % 2], f"line {place}") for place in range(150))]
+LONG_ROWS = [(1, place, *turn) for place, turn in enumerate(LONG_CHAT)]
 HOSTILE = st.lists(st.sampled_from([*"<|\\>\nab% 🙂", "<|im_end|>", "<|im_start|>"]), max_size=8).map("".join)
 
 
@@ -77,6 +80,29 @@ def test_odd_rows_and_a_conversation_that_holds_most_of_them(spark, any_join):
     assert same_rows(sizes, [(1, False, 16)] * 21 + [(1, False, 4), (4, True, 16)])
 
 
+def test_a_long_conversation_is_one_example_with_one_preamble(spark):
+    [example] = format_chats(frame(spark, LONG_ROWS, TURNS), lambda turns: "<s>" + render(turns)).collect()
+    assert example.is_whole and example.formatted == "<s>" + render(LONG_CHAT) and not example.rewrites_history
+    assert texts_of(example) == [turn.text for turn in LONG_CHAT]
+
+
+@pytest.mark.parametrize("options", [{}, {"max_turns": 64}])
+def test_history_that_is_first_rewritten_late_is_detected(spark, options):
+    def marking(turns):
+        return ("[long]" if len(turns) > 64 else "") + render(turns)
+
+    examples = format_chats(frame(spark, LONG_ROWS, TURNS), marking, **options).orderBy("part").collect()
+    assert any(example.rewrites_history for example in examples)
+    assert [text for example in examples for text in texts_of(example)] == [turn.text for turn in LONG_CHAT]
+
+
+def test_parts_keep_all_earlier_turns_outside_the_loss_mask(spark):
+    examples = format_chats(frame(spark, LONG_ROWS, TURNS), max_turns=64).orderBy("part").collect()
+    assert [example.formatted for example in examples] == [render(LONG_CHAT[:end]) for end in (64, 128, 151)]
+    masked = [example.formatted[start:end] for example in examples for start, end in example.loss_spans]
+    assert masked == [turn.text for turn in LONG_CHAT if turn.role == "assistant"]
+
+
 def test_an_empty_table(spark):
     assert audit_chats(format_chats(frame(spark, [], TURNS))).collect() == []
 
