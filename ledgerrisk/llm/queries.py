@@ -1,15 +1,17 @@
 """Each text operator with its usual parameters, over the Parquet tables in a folder.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Every query returns a
-compact report on all rows of its table.
+text), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id,
+embedding, label). Every query returns a compact report on all rows of its table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerrisk.llm.centroids import assign_clusters, fit_centroids
 from ledgerrisk.llm.chat import audit_chats, format_chats
 from ledgerrisk.llm.decontamination import with_contamination
+from ledgerrisk.llm.hard_negatives import mine_hard_negatives
 from ledgerrisk.llm.language import fit_languages, identify_languages
 from ledgerrisk.llm.licenses import scan_licenses
 from ledgerrisk.llm.main_text import extract_main_text
@@ -17,6 +19,7 @@ from ledgerrisk.llm.near_duplicates import with_duplicate_classes
 from ledgerrisk.llm.packing import cut_pieces, pack_pieces
 from ledgerrisk.llm.quality import fit_quality_rules, judge_quality
 from ledgerrisk.llm.records import read_index, read_records, write_records
+from ledgerrisk.llm.sentence_pieces import encode_pieces
 from ledgerrisk.llm.tokens import ID_TYPE
 from ledgerrisk.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerrisk.sources import files
@@ -25,6 +28,7 @@ from ledgerrisk.sources.scratch import scratch_location
 # The notices whose exact occurrences the license report counts.
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 LANGUAGE_FOLDS = 5
+IS_ANCHOR = "vec_id % 100 = 0"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -120,3 +124,32 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     chain = fit_toxicity(docs, table(spark, folder, "labels"))
     kinds = [F.col("category_scores")[link.category].alias(f"p_{link.category}") for link in chain[:-1]]
     return score_toxicity(docs, chain).select("doc_id", "is_toxic", "toxicity", *kinds)
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's k-means cluster and distance, with the inertias and a digest of the cluster's centroid."""
+    embeddings = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    centroids = fit_centroids(embeddings)
+    described = centroids.table(spark).selectExpr(
+        "cluster",
+        "cluster_inertia",
+        f"{centroids.inertias.sum()}L AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    members = assign_clusters(embeddings, centroids).join(F.broadcast(described), "cluster")
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with SentencePiece and decode it again, and digest both the ids and the text."""
+    return encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), round_trip=True).selectExpr(
+        "doc_id",
+        "bigint(size(piece_ids)) AS n_tokens",
+        "sha2(concat_ws(',', CAST(piece_ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The positives and their hard negatives for every hundredth embedding, among all embeddings."""
+    return mine_hard_negatives(table(spark, folder, "embeddings"), F.expr(IS_ANCHOR))
