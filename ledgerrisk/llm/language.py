@@ -25,9 +25,12 @@ SAMPLE_BYTES = 48_000
 SAMPLE_TEXTS = 512
 MAX_LANGUAGES = 500
 MAX_MODEL_BYTES = 2**29
-# A text is parsed in blocks of this many bytes, side by side. A block's first byte always starts a phrase.
+# Blocks of this many bytes are parsed side by side. The phrases are those of one parse of the whole text.
 BLOCK_BYTES = 512
+# A score weighs the languages on this many average bytes of the text, about one word, whatever its length.
+SCORED_BYTES = 8
 
+_RUN_UP_BYTES = 256
 _PASSAGE_CHARS = 200
 _LETTER_BYTES = WORD_BYTES.translate(bytes.maketrans(b"0123456789", b" " * 10))
 # Never part of UTF-8, so it can fill up a text's last block.
@@ -103,15 +106,36 @@ def count_phrases(automata: Sequence[Automaton], texts: Ragged) -> np.ndarray:
     padded = np.full(first_blocks[-1] * BLOCK_BYTES, _PADDING, np.uint8)
     for place, first, last in zip(first_blocks * BLOCK_BYTES, texts.offsets, texts.offsets[1:]):
         padded[place : place + last - first] = texts.values[first:last]
-    by_step = padded.reshape(-1, BLOCK_BYTES).T.tobytes()
-    counts = []
-    for automaton in automata:
-        states, phrases = np.zeros((2, first_blocks[-1]), np.int32)
-        for symbols in np.frombuffer(by_step.translate(automaton.symbols), np.uint8).reshape(BLOCK_BYTES, len(states)):
-            states = automaton.moves.take(states + symbols)
-            phrases += states <= automaton.width**2
-        counts.append(np.diff(offsets_of(phrases)[first_blocks]))
-    return np.column_stack(counts)
+    blocks = Ragged(padded.reshape(-1, BLOCK_BYTES), first_blocks)
+    per_block = (_phrases_per_block(automaton, blocks) for automaton in automata)
+    return np.column_stack([np.diff(offsets_of(phrases)[first_blocks]) for phrases in per_block])
+
+
+def _phrases_per_block(automaton: Automaton, blocks: Ragged) -> np.ndarray:
+    """The phrases that begin in each block, when it is entered in the state in which the block before ends.
+
+    Greedy parses soon fall into step wherever they begin, so the last bytes of a block nearly always tell that state.
+    A block that was entered in another is parsed again, the first such of each text at a time.
+    """
+    owners = blocks.owners
+    continuing = np.flatnonzero(owners[1:] == owners[:-1]) + 1
+    entered = np.zeros(len(owners), np.int32)
+    entered[continuing], _ = _parse(automaton, blocks.values[continuing - 1, -_RUN_UP_BYTES:], entered[continuing])
+    left, phrases = _parse(automaton, blocks.values, entered)
+    while len(wrong := continuing[entered[continuing] != left[continuing - 1]]):
+        again = wrong[np.unique(owners[wrong], return_index=True)[1]]
+        entered[again] = left[again - 1]
+        left[again], phrases[again] = _parse(automaton, blocks.values[again], entered[again])
+    return phrases
+
+
+def _parse(automaton: Automaton, rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The state in which each row of bytes ends, and how many phrases begin in it."""
+    phrases = np.zeros_like(states)
+    for symbols in np.frombuffer(rows.T.tobytes().translate(automaton.symbols), np.uint8).reshape(rows.T.shape):
+        states = automaton.moves.take(states + symbols)
+        phrases += states <= automaton.width**2
+    return states, phrases
 
 
 def fit_languages(
@@ -155,9 +179,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, automata: Sequence[Automaton]) -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``bits_per_byte``, from ``text`` alone and without a shuffle.
 
-    The score is the winner's share when every language weighs 2 to the minus its bits. Ties go to the
-    language that sorts first. A text that is null or has no letter is ``und`` with score 0 and null bits,
-    and so is every text if no language was learned.
+    The score is the winner's share when every language weighs 2 to the minus its bits for ``SCORED_BYTES`` of the
+    text, so mixed and garbled texts score low. Ties go to the language that sorts first. A text that is null or has
+    no letter is ``und`` with score 0 and null bits, and so is every text if no language was learned.
     """
     shared = broadcast_model(docs.sparkSession, sorted(automata, key=lambda automaton: automaton.lang))
 
@@ -174,11 +198,12 @@ def _identify(automata: Sequence[Automaton], texts: pa.Array) -> pa.Array:
     letters, bits = letters_of(texts), np.zeros((len(texts), 1))
     if automata:
         bits = count_phrases(automata, letters) * np.log2([automaton.sample_bytes for automaton in automata])
+    bits = bits / np.maximum(letters.sizes, 1)[:, None]
     least = bits.min(axis=1)
     names = pa.array([*(automaton.lang for automaton in automata), UNDETERMINED])
     columns = {
         "lang_pred": names.take(np.where(known, bits.argmin(axis=1), len(automata))),
-        "lang_score": pa.array(known / np.exp2(least[:, None] - bits).sum(axis=1)),
-        "bits_per_byte": pa.array(least / np.maximum(letters.sizes, 1), mask=~known),
+        "lang_score": pa.array(known / np.exp2(SCORED_BYTES * (least[:, None] - bits)).sum(axis=1)),
+        "bits_per_byte": pa.array(least, mask=~known),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))

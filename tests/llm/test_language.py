@@ -1,3 +1,4 @@
+import math
 from random import Random
 
 import pyarrow as pa
@@ -5,7 +6,14 @@ import pytest
 
 from ledgerrisk.llm import queries
 from ledgerrisk.llm.batches import bytes_of
-from ledgerrisk.llm.language import BLOCK_BYTES, build_automaton, count_phrases, fit_languages, identify_languages
+from ledgerrisk.llm.language import (
+    BLOCK_BYTES,
+    SCORED_BYTES,
+    build_automaton,
+    count_phrases,
+    fit_languages,
+    identify_languages,
+)
 from tests.llm.corpus import ODD_ROWS, frame, prose, with_clashes
 
 ALPHABETS = {"aa": "aeiklmnst", "bb": "aeioprstu", "cc": "абвгдеклм"}
@@ -14,13 +22,11 @@ LABELLED = "text string, lang string"
 
 def phrases_by_search(sample: bytes, text: bytes) -> int:
     phrases = 0
-    for first in range(0, len(text), BLOCK_BYTES):
-        rest = text[first : first + BLOCK_BYTES]
-        while rest:
-            length = 1
-            while length < len(rest) and rest[: length + 1] in sample:
-                length += 1
-            phrases, rest = phrases + 1, rest[length:]
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in sample:
+            length += 1
+        phrases, text = phrases + 1, text[length:]
     return phrases
 
 
@@ -39,6 +45,26 @@ def test_the_automaton_parses_as_substring_search_does(seed):
     assert counted[:, 0].tolist() == [phrases_by_search(sample, text) for text in texts]
 
 
+def test_matches_run_across_blocks_even_where_parses_never_fall_into_step():
+    sample = prose(0, 600).encode() + b"z" * 7
+    texts = [sample, b"z" * 5000, sample[100:] + b"z" * 3000 + sample]
+    counted = count_phrases([build_automaton("xx", sample)], bytes_of(pa.array(texts)))[:, 0].tolist()
+    assert counted == [phrases_by_search(sample, text) for text in texts] and counted[0] == 1
+
+
+def test_predictions_and_scores_equal_those_of_substring_search(spark):
+    samples = {lang: f"{prose(0, 300, letters)} ".encode() for lang, letters in ALPHABETS.items()}
+    texts = [f"{prose(1, share, ALPHABETS['aa'])} {prose(2, 400 - share, ALPHABETS['bb'])}" for share in (1, 200, 399)]
+    fitted = [build_automaton(*entry) for entry in samples.items()]
+    found = identify_languages(frame(spark, list(enumerate(texts))), fitted).collect()
+    for row in found:
+        text = f"{row.text} ".encode()
+        bits = {lang: phrases_by_search(own, text) * math.log2(len(own)) / len(text) for lang, own in samples.items()}
+        weights = [2 ** (-SCORED_BYTES * cost) for cost in bits.values()]
+        assert (row.lang_pred, row.lang_score) == (min(bits, key=bits.get), pytest.approx(max(weights) / sum(weights)))
+    assert [row.lang_score > 0.95 for row in found] == [True, False, True]
+
+
 def test_the_whole_text_decides_whatever_its_case(spark, automata):
     rows = [(prose(50, 12, letters).upper(), lang) for lang, letters in ALPHABETS.items()]
     rows.append((prose(1, 3000, ALPHABETS["aa"]) + " " + prose(2, 9000, ALPHABETS["bb"]), "bb"))
