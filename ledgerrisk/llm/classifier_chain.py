@@ -39,6 +39,11 @@ class Link(NamedTuple):
     features: np.ndarray
     weights: np.ndarray
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether the category had an example."""
+        return bool(np.isfinite(self.weights[-1]))
+
     def probabilities(self, inputs: SparseRows, earlier: np.ndarray) -> np.ndarray:
         return _probabilities(_design(inputs, self.features, earlier), self.weights)
 

@@ -19,7 +19,6 @@ from ledgerrisk.llm.frames import labelled_sample, text_of, with_fields
 from ledgerrisk.sources.scratch import scratch_scope, stage_measured
 
 LABELLED_ROWS = 20_000
-MAX_FEATURES = 4096
 THRESHOLD = 0.5
 
 # Typical words of each kind of abuse. They only sort examples that are already labelled toxic into categories.
@@ -57,15 +56,14 @@ def fit_toxicity(
     labels: DataFrame,
     categories: Sequence[str] | None = None,
     labelled_rows: int = LABELLED_ROWS,
-    max_features: int = MAX_FEATURES,
     seed_words: Mapping[str, Sequence[str]] = SEED_WORDS,
 ) -> list[Link]:
-    """Fit a chain to at most ``labelled_rows`` documents. Only ``max_features`` features of them are collected.
+    """Fit a chain to at most ``labelled_rows`` documents. Every feature with enough evidence in them is used.
 
     ``categories`` names 0/1 columns of ``labels`` in chain order, with the overall verdict last. Without it,
     ``labels`` needs only ``toxic``. Toxic examples are then sorted into the kinds whose ``seed_words`` they use,
     or else into ``other``, and those come before ``toxic`` in the chain. A null label leaves a row out of that
-    category's fit, copies of a text count once, and a category without examples always gets probability 0.
+    category's fit, copies of a text count once, and a category without examples stays untrained.
     """
     sample = labelled_sample(docs, labels, categories or ["toxic"], labelled_rows)
     targets = {name: F.col(name) for name in categories} if categories else _seeded_categories(seed_words)
@@ -73,7 +71,7 @@ def fit_toxicity(
     with scratch_scope(docs.sparkSession):
         shares = {f"share_{number}": f"avg(targets[{number}])" for number in range(len(targets))}
         examples, measured = stage_measured(examples.distinct(), **shares)
-        known = _candidate_features(examples, [measured[name] for name in shares], max_features)
+        known = _candidate_features(examples, [measured[name] for name in shares])
         table = examples.select(F.xxhash64("text", "targets").alias("ticket"), "targets", _features(known)).toArrow()
     _, labelled, found = (column.combine_chunks() for column in table.sort_by("ticket").columns)
     features, values = found.flatten()
@@ -87,9 +85,10 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], threshold: float = TH
     """Add ``category_scores`` (a map), ``toxicity`` (the last category's probability) and ``is_toxic``.
 
     A text is toxic above the threshold, not at it. One without words, such as null, scores 0 throughout.
-    There is no shuffle.
+    An untrained category says nothing, so its score is null; if that is the last one, ``toxicity`` is 0 and nothing
+    is rejected. There is no shuffle.
     """
-    shared = broadcast_model(docs.sparkSession, list(chain))
+    shared, untrained = broadcast_model(docs.sparkSession, list(chain)), [not link.is_trained for link in chain]
 
     @F.arrow_udf("array<double>")
     def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -97,11 +96,12 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], threshold: float = TH
         for texts in text_slices(batches):
             scores = predict_chain(shared.value, text_features(texts, known))
             scores[~pc.match_substring_regex(texts, r"[0-9A-Za-z[:^ascii:]]").to_numpy(zero_copy_only=False)] = 0
-            yield Ragged(scores.ravel(), np.arange(len(texts) + 1) * scores.shape[1]).as_lists()
+            stated = np.ma.array(scores.ravel(), mask=np.tile(untrained, len(texts)))
+            yield Ragged(stated, np.arange(len(texts) + 1) * scores.shape[1]).as_lists()
 
     by_name = F.map_from_arrays(F.lit([link.category for link in chain]), probabilities(text_of()))
     scored = with_fields(docs, F.struct(by_name.alias("category_scores")))
-    overall = F.col("category_scores")[chain[-1].category]
+    overall = F.coalesce(F.col("category_scores")[chain[-1].category], F.lit(0.0))
     return scored.withColumns({"toxicity": overall, "is_toxic": overall > threshold})
 
 
@@ -124,7 +124,7 @@ def _features(known: np.ndarray | None = None) -> Column:
     return found("text").alias("found")
 
 
-def _candidate_features(examples: DataFrame, shares: Sequence[float | None], limit: int) -> np.ndarray:
+def _candidate_features(examples: DataFrame, shares: Sequence[float | None]) -> np.ndarray:
     """The features with the lift, and half the evidence, to serve some category. Each fold chooses among them."""
     held = examples.select("targets", F.explode_outer(_features()["features"]).alias("feature"))
     evidence = [F.lit(0.0)]
@@ -136,5 +136,5 @@ def _candidate_features(examples: DataFrame, shares: Sequence[float | None], lim
             evidence.append(F.expr(f"if({lifted}, {surprise}, 0)"))
     strongest = F.array_max(F.array(*evidence)).alias("evidence")
     ranked = held.groupBy("feature").agg(F.count("feature").alias("holders"), strongest)
-    best = ranked.where(f"holders > 0 AND evidence >= {MIN_EVIDENCE / 2}").orderBy(F.desc("evidence"), "feature")
-    return np.array(sorted(row.feature for row in best.take(limit)), np.int64)
+    telling = ranked.where(f"holders > 0 AND evidence >= {MIN_EVIDENCE / 2}").select("feature")
+    return np.sort(telling.toArrow()["feature"].to_numpy())

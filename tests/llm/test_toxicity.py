@@ -1,12 +1,15 @@
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from ledgerrisk.llm import classifier_chain, queries
-from ledgerrisk.llm.classifier_chain import SparseRows, fit_chain, predict_chain
+from ledgerrisk.llm.classifier_chain import Link, SparseRows, fit_chain, predict_chain
 from ledgerrisk.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import ODD_ROWS, frame, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, frame, prose, terms, with_clashes
 
 LABELS = "doc_id long, rude int, violent int, toxic int"
 
@@ -81,3 +84,36 @@ def test_accuracy_on_held_out_sample_labels(spark, data_root):
     unseen = score_toxicity(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), fitted)
     flagged = dict(unseen.selectExpr("toxic", "int(is_toxic) AS flagged").groupBy("toxic").avg("flagged").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.01
+
+
+def test_scores_equal_a_chain_worked_out_word_by_word(spark, chain):
+    rows = [(n, f"{prose(n, 10 * n)} {ending}") for n, ending in enumerate(["ok", "zorqed", "Zorq vexws vexws", "vex"])]
+    for row in score_toxicity(frame(spark, rows), chain).collect():
+        words = [f"{word} ".encode() for word in terms(row.text)]
+        parts = [*words, *(word[:size] for word in words for size in (4, 5, 6, 7) if size < len(word))]
+        counts, expected = Counter(xxh3_64_intdigest(part) >> 17 for part in parts), {}
+        for link in chain:
+            values = [math.sqrt(100 * counts[feature] / (len(words) + 100)) for feature in link.features]
+            expected[link.category] = 1 / (1 + math.exp(-np.dot([*values, *expected.values(), 1], link.weights)))
+        assert row.category_scores == pytest.approx(expected, abs=1e-12)
+
+
+def test_every_telling_feature_is_used_however_many_there_are(spark):
+    # Five thousand made-up insults, too short to have stems.
+    insults = [chr(0x4E00 + n) for n in range(5000)]
+    docs = [(n, " ".join([prose(n, 3), *insults * (n < 10)])) for n in range(200)]
+    labels = frame(spark, [(n, int(n < 10)) for n in range(200)], "doc_id long, toxic int")
+    [link] = fit_toxicity(frame(spark, docs), labels, ["toxic"])
+    assert len(link.features) == len(insults)
+
+
+def test_a_score_at_the_threshold_is_not_toxic(spark):
+    undecided = Link("toxic", np.empty(0, np.int64), np.zeros(1))
+    [row] = score_toxicity(frame(spark, [(1, "any words")]), [undecided]).collect()
+    assert (row.toxicity, row.is_toxic) == (0.5, False)
+
+
+def test_the_report_has_no_probability_for_a_kind_without_examples(spark, sample):
+    report = queries.toxicity_scores(spark, sample)
+    total, scored, threats = report.selectExpr("count(*)", "count(toxicity)", "count(p_threat)").first()
+    assert total == scored == queries.table(spark, sample, "documents").count() and threats == 0
