@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 MIN_PRECISION = 0.8
 MIN_SUPPORT = 2
 
-_MAX_CONDITIONS = 4
 _FOLDS = 3
 
 Table = Mapping[str, np.ndarray]
@@ -93,7 +92,7 @@ def _covered(conditions: Sequence[Condition], rows: Table) -> np.ndarray:
 def _grown(rows: Table, bad: np.ndarray, growing: np.ndarray) -> tuple[Condition, ...]:
     """Add the condition with the highest gain until the rule covers no good row."""
     conditions = []
-    while len(conditions) < _MAX_CONDITIONS and 0 < bad[growing].sum() < growing.sum():
+    while 0 < bad[growing].sum() < growing.sum():
         options = [option for name in rows for option in _best_cuts(name, rows[name][growing], bad[growing])]
         gain, _, condition = max(options, default=(0.0, 0.0, None))
         if gain <= 0:
@@ -120,11 +119,13 @@ def _best_cuts(name: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[flo
 def _pruned(
     conditions: tuple[Condition, ...], rows: Table, bad: np.ndarray, held_out: np.ndarray
 ) -> tuple[Condition, ...]:
-    """The fewest of the conditions that judge the held-out rows as accurately as any choice of them does."""
+    """Drop the least useful condition again and again, and keep the shortest rule that does best on held-out rows."""
 
     def net_right(chosen: tuple[Condition, ...]) -> int:
         covered = bad[held_out & _covered(chosen, rows)]
         return 2 * covered.sum() - len(covered)
 
-    choices = (chosen for size in range(len(conditions)) for chosen in combinations(conditions, size + 1))
-    return max(choices, key=net_right, default=())
+    choices = [conditions] if conditions else []
+    for size in range(len(conditions) - 1, 0, -1):
+        choices.append(max(combinations(choices[-1], size), key=net_right))
+    return max(reversed(choices), key=net_right, default=())
