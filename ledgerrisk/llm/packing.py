@@ -4,6 +4,7 @@ Only the histogram of lengths leaves the executors. Its plan says how many seque
 so gives every length a run of numbered slots. Pieces are numbered within their length and take their slot.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -15,6 +16,8 @@ from ledgerrisk.llm.packing_plan import Pattern, plan_packing
 from ledgerrisk.llm.tokens import END_ID, ID_TYPE, with_token_ids
 from ledgerrisk.sources.scratch import stage, stage_counted
 
+log = logging.getLogger(__name__)
+
 CAPACITY = 1024
 
 # Pieces are numbered in about this many slices, and in more where a slice would exceed the second figure.
@@ -29,7 +32,8 @@ def cut_pieces(
     """Tokenize ``text`` and return ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` per piece.
 
     A document that fits is one piece. A longer one is cut into full pieces after a first one that takes the
-    remainder. A null or empty text is a piece of ``end_id`` alone. Every row is cut, whatever its id.
+    remainder. A null or empty text is a piece of ``end_id`` alone. Every row is cut, whatever its id, and its
+    other columns are dropped.
     """
     width = ID_TYPE.itemsize
     encoded = with_token_ids(docs.select("doc_id", "text"), tokenizer_path, end_id)
@@ -48,13 +52,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of ``cut_pieces``; both count from 0 without gaps.
 
     Any further column is carried along, so drop ``ids`` first if only the layout is wanted. Repeated rows get
-    a slot each. The layout does not depend on how the input is partitioned.
+    a slot each. The layout does not depend on how the input is partitioned. The log tells how many sequences it
+    has, and how many of them a perfect packing could save at most.
     """
     spark = pieces.sparkSession
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), F.col("length").cast("long"))
     stored = stage(rows.withColumn("ticket", F.xxhash64(F.to_json("row"))))
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
-    slots = list(_slots(plan_packing(histogram, capacity).uses))
+    plan = plan_packing(histogram, capacity)
+    log.info("Packed into %d sequences, at most %d more than the fewest possible", sum(plan.uses.values()), plan.gap)
+    slots = list(_slots(plan.uses))
     placed = lookup_join(_ranked(stored, histogram), spark.createDataFrame(slots, _SLOT_SCHEMA), len(slots), "length")
     return placed.where("rank BETWEEN first_rank AND last_rank").selectExpr(
         "row.*",

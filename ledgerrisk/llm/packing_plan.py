@@ -38,6 +38,11 @@ class Plan(NamedTuple):
     uses: dict[Pattern, int]
     lower_bound: int
 
+    @property
+    def gap(self) -> int:
+        """The most sequences that any other packing could save."""
+        return sum(self.uses.values()) - self.lower_bound
+
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> Plan:
     """Patterns whose uses hold exactly the pieces of ``histogram``, which maps a length to its count.

@@ -107,3 +107,9 @@ def test_the_sample_documents_pack_with_almost_no_waste(spark, sample):
     expected = [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(rows, 1024)]
     assert same_rows((row[:5] for row in pieces), expected)
     assert len(checked_sequences(pieces, 1024)) <= 1.005 * sum(row.length for row in pieces) / 1024
+
+
+def test_the_gap_to_the_fewest_possible_sequences_is_logged(spark, caplog):
+    with caplog.at_level("INFO", "ledgerrisk"):
+        pack_pieces(frame(spark, [(6,), (6,), (6,), (4,)], "length long"), capacity=10)
+    assert "Packed into 3 sequences, at most 0 more" in caplog.text
