@@ -9,16 +9,19 @@ in ``doc_id`` order, as do the records inside them. All numbers are little-endia
 Ids take two bytes if the vocabulary allows it, else four. A checksum is a CRC-32, rotated and offset, because
 the plain CRC of data that ends in its own CRC is a constant and would hide damage to nested records.
 
-Tasks reach the folder through ``pyarrow.fs``, so it may be a shared mount, HDFS or an object store.
+Tasks reach the folder through ``pyarrow.fs``, so it may be a shared mount, HDFS, S3, Google Cloud Storage or Azure
+Data Lake. Arrow takes its credentials from the executors' environment, not from Hadoop's settings.
 """
 
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate, chain, groupby
 from typing import BinaryIO
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ _LENGTH, _CHECKSUM, _PAYLOAD_HEAD = "<Q", "<I", "<q?B"
 _MASK_OFFSET = 0xA282EAD8
 
 _INDEX_COLUMNS = ("doc_id", "shard", "offset", "size", "start", "n_tokens")
+# The schemes of Hadoop paths that Arrow can open, and what it calls them.
+_ARROW_SCHEMES = {name: name for name in "file hdfs viewfs gs abfs abfss s3".split()} | {"s3a": "s3", "s3n": "s3"}
 
 
 def masked_checksum(data: bytes) -> bytes:
@@ -79,10 +84,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = Non
     name only when it is whole, a rerun task writes the same bytes again, and the index is written last.
     """
     spark = docs.sparkSession
+    uri = arrow_uri(spark, folder)
     file_system, location = files.locate(spark, folder)
     if file_system.exists(location):
         raise ConfigurationError(f"{folder} exists already")
-    write_shard = partial(_write_shard, _uri(spark, folder), shared_encoder(spark, tokenizer_path, end_id))
+    write_shard = partial(_write_shard, uri, shared_encoder(spark, tokenizer_path, end_id))
     file_system.mkdirs(location)
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     # The digest orders the texts of one id and spreads them over ranges, without making range bounds of texts.
@@ -115,12 +121,32 @@ def read_records(index: DataFrame, folder: str, shuffle_seed: int | None = None)
     # An index is tiny beside its records, so the number of tasks must not follow from its own size.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = index.select("shard", "offset", "size", "start").repartitionByRange(tasks, *order)
-    fetch = partial(_fetch, _uri(spark, folder))
+    fetch = partial(_fetch, arrow_uri(spark, folder))
     return wanted.sortWithinPartitions(*order).mapInArrow(fetch, "doc_id long, start long, ids binary")
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    return files.locate(spark, folder)[1].toUri().toASCIIString()
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as tasks address it. One that they could not open is refused here, before any work is done."""
+    is_local = urlsplit(str(folder)).scheme in ("", "file")
+    scheme, _, rest = (files.locate(spark, folder)[1].toUri().toASCIIString() if is_local else folder).partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ConfigurationError(f"records cannot be kept on {scheme}:; use one of {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
+
+@contextmanager
+def _new_shard(uri: str, shard: int) -> Iterator[BinaryIO]:
+    """A stream to a file that gets the shard's name if the block ends well, and is deleted if not."""
+    file_system, root = FileSystem.from_uri(uri)
+    unfinished = files.child(root, f"_{uuid.uuid4().hex}.unfinished")
+    stream = file_system.open_output_stream(unfinished, buffer_size=2**20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        file_system.delete_file(unfinished)
+        raise
+    file_system.move(unfinished, files.child(root, _shard_name(shard)))
 
 
 def _shard_name(shard: int) -> str:
@@ -133,10 +159,8 @@ def _write_shard(uri: str, shared: Broadcast, batches: Iterator[pa.RecordBatch])
         return
     encoder, shard = task_encoder(shared), TaskContext.get().partitionId()
     stored_type = np.dtype("<u2") if encoder.largest_id < 2**16 else ID_TYPE
-    file_system, root = FileSystem.from_uri(uri)
-    unfinished = files.child(root, f"_{uuid.uuid4().hex}.unfinished")
     offset = start = 0
-    with file_system.open_output_stream(unfinished, buffer_size=2**20) as stream:
+    with _new_shard(uri, shard) as stream:
         for batch in chain([first], releasing(batches)):
             encoded = encoder.encode(batch["text"])
             sequences = (ids for values, ends in encoded for ids in np.split(values.astype(stored_type), ends[1:-1]))
@@ -146,7 +170,6 @@ def _write_shard(uri: str, shared: Broadcast, batches: Iterator[pa.RecordBatch])
                 entries.append((doc_id, shard, offset, size, start, len(ids)))
                 offset, start = offset + size, start + len(ids)
             yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*entries)], list(_INDEX_COLUMNS))
-    file_system.move(unfinished, files.child(root, _shard_name(shard)))
 
 
 def _fetch(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

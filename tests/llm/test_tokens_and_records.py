@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerrisk.errors import ConfigurationError, MissingOutputError, UnusableDataError
-from ledgerrisk.llm import queries
+from ledgerrisk.llm import queries, records
 from ledgerrisk.llm.records import frame_record, read_index, read_record, read_records, write_records
 from ledgerrisk.llm.tokens import Encoder
 from tests.llm.corpus import ODD_ROWS, frame, prose, same_rows, with_clashes
@@ -120,3 +120,16 @@ def test_the_report_on_the_sample_documents(spark, sample):
     places = zip(docs, accumulate(map(len, sequences), initial=0), sequences)
     expected = [(doc["doc_id"], start, len(ids), zlib.crc32(as_bytes(ids))) for doc, start, ids in places]
     assert same_rows(queries.token_records(spark, sample).collect(), expected)
+
+
+def test_a_folder_that_tasks_could_not_open_is_refused_before_any_work(spark):
+    assert records.arrow_uri(spark, "s3a://made-up/corpus") == "s3://made-up/corpus"
+    with pytest.raises(ConfigurationError, match="cannot be kept on"):
+        write_records(frame(spark, [(1, "a")]), "elsewhere:/corpus")
+
+
+def test_a_failed_task_leaves_no_unfinished_shard(tmp_path):
+    with pytest.raises(RuntimeError), records._new_shard(tmp_path.as_uri(), 0) as stream:
+        stream.write(b"half a record")
+        raise RuntimeError
+    assert list(tmp_path.iterdir()) == []
