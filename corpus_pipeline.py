@@ -4,6 +4,9 @@ Toxic and low-quality documents go first, then all but one of each group of near
 benchmark text. What is left is packed. Each stage takes what the one before kept, and the folder with the
 ``documents``, ``labels`` and ``benchmark`` tables. Both classifiers learn from that folder's labelled
 documents, so the examples that an earlier stage has dropped still teach the later one.
+
+Every stage reads whole texts of any length, and gives an empty table for an empty one. The filters return the rows
+that they keep unchanged, with all their columns, whatever those are called.
 """
 
 import argparse
@@ -11,50 +14,67 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerrisk.llm.decontamination import with_contamination
+from ledgerrisk.llm.decontamination import drop_contaminated
 from ledgerrisk.llm.frames import keep_where
 from ledgerrisk.llm.near_duplicates import drop_near_duplicates
+from ledgerrisk.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from ledgerrisk.llm.quality import fit_quality_rules, judge_quality
-from ledgerrisk.llm.queries import sequence_layout, table
+from ledgerrisk.llm.queries import table
 from ledgerrisk.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerrisk.session import build_session
 from ledgerrisk.sources.scratch import release, stage_outcome
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier chain does not find toxic."""
+    """The documents that the classifier chain does not find toxic.
+
+    Null and empty texts stay, and so does a score exactly at the threshold. Each row is judged alone, whatever its id.
+    """
     chain = fit_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return keep_where(docs, lambda texts: score_toxicity(texts, chain), "NOT is_toxic")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that neither a fixed nor a learned rule rejects."""
+    """The documents that neither a fixed nor a learned rule rejects.
+
+    Null and empty texts have too few words, and go. Each row is judged alone, whatever its id.
+    """
     rules = fit_quality_rules(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return keep_where(docs, lambda texts: judge_quality(texts, rules), "kept")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id in each group of exact and near copies."""
+    """The document with the lowest id in each group of exact and near copies.
+
+    Null, empty and wordless texts are copies of one another. Of repeated rows one stays, and a null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in which less than a twentieth of the words are benchmark text."""
-    benchmark = table(spark, sf_dir, "benchmark")
-    return keep_where(docs, lambda texts: with_contamination(texts, benchmark), "NOT contaminated")
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents in which less than a twentieth of the words are benchmark text.
+
+    Null and empty texts stay, and a text with exactly a twentieth goes. Each row is judged alone, whatever its id.
+    """
+    return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and its offset there."""
-    return sequence_layout(docs)
+    """One row per piece of a document: its token ``ids`` and their checksum, its sequence and its offset there.
+
+    A null or empty text is a piece of the end id alone. Every row is packed, repeated or not, and of its columns only
+    ``doc_id`` is kept.
+    """
+    return pack_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
     ("toxicity", drop_toxic),
     ("quality_rules", drop_low_quality),
     ("near_duplicates", drop_duplicates),
-    ("decontamination", drop_contaminated),
+    ("decontamination", drop_benchmark_leaks),
     ("packing", pack),
 ]
 
@@ -69,12 +89,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the pipeline and write its result to a new Parquet folder."""
+    """Run the pipeline and write the training sequences, one per row, to a new Parquet folder."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output")
     options = parser.parse_args(arguments)
-    run(SparkSession.getActiveSession() or build_session(), options.tables).write.parquet(options.output)
+    packed = run(SparkSession.getActiveSession() or build_session(), options.tables)
+    assemble_sequences(packed).write.parquet(options.output)
 
 
 if __name__ == "__main__":

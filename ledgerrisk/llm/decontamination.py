@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerrisk.llm.frames import digest_of, lookup_join, text_of, unpacked, with_digest, with_fields
-from ledgerrisk.llm.phrase_index import find_phrases, postings_of, terms_of, words_of
-from ledgerrisk.operators.skew import skew_join
-from ledgerrisk.sources.scratch import stage, stage_outcome
+from ledgerrisk.llm.frames import digest_of, lookup_join, text_of, unpacked, with_digest
+from ledgerrisk.llm.phrase_index import find_phrases, postings_of, terms_of, text_lengths
+from ledgerrisk.operators.skew import hot_keys, skew_join
+from ledgerrisk.sources.scratch import stage, stage_counted, stage_outcome
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -44,33 +44,57 @@ def with_contamination(
     A ``slop`` also finds windows whose words have moved a little; see ``find_phrases``. A null or empty text has
     no words and is clean, as is every text if the benchmark is empty. Each row is judged by its own text.
     Only the postings of the benchmark's terms are stored, and they are deleted after the search.
-    """
 
-    def search() -> DataFrame:
-        windows = stage(benchmark_windows(benchmark, window_words))
-        postings = stage(postings_of(docs, windows.select(F.explode("terms").alias("term"))))
-        return _findings(find_phrases(postings, windows.drop("item_id").distinct(), slop), windows)
-
-    findings = stage_outcome(docs.sparkSession, search)
-    (entries,) = findings.selectExpr("coalesce(sum(size(spans) + size(item_ids)), 0)").first()
-    rows = with_fields(with_digest(docs), F.struct(F.size(words_of(text_of("row.text"))).cast("long").alias("n_words")))
-    # With a slop, a window's implied place may reach past either end of the text.
-    clipped = "s -> struct(greatest(s.start, 0L) AS start, least(s.end, n_words) AS end)"
-    found = (
-        lookup_join(rows, findings, entries, "digest", "left")
-        .withColumn("spans", F.expr(f"transform(coalesce(spans, array()), {clipped})"))
-        .withColumn("n_hit", F.expr("aggregate(spans, 0L, (total, s) -> total + s.end - s.start)"))
-    )
+    The rows are shuffled with the columns that you go on to use. ``drop_contaminated`` can do without that.
+    """
+    verdicts = _verdicts(docs, benchmark, window_words, contaminated_percent, slop)
+    copied = hot_keys(verdicts, "digest")
+    lengths = verdicts.select("digest", "n_words").distinct()
+    per_text = lengths.join(verdicts.where("n_hit IS NOT NULL").drop("n_words"), "digest", "left")
     return unpacked(
-        found,
+        skew_join(with_digest(docs), per_text, "digest", hot_left=copied),
         n_words=F.col("n_words"),
-        n_hit=F.col("n_hit"),
-        hit_spans=F.col("spans"),
+        n_hit=F.expr("coalesce(n_hit, 0)"),
+        hit_spans=F.expr("coalesce(spans, array())"),
         item_ids=F.expr("coalesce(item_ids, array())"),
-        contaminated=F.expr(f"n_hit > 0 AND 100 * n_hit >= {contaminated_percent} * n_words"),
+        contaminated=F.expr("coalesce(contaminated, false)"),
     )
 
 
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    contaminated_percent: float = CONTAMINATED_PERCENT,
+    slop: int = 0,
+) -> DataFrame:
+    """The rows, unchanged, that ``with_contamination`` finds clean. Only the others' digests are looked up."""
+    verdicts = _verdicts(docs, benchmark, window_words, contaminated_percent, slop)
+    barred = stage_counted(verdicts.where("contaminated").select("digest"))
+    return unpacked(lookup_join(with_digest(docs), *barred, "digest", "left_anti"))
+
+
+def _verdicts(docs: DataFrame, benchmark: DataFrame, window_words: int, percent: float, slop: int) -> DataFrame:
+    """A stored table with ``digest`` and ``n_words`` for every row, and the findings once more for each hit text."""
+
+    def search() -> DataFrame:
+        windows = stage(benchmark_windows(benchmark, window_words))
+        postings = stage(postings_of(docs, windows.select(F.explode("terms").alias("term"))))
+        lengths = stage(text_lengths(postings))
+        findings = _findings(find_phrases(postings, windows.drop("item_id").distinct(), slop), windows)
+        # With a slop, a window's implied place may reach past either end of the text.
+        clipped = "s -> struct(greatest(s.start, 0L) AS start, least(s.end, n_words) AS end)"
+        hit = (
+            findings.join(lengths.distinct(), "digest")
+            .withColumn("spans", F.expr(f"transform(spans, {clipped})"))
+            .withColumn("n_hit", F.expr("aggregate(spans, 0L, (total, s) -> total + s.end - s.start)"))
+            .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {percent} * n_words"))
+        )
+        return hit.unionByName(lengths, allowMissingColumns=True)
+
+    return stage_outcome(docs.sparkSession, search)
+
+
 def _findings(matches: DataFrame, windows: DataFrame) -> DataFrame:
     """Per text with a match: ``digest``, ``item_ids``, and the ``spans`` that its matches cover together."""
     in_order = "OVER (PARTITION BY digest ORDER BY start RANGE BETWEEN UNBOUNDED PRECEDING AND {})"

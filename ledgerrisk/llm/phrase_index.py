@@ -1,10 +1,12 @@
 """A positional inverted index over a corpus, searched for many phrases at once with joins alone.
 
 Postings are rows of ``term``, ``digest`` and ``position``. They name a text by its digest, so copies of a text
-share their matches, and null or repeated document ids do no harm.
+share their matches, and null or repeated document ids do no harm. Every text ends with a posting of the empty
+term, whose position is the number of its words.
 
 A phrase matches where the postings of its terms agree on a start, once each is moved back by the term's
-offset in the phrase. The lists are intersected from the rarest term on. Common terms come last, when only a
+offset in the phrase. The lists are intersected from the rarest term on. Many phrases open alike, with the same
+two rarest terms the same distance apart, and share that first intersection. Common terms come last, when only a
 few texts are still in question and only their postings are looked at.
 """
 
@@ -17,7 +19,9 @@ from ledgerrisk.llm.frames import digest_of, lookup_join, text_of
 from ledgerrisk.sources.scratch import release, stage, stage_counted
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. Its term is the word with A-Z lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java matches this class several times faster than the negation of the separators.
+WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+END_OF_TEXT = ""
 
 _MATCH = ["phrase_id", "digest", "start", "length"]
 
@@ -44,13 +48,23 @@ def terms_of(text: Column) -> Column:
 def postings_of(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """The postings of every word in ``text``, or only those of the terms in ``vocabulary``.
 
-    Write them once to search the corpus many times. A text without words has none.
+    Write them once to search the corpus many times. Every row gives one ``END_OF_TEXT``, even without words.
     """
     texts = docs.select(text_of().alias("text")).withColumn("digest", digest_of(F.col("text")))
-    postings = texts.select("digest", F.posexplode(words_of(F.col("text"))).alias("position", "word")).select(
+    words = F.concat(words_of(F.col("text")), F.array(F.lit(END_OF_TEXT)))
+    postings = texts.select("digest", F.posexplode(words).alias("position", "word")).select(
         term_of(F.col("word")).alias("term"), "digest", "position"
     )
-    return postings if vocabulary is None else _among(postings, vocabulary, "term")
+    if vocabulary is None:
+        return postings
+    end = docs.sparkSession.range(1, numPartitions=1).select(F.lit(END_OF_TEXT))
+    return _among(postings, vocabulary.select("term").union(end), "term")
+
+
+def text_lengths(postings: DataFrame) -> DataFrame:
+    """The ``digest`` and ``n_words`` of every indexed row, without another look at its text."""
+    ends = postings.where(F.col("term") == END_OF_TEXT)
+    return ends.select("digest", F.col("position").cast("long").alias("n_words"))
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -67,15 +81,36 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
     plan, size = stage_counted(lookup_join(wanted, frequencies, size, "term", "left").withColumn("rarity", rarity))
 
-    anchors = lookup_join(postings, plan.where("rarity = 1"), size, "term")
-    candidates = stage(anchors.withColumn("start", F.expr("position - offset")).select(_MATCH).distinct())
-    second, others = plan.where("rarity = 2"), plan.where("rarity > 2")
-    likely = stage(_intersect(candidates, second, size, _among(postings, second, "term"), slop))
-    matches = stage(_intersect(likely, others, size, _among(postings, likely, "digest"), slop))
-    release(wanted, frequencies, plan, candidates, likely)
+    likely = stage(_openings_met(postings, plan, size, slop))
+    matches = stage(_intersect(likely, plan.where("rarity > 2"), size, _among(postings, likely, "digest"), slop))
+    release(wanted, frequencies, plan, likely)
     return matches
 
 
+def _openings_met(postings: DataFrame, plan: DataFrame, plan_rows: int, slop: int) -> DataFrame:
+    """The places where a phrase's two rarest terms agree. The only term of a phrase stands for both."""
+    one, other = (f"{pick}(struct(term, offset), rarity)" for pick in ("min_by", "max_by"))
+    phrases = plan.where("rarity <= 2").groupBy("phrase_id", "length").agg(
+        F.expr(f"{one}.offset AS offset"),
+        F.expr(f"struct({one}.term AS term, {other}.term AS second, {other}.offset - {one}.offset AS gap) AS pair"),
+    )
+    phrases = stage(phrases.withColumn("opening", digest_of(F.to_json("pair"))))
+    openings = phrases.select("opening", "pair.*").distinct()
+    asked = lookup_join(postings, openings, plan_rows, "term").selectExpr(
+        "opening", "position AS anchor", "second AS term", "digest", "position + gap AS position"
+    )
+    present = _within_reach(_among(postings, phrases.selectExpr("pair.second AS term"), "term"), slop)
+    met = stage(asked.distinct().join(present, present.columns, "left_semi").select("opening", "digest", "anchor"))
+    return lookup_join(met, phrases, plan_rows, "opening").withColumn("start", F.expr("anchor - offset")).select(_MATCH)
+
+
+def _within_reach(postings: DataFrame, slop: int) -> DataFrame:
+    """The distinct postings, each at every position that it can serve."""
+    if slop:
+        postings = postings.withColumn("position", F.explode(F.expr(f"sequence(position - {slop}, position + {slop})")))
+    return postings.distinct().hint("merge")
+
+
 def _among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``others``."""
     return lookup_join(rows, *stage_counted(others.select(key).distinct()), key, "left_semi")
@@ -84,9 +119,7 @@ def _among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def _intersect(candidates: DataFrame, terms: DataFrame, term_rows: int, postings: DataFrame, slop: int) -> DataFrame:
     """The candidates that find each of their phrase's ``terms`` where its offset asks for it."""
     asked = lookup_join(candidates, terms.select("phrase_id", "term", "offset"), term_rows, "phrase_id", "left")
-    if slop:
-        postings = postings.withColumn("position", F.explode(F.expr(f"sequence(position - {slop}, position + {slop})")))
-    present = postings.distinct().withColumn("found", F.lit(True)).hint("merge")
+    present = _within_reach(postings, slop).withColumn("found", F.lit(True))
     answered = asked.withColumn("position", F.expr("start + offset")).join(present, postings.columns, "left")
     complete = answered.groupBy(_MATCH).agg(F.expr("bool_and(term IS NULL OR found IS NOT NULL) AS complete"))
     return complete.where("complete").select(_MATCH)

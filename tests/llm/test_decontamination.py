@@ -1,15 +1,17 @@
+import hashlib
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from ledgerrisk.llm import queries, queries_sql
+from ledgerrisk.llm import phrase_index, queries, queries_sql
 from ledgerrisk.llm.decontamination import with_contamination
 from ledgerrisk.llm.frames import digest_of, text_of
 from ledgerrisk.llm.phrase_index import find_phrases, postings_of
 from ledgerrisk.sources.scratch import stage
-from tests.llm.corpus import ODD_ROWS, frame, prose, same_rows, terms, with_clashes
-from tests.support import assert_same_rows, run_sql
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, frame, prose, same_rows, terms, with_clashes
+from tests.support import arrow_table, assert_same_rows, run_sql
 
 ITEMS = "item_id long, text string"
 
@@ -79,3 +81,25 @@ def test_the_report_on_the_sample_documents_agrees_with_its_sql(spark, sample):
     expected = run_sql(queries_sql.CONTAMINATION, sample)
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(queries.contamination_report(spark, sample), expected)
+
+
+def test_the_digest_names_items_in_the_order_of_their_ids_as_text(spark, tmp_path):
+    docs, items = [(1, "One two, three"), (2, "none")], [(9, "one"), (10, "two three"), (11, "four")]
+    pq.write_table(arrow_table(DOCUMENTS, docs), tmp_path / "documents.parquet")
+    pq.write_table(arrow_table(ITEMS, items), tmp_path / "benchmark.parquet")
+    found = dict(queries.contamination_report(spark, str(tmp_path)).select("doc_id", "items_sha256").collect())
+    assert found == {1: hashlib.sha256(b"10,9").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
+def test_with_ten_distinct_words_windows_are_only_tried_where_two_terms_agree(spark, monkeypatch):
+    """Each of the 1,400 windows would meet about a thousand postings of its rarest term."""
+    random, tried, intersect = Random(2), [], phrase_index._intersect
+    text, *items = (" ".join(random.choices("0123456789", k=words)) for words in [10_000] + [40] * 50)
+
+    def counting(candidates, *others):
+        tried.append(candidates.count())
+        return intersect(candidates, *others)
+
+    monkeypatch.setattr(phrase_index, "_intersect", counting)
+    [row] = with_contamination(frame(spark, [(1, text)]), frame(spark, list(enumerate(items)), ITEMS)).collect()
+    assert row.n_hit == 0 and 0 < sum(tried) < 1400 * 1000 / 8

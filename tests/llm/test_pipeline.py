@@ -1,3 +1,5 @@
+from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,6 +8,7 @@ import pytest
 import corpus_pipeline
 from ledgerrisk.sources.scratch import stage
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, edited, frame, prose, with_clashes
+from tests.llm.test_tokens_and_records import as_bytes, ids_of
 from tests.support import arrow_table
 
 
@@ -69,8 +72,26 @@ def test_a_stage_takes_an_empty_table(spark, folder, step):
     assert step(spark, stage(frame(spark, [])), folder).collect() == []
 
 
+@pytest.mark.parametrize(
+    "name, lost", [("near_duplicates", [0, 901, 902, 903, 904]), ("decontamination", []), ("packing", [])]
+)
+def test_a_later_stage_takes_odd_rows_that_no_filter_has_removed(spark, folder, name, lost):
+    docs = stage(with_clashes(frame(spark, ODD_ROWS), "digest", "row", "ids", "piece"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    missing = Counter(doc_id or 0 for doc_id, _ in ODD_ROWS) - Counter(row.doc_id or 0 for row in result.collect())
+    assert sorted(missing.elements()) == lost
+
+
 def test_a_whole_run_from_the_command_line(spark, folder, tmp_path):
     corpus_pipeline.main([folder, str(tmp_path / "packed")])
-    packed = pq.read_table(tmp_path / "packed")
-    assert set(packed["doc_id"].to_pylist()) == {*range(0, 60, 3), None, 1000, 1006}
+    pieces = defaultdict(list)
+    for row in pq.read_table(tmp_path / "packed").to_pylist():
+        assert len(row["ids"]) <= 4 * 1024
+        for doc_id, (first, last) in zip(row["doc_ids"], pairwise([*row["offsets"], 1024])):
+            pieces[doc_id].append(row["ids"][4 * first : 4 * last])
+    assert pieces.keys() == {*range(0, 60, 3), None, 1000, 1006}
+    texts = dict(zip(*pq.read_table(f"{folder}/documents.parquet").to_pydict().values()))
+    for doc_id, own in pieces.items():
+        whole = as_bytes(ids_of(texts[doc_id]))
+        assert b"".join(sorted(own, key=whole.index)) == whole
     assert sorted(path.stem for path in Path(folder).iterdir()) == ["benchmark", "documents", "labels"]
