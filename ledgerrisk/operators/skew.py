@@ -17,6 +17,7 @@ from ledgerrisk.sources.scratch import estimated_bytes, release, stage_measured
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MIN_BYTES_PER_KEY = 8
 _MIN_SLICES = 64
+_TRACKED_KEYS = 1024
 _BYTES_PER_ENTRY = 48
 _MAX_BROADCAST_BYTES = 2**27
 _STABLE_TYPES = ("string", "int", "bigint", "boolean", "timestamp")
@@ -82,7 +83,8 @@ def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys
     """The values of ``key`` with too many rows for one task, estimated from a sample of the column.
 
     This runs ``rows``, so give it a stored table or a cheap view of one. A wrong estimate can only
-    cost time, never rows. Small tables are not sampled; ``row_count`` tells that more surely than file sizes.
+    cost time, never rows. Small tables are not sampled. ``row_count`` tells that more surely than file sizes,
+    and so does any other bound on the rows of one key.
     """
     limit, keys = HOT_KEY_ROWS.get(rows.sparkSession), rows.select(F.col(key).alias("_hot_key"))
     if (estimated_bytes(keys) // _MIN_BYTES_PER_KEY if row_count is None else row_count) < limit:
@@ -101,6 +103,12 @@ def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys
     return HotKeys(table.where("_hot_key IS NOT NULL"), **measured)
 
 
+def most_rows_per_key(key: str) -> str:
+    """A SQL aggregate of fixed size that no non-null key's number of rows exceeds, to measure while staging."""
+    commonest = f"transform(approx_top_k({key}, 2, {_TRACKED_KEYS}), top -> if(top.item IS NULL, 0, top.count))"
+    return f"coalesce(array_max({commonest}), 0) + 4 * count({key}) DIV {_TRACKED_KEYS}"
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -119,7 +127,7 @@ def skew_join(
     plain_left = how == "left" and condition == "true"
     if how not in _JOIN_TYPES or (hot_right and how != "inner" and not plain_left):
         raise ValueError(f"cannot salt a {how} join this way")
-    if hot_left is not NO_HOT_KEYS and not hot_right and _will_be_broadcast(right):
+    if hot_left is not NO_HOT_KEYS and not hot_right and will_be_broadcast(right):
         hot_left = NO_HOT_KEYS
     elif hot_left is None:
         hot_left = hot_keys(left, key)
@@ -141,7 +149,7 @@ def skew_join(
     return joined.drop(*keys[1:], *twins.values(), "_copies")
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark broadcasts this side by itself. The other side then stays where it is, and needs no salt."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerrisk.functions.sql import exprs
 from ledgerrisk.operators.sampling import listed_addresses
-from ledgerrisk.operators.skew import hot_keys, skew_join
+from ledgerrisk.operators.skew import NO_HOT_KEYS, hot_keys, skew_join, will_be_broadcast
 
 
 def txids_with_class(classes: DataFrame, *codes: int) -> DataFrame:
@@ -20,7 +20,8 @@ def keep_rows(rows: DataFrame, **allowed: DataFrame) -> DataFrame:
     """
     kept = rows
     for column, keys in allowed.items():
-        kept = skew_join(kept, keys.toDF(column), column, "left_semi", hot_keys(rows, column))
+        busy = NO_HOT_KEYS if will_be_broadcast(keys) else hot_keys(rows, column)
+        kept = skew_join(kept, keys.toDF(column), column, "left_semi", busy)
     return kept
 
 

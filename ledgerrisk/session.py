@@ -1,7 +1,9 @@
 """Session set-up, tuning settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, NamedTuple
 
@@ -25,6 +27,8 @@ HOT_KEY_ROWS = Setting("spark.ledgerrisk.hotKeyRows", 100_000)
 SINGLE_TASK_ROWS = Setting("spark.ledgerrisk.singleTaskRows", 100_000)
 # A wallet with more (received, sent) combinations than this is a hub in the peel chain search.
 HUB_HANDOFFS = Setting("spark.ledgerrisk.hubHandoffs", 16_384)
+# A table that is looked up by key is cut into shards of about this many rows.
+SHARD_ROWS = Setting("spark.ledgerrisk.shardRows", 100_000)
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -34,13 +38,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_override_lock = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any session of your own."""
@@ -48,6 +50,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session until the block ends. Only one thread at a time is inside such a block."""
+    with _override_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that the thin stages of one leave no cores idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -5,9 +5,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerrisk.errors import ConfigurationError
-from ledgerrisk.functions.sql import exprs
+from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.schemas import Columns, ddl
 from ledgerrisk.sources import files
+from ledgerrisk.sources.scratch import release, stage_counted
+from ledgerrisk.sources.shards import ShardedTable, Slots, write_sharded
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,8 @@ class BatchTable:
     ``batches_per_snapshot`` batches the rows so far are merged into a snapshot, after which the older
     folders are no longer read. Those that this object wrote are deleted one snapshot later, which leaves running
     readers time to finish. What an earlier run left is never deleted.
+
+    With ``shard_by`` the folders are sharded by that column, and a read that names its ``slots`` skips other shards.
     """
 
     spark: SparkSession
@@ -26,33 +30,37 @@ class BatchTable:
     columns: Columns
     key: tuple[str, ...]
     batches_per_snapshot: int = 32
+    shard_by: str | None = None
     _own_folders: set[tuple[str, int]] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def last_batch(self) -> int | None:
         """The highest completely written batch number."""
         return max(self._numbers()["batch"], default=None)
 
-    def upsert(self, batch: int, rows: DataFrame, deleted: str = "false") -> None:
-        """Store one row per changed key. Keys whose row meets the SQL condition ``deleted`` are removed."""
+    def upsert(self, batch: int, rows: DataFrame, deleted: str = "false", row_count: int | None = None) -> None:
+        """Store one row per changed key. Keys whose row meets the SQL condition ``deleted`` are removed.
+
+        A rough ``row_count`` saves a sharded table from staging the rows to count them.
+        """
         if batch < (self.last_batch() or 0):
             raise ConfigurationError(f"{self.path} already holds later batches than {batch}")
         if len(self._folders(before=batch)) > self.batches_per_snapshot:
             previous_snapshot = max(self._numbers()["snapshot"], default=0)
             self._write("snapshot", batch, self._tagged(self.read(before=batch), batch - 1, "false"))
             self._delete_own_folders(before=previous_snapshot)
-        self._write("batch", batch, self._tagged(rows, batch, deleted))
+        self._write("batch", batch, self._tagged(rows, batch, deleted), row_count)
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
         return self._scan([self._folder("batch", batch)]).where("NOT _deleted").select(*self.columns)
 
-    def appended(self, before: int | None = None) -> DataFrame:
+    def appended(self, before: int | None = None, slots: Slots | None = None) -> DataFrame:
         """The stored rows without a shuffle. Where a key was written twice, older rows may be among them."""
-        return self._scan(self._folders(before)).select(*self.columns)
+        return self._scan(self._folders(before), slots).select(*self.columns)
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: DataFrame | None = None, slots: Slots | None = None) -> DataFrame:
         """The current row of every key, or only of the keys that occur in ``among``."""
-        versions = self._scan(self._folders(before))
+        versions = self._scan(self._folders(before), slots)
         if among is not None:
             versions = versions.join(among.select(*self.key), list(self.key), "left_semi")
         values = [name for name in self.columns if name not in self.key]
@@ -61,8 +69,13 @@ class BatchTable:
         )
         return latest.select("*", "latest.*").where("NOT _deleted").select(*self.columns)
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        rows.write.parquet(self._folder(kind, number), mode="overwrite")
+    def _write(self, kind: str, number: int, rows: DataFrame, row_count: int | None = None) -> None:
+        if self.shard_by is None:
+            rows.write.parquet(self._folder(kind, number), mode="overwrite")
+        else:
+            rows, row_count = stage_counted(rows) if row_count is None else (rows, row_count)
+            write_sharded(rows, self._folder(kind, number), self.shard_by, row_count)
+            release(rows)
         self._own_folders.add((kind, number))
 
     def _delete_own_folders(self, before: int) -> None:
@@ -92,7 +105,9 @@ class BatchTable:
         batches = [number for number in numbers["batch"] if max(snapshots, default=0) <= number < end]
         return [self._folder("snapshot", n) for n in snapshots] + [self._folder("batch", n) for n in batches]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = ddl(self.columns | {"_batch": "bigint", "_deleted": "boolean"})
-        rows = self.spark.read.schema(schema).parquet(*folders)
+    def _scan(self, folders: list[str], slots: Slots | None = None) -> DataFrame:
+        columns = self.columns | {"_batch": "bigint", "_deleted": "boolean"}
+        if self.shard_by and folders:
+            return union_all(ShardedTable.at(self.spark, folder, columns).rows(slots) for folder in folders)
+        rows = self.spark.read.schema(ddl(columns)).parquet(*folders)
         return rows if folders else rows.limit(0)

@@ -33,6 +33,12 @@ def complete_tables(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or []]
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a glob."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
     one, other = (child(locate(spark, path)[1].toString(), "") for path in (first, second))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgerrisk.errors import ConfigurationError
 from ledgerrisk.functions.sql import exprs
+from ledgerrisk.session import overridden
 from ledgerrisk.sources import files
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -90,16 +91,23 @@ def _stage_at(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
 
 
 def stage_bucketed(frame: DataFrame, keys: Sequence[str], size_bytes: int) -> DataFrame:
-    """Stage a table of about ``size_bytes`` so that no later join on ``keys`` shuffles it.
+    """Stage a table of about ``size_bytes`` so that no later join on ``keys`` shuffles it."""
+    tasks = frame.sparkSession.sparkContext.defaultParallelism
+    return stage_in_buckets(frame, keys, max(math.ceil(size_bytes / _BUCKET_BYTES), tasks))
+
+
+def stage_in_buckets(frame: DataFrame, keys: Sequence[str], buckets: int, partition_by: str | None = None) -> DataFrame:
+    """Stage a table in that many buckets of ``keys``.
 
     Spark keeps a bucket layout only for tables in the catalog. The entry is dropped again at once, since the
     returned frame remembers the layout, and the files are scratch like any other.
     """
     spark, name = frame.sparkSession, f"ledgerrisk_{uuid.uuid4().hex}"
-    buckets = max(math.ceil(size_bytes / _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
     writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("parquet.enable.dictionary", False)
-    writer.saveAsTable(name, "parquet", path=scratch_location(spark, "stage"))
-    staged = spark.table(name)
+    # Partitions are then found by listing the folder, which still works once the entry is gone.
+    with overridden(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+        writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=scratch_location(spark, "stage"))
+        staged = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return staged
 

@@ -2,7 +2,6 @@
 
 import math
 import random
-import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ from ledgerrisk.schemas import PAYMENTS, RAW_TABLES, ddl
 from ledgerrisk.sources.batch_table import BatchTable
 
 START = datetime(2026, 1, 1, tzinfo=UTC)
+# Spark's input metrics miss the bytes that Parquet reads in the background.
+METERED_READS = {"parquet.hadoop.vectored.io.enabled": False}
 
 
 @contextmanager
@@ -34,18 +36,29 @@ def settings(spark, values):
 
 
 @contextmanager
+def stage_figures(spark, figure: str):
+    """A list that is filled, when the block ends, with a figure of each stage that ran in it, in whatever thread."""
+    context, figures = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield figures
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            figures.append(getattr(context.statusStore().lastStageAttempt(number), figure)())
+
+
 def shuffled_rows(spark):
-    """A list that is filled, when the block ends, with the rows that each of its stages wrote to a shuffle."""
-    context, sizes = spark.sparkContext, []
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
-    try:
+    return stage_figures(spark, "shuffleWriteRecords")
+
+
+@contextmanager
+def bytes_read(spark):
+    with settings(spark, METERED_READS), stage_figures(spark, "inputBytes") as sizes:
         yield sizes
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    sizes.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def stored_bytes(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
 
 
 @contextmanager
@@ -131,6 +144,15 @@ def random_payments(seed, count, wallets, ips=None, hours=100) -> list[dict]:
     return ledger
 
 
+def unrelated_payments(spark, count: int) -> DataFrame:
+    """One payment a second, each between two wallets and two IPs of its own."""
+    names = "txid", "src_wallet", "dst_wallet", "src_ip", "dst_ip"
+    varied = {name: F.md5(F.concat(F.lit(name), "id")) for name in names}
+    varied["timestamp"] = F.timestamp_seconds(F.col("id") + int(START.timestamp()))
+    columns = {name: F.lit(value) for name, value in payment("", 0, "", "").items()} | varied
+    return spark.range(count).withColumns(columns).drop("id")
+
+
 def raw_tables(payments) -> dict[str, list[dict]]:
     """Raw rows from which ingest makes exactly ``payments``. Their ``ord`` is 10, 20, 30 and so on."""
     rows = [
