@@ -54,6 +54,16 @@ def group_by_shared_values(memberships: DataFrame, member: str, value: str) -> D
     return rooted.selectExpr(member, "coalesce(root, node) AS cluster")
 
 
+def joined_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: each node's ``root`` once ``a`` is linked to ``b``, by hooking roots and jumping pointers."""
+    root = root.copy()
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _distinct_edges(pairs: DataFrame) -> DataFrame:
     return pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -79,15 +89,10 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _finish(batches):
-    """Components of a size-checked edge list, by hooking roots together and jumping pointers."""
+    """Components of a size-checked edge list."""
     ends = [column for batch in batches for column in batch.columns]
     if not ends:
         return
     nodes = pa.concat_arrays(ends[0::2] + ends[1::2]).dictionary_encode()
-    a, b = nodes.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = joined_roots(np.arange(len(nodes.dictionary)), *nodes.indices.to_numpy().reshape(2, -1))
     yield pa.record_batch({"node": nodes.dictionary, "root": nodes.dictionary.take(root)})
