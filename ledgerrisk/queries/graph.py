@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerrisk.models.embedding import embedding_clusters
-from ledgerrisk.operators import clusters, exposure, graph, shared_ips, traversal
+from ledgerrisk.models.embedding import embedding_clusters, index_recall
+from ledgerrisk.operators import clusters, exposure, graph, shared_ips, structure, traversal
 from ledgerrisk.plans import prepare
 from ledgerrisk.plans.analysis import Analysis
 from ledgerrisk.sources.ledger import RawFolder
@@ -98,3 +98,13 @@ def ip_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def wallet_embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """An embedding per wallet from random walks, and the dense clusters among those embeddings."""
     return embedding_clusters(Analysis(spark, data_dir).adjacency.links)
+
+
+def embedding_index_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the wallet pairs that an exact search finds close the clustering's index finds too."""
+    return index_recall(Analysis(spark, data_dir).adjacency.links)
+
+
+def transaction_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's address counts, link degrees and money loop, which the anonymized export does not name."""
+    return structure.transaction_structure(*RawFolder(spark, data_dir).tables("addr_tx", "tx_addr", "txs_edgelist"))

@@ -185,3 +185,34 @@ CLUSTER_SUMMARY = Statement(
     IP_COMPONENTS,
     RESOLVED_LABELS,
 )
+
+FUNDING_LINKS = Statement("funding_links", "SELECT DISTINCT txid1, txid2 FROM txs_edgelist WHERE txid1 != txid2")
+
+FUNDING_PATHS = Statement(
+    "funding_paths",
+    """
+    SELECT txid1 AS source, txid2 AS target FROM funding_links
+    UNION SELECT source, txid2 FROM funding_paths JOIN funding_links ON txid1 = target
+    """,
+    FUNDING_LINKS,
+)
+
+TRANSACTION_STRUCTURE = Statement(
+    "transaction_structure",
+    """
+    SELECT txid,
+           (SELECT count(DISTINCT input_address) FROM addr_tx i WHERE i.txid = t.txid) AS num_input_addresses,
+           (SELECT count(DISTINCT output_address) FROM tx_addr o WHERE o.txid = t.txid) AS num_output_addresses,
+           (SELECT count(*) FROM funding_links WHERE txid2 = t.txid) AS in_degree,
+           (SELECT count(*) FROM funding_links WHERE txid1 = t.txid) AS out_degree,
+           (loop_id IS NOT NULL)::INT AS loop_flag, loop_id, loop_size
+    FROM (SELECT txid FROM addr_tx UNION SELECT txid FROM tx_addr
+          UNION SELECT unnest([txid1, txid2]) FROM txs_edgelist) t
+    LEFT JOIN (SELECT there.source AS txid, min(there.target) AS loop_id, count(*) AS loop_size
+               FROM funding_paths there
+               JOIN funding_paths back ON back.source = there.target AND back.target = there.source
+               GROUP BY there.source) USING (txid)
+    WHERE txid IS NOT NULL
+    """,
+    FUNDING_PATHS,
+)
