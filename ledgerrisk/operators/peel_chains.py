@@ -4,33 +4,42 @@ In a chain each payment is sent by the previous receiver, no earlier, for at mos
 the previous amount, and no wallet sends twice. The search is exact and has no depth limit.
 
 It works on *runs*: chains described only by their first payment, their last payment and those of their
-senders that a chain could come back to, as 64-bit hashes. Runs that agree in all three are merged into the longest.
+senders that a longer chain could come back to, as 64-bit hashes. Runs that agree in all three are merged into the
+longest. Only a wallet in a *cyclic group*, a strongly connected component of the hand-offs, can come up twice, and
+a chain never returns to a group that it has left. So a run remembers senders of just the groups at its two ends.
 A *hub* is a wallet with so many ways in and out that pairing them would be quadratic.
 
 1. Between hubs, open runs are joined to runs. Lengths double, so n hops take about log2(n) passes.
-   Where runs pile up on both sides of a wallet, as in a ring, the search starts over: first with only the
-   senders near a cycle remembered, and then with such wallets as further hubs.
+   Where runs pile up on both sides of a wallet, as in a ring, it becomes a hub too. Only the wallets whose runs
+   have come upon it start over, and all others carry on.
 2. Each hub keeps only the runs from it that no other beats in time, amount and senders at once, which
    is a tiny share of them. These *exits* are handed back from hub to hub until no longer one turns up.
 3. Every other run into a hub is continued by that hub's exits.
 """
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from ledgerrisk.defaults import PEEL_TOLERANCE
 from ledgerrisk.functions.sql import double, exprs, union_all
 from ledgerrisk.operators.activity import legs
-from ledgerrisk.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, skew_join
+from ledgerrisk.operators.cycles import strong_components
+from ledgerrisk.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, most_rows_per_key, skew_join
 from ledgerrisk.operators.subsets import keep_rows
 from ledgerrisk.session import HUB_HANDOFFS
-from ledgerrisk.sources.scratch import release, stage, stage_counted, stage_measured
+from ledgerrisk.sources.scratch import stage, stage_counted, stage_measured
+from ledgerrisk.sources.shards import Slots, stage_keys
+
+CHAIN_COLUMNS = ("txid", "timestamp", "src_wallet", "dst_wallet", "amount_btc")
 
 # A run's first payment. ``follows`` tells whether any payment could come before it.
 _START = ["wallet", "from_hub", "follows", "start_time", "start_amount"]
-# A run's last payment. All null once the run is closed, that is, not to be continued.
-_END = ["receiver", "into_hub", "end_time", "end_amount"]
+# A run's last payment. All null once the run is closed, that is, not to be continued. ``last_senders`` are those in
+# the receiver's group. They are null as long as that is the first wallet's group, whose senders are in ``senders``.
+_END = ["receiver", "into_hub", "end_time", "end_amount", "last_senders"]
+
+_ON_OFFER = "follows AND NOT from_hub"
 
 # A wallet is crowded once its pairs of runs are this many times a hub's hand-offs, and this many times its runs.
 _CROWDED_FACTOR = 8
@@ -68,42 +77,34 @@ def peel_chain_traces(payments: DataFrame, wallets: DataFrame, tolerance: float
         pieces = skew_join(asked, table.selectExpr("id", "parts AS found"), "id", "left").selectExpr(
             "wallet", "depth", "hop", "id", "coalesce(parts, found) AS parts"
         )
-    details = payments.select("txid", "timestamp", "src_wallet", "dst_wallet", "amount_btc")
     hops = stage(pieces.selectExpr("wallet", "hop", "depth AS peel_chain_depth", "parts.head AS txid"))
-    return skew_join(hops, details, "txid")
+    return skew_join(hops, payments.select(*CHAIN_COLUMNS), "txid")
 
 
 def payments_leading_to(
-    new: DataFrame, old: DataFrame, old_depths: DataFrame, tolerance: float = PEEL_TOLERANCE
+    new: DataFrame, old: Callable[[str, Slots], DataFrame], old_depths: DataFrame, tolerance: float = PEEL_TOLERANCE
 ) -> DataFrame:
-    """The ``new`` payments, and every one of the earlier ``old`` ones that a chain into them can use.
+    """The ``new`` payments, and every one of the earlier ones that a chain into them can use.
 
-    Hand-offs are followed back for a few hops, each a scan of the history that shuffles only what it finds.
-    A payment further back starts a longer chain than that, which its sender's row in ``old_depths`` shows.
+    ``old(end, slots)`` gives at least the earlier payments whose ``src_wallet`` or ``dst_wallet`` is in those slots.
+    Hand-offs are followed back for a few hops. A payment further back starts a longer chain than that, which its
+    sender's row in ``old_depths`` shows.
     """
-    columns = "txid", "timestamp", "src_wallet", "dst_wallet", "amount_btc"
-    old, levels, busy = old.select(*columns), [new.select(*columns)], hot_keys(old, "dst_wallet")
-    for _ in range(_TRACED_HOPS):
-        onward = levels[-1].groupBy("src_wallet").agg(*exprs("max(timestamp)", "min(amount_btc)"))
-        wanted = stage(onward.toDF("dst_wallet", "last_out", "least_out"))
-        condition = _hands_off("timestamp", "amount_btc", "last_out", "least_out", tolerance)
-        level, size = stage_counted(skew_join(old, wanted, "dst_wallet", "left_semi", busy, condition=condition))
-        if not size:
-            break
+    level, slots = stage_keys(new.select(*CHAIN_COLUMNS), "src_wallet")
+    levels, condition = [level], _hands_off("timestamp", "amount_btc", "last_out", "least_out", tolerance)
+    while slots and len(levels) <= _TRACED_HOPS:
+        onward = level.groupBy("src_wallet").agg(*exprs("max(timestamp)", "min(amount_btc)"))
+        wanted, receipts = onward.toDF("dst_wallet", "last_out", "least_out"), old("dst_wallet", slots)
+        usable = skew_join(receipts.select(*CHAIN_COLUMNS), wanted, "dst_wallet", "left_semi", condition=condition)
+        level, slots = stage_keys(usable, "src_wallet")
         levels.append(level)
-    else:
-        deep = stage(old_depths.where(f"peel_chain_depth > {_TRACED_HOPS}").select("wallet").distinct())
-        levels.append(keep_rows(old, src_wallet=deep))
+    if slots:
+        deep = old_depths.where(f"peel_chain_depth > {_TRACED_HOPS}").select("wallet").distinct()
+        deep, slots = stage_keys(deep, "wallet")
+        levels.append(keep_rows(old("src_wallet", slots).select(*CHAIN_COLUMNS), src_wallet=deep))
     return stage(union_all(levels).distinct())
 
 
-class _Doubling(NamedTuple):
-    """How the search between hubs ended. If it names ``crowded`` wallets, it was broken off."""
-
-    reach_a_hub: bool
-    crowded: DataFrame | None = None
-
-
 class _ChainSearch:
     """The three steps above over one stored table of payments, whose hot wallets are measured once."""
 
@@ -120,19 +121,13 @@ class _ChainSearch:
         )
         # The tables of runs, in the order in which they were made.
         self.stored: list[DataFrame] = []
+        self._reached_a_hub = False
+        self._most_offers = 0
 
     def run(self) -> DataFrame:
         """Runs that include a longest chain of every wallet."""
-        profiles = _wallet_profiles(self._priced)
-        outcome = self._between_hubs(profiles)
-        if outcome.crowded is not None:
-            profiles = _amended(profiles, _near_cycles(self.stored[0]), "may_recur", "may_recur AND listed")
-            outcome = self._between_hubs(profiles)
-        while outcome.crowded is not None:
-            profiles = _amended(profiles, outcome.crowded, "is_hub", "is_hub OR listed")
-            outcome = self._between_hubs(profiles)
-        runs = union_all(self.stored)
-        return union_all([runs, *(self._through_hubs(runs) if outcome.reach_a_hub else [])]).where("may_end")
+        runs = self._between_hubs()
+        return union_all([runs, *(self._through_hubs(runs) if self._reached_a_hub else [])]).where("may_end")
 
     def _store(self, runs: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
         if "parts" in runs.columns:
@@ -142,51 +137,83 @@ class _ChainSearch:
         self.stored.append(runs)
         return runs, measured
 
-    def _single_payments(self, profiles: DataFrame) -> DataFrame:
+    def _store_pass(self, runs: DataFrame) -> tuple[DataFrame, int]:
+        """Store runs between hubs. Also returns a bound on the growing ones that end at any one wallet."""
+        runs, counts = self._store(
+            runs,
+            at_hubs="count_if(into_hub)",
+            arriving=f"least(count_if(NOT into_hub), {most_rows_per_key('if(into_hub, NULL, receiver)')})",
+            leaving=most_rows_per_key(f"if({_ON_OFFER}, wallet, NULL)"),
+        )
+        self._reached_a_hub |= counts["at_hubs"] > 0
+        self._most_offers += counts["leaving"]
+        return runs, counts["arriving"]
+
+    def _single_payments(self) -> DataFrame:
         """Every payment as a run, already closed if its receiver has no payment that could come next."""
-        priced = self._priced
-        for end, busy in self._busy_ends.items():
-            described = profiles.selectExpr(f"wallet AS {end}_wallet", f"struct(* EXCEPT (wallet)) AS {end}")
-            priced = skew_join(priced, described, f"{end}_wallet", "left", busy)
         follows = _hands_off("src.first_in", "src.most_in", "time", "amount", self._tolerance)
         goes_on = _hands_off("time", "amount", "dst.last_out", "dst.least_out", self._tolerance)
-        last = zip(_END, ("dst_wallet", "dst.is_hub", "time", "amount"))
-        return priced.selectExpr(
+        payments, counts = stage_measured(
+            self._with_ends(self._priced, _wallet_profiles(self._priced)).selectExpr(
+                *self._priced.columns,
+                "coalesce(src.is_hub, false) AS from_hub",
+                "dst.is_hub AS into_hub",
+                "src.may_recur",
+                f"coalesce({follows}, false) AS follows",
+                f"src_wallet != dst_wallet AND {goes_on} AS is_open",
+            ),
+            open="count_if(is_open)",
+        )
+        groups = strong_components(payments.where("is_open").select("src_wallet", "dst_wallet"), counts["open"])
+        nobody = "CAST(array() AS array<bigint>)"
+        last = zip(_END, ("dst_wallet", "into_hub", "time", "amount", f"if(src.root = dst.root, NULL, {nobody})"))
+        return self._with_ends(payments, groups.toDF("wallet", "root")).selectExpr(
             "src_wallet AS wallet",
-            "coalesce(src.is_hub, false) AS from_hub",
-            f"coalesce({follows}, false) AS follows",
+            "from_hub",
+            "follows",
             "time AS start_time",
             "amount AS start_amount",
-            *(f"if(src_wallet != dst_wallet AND {goes_on}, {value}, NULL) AS {name}" for name, value in last),
-            "if(src.may_recur, array(xxhash64(src_wallet)), array()) AS senders",
+            *(f"if(is_open, {value}, NULL) AS {name}" for name, value in last),
+            f"if(may_recur AND src.root IS NOT NULL, array(xxhash64(src_wallet)), {nobody}) AS senders",
             "may_end",
             "1L AS depth",
-            *_present(priced, "parts"),
+            *_present(payments, "parts"),
         )
 
-    def _between_hubs(self, profiles: DataFrame) -> _Doubling:
-        """Store all runs that pass through no hub, in place of those of an earlier attempt.
+    def _with_ends(self, payments: DataFrame, wallets: DataFrame) -> DataFrame:
+        """Add what is known of each payment's two ``wallets`` as the structs ``src`` and ``dst``."""
+        for end, busy in self._busy_ends.items():
+            described = wallets.selectExpr(f"wallet AS {end}_wallet", f"struct(* EXCEPT (wallet)) AS {end}")
+            payments = skew_join(payments, described, f"{end}_wallet", "left", busy)
+        return payments
+
+    def _between_hubs(self) -> DataFrame:
+        """All runs that pass through no hub.
 
-        The growing runs of a pass are all equally long. Continued by each other they give those of the next
-        pass, and continued by the closed form of the shorter ones they give every length in between.
+        Between passes, every chain begins with one of the runs: with one that is still growing, that waits at a hub,
+        or that is closed and the whole chain. A pass continues the growing runs by all runs, and then closes them.
         """
-        release(*self.stored)
-        self.stored, pending, reach_a_hub = [], self._single_payments(profiles), False
-        while True:
-            runs, counts = self._store(pending, growing="count_if(NOT into_hub)", at_hubs="count_if(into_hub)")
-            reach_a_hub = reach_a_hub or counts["at_hubs"] > 0
-            if not counts["growing"]:
-                return _Doubling(reach_a_hub)
-            shorter = [_closed(earlier, "NOT into_hub") for earlier in self.stored[:-1]]
-            growing, offers = runs.where("NOT into_hub"), union_all([runs, *shorter]).where("follows AND NOT from_hub")
-            if not shorter:
+        singles, most_growing = self._store_pass(self._single_payments())
+        latest, earlier, new_hubs = singles, [], []
+        while most_growing:
+            runs = union_all([latest, *earlier])
+            growing, offers = latest.where("NOT into_hub"), runs.where(_ON_OFFER)
+            if latest is singles:
                 # A wallet with many single payments on either side is a hub, or has no hand-off at all.
-                pending = self._continued(growing, offers, NO_HOT_KEYS, NO_HOT_KEYS)
-            elif (crowded := _crowded(growing, offers)).isEmpty():
-                busy = hot_keys(growing, "receiver", counts["growing"]), hot_keys(offers, "wallet")
-                pending = _merged(self._continued(growing, offers, *busy))
+                longer = self._continued(growing, offers, NO_HOT_KEYS, NO_HOT_KEYS)
+            elif (crowded := _crowded(growing, offers, most_growing * self._most_offers)) is None:
+                busy = hot_keys(growing, "receiver", most_growing), hot_keys(offers, "wallet", self._most_offers)
+                longer = _merged(self._continued(growing, offers, *busy))
             else:
-                return _Doubling(reach_a_hub, crowded)
+                new_hubs.append(crowded)
+                affected = stage(_coming_upon(runs, crowded))
+                latest, *earlier = (skew_join(kept, affected, "wallet", "left_anti") for kept in (latest, *earlier))
+                again, most = self._store_pass(_with_hubs(keep_rows(singles, wallet=affected), union_all(new_hubs)))
+                latest, most_growing = latest.unionByName(again), most_growing + most
+                continue
+            earlier.append(_closed(latest, "NOT into_hub"))
+            latest, most_growing = self._store_pass(longer)
+        return union_all([latest, *earlier])
 
     def _through_hubs(self, runs: DataFrame) -> list[DataFrame]:
         """The runs that pass through at least one hub, as far as they can be a wallet's longest."""
@@ -212,19 +239,23 @@ class _ChainSearch:
         """Each of the open ``runs`` followed by each of the ``offers`` that may come next."""
         sets = _present(runs, "senders", "hubs")
         in_turn = _hands_off("end_time", "end_amount", "next_start_time", "next_start_amount", self._tolerance)
+        at_the_end = {name: name for name in sets} | {"senders": "coalesce(last_senders, senders)"}
+        apart = (f"NOT arrays_overlap({own}, next_{name})" for name, own in at_the_end.items())
         joined = skew_join(
             runs.withColumnRenamed("receiver", "next_wallet"),
             offers.where("follows").toDF(*(f"next_{name}" for name in offers.columns)),
             "next_wallet",
             hot_left=hot_runs,
             hot_right=hot_offers,
-            condition=" AND ".join([in_turn, *(f"NOT arrays_overlap({name}, next_{name})" for name in sets)]),
+            condition=" AND ".join([in_turn, *apart]),
         )
+        last_senders = "coalesce(next_last_senders, sort_array(concat(last_senders, next_senders)))"
         made_of = "struct(id AS head, next_id AS tail, depth AS head_depth)"
         return joined.selectExpr(
             *_START,
-            *(f"next_{name} AS {name}" for name in (*_END, "may_end")),
-            *(f"sort_array(concat({name}, next_{name})) AS {name}" for name in sets),
+            *(f"next_{name} AS {name}" for name in (*_END[:-1], "may_end")),
+            f"if(next_receiver IS NULL, NULL, {last_senders}) AS last_senders",
+            *(f"if(last_senders IS NULL, sort_array(concat({name}, next_{name})), {name}) AS {name}" for name in sets),
             *(f"{made_of} AS {name}" for name in _present(runs, "parts")),
             "depth + next_depth AS depth",
         ).where("may_end OR receiver IS NOT NULL")
@@ -255,39 +286,32 @@ def _wallet_profiles(priced: DataFrame) -> DataFrame:
     return extremes.where("first_in <= last_out")
 
 
-def _amended(profiles: DataFrame, wallets: DataFrame, flag: str, value: str) -> DataFrame:
-    """Set a flag of the profiles to a SQL ``value``, in which ``listed`` is true for ``wallets``."""
-    marked = profiles.join(wallets.selectExpr("wallet", "true AS listed"), "wallet", "left").fillna(False, "listed")
-    return stage(marked.withColumn(flag, *exprs(value)).drop("listed"))
-
-
-def _crowded(growing: DataFrame, offers: DataFrame) -> DataFrame:
-    """The wallets at which pairing the runs in with the runs out would multiply their number."""
+def _crowded(growing: DataFrame, offers: DataFrame, most_pairs: int) -> DataFrame | None:
+    """The wallets, if any, at which pairing the runs in with the runs out would multiply their number."""
+    harmless = _CROWDED_FACTOR * HUB_HANDOFFS.get(growing.sparkSession)
+    if most_pairs <= harmless:
+        return None
     sides = growing.selectExpr("receiver AS wallet", "true AS arrives").union(offers.selectExpr("wallet", "false"))
-    limit = f"{_CROWDED_FACTOR} * greatest(count(*), {HUB_HANDOFFS.get(growing.sparkSession)})"
     pairs = "double(count_if(arrives)) * count_if(NOT arrives)"
-    return sides.groupBy("wallet").agg(*exprs(f"{pairs} > {limit} AS is_crowded")).where("is_crowded")
+    judged = sides.groupBy("wallet").agg(*exprs(f"{pairs} > greatest({_CROWDED_FACTOR} * count(*), {harmless})"))
+    crowded, count = stage_counted(judged.toDF("wallet", "is_crowded").where("is_crowded").select("wallet"))
+    return crowded if count else None
 
 
-def _near_cycles(single_payments: DataFrame) -> DataFrame:
-    """Wallets that include all those on a cycle of hand-offs.
+def _coming_upon(runs: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The wallets with a run that starts or ends at one of the new ``hubs``, or remembers one among its senders."""
+    named = "concat(array(xxhash64(wallet), xxhash64(receiver)), senders, coalesce(last_senders, array()))"
+    mentions = runs.selectExpr("wallet", f"explode({named}) AS hub").distinct()
+    return keep_rows(mentions, hub=hubs.selectExpr("xxhash64(wallet)")).select("wallet").distinct()
 
-    Wallets that are not both paid and paying are peeled off for as long as that removes a fork. What is left of
-    a chain without forks does no harm, as there is only one way through it.
-    """
-    edges = stage(single_payments.where("receiver IS NOT NULL").select("wallet", "receiver").distinct())
-    forks = None
-    while True:
-        ends = edges.selectExpr("stack(2, wallet, true, receiver, false) AS (wallet, sent)").groupBy("wallet")
-        degrees = ends.agg(*exprs("count_if(sent) AS ways_out", "count_if(NOT sent) AS ways_in"))
-        inner, counts = stage_measured(
-            degrees.where("ways_out > 0 AND ways_in > 0"), forks="count_if(ways_out + ways_in > 2)"
-        )
-        if counts["forks"] == forks:
-            return inner
-        forks, remaining = counts["forks"], inner.select("wallet")
-        previous, edges = edges, stage(keep_rows(edges, wallet=remaining, receiver=remaining))
-        release(previous, inner)
+
+def _with_hubs(single_payments: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Mark the payments from and to further ``hubs``."""
+    marked = single_payments
+    for end, flag in (("wallet", "from_hub"), ("receiver", "into_hub")):
+        listed = skew_join(marked, hubs.selectExpr(f"wallet AS {end}", "true AS listed"), end, "left")
+        marked = listed.withColumn(flag, *exprs(f"coalesce(listed, {flag})")).drop("listed")
+    return marked
 
 
 def _merged(runs: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from functools import cache
@@ -8,12 +8,15 @@ import numpy as np
 import pytest
 
 from ledgerrisk.functions.numbers import rounded_fraction
+from ledgerrisk.functions.sql import union_all
+from ledgerrisk.operators import peel_chains
 from ledgerrisk.operators.bursts import burst_ratios
 from ledgerrisk.operators.link_chains import link_chain_depths
 from ledgerrisk.operators.peel_chains import peel_chain_depths, peel_chain_traces
 from ledgerrisk.operators.skew import HotKeys
+from ledgerrisk.plans.analysis import Analysis
 from ledgerrisk.session import HUB_HANDOFFS
-from ledgerrisk.sources.scratch import stage
+from ledgerrisk.sources.scratch import stage, stage_measured
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, frame, payment, payments_frame, random_payments, records, settings
 
@@ -94,6 +97,37 @@ def test_a_ring_of_twenty_wallets_and_400_payments_is_solved_exactly(spark):
     assert depths_of(spark, ledger) == ring_depths(ledger)
 
 
+def test_a_ring_starts_over_alone_while_the_rest_of_the_ledger_is_searched_once(spark, data_root, monkeypatch):
+    ledger, stored = Analysis(spark, str(data_root / "sf0.1")).payments, []
+    [busiest, _] = ledger.groupBy("src_wallet").count().orderBy("count", ascending=False).first()
+    added = [*ring("ring", 8, 260), payment("cash out", 10**5, "ring/0", busiest)]
+
+    def recording(runs, **aggregates):
+        table, measured = stage_measured(runs, **aggregates)
+        stored.append(table.selectExpr("startswith(wallet, 'ring/') AS in_ring", "depth"))
+        return table, measured
+
+    def search(payments):
+        stored.clear()
+        depths = by_key(peel_chain_depths(stage(payments)), "wallet", "peel_chain_depth")
+        return depths, Counter(union_all(stored).collect())
+
+    monkeypatch.setattr(peel_chains, "stage_measured", recording)
+    (depths, runs), (more_depths, more_runs) = search(ledger), search(ledger.union(payments_frame(spark, added)))
+    assert more_runs[True, 1] >= 2 * len(added), "the ring should be crowded enough to start over"
+    assert {kind: count for kind, count in more_runs.items() if not kind.in_ring} == runs
+    assert more_depths.items() >= depths.items() and all(more_depths[f"ring/{n}"] >= 8 for n in range(8))
+
+
+def test_senders_are_forgotten_once_a_chain_has_left_their_cyclic_group(spark):
+    """Through thirty small loops in a row there are a billion different sets of senders."""
+    hops = [(f"gate{i}", f"{side}{i}") for i in range(30) for side in "xy"]
+    hops += [(f"{side}{i}", f"gate{i + step}") for i in range(30) for side in "xy" for step in (0, 1)]
+    depths = depths_of(spark, [payment(f"{a}-{b}", 0, a, b) for a, b in hops])
+    assert [depths[f"gate{i}"] for i in range(30)] == list(range(60, 0, -2))
+    assert [depths[f"x{i}"] for i in range(30)] == list(range(61, 1, -2))
+
+
 def test_routes_that_cannot_come_back_are_merged_even_at_equal_times(spark):
     ladder = [payment(f"{a}{b}{i}", 0, f"{a}{i}", f"{b}{i + 1}") for i in range(26) for a in "xyz" for b in "xyz"]
     assert depths_of(spark, ladder) == {f"{a}{i}": 26 - i for i in range(26) for a in "xyz"}
