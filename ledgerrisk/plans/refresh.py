@@ -5,6 +5,7 @@ applying a period again, whether or not the first attempt finished, gives the sa
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +16,21 @@ from ledgerrisk.operators.clusters import ip_clusters, named_components
 from ledgerrisk.operators.components import group_by_shared_values
 from ledgerrisk.operators.features import aggregate_features, wallet_features
 from ledgerrisk.operators.network import ip_reuse
-from ledgerrisk.operators.peel_chains import payments_leading_to, peel_chain_depths
+from ledgerrisk.operators.peel_chains import CHAIN_COLUMNS, payments_leading_to, peel_chain_depths
 from ledgerrisk.operators.skew import hot_keys, skew_join
 from ledgerrisk.operators.subsets import keep_rows
-from ledgerrisk.schemas import FEATURE_TABLE
+from ledgerrisk.schemas import FEATURE_TABLE, LABEL_DIRECTORY, PAYMENTS, Columns
 from ledgerrisk.session import concurrently
 from ledgerrisk.sources import files
 from ledgerrisk.sources.batch_table import BatchTable
-from ledgerrisk.sources.scratch import scratch_scope, stage
+from ledgerrisk.sources.scratch import scratch_scope, stage, stage_counted
+from ledgerrisk.sources.shards import stage_keys
 
 _FIRST_LOAD = 0
 # Features that other wallets' payments can raise. No payment ever lowers them.
 _CONTAGIOUS = ("peel_chain_depth", "ip_reuse_score")
+# The fields of a payment that count only towards its sender's features.
+_SENDER_COLUMNS = ("fee_btc", "src_ip", "country", "asn", "tx_class")
 
 
 def paid_since(start: datetime) -> str:
@@ -39,36 +43,59 @@ def _batch(start: datetime) -> int:
 
 
 class StoredFeatures:
-    """A feature table in which an update rewrites only the wallets that it changes."""
+    """A feature table in which an update reads and rewrites little more than the wallets that it changes.
+
+    Beside the features it keeps what they were made from, each sharded by the key that it is looked up by: payments
+    by sender and by receiver, senders by IP, and the directory by address.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        def table(name: str, columns: Columns, *key: str) -> BatchTable:
+            return BatchTable(spark, files.child(path, name), columns, key, shard_by=key[0])
+
+        def of_payments(*names: str) -> Columns:
+            return {name: PAYMENTS[name] for name in names}
+
         self._spark = spark
-        self._table = BatchTable(spark, path, FEATURE_TABLE | {"change_kind": "string"}, ("wallet",))
+        self._table = table("wallets", FEATURE_TABLE | {"change_kind": "string"}, "wallet")
+        self._payments = {
+            "src_wallet": table("sent", of_payments(*CHAIN_COLUMNS, *_SENDER_COLUMNS), "src_wallet", "txid"),
+            "dst_wallet": table("received", of_payments(*CHAIN_COLUMNS), "dst_wallet", "txid"),
+        }
+        self._ip_uses = table("ip_uses", of_payments("src_ip", "src_wallet"), "src_ip", "src_wallet")
+        self._directory = table("directory", LABEL_DIRECTORY, "address", "ord")
 
     def load(self, payments: DataFrame, directory: DataFrame) -> None:
-        """Store the features of the history so far."""
+        """Store the features of the history so far. Later updates take their labels from this directory too."""
         with scratch_scope(self._spark):
-            features = wallet_features(payments, directory)
-            self._table.upsert(_FIRST_LOAD, features.selectExpr("*", "'inserted' AS change_kind"))
+            concurrently(
+                self._spark,
+                lambda: self._table.upsert(
+                    _FIRST_LOAD, wallet_features(payments, directory).selectExpr("*", "'inserted' AS change_kind")
+                ),
+                lambda: self._directory.upsert(_FIRST_LOAD, directory, row_count=directory.count()),
+                lambda: self._remember(payments, _FIRST_LOAD, payments.count()),
+            )
 
-    def update(self, payments: DataFrame, directory: DataFrame, since: datetime) -> None:
-        """Apply the payments from ``since`` on. ``payments`` is the stored table, old and new.
+    def update(self, payments: DataFrame, since: datetime) -> None:
+        """Apply those of ``payments`` that were made from ``since`` on. Earlier ones need not be among them.
 
         Wallets in a new payment are recomputed from their own payments. Any other wallet can only be
         reached through an IP that a new payment was sent from, or by a chain that ends in a new payment.
         """
-        new, old = payments.where(paid_since(since)), payments.where(f"NOT {paid_since(since)}")
-        old_depths = self._table.appended(_batch(since))
+        batch = _batch(since)
         with scratch_scope(self._spark):
-            recomputed, reuse, depths = concurrently(
+            new, count = stage_counted(payments.where(paid_since(since)))
+            recomputed, reuse, depths, _ = concurrently(
                 self._spark,
-                lambda: stage(_touched_features(payments, new, directory)),
-                lambda: stage(ip_reuse(stage(keep_rows(payments, src_ip=new.select("src_ip").distinct())))),
-                lambda: peel_chain_depths(payments_leading_to(new, old, old_depths), last_payment=paid_since(since)),
+                lambda: stage(self._touched_features(new, batch)),
+                lambda: stage(self._touched_reuse(new, batch)),
+                lambda: peel_chain_depths(self._chains_into(new, batch), last_payment=paid_since(since)),
+                lambda: self._remember(new, batch, count),
             )
-            news = stage(recomputed.join(reuse, "wallet", "full").join(depths, "wallet", "full"))
-            stored = self._table.read(_batch(since), among=news).selectExpr("wallet", "struct(*) AS old")
-            self._table.upsert(_batch(since), _changed_features(news.join(stored, "wallet", "left")))
+            news, slots = stage_keys(recomputed.join(reuse, "wallet", "full").join(depths, "wallet", "full"), "wallet")
+            stored = self._table.read(batch, news, slots).selectExpr("wallet", "struct(*) AS old")
+            self._table.upsert(batch, _changed_features(news.join(stored, "wallet", "left")), row_count=count)
 
     def read(self) -> DataFrame:
         """The current feature table."""
@@ -79,16 +106,30 @@ class StoredFeatures:
         kinds = self._table.written_in(_batch(since)).select("wallet", "change_kind")
         return self.read().join(kinds, "wallet", "left").fillna("unchanged", "change_kind")
 
-
-def _touched_features(payments: DataFrame, new: DataFrame, directory: DataFrame) -> DataFrame:
-    touched = stage(legs(new).select("wallet").distinct())
-    from_others = skew_join(payments, touched.toDF("src_wallet"), "src_wallet", "left_anti")
-    received = skew_join(
-        from_others, touched.toDF("dst_wallet"), "dst_wallet", "left_semi", hot_keys(payments, "dst_wallet")
-    )
-    theirs = stage(keep_rows(payments, src_wallet=touched).unionByName(received))
-    features = aggregate_features(theirs, keep_rows(directory, address=touched))
-    return features.join(touched, "wallet", "left_semi").selectExpr("wallet", "struct(*) AS own")
+    def _remember(self, payments: DataFrame, batch: int, count: int) -> None:
+        uses = payments.select(*self._ip_uses.columns).distinct()
+        writes = [*((table, payments) for table in self._payments.values()), (self._ip_uses, uses)]
+        concurrently(self._spark, *(partial(table.upsert, batch, rows, row_count=count) for table, rows in writes))
+
+    def _touched_features(self, new: DataFrame, batch: int) -> DataFrame:
+        touched, slots = stage_keys(legs(new).select("wallet").distinct(), "wallet")
+        sent, received = (table.appended(batch, slots) for table in self._payments.values())
+        to_them = keep_rows(received, dst_wallet=touched)
+        from_others = skew_join(
+            to_them, touched.toDF("src_wallet"), "src_wallet", "left_anti", hot_keys(received, "src_wallet")
+        )
+        theirs = stage(union_all([new, keep_rows(sent, src_wallet=touched), from_others]))
+        features = aggregate_features(theirs, keep_rows(self._directory.appended(batch, slots), address=touched))
+        return features.join(touched, "wallet", "left_semi").selectExpr("wallet", "struct(*) AS own")
+
+    def _touched_reuse(self, new: DataFrame, batch: int) -> DataFrame:
+        ips, slots = stage_keys(new.select("src_ip").distinct(), "src_ip")
+        earlier = keep_rows(self._ip_uses.appended(batch, slots), src_ip=ips)
+        return ip_reuse(stage(earlier.union(new.select(*earlier.columns))))
+
+    def _chains_into(self, new: DataFrame, batch: int) -> DataFrame:
+        depths = self._table.appended(batch)
+        return payments_leading_to(new, lambda end, slots: self._payments[end].appended(batch, slots), depths)
 
 
 def _changed_features(candidates: DataFrame) -> DataFrame:

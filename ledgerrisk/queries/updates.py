@@ -19,7 +19,7 @@ def refresh_wallet_features(
     payments, directory = Analysis(spark, data_dir).gather("payments", "directory")
     stored = StoredFeatures(spark, OutputFolder.at(spark, output).location("feature_updates"))
     stored.load(payments.where(f"NOT {paid_since(since)}"), directory)
-    stored.update(payments, directory, since)
+    stored.update(payments, since)
     return stored.changes(since)
 
 

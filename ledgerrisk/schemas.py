@@ -40,34 +40,43 @@ MODEL_TREES: Columns = {
     "leaf_value:double,cover:bigint>>",
 }
 
+# How much each node's split lowered the loss, null at leaves. A classifier that was fitted elsewhere may lack it.
+SPLIT_GAINS: Columns = {"gains": "array<double>"}
+
 
 @dataclass(frozen=True)
 class RawTable:
     """What a delivered table must and may hold. Undeclared columns are passed through as they are.
 
     ``ord`` is a row's place in the delivery and decides which of several rows is the first.
-    ``aliases`` maps other common spellings of a column, in lower case, to ours.
+    ``aliases`` maps other common spellings of a column, in lower case, to ours. Columns whose name
+    begins with one of ``anonymous`` are unexplained figures, however many the export has.
     """
 
     required: Columns
     optional: Columns = field(default_factory=dict)
     aliases: dict[str, str] = field(default_factory=dict)
+    anonymous: tuple[str, ...] = ()
 
     @property
     def columns(self) -> Columns:
         return self.required | self.optional
 
 
+_ANONYMOUS_FIGURES = ("anon_feat_", "local_feature_", "aggregate_feature_")
+
 RAW_TABLES = {
     "txs_features": RawTable(
         {"ord": "bigint", "txid": "string"},
         optional=NAMED_FIGURES | {"time_step": "int"},
         aliases={"time step": "time_step"},
+        anonymous=_ANONYMOUS_FIGURES,
     ),
     "txs_features_anon": RawTable(
         {"ord": "bigint", "txid": "string"},
         optional={"time_step": "int"},
         aliases={"time step": "time_step"},
+        anonymous=_ANONYMOUS_FIGURES,
     ),
     "txs_classes": RawTable(
         {"ord": "bigint", "txid": "string", "tx_class": "int"},
@@ -108,9 +117,11 @@ RAW_TABLES = {
         {"lookup_id": "bigint", "wallet": "string"},
         optional={"other_wallet": "string", "radius": "int"},
     ),
-    "model_trees": RawTable(MODEL_TREES),
+    "model_trees": RawTable(MODEL_TREES, optional=SPLIT_GAINS),
 }
 
+LABEL_DIRECTORY: Columns = {name: RAW_TABLES["wallets"].columns[name] for name in ("ord", "address", "wallet_class")}
+
 PAYMENTS: Columns = {
     "txid": "string",
     "timestamp": "timestamp",
@@ -185,6 +196,8 @@ SCORES: Columns = dict.fromkeys(
 
 RISK: Columns = {"risk_rank": "bigint", "wallet": "string", "wallet_label": "int"} | SCORES
 
+BACKTEST: Columns = {"cutoff": "timestamp"} | RISK | {"later_sends": "bigint", "later_illicit_sends": "bigint"}
+
 SPLIT: Columns = {"wallet": "string", "split": "string"}
 
 GRAPH_NETWORK: Columns = {"unit": "int", "weights": "array<double>", "bias": "double", "output_weight": "double"}
@@ -216,5 +229,6 @@ QUALITY: Columns = {
 
 METRICS: Columns = QUALITY | {
     "feature_importances": "map<string,bigint>",
+    "feature_gains": "map<string,double>",
     "ensemble_weights": "map<string,double>",
 }
