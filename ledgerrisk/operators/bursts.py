@@ -15,7 +15,7 @@ from ledgerrisk.functions.numbers import rounded_fraction
 from ledgerrisk.functions.sql import exprs
 from ledgerrisk.operators.skew import HotKeys, hot_keys
 
-_SLOTS_PER_WINDOW = 100
+SLOTS_PER_WINDOW = 100
 
 # A single send is no burst.
 BURST_RATIO = f"if(sends = 1, 0D, {rounded_fraction('busiest_sends', 'sends', decimals=4)}) AS burst_ratio"
@@ -53,7 +53,7 @@ def _windows_by_wallet(sends: DataFrame, window: int) -> DataFrame:
 
 def _windows_by_slot(sends: DataFrame, window: int) -> DataFrame:
     """The best window that opens in each slot."""
-    slot_length = window // _SLOTS_PER_WINDOW
+    slot_length = window // SLOTS_PER_WINDOW
     instants = sends.groupBy("wallet", "instant").agg(
         *exprs(
             "count(*) AS sends",
@@ -62,7 +62,7 @@ def _windows_by_slot(sends: DataFrame, window: int) -> DataFrame:
         )
     )
     marks = instants.selectExpr(
-        "*", f"stack(2, own_slot, true, own_slot - {_SLOTS_PER_WINDOW}, false) AS (slot, opens)"
+        "*", f"stack(2, own_slot, true, own_slot - {SLOTS_PER_WINDOW}, false) AS (slot, opens)"
     )
     corrected = marks.selectExpr(
         "*",
@@ -80,5 +80,5 @@ def _windows_by_slot(sends: DataFrame, window: int) -> DataFrame:
         "best.instant",
         "sends",
         f"""sum(sends) OVER (PARTITION BY wallet ORDER BY slot
-                RANGE BETWEEN CURRENT ROW AND {_SLOTS_PER_WINDOW - 1} FOLLOWING) - best.lack AS inside""",
+                RANGE BETWEEN CURRENT ROW AND {SLOTS_PER_WINDOW - 1} FOLLOWING) - best.lack AS inside""",
     )

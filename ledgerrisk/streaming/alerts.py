@@ -9,8 +9,8 @@ from ledgerrisk.schemas import ILLICIT
 from ledgerrisk.session import concurrently
 from ledgerrisk.sources.ledger import Ledger
 from ledgerrisk.sources.scratch import stage
+from ledgerrisk.sources.shards import stage_keys
 from ledgerrisk.streaming.base import PaymentStreamJob
-from ledgerrisk.streaming.features import record_unseen
 
 _ALERTS = {
     "txid": "string",
@@ -23,29 +23,39 @@ _ALERTS = {
 
 
 class IllicitIpAlerts(PaymentStreamJob):
-    """Only the order of arrival counts, not event time, so an alert is appended once and never withdrawn."""
+    """Only the order of arrival counts, not event time, so an alert is appended once and never withdrawn.
+
+    What the job remembers of illicit wallets is sharded by IP, and a batch reads only the shards of its own IPs.
+    """
 
     def __init__(self, ledger: Ledger, directory: DataFrame, path: str):
+        self._directory = directory
         super().__init__(ledger, path)
-        listed = listed_labels(directory).where(f"listed_label = {ILLICIT}")
-        self._listed = stage(listed.selectExpr("wallet AS src_wallet", "true AS is_listed"))
         first_use = {"src_ip": "string", "src_wallet": "string", "observation_ord": "bigint"}
-        self._first_uses = self.table("illicit_uses", first_use, "src_ip", "src_wallet")
-        self._tainted = self.table("tainted_ips", {"src_ip": "string", "users": "bigint"}, "src_ip")
+        self._first_uses = self.table("illicit_uses", first_use, "src_ip", "src_wallet", shard_by="src_ip")
+        self._tainted = self.table("tainted_ips", {"src_ip": "string", "users": "bigint"}, "src_ip", shard_by="src_ip")
         self._alerts = self.table("alerts", _ALERTS, "txid")
 
-    def apply_payments(self, payments: DataFrame, batch: int) -> None:
-        sends = stage(payments.select("txid", "observation_ord", "timestamp", "src_wallet", "src_ip"))
-        marked = skew_join(sends, self._listed, "src_wallet", "left")
-        illicit_uses = marked.where("is_listed").groupBy("src_ip", "src_wallet").agg(
-            *exprs("min(observation_ord) AS observation_ord")
-        )
-        first_uses = record_unseen(self._first_uses, illicit_uses, batch)
-        earlier = self._tainted.read(batch, among=sends.select("src_ip").distinct())
+    def annotated(self, entries: DataFrame) -> DataFrame:
+        listed = listed_labels(self._directory).where(f"listed_label = {ILLICIT}")
+        marks = listed.selectExpr("wallet AS src_wallet", "true AS is_listed")
+        return skew_join(stage(entries), marks, "src_wallet", "left").fillna(False, "is_listed")
+
+    def changes(self, observations: DataFrame) -> DataFrame:
+        return self.new_payments(observations, "timestamp", "src_wallet", "src_ip", "is_listed")
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        sends = stage(changes, self.spark)
+        ips, slots = stage_keys(sends.select("src_ip").distinct(), "src_ip")
+        use = ["src_ip", "src_wallet"]
+        uses = sends.where("is_listed").groupBy(*use).agg(*exprs("min(observation_ord) AS observation_ord"))
+        repeated = self._first_uses.appended(batch, slots).join(uses, use, "left_semi")
+        self._first_uses.upsert(batch, uses.join(repeated, use, "left_anti"))
+        first_uses, earlier = self._first_uses.written_in(batch), self._tainted.read(batch, ips, slots)
 
-        flagged = marked.join(first_uses.selectExpr("observation_ord", "1 AS users"), "observation_ord", "left")
+        flagged = sends.join(first_uses.selectExpr("observation_ord", "1 AS users"), "observation_ord", "left")
         # The batch is cut into even stretches of arrivals, so that a busy IP is counted by many tasks.
-        stretches = flagged.fillna({"users": 0, "is_listed": False}).repartitionByRange("observation_ord")
+        stretches = flagged.fillna(0, "users").repartitionByRange("observation_ord")
         arrivals = stage(stretches.selectExpr("*", "spark_partition_id() AS stretch"))
         grown = first_uses.groupBy("src_ip").agg(*exprs("count(*) AS added")).join(earlier, "src_ip", "left")
         concurrently(

@@ -1,7 +1,7 @@
 """What the streaming jobs share: a checkpointed stream that updates tables batch by batch.
 
-No job sets a watermark. An observation that is weeks late still counts, so the state grows with the
-number of transactions. Keep it off the heap with the RocksDB state store, as ``build_session`` does.
+No job sets a watermark. An observation that is weeks late still counts, so the state grows with the number of
+transactions. It is kept in RocksDB, where a batch looks up only its own keys and checkpoints only its own changes.
 """
 
 from abc import ABC, abstractmethod
@@ -9,14 +9,29 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerrisk.functions.sql import exprs
+from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.operators import ingest
-from ledgerrisk.operators.validation import FEED_RULES, passes
+from ledgerrisk.operators.validation import FEED_RULES, OBSERVED_FIELDS, passes
 from ledgerrisk.schemas import RAW_TABLES, Columns, ddl
+from ledgerrisk.session import overridden
 from ledgerrisk.sources import files
 from ledgerrisk.sources.batch_table import BatchTable
 from ledgerrisk.sources.ledger import Ledger
-from ledgerrisk.sources.scratch import estimated_bytes, scratch_scope, stage, stage_bucketed
+from ledgerrisk.sources.scratch import scratch_scope
+
+# SQL for a text that is the same throughout a batch, also when it is replayed, and differs from every other batch's.
+THIS_BATCH = "string(unix_micros(current_timestamp()))"
+
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark refuses chained aggregations because a later one may drop updates as late, or count them twice. Here there
+    # is no watermark, and each step is either fed by ``first_arrivals`` or unmoved by seeing a row again.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
 
 
 def observation_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,7 +65,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, changes: DataFrame, batch: int) -> None:
-        """Update the stored tables with one batch of ``changes``."""
+        """Update the stored tables with one batch of ``changes``, whose stateful plan must run exactly once."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -71,42 +86,59 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def table(self, name: str, columns: Columns, *key: str) -> BatchTable:
-        return BatchTable(self.spark, files.child(self.path, name), columns, key)
+    def table(self, name: str, columns: Columns, *key: str, shard_by: str | None = None) -> BatchTable:
+        return BatchTable(self.spark, files.child(self.path, name), columns, key, shard_by=shard_by)
 
     def _started(self, writer, name: str, trigger: dict) -> StreamingQuery:
         writer = writer.option("checkpointLocation", files.child(self.path, "checkpoints", name))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings when it starts.
+        with overridden(self.spark, _STREAM_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _on_batch(self, changes: DataFrame, batch: int) -> None:
-        # Staging runs the stateful plan exactly once, and tells the optimizer how small the batch is.
         with scratch_scope(self.spark):
-            self.apply(stage(changes, self.spark), batch)
+            self.apply(changes, batch)
 
 
 class PaymentStreamJob(StreamJob):
     """A job over the payments that arise as observations meet a static ledger.
 
-    Observations are expected in ``ord`` order, and a txid becomes a payment only once. The ledger is
-    bucketed by txid when the job starts, so no batch shuffles it.
+    The ledger is reduced to one entry per txid and copied below ``path`` when the job is first made. The first batch
+    loads that copy into the state, beside each txid's first observation, and no later batch or restart reads it.
     """
 
     def __init__(self, ledger: Ledger, path: str):
         super().__init__(ledger.transactions.sparkSession, path)
-        fields = ingest.ledger_fields(ingest.first_pieces(ingest.ledger_pieces(ledger)), ledger)
-        awaiting = fields.where(ingest.AWAITS_SIGHTING).select(*ingest.LEDGER_FIELDS)
-        self._awaiting = stage_bucketed(awaiting, ["txid"], sum(map(estimated_bytes, (ledger.inputs, ledger.outputs))))
-
-    @abstractmethod
-    def apply_payments(self, payments: DataFrame, batch: int) -> None:
-        """Update the stored tables with one batch of payments, each with its ``observation_ord``."""
-
-    def changes(self, observations: DataFrame) -> DataFrame:
-        return first_arrivals(valid_sightings(observations), ["txid"], "min(sighting) AS sighting")
-
-    def apply(self, changes: DataFrame, batch: int) -> None:
-        sighted = self._awaiting.join(changes, "txid")
-        self.apply_payments(ingest.complete_payments(sighted, "sighting.ord AS observation_ord"), batch)
+        self._ledger_path = files.child(self.path, "ledger")
+        if not files.is_complete(self.spark, self._ledger_path):
+            with scratch_scope(self.spark):
+                fields = ingest.ledger_fields(ingest.first_pieces(ingest.ledger_pieces(ledger)), ledger)
+                entries = self.annotated(fields.where(ingest.AWAITS_SIGHTING).select(*ingest.LEDGER_FIELDS))
+                # An entry that a stopped attempt left behind is merged with its copy in the state.
+                entries.write.parquet(self._ledger_path, mode="append")
+        self._ledger_schema = self.spark.read.parquet(self._ledger_path).schema
+
+    def annotated(self, entries: DataFrame) -> DataFrame:
+        """The ledger's entries with any further static columns that the job's payments are to carry."""
+        return entries
+
+    def new_payments(self, observations: DataFrame, *columns: str) -> DataFrame:
+        """Each payment once, when it is first observed. Observations are expected in ``ord`` order."""
+        return self.sighted_payments(observations, *columns).where("is_first")
+
+    def sighted_payments(self, observations: DataFrame, *columns: str) -> DataFrame:
+        """``txid``, ``observation_ord`` and ``columns`` of each payment that a batch sees, by its lowest ``ord``."""
+        observed = ", ".join(f"sighting.{name}" for name in ("ord", *columns) if name in {"ord", *OBSERVED_FIELDS})
+        entered = ", ".join(name for name in columns if name not in OBSERVED_FIELDS)
+        ledger = self.spark.readStream.schema(self._ledger_schema).parquet(self._ledger_path)
+        sightings = valid_sightings(observations).selectExpr(
+            "txid", f"struct({observed}) AS sighting", "current_timestamp() AS arrived"
+        )
+        known = union_all([ledger.selectExpr("txid", f"struct({entered}) AS entry"), sightings]).groupBy("txid").agg(
+            *exprs("min(entry) AS entry", "min(sighting) AS sighting", "min(arrived) = max(arrived) AS is_first")
+        )
+        payments = known.where("entry IS NOT NULL AND sighting IS NOT NULL")
+        return payments.select("txid", "entry.*", "sighting.*", "is_first").withColumnRenamed("ord", "observation_ord")
 
 
 def valid_sightings(observations: DataFrame) -> DataFrame:

@@ -1,140 +1,103 @@
-"""Wallet features kept current from the stream. Each batch rewrites only the wallets that it changes.
+"""Wallet features kept current from the stream. A batch reads no table, and rewrites only the wallets that it touches.
 
-Distinct counts are kept as one stored row per (wallet, value) rather than as a set per wallet, so an
-exchange with millions of counterparties is never one oversized piece of state.
+Distinct counts are kept as one key of state per (wallet, value) rather than as a set per wallet, so an exchange with
+millions of counterparties is never one oversized value, and every step combines a hot key's rows before its shuffle.
 """
 
 from pyspark.sql import DataFrame
 
 from ledgerrisk.defaults import BURST_WINDOW_SECONDS
-from ledgerrisk.functions.sql import exprs, union_all
+from ledgerrisk.functions.sql import exprs
 from ledgerrisk.operators import activity, bursts
-from ledgerrisk.operators.skew import hot_keys, skew_join
-from ledgerrisk.sources.batch_table import BatchTable
+from ledgerrisk.schemas import Columns
 from ledgerrisk.sources.ledger import Ledger
-from ledgerrisk.sources.scratch import stage, stage_measured
-from ledgerrisk.streaming.base import PaymentStreamJob
+from ledgerrisk.streaming.base import THIS_BATCH, PaymentStreamJob, first_arrivals
+from ledgerrisk.streaming.busiest_windows import BUSIEST_WINDOW, running_busiest_windows
 
-_WALLET = {"wallet": "string"}
 
+class _WalletStream(PaymentStreamJob):
+    """A job whose ``changes`` are whole new rows of a table with one row per wallet."""
 
-def record_unseen(table: BatchTable, rows: DataFrame, batch: int) -> DataFrame:
-    """Append the rows whose key no earlier batch had, and return them. ``rows`` has each key once.
+    def __init__(self, ledger: Ledger, path: str, name: str, columns: Columns):
+        super().__init__(ledger, path)
+        self._wallets = self.table(name, {"wallet": "string"} | columns, "wallet")
 
-    The history is first cut down to the batch's keys. Spark broadcasts those if they are few, and it stays put.
-    """
-    rows, key = stage(rows), list(table.key)
-    table.upsert(batch, rows.join(table.appended(batch).join(rows, key, "left_semi"), key, "left_anti"))
-    return table.written_in(batch)
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        self._wallets.upsert(batch, changes)
 
 
-class ActivityStream(PaymentStreamJob):
+class ActivityStream(_WalletStream):
     """Each wallet's fan-in, fan-out, volume and lifespan."""
 
     def __init__(self, ledger: Ledger, path: str):
-        super().__init__(ledger, path)
-        contacts = _WALLET | {"sent": "boolean", "counterparty": "string"}
         counts = dict.fromkeys(["fan_in", "fan_out", "num_tx"], "bigint")
-        totals = counts | {"total_btc": "double", "first_seen": "timestamp", "last_seen": "timestamp"}
-        self._contacts = self.table("contacts", contacts, *contacts)
-        self._totals = self.table("wallets", _WALLET | totals, "wallet")
-
-    def apply_payments(self, payments: DataFrame, batch: int) -> None:
-        flows = stage(activity.counterparty_flows(payments))
-        new_contacts = record_unseen(self._contacts, flows, batch)
-        fans = new_contacts.selectExpr("wallet", "int(NOT sent) AS fan_in", "int(sent) AS fan_out")
-        stored = self._totals.read(batch, among=flows.select("wallet").distinct())
-        totals = union_all([stored, flows, fans]).groupBy("wallet").agg(
-            *exprs(*activity.FLOW_TOTALS, "sum(fan_in) AS fan_in", "sum(fan_out) AS fan_out")
-        )
-        self._totals.upsert(batch, totals)
+        totals = {"total_btc": "double", "first_seen": "timestamp", "last_seen": "timestamp"}
+        super().__init__(ledger, path, "wallets", counts | totals)
 
-    def read(self) -> DataFrame:
-        return activity.activity_features(self._totals.read())
+    def changes(self, observations: DataFrame) -> DataFrame:
+        legs = activity.legs(self.new_payments(observations, "timestamp", "src_wallet", "dst_wallet", "amount_btc"))
+        # A contact is news only once. A flow is keyed by its batch, so it always is.
+        facts = legs.selectExpr(
+            "wallet",
+            "timestamp",
+            f"""stack(2, if(sent, 'out', 'in'), counterparty, 0, 0D,
+                         'flow', {THIS_BATCH}, 1, coalesce(amount_btc, 0D)) AS (kind, subject, num_tx, total_btc)""",
+        ).selectExpr("*", "timestamp AS first_seen", "timestamp AS last_seen")
+        news = first_arrivals(facts, ["wallet", "kind", "subject"], *activity.FLOW_TOTALS)
+        fans = "count_if(kind = 'in') AS fan_in", "count_if(kind = 'out') AS fan_out"
+        return news.groupBy("wallet").agg(*exprs(*fans, *activity.FLOW_TOTALS))
 
+    def read(self) -> DataFrame:
+        return activity.activity_features(self._wallets.read())
 
-class BurstStream(PaymentStreamJob):
-    """Each sender's busiest window by event time, however late a send arrives.
 
-    A new send only changes windows that hold it, so only the stored sends of the periods around it are
-    looked at again. Counts never fall, so the best of those windows is compared with the stored best.
-    """
+class BurstStream(_WalletStream):
+    """Each sender's busiest window by event time, however late a send arrives."""
 
     def __init__(self, ledger: Ledger, path: str, window_seconds: int = BURST_WINDOW_SECONDS):
-        super().__init__(ledger, path)
+        super().__init__(ledger, path, "senders", BUSIEST_WINDOW)
         self._window_seconds = window_seconds
-        busiest = {"sends": "bigint", "busiest_sends": "bigint", "busiest_start": "timestamp"}
-        self._sends = self.table("sends", {"txid": "string", "src_wallet": "string", "timestamp": "timestamp"}, "txid")
-        self._senders = self.table("senders", _WALLET | busiest, "wallet")
-
-    def apply_payments(self, payments: DataFrame, batch: int) -> None:
-        self._sends.upsert(batch, payments)
-        new = self._sends.written_in(batch)
-        period = f"floor(unix_seconds(timestamp) / {self._window_seconds})"
-        around = new.selectExpr("src_wallet", f"explode(sequence({period} - 1, {period} + 1)) AS period").distinct()
-        place = "concat(period, ' ', src_wallet) AS place"
-        around, span = stage_measured(around, first="coalesce(min(period), 0)", last="coalesce(max(period), 0)")
-        # Parquet's own statistics then skip the stored files that lie outside these periods.
-        start, end = (f"timestamp_seconds({n * self._window_seconds})" for n in (span["first"], span["last"] + 1))
-        history = self._sends.appended(batch + 1).where(f"timestamp BETWEEN {start} AND {end}")
-        history = history.selectExpr("*", f"{period} AS period", place)
-        nearby = stage(skew_join(history, around.selectExpr(place), "place", "left_semi"))
-
-        added = new.groupBy(*exprs("src_wallet AS wallet")).agg(*exprs("count(*) AS sends"))
-        recounted = bursts.busiest_windows(nearby, hot_keys(nearby, "src_wallet"), self._window_seconds).drop("sends")
-        merged = union_all([self._senders.read(batch, among=added), added, recounted]).groupBy("wallet").agg(
-            *exprs(
-                "sum(sends) AS sends",
-                "max(busiest_sends) AS busiest_sends",
-                "max_by(busiest_start, struct(busiest_sends, -unix_micros(busiest_start))) AS busiest_start",
-            )
-        )
-        self._senders.upsert(batch, merged)
+
+    def changes(self, observations: DataFrame) -> DataFrame:
+        return running_busiest_windows(self.new_payments(observations, "timestamp", "src_wallet"), self._window_seconds)
 
     def read(self) -> DataFrame:
-        return self._senders.read().selectExpr("*", bursts.BURST_RATIO)
+        return self._wallets.read().selectExpr("*", bursts.BURST_RATIO)
+
+
+class NetworkStream(_WalletStream):
+    """Each sender's IP reuse and location diversity. A new sender on an IP raises its earlier users too.
 
+    An IP's users are dealt by hash onto *pages*, each a key of its own. The IP itself keeps only its count and the
+    numbers of its pages in use, and sends them the count when it rises. So many tasks share the users of a public IP.
+    """
 
-class NetworkStream(PaymentStreamJob):
-    """Each sender's IP reuse and location diversity. A new sender on an IP raises its earlier users too."""
+    _SCORES = ("ip_reuse_score", "geo_country_diversity", "geo_asn_diversity")
+    _PAGES = 2**16
 
     def __init__(self, ledger: Ledger, path: str):
-        super().__init__(ledger, path)
-        origins = _WALLET | {"kind": "string", "value": "string"}
-        scores = dict.fromkeys(["ip_reuse_score", "geo_country_diversity", "geo_asn_diversity"], "bigint")
-        self._origins = self.table("origins", origins, *origins)
-        self._crowds = self.table("ips", {"ip": "string", "senders": "bigint"}, "ip")
-        self._senders = self.table("senders", _WALLET | scores, "wallet")
-
-    def apply_payments(self, payments: DataFrame, batch: int) -> None:
-        origins = payments.selectExpr(
+        super().__init__(ledger, path, "senders", dict.fromkeys(self._SCORES, "bigint"))
+
+    def changes(self, observations: DataFrame) -> DataFrame:
+        origins = self.new_payments(observations, "src_wallet", "src_ip", "country", "asn").selectExpr(
             "src_wallet AS wallet", "stack(3, 'ip', src_ip, 'country', country, 'asn', asn) AS (kind, value)"
         )
-        unseen = record_unseen(self._origins, origins.distinct(), batch)
-
-        joined = unseen.where("kind = 'ip'").groupBy(*exprs("value AS ip")).agg(*exprs("count(*) AS senders"))
-        crowds = joined.union(self._crowds.read(batch, among=joined))
-        self._crowds.upsert(batch, crowds.groupBy("ip").agg(*exprs("sum(senders) AS senders")))
-
-        uses = self._origins.appended(batch + 1).where("kind = 'ip'").selectExpr("wallet", "value AS ip")
-        crowded = skew_join(uses, self._crowds.written_in(batch), "ip")
-        gains = stage(
-            union_all([crowded, unseen]).groupBy("wallet").agg(
-                *exprs(
-                    "max(senders) AS senders",
-                    "count_if(kind = 'country') AS countries",
-                    "count_if(kind = 'asn') AS networks",
-                )
-            )
+        unseen = first_arrivals(origins, ["wallet", "kind", "value"])
+        # Three kinds of key share the next two steps: an IP, one user of an IP, and a wallet's own locations.
+        keyed = unseen.selectExpr(
+            "kind",
+            "if(kind = 'ip', value, NULL) AS ip",
+            f"pmod(hash(wallet), {self._PAGES}) AS page",
+            "explode(if(kind = 'ip', array(wallet, NULL), array(wallet))) AS wallet",
         )
-        compared = gains.join(self._senders.read(batch, among=gains), "wallet", "left").fillna(0)
-        changed = compared.where("senders > ip_reuse_score OR countries > 0 OR networks > 0").selectExpr(
-            "wallet",
-            "greatest(ip_reuse_score, senders) AS ip_reuse_score",
-            "geo_country_diversity + countries AS geo_country_diversity",
-            "geo_asn_diversity + networks AS geo_asn_diversity",
+        kinds = zip(("ip", "country", "asn"), self._SCORES)
+        tallies = keyed.groupBy("ip", "wallet").agg(
+            *exprs("collect_set(page) AS pages", *(f"count_if(kind = '{kind}') AS {name}" for kind, name in kinds))
         )
-        self._senders.upsert(batch, changed)
+        highest = exprs(*(f"max({name}) AS {name}" for name in self._SCORES))
+        paged = tallies.selectExpr("*", "if(ip IS NULL, wallet, NULL) AS located", "explode(pages) AS page")
+        pages = paged.groupBy("ip", "page", "located").agg(*exprs("collect_set(wallet) AS users"), *highest)
+        return pages.selectExpr("*", "explode(users) AS wallet").groupBy("wallet").agg(*highest)
 
     def read(self) -> DataFrame:
-        return self._senders.read()
+        return self._wallets.read()

@@ -8,7 +8,8 @@ from ledgerrisk.operators.validation import FEED_RULES, OBSERVATION_RULES, faili
 from ledgerrisk.schemas import PAYMENTS, RAW_TABLES, ddl
 from ledgerrisk.sources import files
 from ledgerrisk.sources.ledger import Ledger
-from ledgerrisk.streaming.base import PaymentStreamJob, StreamJob, first_arrivals, valid_sightings
+from ledgerrisk.sources.scratch import stage
+from ledgerrisk.streaming.base import THIS_BATCH, PaymentStreamJob, StreamJob, first_arrivals
 
 
 class PaymentStream(PaymentStreamJob):
@@ -29,10 +30,10 @@ class PaymentStream(PaymentStreamJob):
         return [*super().start(observations, **trigger), self._started(writer, "quarantine", trigger)]
 
     def changes(self, observations: DataFrame) -> DataFrame:
-        return valid_sightings(observations).groupBy("txid").agg(*exprs("min(sighting) AS sighting"))
+        return self.sighted_payments(observations, *(name for name in PAYMENTS if name != "txid"))
 
-    def apply_payments(self, payments: DataFrame, batch: int) -> None:
-        self._payments.upsert(batch, payments)
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        self._payments.upsert(batch, changes)
 
     def read(self) -> DataFrame:
         return self._payments.read()
@@ -66,14 +67,15 @@ class FeedHealth(StreamJob):
         # Each row states up to three facts. A batch's delivery is keyed by its time, so it is always new.
         facts = checked.selectExpr(
             "day",
-            """stack(3, 'delivery', string(unix_micros(current_timestamp())),
-                        if(is_valid, 'valid', 'invalid'), string(ord),
-                        'transaction', if(is_valid, txid, NULL)) AS (kind, subject)""",
+            f"""stack(3, 'delivery', {THIS_BATCH},
+                         if(is_valid, 'valid', 'invalid'), string(ord),
+                         'transaction', if(is_valid, txid, NULL)) AS (kind, subject)""",
         )
         return first_arrivals(facts.dropna(), ["day", "kind", "subject"], "count(*) AS copies")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        added = changes.groupBy("day").agg(*exprs(*(f"{count} AS {name}" for name, count in self._COUNTS.items())))
+        counts = exprs(*(f"{count} AS {name}" for name, count in self._COUNTS.items()))
+        added = stage(changes.groupBy("day").agg(*counts), self.spark)
         both = added.unionByName(self._days.read(batch, among=added))
         self._days.upsert(batch, both.groupBy("day").agg(*exprs(*(f"sum({n}) AS {n}" for n in self._COUNTS))))
 

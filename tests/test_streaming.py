@@ -1,7 +1,9 @@
 """Each stream must end where the batch computation does, through late rows, crashes and restarts."""
 
+import random
 from collections import defaultdict
 from functools import partial
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,14 +16,21 @@ from ledgerrisk.streaming.base import observation_stream
 from ledgerrisk.streaming.features import ActivityStream, BurstStream, NetworkStream
 from ledgerrisk.streaming.feed import FeedHealth, PaymentStream
 from tests.support import (
+    METERED_READS,
     arrow_table,
     assert_same_rows,
     by_key,
+    bytes_read,
     dirty_tables,
+    payment,
     random_payments,
+    raw_tables,
     records,
     run_sql,
+    settings,
+    shuffled_rows,
     stopped_before_writing,
+    stored_bytes,
     write_raw,
 )
 
@@ -80,6 +89,47 @@ def test_features(raw, tmp_path, at_scale, job_type, last_table, statement):
     assert_same_rows(job.read(), run_sql(statement, raw.path))
 
 
+@pytest.mark.parametrize("job_type", [ActivityStream, BurstStream, NetworkStream])
+def test_a_small_batch_neither_reads_nor_shuffles_more_as_the_history_grows_tenfold(spark, tmp_path, job_type):
+    tables = raw_tables([payment(f"t{i}", 3600 * i, f"from{i % 499}", f"to{i}") for i in range(5000)])
+    job = job_type(RawFolder(spark, write_raw(tmp_path / "raw", tables)).ledger(), tmp_path / "job")
+    landing, costs = tmp_path / "landing", []
+    landing.mkdir()
+    with settings(spark, METERED_READS):
+        [query] = job.start(observation_stream(spark, landing))
+    try:
+        for first, end in pairwise([0, 490, 500, 4990, 5000]):
+            with bytes_read(spark) as read, shuffled_rows(spark) as shuffled:
+                deliver(landing, first, tables["net_observations"][first:end])
+                while sum(progress.numInputRows for progress in query.recentProgress) < 5000 + end:
+                    query.processAllAvailable()
+            costs.append((sum(read), max(shuffled)))
+    finally:
+        query.stop()
+    _, (early_bytes, _), _, (late_bytes, late_rows) = costs
+    assert 0 < late_bytes < 1.2 * early_bytes < stored_bytes(tmp_path / "job" / "ledger") / 2
+    assert 0 < late_rows < 200
+
+
+def test_late_sends_count_in_windows_that_close_exactly_on_them(spark, tmp_path):
+    rng = random.Random(19)
+    seconds = {
+        "closed": [86400, 0],
+        "just missed": [86400.000001, 0],
+        "filled in later": [100, 86000, 500_000, 500_001, 500_002, 40_000, 50_000],
+        "on slot borders": [864 * rng.randrange(400) for _ in range(150)],
+        "before 1970": [-1_767_225_600 + rng.uniform(-2e5, 2e5) for _ in range(60)],
+    }
+    sends = sorted((i / len(own), wallet, second) for wallet, own in seconds.items() for i, second in enumerate(own))
+    tables = raw_tables([payment(f"t{i}", second, wallet, "x") for i, (_, wallet, second) in enumerate(sends)])
+    raw = RawFolder(spark, write_raw(tmp_path / "raw", tables))
+    for first in range(0, len(sends), 75):
+        deliver(tmp_path / "landing", first, tables["net_observations"][first : first + 75])
+    job = BurstStream(raw.ledger(), tmp_path / "job")
+    job.catch_up(observation_stream(spark, tmp_path / "landing", files_per_batch=1))
+    assert_same_rows(job.read(), run_sql(features_sql.BURST_RATIOS, raw.path))
+
+
 def test_a_running_job_can_be_read_between_batches(spark, raw, tmp_path):
     job, landing = ActivityStream(raw.ledger(), tmp_path / "job"), tmp_path / "landing"
     deliver(landing, 0, FEED[:300])
