@@ -1,7 +1,7 @@
 """Breadth-first questions about the undirected graph, each answered for many wallets in one job."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,9 @@ from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.operators.graph import undirected_links, vertex_id, vertex_key, vertex_type
 from ledgerrisk.operators.labels import IS_ILLICIT
 from ledgerrisk.operators.skew import HotKeys, hot_keys, skew_join
-from ledgerrisk.sources.scratch import estimated_bytes, release, stage, stage_bucketed, stage_counted, stage_measured
+from ledgerrisk.session import concurrently
+from ledgerrisk.sources.scratch import stage, stage_counted, stage_measured, stage_outcome
+from ledgerrisk.sources.shards import ShardedTable, stage_keys
 
 DEFAULT_RADIUS, MAX_RADIUS = 2, 3
 
@@ -18,20 +20,23 @@ _NARROW_FRONTIER = 1000
 # A busy vertex counts as this many, so that a search only fans out from it when it has no other choice.
 _BUSY_WIDTH = 10**12
 _VISIT = ("lookup_id", "forward", "id")
+_POINTER_JOINS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
 class Adjacency:
-    """The staged ``graph.undirected_links`` and their busy ends, measured once for all steps."""
+    """The staged ``graph.undirected_links``, their number and their busy ends, measured once for all steps."""
 
     links: DataFrame
+    link_count: int
     busy_wallets: HotKeys
     busy_others: HotKeys
 
     @classmethod
     def of(cls, edges: DataFrame) -> "Adjacency":
-        links = stage(undirected_links(edges))
-        return cls(links, hot_keys(links, "wallet_id"), hot_keys(links, "other_id"))
+        links, count = stage_counted(undirected_links(edges))
+        ends = (partial(hot_keys, links, end, count) for end in ("wallet_id", "other_id"))
+        return cls(links, count, *concurrently(links.sparkSession, *ends))
 
     def from_wallets(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Rows with a ``wallet_id``, once for each transaction and IP next to it.
@@ -50,23 +55,31 @@ class Adjacency:
     def busy_vertices(self) -> HotKeys:
         return self.busy_wallets | self.busy_others
 
-    def step(self, rows: DataFrame) -> DataFrame:
-        """Rows with the ``id`` of a vertex of any type, once for each ``neighbor``. Only the rows are shuffled."""
+    def is_narrow(self, vertices: float) -> bool:
+        """Whether a frontier of that many vertices would save work by reading only its own shards of the links."""
+        return max(vertices, self.links.sparkSession.sparkContext.defaultParallelism) < self._neighbors.shards
+
+    def step(self, rows: DataFrame, narrow: bool = False) -> DataFrame:
+        """Rows with the ``id`` of a vertex of any type, once for each ``neighbor``. Only the rows are shuffled.
+
+        ``narrow`` rows are staged first, which tells the partitions that hold their links. No other is read.
+        """
         if self.busy_vertices:
             rows = self.busy_vertices.repeated(rows, "id", "slice")
-        return self._neighbors.join(rows.hint("shuffle_hash"), self._step_keys).drop("slice")
+        rows, slots = stage_keys(rows, *self._step_keys) if narrow else (rows, None)
+        return self._neighbors.rows(slots).join(rows.hint("shuffle_hash"), self._step_keys).drop("slice")
 
     @property
     def _step_keys(self) -> list[str]:
         return ["id", "slice"] if self.busy_vertices else ["id"]
 
     @cached_property
-    def _neighbors(self) -> DataFrame:
-        """The links in both directions, bucketed once, with those of a busy vertex spread over many buckets."""
+    def _neighbors(self) -> ShardedTable:
+        """The links in both directions, sharded once, with those of a busy vertex spread over many shards."""
         both_ways = self.links.selectExpr("stack(2, wallet_id, other_id, other_id, wallet_id) AS (id, neighbor)")
         if self.busy_vertices:
             both_ways = self.busy_vertices.sliced(both_ways, "id", "slice")
-        return stage_bucketed(both_ways, self._step_keys, 2 * estimated_bytes(self.links))
+        return ShardedTable.staged(both_ways, self._step_keys, 2 * self.link_count)
 
 
 def shortest_paths(lookups: DataFrame, graph: Adjacency) -> DataFrame:
@@ -75,42 +88,71 @@ def shortest_paths(lookups: DataFrame, graph: Adjacency) -> DataFrame:
     Each lookup grows a ball around both of its ends, from wallets to wallets in one pass, and leaves the job
     as soon as the two meet or one stops growing. Advancing the narrower side lets a search meet at an exchange
     or a public IP instead of flooding the graph from there. Only the rim of a ball is written: in an
-    undirected graph nothing further in can be reached again.
+    undirected graph nothing further in can be reached again. A visit points back to where its pass began, so
+    its size does not grow with the distance, and only the pointers behind a meeting are ever followed.
     """
-    ends = lookups.selectExpr(
-        "lookup_id",
-        f"stack(2, true, {vertex_id('wallet', 'wallet')}, false, {vertex_id('wallet', 'other_wallet')})"
-        " AS (forward, id)",
-    )
-    rims = stage(_first_visits(graph.step(ends).selectExpr("*", "array(id) AS path", "true AS on_frontier")))
-    answers = []
+    start, goal = vertex_id("wallet", "wallet"), vertex_id("wallet", "other_wallet")
+    apart = lookups.where("wallet != other_wallet")
+    ends = apart.selectExpr("lookup_id", f"stack(2, true, {start}, false, {goal}) AS (forward, id)")
+    same = lookups.where("wallet = other_wallet").selectExpr("lookup_id", f"{start} AS id")
+    narrow = graph.is_narrow(2) and graph.is_narrow(2 * lookups.count())
+
+    def search() -> DataFrame:
+        known = graph.step(same, narrow).selectExpr("lookup_id", "array(id) AS out", "array(id) AS back").distinct()
+        meetings, movers = _meetings(ends, graph, narrow)
+        return _traced_back(meetings.union(known), movers)
+
+    paths = stage_outcome(lookups.sparkSession, search)
+    return lookups.join(paths, "lookup_id", "left").select("lookup_id", "wallet", "other_wallet", "hops", "path")
+
+
+def _meetings(ends: DataFrame, graph: Adjacency, narrow: bool) -> tuple[DataFrame, list[DataFrame]]:
+    """Where each lookup's two sides met, and for each pass after the first the visits that moved on in it."""
+    flags = (f"true AS {name}" for name in ("on_frontier", "advances", "moves"))
+    visits = ends.selectExpr(*_VISIT, "0 AS hops", "CAST(array() AS array<string>) AS trail", "false AS held", *flags)
+    moving = " + ".join(f"if({_advances(side)}, {side}.width, 0)" for side in ("ahead", "behind"))
+    meetings, movers = [], []
     while True:
-        searches, counts = stage_measured(_search_states(rims, graph), running="count_if(running)")
-        answers.append(searches.where("found IS NOT NULL").select("lookup_id", "found"))
-        if not counts["running"]:
-            break
-        previous, rims = rims, stage(_grown(rims, searches.where("running").drop("found"), graph))
-        release(previous)
-    release(rims)
-    return lookups.join(union_all(answers), "lookup_id", "left").select(
-        "lookup_id", "wallet", "other_wallet", "found.hops", "found.path"
+        rims = stage(_grown(visits, graph, narrow))
+        searches, counts = stage_measured(_search_states(rims, graph), moving=f"sum(if(running, {moving}, 0))")
+        meetings.append(searches.where("found IS NOT NULL").select("lookup_id", "found.out", "found.back"))
+        if not counts["moving"]:
+            return union_all(meetings), movers
+        visits, narrow = _running_visits(rims, searches), graph.is_narrow(counts["moving"])
+        movers.append(visits.where("moves").select(*_VISIT, "trail"))
+
+
+def _traced_back(meetings: DataFrame, movers: list[DataFrame]) -> DataFrame:
+    """Follow both halves of each path from the meeting to their ends, through the passes from last to first."""
+    halves = meetings.selectExpr("lookup_id", "stack(2, true, out, false, back) AS (forward, path)")
+    for number, pointers in enumerate(reversed(movers), start=1):
+        pointed = halves.selectExpr("*", "path[0] AS id").join(pointers, list(_VISIT), "left")
+        halves = pointed.selectExpr("lookup_id", "forward", "concat(coalesce(trail, array()), path) AS path")
+        if number % _POINTER_JOINS_AT_ONCE == 0:
+            halves = stage(halves)
+    out, back = "min(if(forward, path, NULL))", "min(if(forward, NULL, slice(reverse(path), 2, size(path))))"
+    return halves.groupBy("lookup_id").agg(*exprs(f"concat({out}, {back}) AS path")).selectExpr(
+        "*", "size(path) - 1 AS hops"
     )
 
 
 def _first_visits(visits: DataFrame) -> DataFrame:
-    """One row per lookup and vertex, with the shortest way there from the start and from the goal."""
-    visit = "struct(size(path) - 1 AS hops, path, on_frontier)"
+    """One row per lookup and vertex, with its nearest visit from the start and from the goal.
+
+    A visit's ``trail`` is the frontier vertex that it came from, and the transaction or IP in between, if any.
+    """
+    visit = "struct(hops, trail, on_frontier)"
     return visits.groupBy("lookup_id", "id").agg(
         *exprs(f"min(if(forward, {visit}, NULL)) AS out", f"min(if(forward, NULL, {visit})) AS back")
     )
 
 
 def _search_states(rims: DataFrame, graph: Adjacency) -> DataFrame:
-    """Per lookup: the best path through a vertex that both sides have reached, and the state of each side.
+    """Per lookup: the best vertex that both sides have reached, and the state of each side.
 
     A side is ``held`` if its last pass stopped short at a busy IP.
     """
-    through = "struct(out.hops + back.hops AS hops, concat(slice(out.path, 1, out.hops), reverse(back.path)) AS path)"
+    through = "struct(out.hops + back.hops, array_append(out.trail, id) AS out, array_append(back.trail, id) AS back)"
     sides = (
         f"""struct(sum(if({visit}.on_frontier, if(slices > 1, {_BUSY_WIDTH}D, 1), 0)) AS width,
                    count_if({visit}.on_frontier AND {visit}.hops % 2 = 1) > 0 AS held) AS {side}"""
@@ -122,34 +164,42 @@ def _search_states(rims: DataFrame, graph: Adjacency) -> DataFrame:
     return searches.selectExpr("*", "found IS NULL AND ahead.width > 0 AND behind.width > 0 AS running")
 
 
-def _grown(rims: DataFrame, running: DataFrame, graph: Adjacency) -> DataFrame:
-    """The rims of the running searches, after their chosen sides have moved on.
+def _advances(side: str) -> str:
+    return f"{side}.width <= greatest(least(ahead.width, behind.width), {_NARROW_FRONTIER})"
 
-    A side moves from its wallets to the next ones, except through busy IPs. A held side only makes up for that.
-    """
+
+def _running_visits(rims: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each side's visits, and which of them move next. A held side moves only on from the IPs that held it."""
     sides = rims.selectExpr("lookup_id", "id", "stack(2, true, out, false, back) AS (forward, visit)")
-    visits = skew_join(sides.where("visit IS NOT NULL"), running, "lookup_id").selectExpr(
+    side, running = "if(forward, ahead, behind)", searches.where("running").select("lookup_id", "ahead", "behind")
+    return skew_join(sides.where("visit IS NOT NULL"), running, "lookup_id").selectExpr(
         *_VISIT,
         "visit.*",
-        "if(forward, ahead, behind) AS side",
-        f"side.width <= greatest(least(ahead.width, behind.width), {_NARROW_FRONTIER}) AS advances",
-        "advances AND visit.on_frontier AND (visit.hops % 2 = 1) = side.held AS moves",
+        f"{side}.held AS held",
+        f"{_advances(side)} AS advances",
+        "advances AND visit.on_frontier AND (visit.hops % 2 = 1) = held AS moves",
     )
 
+
+def _grown(visits: DataFrame, graph: Adjacency, narrow: bool) -> DataFrame:
+    """The rims after the chosen sides have moved from their wallets to the next ones, except through busy IPs."""
+    columns = *_VISIT, "hops", "trail"
+
     def moved(rows: DataFrame) -> DataFrame:
-        return graph.step(rows.select(*_VISIT, "path")).selectExpr(
-            "lookup_id", "forward", "neighbor AS id", "array_append(path, neighbor) AS path", "true AS on_frontier"
+        return graph.step(rows.select(*columns), narrow).selectExpr(
+            "lookup_id", "forward", "neighbor AS id", "hops + 1 AS hops", "array_append(trail, id) AS trail"
         )
 
-    crossed_before = visits.where("hops % 2 = 1").selectExpr(*_VISIT, "path", "false AS on_frontier")
-    crossings = moved(visits.where("moves AND NOT side.held")).union(crossed_before).groupBy(*_VISIT)
-    crossings = crossings.agg(*exprs("min(path) AS path", "bool_and(on_frontier) AS is_new")).where("is_new")
-    crossings = graph.busy_others.marked(crossings, "id", "slices").selectExpr("*", "slices > 1 AS on_frontier")
-    reached = moved(union_all([crossings.where("NOT on_frontier"), visits.where("moves AND side.held")]))
-    kept = visits.where("on_frontier OR side.held OR NOT advances").selectExpr(
-        *_VISIT, "path", "on_frontier AND NOT moves AS on_frontier"
+    movers = visits.where("moves").withColumn("trail", *exprs("slice(trail, 1, 0)"))
+    crossed_before = visits.where("hops % 2 = 1").select(*_VISIT)
+    crossings = union_all([moved(movers.where("NOT held")), crossed_before]).groupBy(*_VISIT).agg(
+        *exprs("min(hops) AS hops", "min(trail) AS trail", "count(hops) = count(*) AS is_new")
     )
-    return _first_visits(union_all([kept, crossings, reached]))
+    crossings = graph.busy_others.marked(crossings.where("is_new"), "id", "slices")
+    onward = union_all([crossings.where("slices = 1"), movers.where("held")]) if graph.busy_others else crossings
+    kept = visits.where("on_frontier OR held OR NOT advances")
+    frontiers = {"on_frontier AND NOT moves": kept, "slices > 1": crossings, "true": moved(onward)}
+    return _first_visits(union_all(rows.selectExpr(*columns, f"{on} AS on_frontier") for on, rows in frontiers.items()))
 
 
 def _ego_links(lookups: DataFrame, graph: Adjacency) -> list[DataFrame]:
