@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame
 
 from ledgerrisk.functions.sql import exprs, union_all
+from ledgerrisk.operators.bitmaps import BITMAP_BITS, union_sizes, with_bit_numbers
 from ledgerrisk.operators.graph import vertex_id
 from ledgerrisk.operators.network import ip_reuse
 from ledgerrisk.operators.skew import hot_keys, skew_join
@@ -14,7 +15,7 @@ from ledgerrisk.sources.scratch import stage, stage_measured
 
 # A wallet's busiest shared IPs are counted by inclusion and exclusion, at 2^n - 1 rows for n of them.
 _COUNTED_IPS = 4
-_LARGEST_CORE = 24
+_LARGEST_CORE = 12
 
 
 def _co_users(requests: DataFrame, uses: DataFrame) -> DataFrame:
@@ -55,8 +56,9 @@ def shared_ip_degrees(uses: DataFrame, counted_ips: int = _COUNTED_IPS) -> DataF
     """Each wallet's number of IPs and its exact number of distinct neighbours on them.
 
     IPs with the same users act as one, and wallets with the same shared IPs as one weighted *profile*. A
-    profile's busiest IPs are its *core*: the first ``counted_ips``, and every further one whose users would take
-    more rows to list than to count. Neighbours whose cores meet are counted. Only the quiet rest is listed.
+    profile's busiest IPs are its *core*: the first ``counted_ips``, and every further one that takes more bitmaps
+    than subsets. Neighbours whose cores meet are counted by inclusion and exclusion, whose cost does not depend on how
+    busy an IP is. All others are the bits of a union of bitmaps. No row ever stands for a pair.
     """
     crowds = uses.groupBy("ip").agg(*exprs("count(*) AS users", f"{_set_name('wallet')} AS crowd")).where("users > 1")
     shared = stage(skew_join(uses, crowds.groupBy("crowd").agg(*exprs("min(ip) AS ip")), "ip", "left_semi"))
@@ -67,7 +69,7 @@ def shared_ip_degrees(uses: DataFrame, counted_ips: int = _COUNTED_IPS) -> DataF
     placed = skew_join(held, held.groupBy("ip").agg(*exprs("count(*) AS holders")), "ip").selectExpr(
         "*", "row_number() OVER (PARTITION BY profile ORDER BY holders DESC, ip) AS place"
     )
-    is_counted = f"place <= {_LARGEST_CORE} AND (place <= {counted_ips} OR holders > pow(2, place))"
+    is_counted = f"place <= {_LARGEST_CORE} AND (place <= {counted_ips} OR holders / {BITMAP_BITS} > pow(2, place))"
     cores, measured = stage_measured(
         placed.where(f"place <= {_LARGEST_CORE + 1}").groupBy("profile", "wallets").agg(
             *exprs(
@@ -78,7 +80,7 @@ def shared_ip_degrees(uses: DataFrame, counted_ips: int = _COUNTED_IPS) -> DataF
     )
     parts = [_neighbors_within_cores(cores)]
     if measured["beyond_core"]:
-        parts.append(_neighbors_beyond_cores(held, cores))
+        parts.append(_neighbors_beyond_cores(profiles, held, cores))
     totals = union_all(parts).groupBy("profile").agg(*exprs("sum(neighbors) AS neighbors"))
     counts = union_all([uses.selectExpr("wallet", "1L AS ips"), skew_join(profiles, totals, "profile")])
     return counts.groupBy("wallet").agg(*exprs("sum(ips) AS ips", "coalesce(sum(neighbors), 0) AS neighbors"))
@@ -110,19 +112,25 @@ def _neighbors_within_cores(cores: DataFrame) -> DataFrame:
     return skew_join(keyed, reach, "core_key").select("profile", "neighbors")
 
 
-def _neighbors_beyond_cores(held: DataFrame, cores: DataFrame) -> DataFrame:
-    """One row for each end of a pair of profiles that share an IP although their cores do not meet."""
-    described = skew_join(held.drop("wallets"), cores, "profile").selectExpr("*", "struct(profile, wallets) AS one")
-    beyond = described.where("has_more AND NOT array_contains(core, ip)")
-    met = skew_join(
-        described,
-        beyond.selectExpr("ip", "one AS other", "core AS other_core"),
-        "ip",
-        hot_left=hot_keys(held, "ip"),
-        condition="NOT arrays_overlap(core, other_core)",
+def _neighbors_beyond_cores(profiles: DataFrame, held: DataFrame, cores: DataFrame) -> DataFrame:
+    """Per profile, the wallets that share an IP with it although their cores do not meet.
+
+    Each IP has two sets of users: those with it in their core, and the others. Wallets are numbered in the order of
+    their cores, so that a set's members tend to share their bitmaps.
+    """
+    described = skew_join(held.drop("wallets"), cores, "profile")
+    kin = skew_join(profiles, cores.selectExpr("profile", "has_more", "get(core, 0) AS home"), "profile")
+    marked, numbered = concurrently(
+        held.sparkSession,
+        lambda: stage(described.selectExpr("profile", "ip", "array_contains(core, ip) AS in_core")),
+        lambda: with_bit_numbers(stage(kin), "has_more", "home", "profile", "wallet").select("profile", "bit"),
+    )
+    members = skew_join(numbered, marked, "profile", hot_right=hot_keys(marked, "profile"))
+    both_sets = marked.selectExpr("*", "explode(array(true, false)) AS of_cores").selectExpr(
+        "profile AS owner", "concat(int(of_cores), ip) AS set", "in_core AND of_cores AS is_excluded"
     )
-    pairs = met.selectExpr("least(one, other) AS a", "greatest(one, other) AS b").distinct()
-    return pairs.selectExpr("stack(2, a.profile, b.wallets, b.profile, a.wallets) AS (profile, neighbors)")
+    sizes = union_sizes(members.selectExpr("concat(int(in_core), ip) AS set", "bit"), both_sets)
+    return sizes.toDF("profile", "neighbors")
 
 
 def shared_ip_transfers(payments: DataFrame, uses: DataFrame) -> DataFrame:

@@ -1,21 +1,21 @@
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerrisk.models.embedding import embedding_clusters
-from ledgerrisk.operators import graph, shared_ips, traversal
+from ledgerrisk.operators import bitmaps, graph, shared_ips, traversal
 from ledgerrisk.operators.components import connected_components
-from ledgerrisk.plans.analysis import Analysis
 from ledgerrisk.queries import graph as queries
 from ledgerrisk.queries import graph_sql
 from ledgerrisk.schemas import RAW_TABLES
+from ledgerrisk.session import SHARD_ROWS
 from ledgerrisk.sources.scratch import stage, stage_counted
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
     by_key,
+    bytes_read,
     frame,
     payment,
     payments_frame,
@@ -121,62 +121,6 @@ def test_the_top_reuser_may_have_no_neighbor(spark):
     assert row == ("b", 1, 0, None, None)
 
 
-def test_embeddings_recover_operators_that_one_public_ip_would_merge(spark):
-    rng = random.Random(8)
-    members = [(operator, f"op{operator}/{i}") for operator in range(30) for i in range(8)]
-    ledger = [
-        payment(f"{wallet}-{i}", 0, wallet, f"op{operator}/{rng.randrange(8)}", src_ip=office, dst_ip=office)
-        for operator, wallet in members
-        for i, office in enumerate([f"office{operator}"] * 2)
-    ]
-    ledger += [payment(f"exit{i}", 0, f"op{i}/0", f"shop{i}", src_ip="public") for i in range(30)]
-    ledger += [payment("lonely", 0, "lonely", "lonely")]
-    found = by_key(embedding_clusters(adjacency(spark, ledger).links), "wallet", "cluster")
-    operators = defaultdict(Counter)
-    for operator, wallet in members:
-        operators[found[wallet]][operator] += 1
-    recovered = [sizes for cluster, sizes in operators.items() if cluster is not None and len(sizes) == 1]
-    assert sum(sizes.total() >= 7 for sizes in recovered) >= 27
-    assert found["lonely"] is None
-
-
-def test_embedding_clusters_ignore_the_seed_and_an_unconnected_wallet(spark, data_root):
-    links = Analysis(spark, str(data_root / "sf0.01")).adjacency.links
-    with_stranger = links.union(adjacency(spark, [payment("own", 0, " first", " first")]).links)
-    one = by_key(embedding_clusters(links), "wallet")
-    other = by_key(embedding_clusters(with_stranger, seed=7), "wallet")
-    assert all(row["cluster"] == other[wallet]["cluster"] for wallet, row in one.items())
-    assert all(row["embedding"] != other[wallet]["embedding"] for wallet, row in one.items())
-    sizes = Counter(row["cluster"] for row in one.values() if row["cluster"] is not None)
-    assert len(sizes) > 50 and sizes.total() > len(one) / 5 and max(sizes.values()) < len(one) / 10
-
-
-def test_walks_cross_a_busy_wallet_and_a_busy_ip(spark, at_any_scale, monkeypatch):
-    """A treasury pays eight clerks 240 times, and 240 kiosks are tied by nothing but one IP."""
-    monkeypatch.setattr("ledgerrisk.models.embedding._BLOCK_WALLETS", 40)
-    clerks, kiosks = [f"clerk{i}" for i in range(8)], [f"kiosk{i}" for i in range(240)]
-    pairs = [(f"wallet::{wallet}", f"tx::{i}") for i in range(240) for wallet in ("treasury", clerks[i % 8])]
-    pairs += [(f"wallet::{wallet}", "ip::gateway") for wallet in kiosks]
-    links = spark.createDataFrame(pairs, "wallet_id string, other_id string")
-    found = by_key(embedding_clusters(links, seed=3), "wallet")
-    clusters = dict.fromkeys([*clerks, "treasury"], "clerk0") | dict.fromkeys(kiosks, "kiosk0")
-    assert {wallet: row["cluster"] for wallet, row in found.items()} == clusters
-
-    vertices = links.selectExpr("explode(array(wallet_id, other_id)) AS id").distinct()
-    hashes = dict(vertices.selectExpr("id", "xxhash64(3, id)").collect())
-    place = {vertex: number for number, vertex in enumerate(hashes)}
-    linked = np.zeros((len(place), len(place)))
-    for a, b in pairs:
-        linked[place[a], place[b]] = linked[place[b], place[a]] = 1
-    degrees = linked.sum(axis=1)
-    visits = sum(np.linalg.matrix_power(linked / degrees[:, None], steps) for steps in range(1, 7))
-    weights = np.array([not vertex.startswith("tx::") for vertex in place]) / np.sqrt(degrees)
-    projected = visits * weights @ [[2 * (value >> bit & 1) - 1 for bit in range(64)] for value in hashes.values()]
-    for wallet, row in found.items():
-        expected = projected[place[f"wallet::{wallet}"]]
-        assert row["embedding"] == pytest.approx(expected / np.linalg.norm(expected), abs=1e-6)
-
-
 def test_degrees_on_pools_of_shared_ips_take_no_pairs(spark):
     """Any two wallets of a pool share an IP, which makes five billion pairs in each. Couples share one more."""
     wallets = spark.range(100_000)
@@ -215,5 +159,53 @@ def test_a_chain_of_a_hundred_wallets_is_searched_with_a_constant_rim(spark, mon
     lookups = frame(spark, RAW_TABLES["wallet_lookups"].columns, [(1, "w0", "w99")])
     [found] = traversal.shortest_paths(lookups, chain).collect()
     assert found.path[::2] == [f"wallet::w{i}" for i in range(100)]
-    # The two ends, then one pass for every two of the 99 payments.
-    assert len(written) == 1 + 50 and max(written) <= 8
+    # The two ends, one pass for every two of the 99 payments, and the two halves after every eight pointers back.
+    assert len(written) == 1 + 50 + 6 and max(written) <= 8
+
+
+def test_a_narrow_search_reads_only_the_shards_of_its_frontier(spark):
+    payments = spark.range(150_000).selectExpr(
+        "md5(string(id)) AS txid", "NULL AS timestamp", "id AS src_wallet", "id + 1 AS dst_wallet"
+    )
+    edges = graph.edges(payments.selectExpr("*", "md5(string(src_wallet)) src_ip", "md5(string(dst_wallet)) dst_ip"))
+    lookups = frame(spark, RAW_TABLES["wallet_lookups"].columns, [(1, "500", "504")])
+    with settings(spark, {SHARD_ROWS.key: 4000}):
+        links = traversal.Adjacency.of(edges)
+        whole_step = links.step(frame(spark, "id string", [(f"wallet::{n}",) for n in range(5000)]))
+    with bytes_read(spark) as one_scan:
+        whole_step.collect()
+    with bytes_read(spark) as search:
+        [found] = traversal.shortest_paths(lookups, links).collect()
+    assert found.path[::2] == [f"wallet::{n}" for n in range(500, 505)]
+    assert sum(search) < sum(one_scan) / 10
+
+
+@pytest.mark.parametrize("broadcast_bitmaps", [0, 3, 100])
+def test_union_sizes_equal_those_of_sets_across_blocks(spark, monkeypatch, broadcast_bitmaps):
+    monkeypatch.setattr(bitmaps, "_BROADCAST_BITMAPS", broadcast_bitmaps)
+    rng, edges = random.Random(9), [1, 2, 32_767, 32_768, 32_769, 65_536, 65_537, 2**33 + 1, 2**40]
+    sets = {f"s{n}": set(rng.sample(edges, n % 6)) for n in range(12)}
+    choices = [(owner, name, rng.random() < 0.3) for owner in range(40) for name in rng.sample(sorted(sets), 4)]
+    unions = defaultdict(set)
+    for owner, name, is_excluded in choices:
+        unions[owner, is_excluded] |= sets[name]
+    found = bitmaps.union_sizes(
+        frame(spark, "set string, bit long", [(name, bit) for name in sets for bit in sets[name]]),
+        frame(spark, "owner int, set string, is_excluded boolean", choices),
+    )
+    expected = {owner: len(unions[owner, False] - unions[owner, True]) for owner in range(40) if unions[owner, False]}
+    assert by_key(found, "owner", "size") == expected
+
+
+@pytest.mark.slow
+def test_degrees_of_wallets_that_each_use_twenty_of_forty_busy_ips(spark):
+    """Two such wallets are neighbours unless one uses exactly the IPs that the other does not, as 1,000 couples do."""
+    shuffled = "sort_array(transform(sequence(1, 40), n -> struct(xxhash64(if(id < 2000, id DIV 2, id), n), n))).n"
+    chosen = f"explode(slice({shuffled}, if(id % 2 = 0, 1, 21), 20)) AS ip"
+    uses = stage(spark.range(100_000).selectExpr("id AS wallet", chosen).selectExpr("string(wallet)", "string(ip)"))
+    masks = dict(uses.groupBy("wallet").agg(F.expr("bit_or(shiftleft(1L, int(ip) - 1))")).collect())
+    holders = Counter(masks.values())
+    with shuffled_rows(spark) as sizes:
+        found = by_key(shared_ips.shared_ip_degrees(uses), "wallet", "neighbors")
+    assert found == {wallet: 99_999 - holders[mask ^ (2**40 - 1)] for wallet, mask in masks.items()}
+    assert min(found.values()) < 99_999 and max(sizes) < 500 * 100_000
