@@ -16,15 +16,17 @@ def conform(frame: DataFrame, table: RawTable, origin: str) -> DataFrame:
 
     Raises ``MissingInputError``, naming ``origin``, if a required column is absent.
     """
-    declared = table.columns
+    declared, aliases = table.columns, table.aliases | ({"record_no": "ord"} if "ord" in table.required else {})
     delivered = {name.lower() for name in frame.columns}
     selected = {}
     for source, found in frame.dtypes:
         name = source.lower()
-        if table.aliases.get(name, name) not in delivered:
-            name = table.aliases[name]
+        if aliases.get(name, name) not in delivered:
+            name = aliases[name]
         if name in declared:
             selected[name] = _converted(quoted(source), found, declared[name], is_money=name in _MONEY)
+        elif name.startswith(table.anonymous) and found == "string":
+            selected[source] = _converted(quoted(source), found, "double", is_money=False)
         else:
             selected[source] = quoted(source)
     if missing := [name for name in table.required if name not in selected]:

@@ -3,6 +3,7 @@
 import csv
 import uuid
 from collections import defaultdict
+from dataclasses import replace
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -10,12 +11,12 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerrisk.errors import MissingInputError
+from ledgerrisk.errors import MissingInputError, UnusableDataError
 from ledgerrisk.functions.sql import exprs, quoted, union_all
 from ledgerrisk.schemas import Columns, RawTable, ddl
 from ledgerrisk.sources.conform import conform
+from ledgerrisk.sources.csv_records import csv_records
 
 _DIALECT = {
     "header": True,
@@ -63,9 +64,9 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 def read_delivered_csv(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
     """Read a raw table from one CSV file or a folder of them. An empty field is null.
 
-    Spark binds CSV columns by position, so files are read in groups of equal header. A file is split
-    among tasks unless one of its fields holds a line break. If the files bring no ``ord`` column, rows
-    are numbered by file name and then by line.
+    Spark binds CSV columns by position, so files are read in groups of equal header. Every file is split
+    among tasks; one with a line break inside a field goes through ``csv_records`` for that. If the files
+    bring no ``ord`` column, rows are numbered by file name and then by line.
     """
     found = _inspect_files(spark, path, expected=next(name for name in table.required if name != "ord"))
     layouts = defaultdict(list)
@@ -74,29 +75,54 @@ def read_delivered_csv(spark: SparkSession, path: str, table: RawTable) -> DataF
 
     parts = []
     for (header, has_line_breaks), members in layouts.items():
-        schema = StructType([StructField(name, StringType()) for name in header])
-        rows = spark.read.options(**_DIALECT, multiLine=has_line_breaks).csv(path, schema=schema)
-        if len(layouts) > 1:
-            rows = rows.where(F.col("_metadata.file_path").isin(members))
+        only_files = members if len(layouts) > 1 else None
+        if has_line_breaks:
+            places = "file AS _file", "0L AS _offset", "record_no AS _line"
+            rows = _parsed(csv_records(spark, path, only_files), header, *places)
+        else:
+            rows = spark.read.options(**_DIALECT).csv(path, schema=_all_text(header))
+            rows = (rows.where(F.col("_metadata.file_path").isin(only_files)) if only_files else rows).selectExpr(
+                "*",
+                "_metadata.file_path AS _file",
+                "_metadata.file_block_start AS _offset",
+                f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS _line",
+            )
         if "ord" in table.required and "ord" not in map(str.lower, header):
             rows = _numbered(rows, found)
-        parts.append(conform(rows, table, origin=members[0]))
+        parts.append(conform(rows.drop("_file", "_offset", "_line"), table, origin=members[0]))
     return union_all(parts)
 
 
+def read_numbered_csv(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
+    """Read a raw table from a single file of any size, with each record's place in it, from 1, as ``record_no``."""
+    records = csv_records(spark, path)
+    headers = records.where("record_no = 0").limit(2).collect()
+    if len(headers) != 1:
+        raise MissingInputError(f"{path} must be exactly one CSV file with a header")
+    header = _column_names(headers[0].record)
+    if "record_no" in map(str.lower, header):
+        raise UnusableDataError(f"{path} has a column record_no of its own")
+    fields = replace(table, required={name: kind for name, kind in table.required.items() if name != "ord"})
+    return conform(_parsed(records, header, "record_no"), fields, origin=path)
+
+
+def _all_text(header: tuple[str, ...]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in header)
+
+
+def _parsed(records: DataFrame, header: tuple[str, ...], *kept: str) -> DataFrame:
+    """Through a generator each record is parsed once, however often later steps use its fields."""
+    fields = F.from_csv("record", _all_text(header), {name: str(value) for name, value in _DIALECT.items()})
+    return records.where("record_no > 0").select(*exprs(*kept), F.inline(F.array(fields)))
+
+
 def _numbered(rows: DataFrame, found: list[_CsvFile]) -> DataFrame:
     """A split's place is its offset in the files laid end to end, in units far smaller than a split."""
     unit = sum(file.size for file in found) // _SPLIT_PLACES + 1
     starts = list(accumulate((file.size // unit + 1 for file in found[:-1]), initial=0))
     file_starts = pa.table({"_file": [file.path for file in found], "_start": starts})
-    placed = rows.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        f"_metadata.file_block_start DIV {unit} AS _split",
-        f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS _line",
-    )
-    return placed.join(rows.sparkSession.createDataFrame(file_starts), "_file").selectExpr(
-        f"(_start + _split) * {_ROWS_PER_TASK} + _line AS ord", *map(quoted, rows.columns)
+    return rows.join(rows.sparkSession.createDataFrame(file_starts), "_file").selectExpr(
+        f"(_start + _offset DIV {unit}) * {_ROWS_PER_TASK} + _line AS ord", *map(quoted, rows.columns)
     )
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerrisk.errors import ConfigurationError, MissingInputError
-from ledgerrisk.schemas import RAW_TABLES, ddl
+from ledgerrisk.schemas import LABEL_DIRECTORY, RAW_TABLES, ddl
 from ledgerrisk.session import concurrently
 from ledgerrisk.sources import files
 from ledgerrisk.sources.conform import conform
@@ -36,6 +36,11 @@ class Ledger:
         return "total_btc_transacted" not in self.transactions.columns
 
 
+def no_directory(spark: SparkSession) -> DataFrame:
+    """A label directory that lists nobody, so that every label is voted by payments."""
+    return spark.createDataFrame([], ddl(LABEL_DIRECTORY)).limit(0)
+
+
 @dataclass(frozen=True)
 class RawFolder:
     """A folder with one entry per raw table: ``NAME.parquet``, ``NAME.csv`` or a folder ``NAME``.
@@ -53,11 +58,15 @@ class RawFolder:
         candidates = [str(self.locations[name])] if name in self.locations else usual
         return next((path for path in candidates if files.exists(self.spark, path)), None)
 
+    def location(self, name: str) -> str:
+        """Where a table lies that must have been delivered."""
+        if (path := self.find(name)) is None:
+            raise MissingInputError(f"table {name} not found at {self.locations.get(name, self.path)}")
+        return path
+
     def table(self, name: str) -> DataFrame:
         """One raw table under its declared column names and types."""
-        path = self.find(name)
-        if path is None:
-            raise MissingInputError(f"table {name} not found at {self.locations.get(name, self.path)}")
+        path = self.location(name)
         if self._is_parquet(path):
             return conform(self.spark.read.parquet(path), RAW_TABLES[name], origin=path)
         return read_delivered_csv(self.spark, path, RAW_TABLES[name])
@@ -83,15 +92,14 @@ class RawFolder:
 
     def label_directory(self) -> DataFrame:
         """The directory's labels. It is empty if the table or its label columns were not delivered."""
-        columns = {name: RAW_TABLES["wallets"].columns[name] for name in ("ord", "address", "wallet_class")}
         try:
             directory = self.table("wallets")
             if "wallet_class" not in directory.columns:
                 raise MissingInputError("table wallets has no class column")
         except MissingInputError as absent:
             log.warning("Going on without directory labels: %s", absent)
-            return self.spark.createDataFrame([], ddl(columns)).limit(0)
-        return directory.select(*columns)
+            return no_directory(self.spark)
+        return directory.select(*LABEL_DIRECTORY)
 
     def protect_from(self, *outputs: str) -> None:
         """Refuse output paths whose overwriting would change a raw table."""

@@ -1,19 +1,23 @@
 import csv
 import math
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from ledgerrisk.errors import ConfigurationError, MissingInputError, MissingOutputError
+from ledgerrisk.plans.load import load_exports, record_report
 from ledgerrisk.plans.prepare import ingest
+from ledgerrisk.schemas import RAW_TABLES
 from ledgerrisk.sources import scratch
 from ledgerrisk.sources.batch_table import BatchTable
-from ledgerrisk.sources.csv_files import read_csv, write_csv
+from ledgerrisk.sources.csv_files import read_csv, read_numbered_csv, write_csv
+from ledgerrisk.sources.csv_records import csv_records
 from ledgerrisk.sources.files import exists, overlap
 from ledgerrisk.sources.ledger import RawFolder
 from ledgerrisk.sources.outputs import OutputFolder
-from tests.support import START, by_key, frame, payment, payments_frame, records, settings
+from tests.support import START, by_key, frame, payment, payments_frame, records, settings, stage_figures
 
 # Made up to be as awkward for CSV as text can be.
 AWKWARD = ["", " ", "NA", "007", " padded ", "#x", "é€😀", "a,b", "a\nb", "a\r\nb", "a\r", "\n"]
@@ -62,6 +66,54 @@ def test_a_large_csv_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_pa
         assert [row[1:] for row in sorted(table.collect())] == [(txid, text or None) for txid, text in rows]
 
 
+@pytest.mark.parametrize("split_bytes, line_end", [(997, "\r\n"), (4001, "\n")])
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks_in_order(
+    spark, tmp_path, monkeypatch, split_bytes, line_end
+):
+    """One value looks like thousands of records and spans whole splits; others break lines wherever they can."""
+    monkeypatch.setattr("ledgerrisk.sources.csv_records._CHUNK_BYTES", 300)
+    rng = random.Random(3)
+    rows = [(f"t{i}", "".join(rng.choices(AWKWARD, k=i % 4))) for i in range(1500)]
+    rows.insert(700, ("long", "t0,forged\n\n" * 1000))
+    with open(tmp_path / "addr_tx.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("txid", "input_address"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}), stage_figures(spark, "numTasks") as tasks:
+        numbered = read_numbered_csv(spark, str(tmp_path / "addr_tx.csv"), RAW_TABLES["addr_tx"])
+        table = RawFolder(spark, str(tmp_path)).table("addr_tx")
+    expected = [(txid, text or None) for txid, text in rows]
+    assert tasks[0] >= 8 and sorted(numbered.collect()) == [(n, *row) for n, row in enumerate(expected, start=1)]
+    assert [row[1:] for row in sorted(table.collect())] == expected
+
+
+def test_stray_quotes_blank_lines_and_an_unclosed_quote_upset_no_other_record(spark, tmp_path):
+    expected = ["a,b", '5" disk,1', '"x\n""\n",2', '"said" so,"3\n"', '\\,"never\nclosed']
+    path = write_files(tmp_path, {"odd.csv": "\N{BYTE ORDER MARK}\n" + "\r\n\n".join(expected)})
+    for split_bytes in (3, 1000):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            found = csv_records(spark, path)
+        assert sorted(found.select("record_no", "record").collect()) == list(enumerate(expected))
+
+
+def test_loaded_exports_are_typed_keep_their_order_and_serve_as_a_raw_folder(spark, tmp_path):
+    exports = {
+        "txs_features.csv": 'anon_feat_7,memo,total_btc_transacted,txId\n0.1,"a\nb",NaN,t\nNaN,,1e-7,""\n',
+        "wallets.csv": "address,class,btc_transacted_mean,memo\nw,1,0.30000000000000004, x \nw,2,,\n",
+    }
+    raw = RawFolder(spark, write_files(tmp_path / "raw", exports))
+    loaded = load_exports(raw, str(tmp_path / "loaded"))
+    assert dict(loaded["txs_features"].dtypes)["anon_feat_7"] == "double"
+    assert sorted(record_report(loaded, "memo").collect()) == [
+        ("txs_features", 1, "t", None, "a\nb", 1),
+        ("txs_features", 2, None, 1e-7, None, 3),
+        ("wallets", 1, "w", 0.1 + 0.2, " x ", 0),
+        ("wallets", 2, "w", None, None, 2),
+    ]
+    assert sorted(RawFolder(spark, str(tmp_path / "loaded")).label_directory().collect()) == [(1, "w", 1), (2, "w", 2)]
+    assert {file.name: file.read_text() for file in (tmp_path / "raw").iterdir()} == exports
+    with pytest.raises(MissingInputError, match="exactly one CSV file"):
+        read_numbered_csv(spark, raw.path, RAW_TABLES["wallets"])
+
+
 def test_csv_ingest_accepts_common_spellings_and_rejects_unreadable_amounts(spark, tmp_path):
     seen = "2026-01-01T00:00:00,ip-a,ip-b,40000,8333.0,XA,AS64500"
     files = {
