@@ -56,8 +56,9 @@ def fit_classifier(
     sample = training_sample(training, training_wallets, seed).toArrow().sort_by("wallet")
     values = np.array([sample[name].to_numpy() for name in FEATURES], float)
     nodes, _ = boost(values, sample["target"].to_numpy(), sample["class_weight"].to_numpy(), trees)
-    table = {"tree_id": range(trees), "model_name": [BOOSTED] * trees, "nodes": nodes}
-    return features.sparkSession.createDataFrame(pa.table(table, tree_table_schema()))
+    table = pa.table({"tree_id": range(trees), "model_name": [BOOSTED] * trees, "nodes": nodes}, tree_table_schema())
+    gains = pa.array([[node.get("gain") for node in tree] for tree in nodes], pa.list_(pa.float64()))
+    return features.sparkSession.createDataFrame(table.append_column("gains", gains))
 
 
 def boost(
@@ -70,7 +71,8 @@ def boost(
 ) -> tuple[list[list[dict]], np.ndarray]:
     """The nodes of each tree, and the fitted log-odds. ``values`` has one row per feature.
 
-    Each leaf takes a Newton step. The log-odds start at 0, as the class weights balance the classes.
+    Each leaf takes a Newton step. The log-odds start at 0, as the class weights balance the classes. A node's
+    score is its squared gradient over its curvature, and a split's ``gain`` is its children's scores less its own.
     """
     thresholds = [_split_candidates(column) for column in values]
     bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(thresholds, values)])
@@ -82,9 +84,9 @@ def boost(
         for rows, depth in queue:
             nodes.append({"cover": len(rows)})
             if depth < max_depth and (split := _best_split(cells[rows], pulls[rows], stiffness[rows])):
-                feature, last_bin = split
+                feature, last_bin, gain = split
                 nodes[-1].update(feature=list(FEATURES)[feature], threshold=thresholds[feature][last_bin])
-                nodes[-1].update(left_child=len(queue), right_child=len(queue) + 1)
+                nodes[-1].update(left_child=len(queue), right_child=len(queue) + 1, gain=gain)
                 goes_left = bins[rows, feature] <= last_bin
                 queue += [(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)]
             else:
@@ -103,8 +105,8 @@ def _split_candidates(column: np.ndarray) -> np.ndarray:
     return midpoints[np.diff(counts.cumsum()[:-1] * _BINS // len(column), prepend=0) > 0]
 
 
-def _best_split(cells: np.ndarray, pulls: np.ndarray, stiffness: np.ndarray) -> tuple[int, int] | None:
-    """The feature, and the last bin to go left, that lower the loss most; None if no split does."""
+def _best_split(cells: np.ndarray, pulls: np.ndarray, stiffness: np.ndarray) -> tuple[int, int, float] | None:
+    """The feature and the last bin to go left that lower the loss most, and that gain; None if no split does."""
     wallets, features = cells.shape
     left_wallets, left_pull, left_stiffness = (
         np.bincount(cells.ravel(), amounts, features * _BINS).reshape(features, _BINS).cumsum(axis=1)
@@ -117,7 +119,7 @@ def _best_split(cells: np.ndarray, pulls: np.ndarray, stiffness: np.ndarray) ->
     pull, stiff = pulls.sum(), stiffness.sum()
     gains = drop(left_pull, left_stiffness) + drop(pull - left_pull, stiff - left_stiffness) - drop(pull, stiff)
     gains[np.minimum(left_wallets, wallets - left_wallets) < _MIN_LEAF_WALLETS] = 0
-    return divmod(int(gains.argmax()), _BINS) if gains.max() > 0 else None
+    return (*divmod(int(gains.argmax()), _BINS), gains.max()) if gains.max() > 0 else None
 
 
 def with_probability(features: DataFrame, classifier: list[Tree]) -> DataFrame:

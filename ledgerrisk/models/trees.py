@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from ledgerrisk.errors import UnusableDataError
 from ledgerrisk.functions.sql import exprs, ratio
-from ledgerrisk.schemas import FEATURES, MODEL_TREES, ddl
+from ledgerrisk.schemas import FEATURES, MODEL_TREES, SPLIT_GAINS, ddl
 
 BOOSTED, ISOLATION = "boosted", "isolation"
 
@@ -105,14 +105,44 @@ def leaf_value_sum(trees: list[Tree]) -> Column:
     return over_features(total, "double")
 
 
+def with_gains(table: DataFrame) -> DataFrame:
+    """A table of trees with the column ``gains``, which is null if whoever fitted them did not record it."""
+    return table if "gains" in table.columns else table.withColumn("gains", F.lit(None).cast(SPLIT_GAINS["gains"]))
+
+
 def split_counts(table: DataFrame, model_name: str = BOOSTED) -> DataFrame:
     """All features ranked by how often the model splits on them, ties in feature order."""
-    nodes = table.where(F.col("model_name") == model_name).selectExpr("explode(nodes.feature) AS feature")
-    counts = ", ".join(f"struct('{name}' AS feature, count_if(feature = '{name}') AS n)" for name in FEATURES)
-    listed = nodes.agg(*exprs(f"array({counts}) AS counts", "count(feature) AS splits"))
-    return listed.selectExpr("splits", "posexplode(counts) AS (place, used)").selectExpr(
-        "used.feature",
-        "used.n AS split_count",
-        f"{ratio('used.n', 'splits')} AS split_share",
-        "row_number() OVER (ORDER BY used.n DESC, place) AS importance_rank",
+    return _feature_totals(table, model_name).selectExpr(
+        "feature",
+        "split_count",
+        f"{ratio('split_count', 'all_splits')} AS split_share",
+        "row_number() OVER (ORDER BY split_count DESC, place) AS importance_rank",
+    )
+
+
+def split_gains(table: DataFrame) -> DataFrame:
+    """All features ranked by how much the classifier's splits on them lowered the loss, ties in feature order.
+
+    Counts favour features with many values, which can be split again and again to little effect. Gains do not.
+    Without recorded gains, ``total_gain`` is null for the features in use.
+    """
+    return _feature_totals(table, BOOSTED).selectExpr(
+        "feature",
+        "split_count",
+        "if(split_count = 0, 0D, gain) AS total_gain",
+        f"{ratio('gain', 'all_gain')} AS gain_share",
+        "row_number() OVER (ORDER BY coalesce(gain, 0D) DESC, place) AS gain_rank",
+    )
+
+
+def _feature_totals(table: DataFrame, model_name: str) -> DataFrame:
+    """One row for each of the twelve features, used or not, from a single aggregation."""
+    trees = with_gains(table).where(F.col("model_name") == model_name)
+    nodes = trees.selectExpr("inline(transform(nodes, (node, n) -> struct(node.feature, get(gains, n) AS gain)))")
+    totals = ", ".join(
+        f"""struct({place} AS place, '{name}' AS feature, count_if(feature = '{name}') AS split_count,
+                   sum(gain) FILTER (WHERE feature = '{name}') AS gain)"""
+        for place, name in enumerate(FEATURES)
     )
+    overall = "count(feature) AS all_splits", "sum(gain) AS all_gain"
+    return nodes.agg(*exprs(f"array({totals}) AS totals", *overall)).selectExpr("* EXCEPT (totals)", "inline(totals)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerrisk.defaults import TOP_K
 from ledgerrisk.models.blend import riskiest
-from ledgerrisk.models.trees import split_counts
+from ledgerrisk.models.trees import split_counts, split_gains
 from ledgerrisk.operators import graph, profiles, reports, shared_ips, traversal
 from ledgerrisk.plans.score import explain_requested
 from ledgerrisk.sources.outputs import OutputFolder
@@ -88,6 +88,10 @@ class Investigation:
         """The features ranked by how often the classifier splits on them."""
         return split_counts(self._output.read("classifier"))
 
+    def feature_gains(self) -> DataFrame:
+        """The features ranked by how much the classifier learned from them."""
+        return split_gains(self._output.read("classifier"))
+
     @cached_property
     def _adjacency(self) -> traversal.Adjacency:
         return traversal.Adjacency.of(self._output.read("edges"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerrisk.models import attribution, evaluation
 from ledgerrisk.models.boosting import with_probability
 from ledgerrisk.models.isolation import anomaly_scores
-from ledgerrisk.models.trees import BOOSTED, split_counts
+from ledgerrisk.models.trees import BOOSTED, split_counts, with_gains
 from ledgerrisk.operators.labels import labeled_wallets
 from ledgerrisk.plans import score
 from ledgerrisk.plans.analysis import Analysis
@@ -88,6 +88,6 @@ def _scored_folder(analysis: Analysis, output: str | None) -> OutputFolder:
         analysis.spark,
         lambda: score.store_risk(scores, folder),
         lambda: folder.write("features", analysis.features),
-        lambda: folder.write("classifier", analysis.model_trees.where(f"model_name = '{BOOSTED}'")),
+        lambda: folder.write("classifier", with_gains(analysis.model_trees).where(f"model_name = '{BOOSTED}'")),
     )
     return folder

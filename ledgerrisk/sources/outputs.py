@@ -18,12 +18,13 @@ STORED_TABLES = {
     "features": schemas.FEATURE_TABLE,
     "vertices": schemas.VERTICES,
     "edges": schemas.EDGES,
-    "classifier": schemas.MODEL_TREES,
+    "classifier": schemas.MODEL_TREES | schemas.SPLIT_GAINS,
     "forest": schemas.MODEL_TREES,
     "split": schemas.SPLIT,
     "graph_network": schemas.GRAPH_NETWORK,
     "graph_scores": schemas.GRAPH_SCORES,
     "risk": schemas.RISK,
+    "backtest": schemas.BACKTEST,
     "metrics": schemas.METRICS,
     "explanations": schemas.EXPLANATIONS,
 }

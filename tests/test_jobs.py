@@ -63,7 +63,8 @@ def test_metrics_are_one_json_object(output):
     metrics = json.loads(file.read_text())
     assert metrics["n_test"] == math.ceil(output.read("risk").where("wallet_label IN (1, 2)").count() * 3 / 10)
     assert metrics["true_positives"] + metrics["false_negatives"] == metrics["n_test_illicit"]
-    assert metrics["feature_importances"].keys() == FEATURES.keys()
+    assert metrics["feature_importances"].keys() == metrics["feature_gains"].keys() == FEATURES.keys()
+    assert all((metrics["feature_gains"][name] > 0) == (n > 0) for name, n in metrics["feature_importances"].items())
     assert sum(metrics["ensemble_weights"].values()) == pytest.approx(1)
 
 

@@ -152,6 +152,36 @@ def test_the_first_tree_takes_a_shrunken_newton_step():
     [[root, left, right]], _ = boosting.boost(values, values[1] / 3, np.ones(40), trees=1)
     assert (root["feature"], root["threshold"], root["cover"]) == ("fan_out", 1.5, 40)
     assert (left["leaf_value"], right["leaf_value"]) == pytest.approx((-0.05 * 10 / 6, 0.05 * 10 / 6))
+    assert root["gain"] == pytest.approx(10**2 / 6 + 10**2 / 6 - 0) and "gain" not in left
+
+
+def test_recorded_gains_are_those_of_replaying_the_trees_on_the_training_wallets(features):
+    split = stratified_split(features)
+    table = stage(boosting.fit_classifier(features, split, trees=8))
+    seen = features.join(split.where("split = 'train'"), "wallet").toPandas().assign(log_odds=0.0)
+    gains = dict.fromkeys(FEATURES, 0.0)
+    for tree in table.orderBy("tree_id").collect():
+        p = 1 / (1 + np.exp(-seen.log_odds))
+        reaching = {0: seen.assign(g=seen.class_weight * (p - seen.target), h=seen.class_weight * p * (1 - p))}
+        for place, node in enumerate(tree.nodes):
+            rows = reaching[place]
+            if node.feature is None:
+                seen.loc[rows.index, "log_odds"] += node.leaf_value
+                continue
+            left, right = rows[rows[node.feature] <= node.threshold], rows[rows[node.feature] > node.threshold]
+            reaching |= {node.left_child: left, node.right_child: right}
+            scores = [part.g.sum() ** 2 / (part.h.sum() + 1) for part in (left, right, rows)]
+            gains[node.feature] += scores[0] + scores[1] - scores[2]
+    ranked = trees.split_gains(table).orderBy("gain_rank").collect()
+    assert {row.feature: row.total_gain for row in ranked} == pytest.approx(gains)
+    assert [row.feature for row in ranked] == sorted(FEATURES, key=lambda name: -gains[name])
+    assert [row.gain_share for row in ranked] == pytest.approx([row.total_gain / sum(gains.values()) for row in ranked])
+
+
+def test_a_model_from_elsewhere_has_counts_but_no_gains(features):
+    table = boosting.fit_classifier(features, stratified_split(features), trees=1).drop("gains")
+    kinds = {(row.split_count > 0, row.total_gain, row.gain_share) for row in trees.split_gains(table).collect()}
+    assert kinds == {(True, None, 0), (False, 0, 0)}
 
 
 @pytest.mark.parametrize("limit", [100, 400, 10_000])
