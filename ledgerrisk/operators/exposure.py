@@ -62,18 +62,17 @@ def _indirect_gains(payments: DataFrame) -> list[DataFrame]:
     bucketed = partial(stage_bucketed, size_bytes=estimated_bytes(flows))
     carriers = bucketed(_carriers(_in_slots(flows, count)), _TASK)
     senders = bucketed(carriers.selectExpr("src_wallet AS wallet", *_TASK).distinct(), ["wallet"])
-    passes, handed_on = [], senders.selectExpr("*", "0D AS indirect_btc").limit(0)
+    passes, active, handed_on = [], carriers, senders.selectExpr("*", "0D AS indirect_btc").limit(0)
     while True:
-        tasks = carriers.groupBy(*_TASK).cogroup(handed_on.groupBy(*_TASK))
-        gains, measured = stage_measured(
-            tasks.applyInArrow(_follow, "wallet string, period bigint, indirect_btc double"), first="min(period)"
-        )
-        passes.append(gains)
-        if measured["first"] is None:
+        tasks = active.groupBy(*_TASK).cogroup(handed_on.groupBy(*_TASK))
+        passes.append(stage(tasks.applyInArrow(_follow, "wallet string, period bigint, indirect_btc double")))
+        handed_on, span = stage_measured(_handed_on(passes[-1], senders), first="min(slot)", last="max(slot)")
+        if span["first"] is None:
             return passes
-        # Direct taint is passed on once, in the first pass.
-        carriers = carriers.where(f"period > {measured['first']}").withColumn("direct_before", *exprs("0D"))
-        handed_on = _handed_on(gains, senders)
+        # Direct taint is passed on once, in the first pass. After that only slots that were handed some have work.
+        within = carriers.where(f"slot BETWEEN {span['first']} AND {span['last']}")
+        active = within.join(handed_on.select(*_TASK).distinct(), _TASK, "left_semi")
+        active = active.withColumn("direct_before", *exprs("0D"))
 
 
 def _in_slots(flows: DataFrame, count: int) -> DataFrame:
