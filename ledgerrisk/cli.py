@@ -5,16 +5,20 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerrisk import defaults
 from ledgerrisk.errors import LedgerRiskError
 from ledgerrisk.functions.numbers import highest_first
+from ledgerrisk.models.trees import BOOSTED, ISOLATION, load_trees
 from ledgerrisk.plans import prepare, score
+from ledgerrisk.plans.backtest import backtest, hit_rates
 from ledgerrisk.plans.full_run import run_all
 from ledgerrisk.plans.graph_training import train_graph_network
 from ledgerrisk.plans.investigate import Investigation, lookups_for
+from ledgerrisk.plans.load import LARGE_EXPORTS, load_exports
 from ledgerrisk.plans.subsample import subsample
 from ledgerrisk.queries import estimates, features, graph, ingest, reports, sampling, scoring, training, updates
 from ledgerrisk.schemas import RAW_TABLES
@@ -80,6 +84,21 @@ def _graphscore(spark: SparkSession, options: Options) -> list[DataFrame]:
     return [scores.orderBy(*highest_first("graph_prob"))]
 
 
+def _backtest(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Rank the wallets of a scored folder as of past dates, and show how many went on to send illicit payments."""
+    output, tuning = OutputFolder(spark, options.output), _tuning(options)
+    output.require("payments", "classifier", "forest")
+    models = load_trees(output.read("classifier"), BOOSTED), load_trees(output.read("forest"), ISOLATION)
+    replayed = backtest(output.read("payments"), *models, options.cutoffs, tuning.weights, tuning.k)
+    return [hit_rates(output.write("backtest", replayed), tuning.k).orderBy("cutoff")]
+
+
+def _load(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Turn large CSV exports, one file each, into typed Parquet tables that keep the order of their records."""
+    loaded = load_exports(RawFolder(spark, options.raw, dict(options.table)), options.output, options.names)
+    return [table.selectExpr(f"'{name}' AS dataset", "count(*) AS records") for name, table in loaded.items()]
+
+
 def _tuning(options: Options) -> score.Tuning:
     given = {field.name: getattr(options, field.name) for field in fields(score.Tuning) if field.name in options}
     return score.Tuning(**given | {"weights": defaults.BlendWeights(*given.get("weights", ()))})
@@ -100,7 +119,8 @@ def _subsample(spark: SparkSession, options: Options) -> list[DataFrame]:
 def _overview(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Show the headline figures, the riskiest wallets and the model's quality."""
     run = Investigation(OutputFolder(spark, options.output))
-    return [run.overview(), run.label_mix(), run.histogram(), run.riskiest(), run.metrics(), run.feature_importance()]
+    importances = run.feature_importance(), run.feature_gains()
+    return [run.overview(), run.label_mix(), run.histogram(), run.riskiest(), run.metrics(), *importances]
 
 
 def _search(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -161,9 +181,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
-    running = command(_run, "raw", "output")
+    running, loading = command(_run, "raw", "output"), command(_load, "raw", "output")
+    loading.add_argument("--names", nargs="+", choices=RAW_TABLES, default=list(LARGE_EXPORTS), metavar="NAME")
     preparing, cutting = command(_prepare, "raw", "output"), command(_subsample, "raw", "output")
-    for reads_raw in (running, preparing, cutting):
+    for reads_raw in (running, loading, preparing, cutting):
         reads_raw.add_argument(
             "--table",
             type=_table_location,
@@ -179,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     fitting, ranking = command(_score, "output"), command(_rescore, "output")
     for stores in (preparing, fitting, ranking):
         stores.add_argument("--csv", action="store_true", help="also write the main tables to OUTPUT/csv")
-    for ranks in (running, fitting, ranking):
+    replaying = command(_backtest, "output")
+    replaying.add_argument("cutoffs", nargs="+", type=datetime.fromisoformat, help="ISO dates, read as UTC")
+    for ranks in (running, fitting, ranking, replaying):
         signals = defaults.BlendWeights._fields
         ranks.add_argument("--weights", type=float, nargs=4, default=defaults.BLEND_WEIGHTS, metavar=signals)
         ranks.add_argument("--top", dest="k", type=int, default=defaults.TOP_K, help="how many wallets to explain")

@@ -1,6 +1,7 @@
 """Reports and lookups over the wallets as scored with the saved models."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from ledgerrisk.operators import profiles, reports
 from ledgerrisk.operators.labels import labeled_wallets
 from ledgerrisk.operators.traversal import ego_vertices
 from ledgerrisk.plans.analysis import Analysis
+from ledgerrisk.plans.backtest import backtest
 from ledgerrisk.plans.score import store_risk
 from ledgerrisk.schemas import SCORES
 from ledgerrisk.session import concurrently
@@ -20,6 +22,7 @@ from ledgerrisk.sources.scratch import stage
 
 # A fragment, an anchored expression, and the empty pattern that lists every wallet.
 EXAMPLE_SEARCHES = ("aB", "^ADDR_[x-z].*7", "")
+QUARTER_STARTS = tuple(datetime(2026, month, 1, tzinfo=UTC) for month in (4, 7, 10))
 
 
 def top_risk_wallets(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -74,3 +77,8 @@ def ego_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: stage(ego_vertices(lookups, analysis.adjacency)), lambda: analysis.scores
     )
     return reports.neighborhood_risk(nearby, scores)
+
+
+def risk_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = QUARTER_STARTS) -> DataFrame:
+    """The ranking as it would have stood at each cutoff, beside the payments that each wallet went on to send."""
+    return backtest(*Analysis(spark, data_dir).gather("payments", "classifier", "forest"), cutoffs)

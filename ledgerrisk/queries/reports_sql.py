@@ -1,7 +1,7 @@
 """The reports over scored wallets as DuckDB SQL."""
 
 from ledgerrisk.queries.graph_sql import EGO_VERTICES
-from ledgerrisk.queries.ingest_sql import LABEL_NAME
+from ledgerrisk.queries.ingest_sql import LABEL_NAME, PAYMENTS
 from ledgerrisk.queries.scoring_sql import RANKED_WALLETS
 from ledgerrisk.queries.statements import Statement
 from ledgerrisk.schemas import FEATURES, SCORES
@@ -123,3 +123,17 @@ NEIGHBORHOOD_RISK = Statement(
     EGO_VERTICES,
     RANKED_WALLETS,
 )
+
+_NOBODY_LISTED = "SELECT 0 AS ord, '' AS address, 0 AS wallet_class WHERE false"
+_PAST_RANKINGS = " UNION ALL ".join(
+    f"SELECT {cutoff} AS cutoff, * FROM "
+    + RANKED_WALLETS.narrowed("payments", f'"timestamp" < {cutoff}', wallets=_NOBODY_LISTED)
+    for cutoff in ("TIMESTAMP '2026-04-01'", "TIMESTAMP '2026-07-01'", "TIMESTAMP '2026-10-01'")
+)
+
+BACKTEST = f"""
+    SELECT cutoff, wallet, risk_rank, wallet_label, iso_score, gbt_prob, cluster_risk, network_redflags, final_score,
+           count(txid) AS later_sends, count(*) FILTER (tx_class = 1) AS later_illicit_sends
+    FROM ({_PAST_RANKINGS}) LEFT JOIN ({PAYMENTS}) ON src_wallet = wallet AND "timestamp" >= cutoff
+    GROUP BY ALL
+"""

@@ -8,10 +8,19 @@ class Statement(str):
 
     def __new__(cls, name: str, select: str, *uses: "Statement") -> "Statement":
         steps = {step: body for used in uses for step, body in used.steps.items()} | {name: select}
-        tables = ",\n".join(f"{step} AS MATERIALIZED ({body})" for step, body in steps.items())
-        statement = super().__new__(cls, f"WITH RECURSIVE {tables}\nSELECT * FROM {name}")
+        statement = super().__new__(cls, _text(steps))
         statement.steps = steps
         return statement
 
+    def narrowed(self, step: str, condition: str, **tables: str) -> str:
+        """This statement as a subquery that sees only some rows of one step, and other ``tables`` than the stored."""
+        steps = tables | self.steps | {step: f"SELECT * FROM ({self.steps[step]}) WHERE {condition}"}
+        return f"({_text(steps)})"
+
     def __reduce__(self):
         return str, (str(self),)
+
+
+def _text(steps: dict[str, str]) -> str:
+    tables = ",\n".join(f"{step} AS MATERIALIZED ({body})" for step, body in steps.items())
+    return f"WITH RECURSIVE {tables}\nSELECT * FROM {next(reversed(steps))}"
