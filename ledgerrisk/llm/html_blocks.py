@@ -1,29 +1,48 @@
 """Flatten a web page into text blocks, each with the shallow features that a classifier judges it by.
 
 The core features are the word count and link density of a block and of its two neighbours (Kohlschütter,
-Fankhauser and Nejdl, WSDM 2010). They cannot tell a one-word paragraph from an advert, nor a reader's comment
-from a paragraph, so a few flags say what the markup around the block suggests.
+Fankhauser and Nejdl, WSDM 2010). They cannot tell a one-word paragraph from an advert, so plain facts about the
+tags around the block come with them. Nothing here judges a block: all visible text is returned.
 """
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate, compress
+from typing import NamedTuple
 
+
+class _Setting(NamedTuple):
+    """Where an element lies. A *box* is an element that is not made for running text, such as a ``div``.
+
+    The way from the nearest headline to the element leads ``boxes_up`` and then ``boxes_down``; the former is -1 on a
+    page without one. ``names`` are the classes and ids on the way down, and ``captions`` the short headings that those
+    boxes begin with. Boxes that hold a headline say nothing, since sites wrap whole pages in anything.
+    """
+
+    boxes_up: int = -1
+    boxes_down: int = 0
+    in_article: bool = False
+    in_side_element: bool = False
+    names: tuple[str, ...] = ()
+    captions: tuple[str, ...] = ()
+
+
+NEIGHBOR_FEATURES = ("previous_words", "previous_link_density", "next_words", "next_link_density")
 FEATURES = (
     "words",
     "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_headline",
+    *NEIGHBOR_FEATURES,
+    "is_heading",
     "is_prose",
     "before_headline",
-    "story_fit",
+    "is_set_aside",
+    "is_alone_in_box",
+    "boxes_up",
+    "boxes_down",
+    "in_article",
 )
+CLUES = ("names", "captions")
 
 # Kinds of HTML elements. Any other element is a container, which starts and ends a block.
 _INLINE = frozenset(
@@ -37,30 +56,14 @@ _UNSHOWN = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 _CELLS = frozenset({"td", "th"})
-_FURNITURE = frozenset("aside dialog footer menu nav".split())
+_NO_BOX = _PROSE | frozenset("table tbody tfoot thead tr".split())
+_SIDE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
 # The open elements that a start tag ends without an end tag.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
-# Words in a class, id or role that mark page furniture, a page's header, an article, and the main column.
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
-    "gdpr legal login menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser "
-    "toolbar widget".split()
-)
-_HEADER_NAMES = frozenset("head header masthead topbar".split())
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_COLUMN_NAMES = frozenset("content main".split())
-# The heading that a box of furniture may begin with.
-_FURNITURE_CAPTION = re.compile(r"(\d+ |reader )?(comments|replies)[\d ():]*|related (articles|posts)", re.IGNORECASE)
-# Classes that describe a state or a topic, such as has-sidebar, say nothing about the element itself.
-_ASIDE_CLASS = re.compile(r"\b(?:category|has|is|no|tag|with)-\S*")
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A headline further than this many blocks before the story is taken for the name of the site.
-_HEADLINE_REACH = 3
-# Each hint in the markup that a container holds the story makes its words count this many times over.
-_HINT_FACTOR = 6
+_CAPTION_WORDS = 3
+_NEAREST_CLUES = 16
+_LETTERS = re.compile(r"[^\W\d]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,24 +73,14 @@ class _Element:
 
     tag: str
     parent: "_Element | None"
-    classes: str | None = None
-    names: frozenset[str] = frozenset()
+    names: tuple[str, ...] = ()
     is_hidden: bool = False
     first: int = 0
     last: int = 0
-    is_furniture: bool = False
-    article: "_Element | None" = None
-    container: "_Element | None" = None
-
-    @property
-    def kind(self) -> tuple:
-        """What the siblings that play the same part have in common."""
-        return self.parent, self.tag, self.classes
-
-    @property
-    def is_in_article(self) -> bool:
-        """Whether ``article`` is marked as one, and not only as the page's main column."""
-        return self.article is not None and not _ARTICLE_NAMES.isdisjoint([self.article.tag, *self.article.names])
+    caption: tuple[str, ...] = ()
+    boxes_above_headline: int | None = None
+    setting: _Setting = _Setting()
+    box: "_Element | None" = None
 
 
 @dataclass
@@ -97,10 +90,6 @@ class _Block:
     link_density: float
     element: _Element
 
-    @property
-    def plain_words(self) -> float:
-        return self.words * (1 - self.link_density)
-
 
 class _Flattener(HTMLParser):
     """Collects blocks and elements in page order, in time linear in the page however it is nested."""
@@ -122,10 +111,8 @@ class _Flattener(HTMLParser):
                 self._leave()
         if tag in _VOID or tag in ("html", "head", "body") or (tag in _INLINE and not hidden):
             return
-        named = _ASIDE_CLASS.sub("", " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop")))
-        names = frozenset(map(str.lower, _NAME.findall(named)))
-        hidden = hidden or self.current.is_hidden
-        self.current = _Element(tag, self.current, values.get("class"), names, hidden, len(self.blocks))
+        names = tuple(" ".join(values.get(name) or "" for name in ("class", "id", "role")).lower().split())
+        self.current = _Element(tag, self.current, names, hidden or self.current.is_hidden, len(self.blocks))
         self.elements.append(self.current)
         self._open[tag] += 1
 
@@ -170,41 +157,39 @@ class _Flattener(HTMLParser):
         if words := "".join(self._texts).split():
             text = " ".join(words)
             linked = len("".join("".join(self._linked).split()))
+            is_caption = self.current.tag in _HEADINGS and len(words) <= _CAPTION_WORDS
+            if is_caption and self.current.parent.first == len(self.blocks):
+                self.current.parent.caption = (" ".join(_LETTERS.findall(text.lower())),)
             self.blocks.append(_Block(text, len(words), linked / (len(text) - len(words) + 1), self.current))
         self._texts, self._linked = [], []
 
 
 def page_blocks(html: str) -> list[tuple]:
-    """The text and the ``FEATURES`` of each visible block, in page order.
+    """The text, the ``FEATURES`` and the ``CLUES`` of each visible block, in page order.
 
-    ``story_fit`` is 0 in furniture and outside the part of the page where the story seems to be. Inside, it is 1
-    if that part is the whole page, 2 if it is some container, and 3 if the markup calls it an article.
-    ``is_prose`` marks elements made for text, and those of the same kind as the story's longest block.
+    A block ``is_set_aside`` in a side element such as ``nav``, and outside the ``article`` elements if there are any.
     """
     page = _Flattener()
     page.feed(html)
     page.close()
-    blocks, root, headlines = page.blocks, page.elements[0], _headlines(page.blocks, " ".join(page.title_words))
-    _read_markup(page.elements, blocks, headlines)
-    story, headline = _find_story(root, blocks, headlines)
-    fit = 1 if story is root else 3 if story.article else 2
-    fits = [fit * (story.first <= n < story.last and not block.element.is_furniture) for n, block in enumerate(blocks)]
-    longest = max(compress(blocks, fits), key=lambda block: block.plain_words, default=None)
-    usual_kind = longest and longest.element.kind
+    blocks, headlines = page.blocks, _headlines(page.blocks, " ".join(page.title_words))
+    _place(page.elements, [blocks[place].element for place in headlines])
+    has_article = any(own.in_article and not own.in_side_element for own in (b.element.setting for b in blocks))
     shallow = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
-    return [
-        (
-            block.text,
-            *shallow[place + 1],
-            *shallow[place],
-            *shallow[place + 2],
-            int(place == headline),
-            int(block.element.tag in _PROSE or block.element.tag in _CELLS or block.element.kind == usual_kind),
-            int(place < headline),
-            fits[place],
+
+    def described(place: int, element: _Element) -> tuple:
+        *surroundings, in_side_element, names, captions = element.setting
+        facts = (
+            element.tag in _HEADINGS,
+            element.tag in _PROSE,
+            bool(headlines) and place < headlines[0],
+            in_side_element or (has_article and not element.setting.in_article),
+            element.box.last - element.box.first == 1,
+            *surroundings,
         )
-        for place, block in enumerate(blocks)
-    ]
+        return *shallow[place + 1], *shallow[place], *shallow[place + 2], *map(float, facts), names, captions
+
+    return [(block.text, *described(place, block.element)) for place, block in enumerate(blocks)]
 
 
 def _headlines(blocks: list[_Block], title: str) -> list[int]:
@@ -216,63 +201,25 @@ def _headlines(blocks: list[_Block], title: str) -> list[int]:
     return [place for place, block in headings.items() if block.element.tag == "h1"]
 
 
-def _read_markup(elements: list[_Element], blocks: list[_Block], headlines: list[int]) -> None:
-    """Hand down from each element whether it is furniture, and its nearest article and container.
-
-    Sites wrap whole pages in forms and in oddly named boxes. So neither counts as furniture if it holds the
-    ``main`` element, or a headline and most of the page's words.
-    """
-    words = [*accumulate((block.plain_words for block in blocks), initial=0)]
-    main = next((element for element in elements if element.tag == "main" and element.last > element.first), None)
-    elements[0].container = elements[0]
-    for element in elements[1:]:
-        tag, parent, names, first, last = element.tag, element.parent, element.names, element.first, element.last
-        is_article = not _ARTICLE_NAMES.isdisjoint([tag, *names]) or not _COLUMN_NAMES.isdisjoint([tag, *names])
-        is_header = not _HEADER_NAMES.isdisjoint([tag, *names])
-        holds_main = main is not None and first <= main.first and main.last <= last
-        holds_headline = bisect_left(headlines, first) < bisect_left(headlines, last)
-        wraps = holds_main or (holds_headline and words[last] - words[first] > words[-1] / 2)
-        caption = blocks[first].text if first < last and blocks[first].element.tag in _HEADINGS else ""
-        suspect = (
-            tag == "form"
-            or not names.isdisjoint(_FURNITURE_NAMES)
-            or (is_header and not is_article and not parent.article)
-            or (not holds_headline and _FURNITURE_CAPTION.fullmatch(caption) is not None)
-        )
-        element.is_furniture = parent.is_furniture or tag in _FURNITURE or (suspect and not wraps)
-        element.article = element if is_article and not is_header and tag not in _PROSE else parent.article
-        element.container = parent.container if tag in _PROSE else element
-
-
-def _find_story(root: _Element, blocks: list[_Block], headlines: list[int]) -> tuple[_Element, int]:
-    """The element that seems to hold the story, and the place of its headline, or -1.
-
-    It is the container with the most unlinked words, preferring one in an article and one near a headline,
-    widened to its article and to the headline before it.
-    """
-    weights = Counter()
-    for block in blocks:
-        if not block.element.is_furniture:
-            weights[block.element.container] += block.plain_words
-    headlines = [place for place in headlines if not blocks[place].element.is_furniture]
-    titled = {blocks[place].element.container for place in headlines} - {root}
-
-    def worth(container: _Element) -> float:
-        is_titled = not titled.isdisjoint([container, container.parent, container.article])
-        return weights[container] * _HINT_FACTOR ** (is_titled + bool(container.article) + container.is_in_article)
-
-    story = max(weights, key=worth, default=root)
-    # A main column also holds what follows the story, so a container with a headline of its own is the better guess.
-    if story.is_in_article or story not in titled:
-        story = story.article or story
-    near = [place for place in headlines if story.first - _HEADLINE_REACH <= place < story.last]
-    headline = next((place for place in near if place >= story.first), max(near, default=-1))
-    wider = story
-    while wider.first > headline >= 0:
-        wider = wider.parent
-    if wider is root or headline < 0:
-        # Without a headline to go by, a container that is one of a row of its kind is a section of the story.
-        has_kin = any(other is not story and other.kind == story.kind for other in weights)
-        is_section = story.tag == "section" or story.classes or story.last - story.first == 1
-        wider = story.parent if has_kin and is_section else story
-    return wider, headline
+def _place(elements: list[_Element], headlines: list[_Element]) -> None:
+    """Give every element its setting and its nearest box. Parents come before their children."""
+    for element in headlines:
+        boxes = 0
+        while element is not None and element.boxes_above_headline is None:
+            element.boxes_above_headline = boxes
+            element, boxes = element.parent, boxes + (element.tag not in _NO_BOX)
+    for element in elements:
+        tag, outer = element.tag, element.parent.setting if element.parent else _Setting()
+        element.box = element.parent.box if tag in _NO_BOX else element
+        in_article = outer.in_article or tag == "article"
+        if element.boxes_above_headline is not None:
+            element.setting = _Setting(element.boxes_above_headline, 0, in_article)
+        elif tag in _NO_BOX:
+            element.setting = outer
+        else:
+            clues = (own[-_NEAREST_CLUES:] for own in (outer.names + element.names, outer.captions + element.caption))
+            is_whole_page = element.last - element.first == elements[0].last
+            is_side = (tag == "header" and not in_article) or (tag == "form" and not is_whole_page)
+            element.setting = _Setting(outer.boxes_up, outer.boxes_down + 1, in_article, is_side, *clues)
+        if outer.in_side_element or tag in _SIDE_ELEMENTS:
+            element.setting = element.setting._replace(in_side_element=True)

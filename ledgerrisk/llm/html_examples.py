@@ -1,80 +1,111 @@
 """A small table of made-up pages with their main text, for training when there are no labelled real ones.
 
-Each page puts an article of random shape among the usual furniture. It is marked up in one of four styles,
-from semantic elements down to no structure at all, so that a classifier learns both to trust the markup and
-to fall back on words and links.
+Each page puts an article of random shape among the usual furniture. It is marked up in one of five styles, from
+semantic elements down to no structure at all, and parts of the article often bear the names of furniture. So a
+classifier learns how far markup can be trusted, and to fall back on words and links.
 """
 
-from itertools import count
 from random import Random
+from string import ascii_lowercase
 
 from ledgerrisk.defaults import SEED
 
-PAGES = 400
+PAGES = 1000
 
-_STYLES = ("semantic", "named", "anonymous", "flat")
-# Each part of a page, and the element that semantic markup has for it.
+# The styles of markup, each with how common it is.
+_STYLES = {"semantic": 4, "named": 3, "anonymous": 2, "table": 1, "flat": 1}
+# Each part of a page: the element that semantic markup has for it, and class names that sites commonly give it.
 _PARTS = {
-    "article": "article",
-    "header": "header",
-    "menu": "nav",
-    "sidebar": "aside",
-    "footer": "footer",
-    "newsletter": "form",
-    "notice": None,
-    "advert": None,
-    "share": None,
-    "comments": None,
+    "article": ("article", "article post story"),
+    "header": ("header", "header masthead site-header"),
+    "menu": ("nav", "menu nav breadcrumbs"),
+    "sidebar": ("aside", "sidebar widget related"),
+    "footer": ("footer", "footer site-footer copyright"),
+    "newsletter": ("form", "newsletter subscribe"),
+    "notice": (None, "notice cookie cookie-banner consent"),
+    "advert": (None, "ad ads advert ad-slot sponsored"),
+    "share": (None, "share social"),
+    "comments": (None, "comment comments replies"),
 }
 
 
 def example_pages(pages: int = PAGES, seed: int = SEED) -> list[tuple[str, str]]:
     """Pairs of HTML and main text."""
     random = Random(seed)
-    return [_Page(random, _STYLES[number % len(_STYLES)]).build() for number in range(pages)]
+    return [_Page(random, style).build() for style in random.choices(list(_STYLES), _STYLES.values(), k=pages)]
 
 
 class _Page:
     def __init__(self, random: Random, style: str):
-        self.random, self.style, self.main_text, self._numbers = random, style, [], count()
+        self.random, self.style, self.main_text = random, style, []
         self.is_marked = style in ("semantic", "named")
+        self.paragraph_tag = "div" if style != "flat" and self.chance(0.15) else "p"
 
     def build(self) -> tuple[str, str]:
-        before = self.some(self.notice, self.header, self.menu, self.advert)
+        if self.chance(0.06):
+            return self.paragraph(1, 25), self.main_text[0]
+        before = self.some(self.notice, self.header, self.menu, self.advert, self.stray)
         article = self.article()
-        after = self.some(self.share, self.sidebar, self.comments, self.advert, self.newsletter, self.menu, self.footer)
-        return f"<html><body>{before}{article}{after}</body></html>", "\n".join(self.main_text)
+        after = self.some(self.stray, self.share, self.sidebar, self.comments, self.advert)
+        after += self.some(self.newsletter, self.menu, self.footer)
+        if "<h1>" in article and self.chance(0.2):
+            before += f"<div><p>{self.text(2, 90)}</p></div>"
+        body = f"<table><tr>{before}{article}{after}</table>" if self.style == "table" else before + article + after
+        return f"<form>{body}</form>" if self.chance(0.05) else body, "\n".join(self.main_text)
 
     def article(self) -> str:
-        title = self.main(1, 14)
-        parts = [f"<h1><a href=/>{title}</a></h1>" if self.chance(0.1) else f"<h1>{title}</h1>"]
-        if self.style != "semantic":
-            parts.append(f"<p>{self.main(60, 150)}</p>")
-        for _ in range(self.random.randint(1, 10)):
+        headline = self.headline() if self.chance(0.85) else ""
+        body = self.passages() + (self.comments(must_tell=True) if self.chance(0.25) else "")
+        if self.style != "flat" and self.chance(0.25):
+            body = f"<div>{body}</div>"
+        if self.style == "semantic" and self.chance(0.25):
+            headline = f"<header>{headline}</header>"
+        if self.style == "named" and self.chance(0.3):
+            return f"<div {self.misleading_name()}>{headline}{body}</div>"
+        if self.style in ("named", "anonymous") and self.chance(0.35):
+            return self.wrap("article", headline + body) + self.wrap("article", self.passages())
+        return self.wrap("article", headline + body)
+
+    def headline(self) -> str:
+        title, tag = self.main(1, 14), "h2" if self.chance(0.1) else "h1"
+        return f"<{tag}><a href=/>{title}</a></{tag}>" if self.chance(0.05) else f"<{tag}>{title}</{tag}>"
+
+    def passages(self) -> str:
+        parts = [] if self.style == "semantic" else [self.paragraph(25, 150)]
+        for _ in range(self.random.randint(not parts, 6)):
             parts.append(self.passage())
-            if self.chance(0.1):
+            if self.chance(0.08):
+                parts.append(self.links())
+            if self.chance(0.15):
                 parts.append(self.advert() if self.is_marked else self.share())
-            if self.chance(0.06):
-                parts.append(self.links() if self.chance(0.5) else f"<div class=x>{self.text(1, 18)}</div>")
-        if self.style in ("named", "anonymous") and self.chance(0.2):
-            return parts[0] + self.wrap("article", "".join(parts[1:]))
-        return self.wrap("article", "".join(parts))
+            if self.style == "semantic" and self.chance(0.5):
+                parts.append(self.random.choice([self.footer, self.sidebar, self.newsletter])())
+        return "".join(parts)
 
     def passage(self) -> str:
-        match self.random.choice(["long", "long", "long", "short", "linked", "section", "list", "bare"]):
-            case "short" if self.style != "flat":
-                return f"<p>{self.main(1, 12)}</p>"
+        match self.random.choice(["long", "long", "short", "short", "linked", "heading", "section", "list", "figures"]):
+            case "short":
+                return self.paragraph(1, 12) + (self.paragraph(25, 90) if self.style == "flat" else "")
             case "linked":
-                plain, linked = self.text(8, 50), self.text(1, 10)
+                plain, linked = self.text(20, 50), self.text(1, 8)
                 self.main_text.append(f"{plain} {linked}")
                 return f"<p>{plain} <a href=/>{linked}</a></p>"
-            case "section":
-                return f"<h2>{self.main(1, 8)}</h2><p>{self.main(25, 120)}</p>"
+            case "heading":
+                return self.heading() + self.paragraph(25, 120)
+            case "section" if self.is_marked:
+                return f"<section {self.misleading_name()}>{self.heading()}{self.paragraph(20, 120)}</section>"
             case "list" if self.style != "flat":
                 return "<ul>" + "".join(f"<li>{self.main(1, 20)}</li>" for _ in range(3)) + "</ul>"
-            case "bare":
-                return f"<div>{self.main(25, 80)}</div>"
-        return f"<p>{self.main(20, 250)}</p>"
+            case "figures" if self.is_marked:
+                return "<table><tr>" + "".join(f"<td>{self.main(1, 4)}" for _ in range(3)) + "</table>"
+        return self.paragraph(13, 250)
+
+    def heading(self) -> str:
+        tag = self.random.choice(["h2", "h3"])
+        return f"<{tag}>{self.main(1, 8)}</{tag}>"
+
+    def paragraph(self, fewest: int, most: int) -> str:
+        return f"<{self.paragraph_tag}>{self.main(fewest, most)}</{self.paragraph_tag}>"
 
     def header(self) -> str:
         return self.wrap("header", f"<div><a href=/>{self.text(1, 3)}</a></div>{self.remark()}")
@@ -86,13 +117,23 @@ class _Page:
         return self.wrap("share", f"<p>{self.text(1, 2)} <a href=/>{self.text(5, 10)}</a></p>")
 
     def sidebar(self) -> str:
-        return self.wrap("sidebar", f"<h3>{self.text(1, 3)}</h3>{self.links()}{self.remark()}")
-
-    def comments(self) -> str:
-        if self.style == "flat":
-            return ""
-        posts = (f"<div><a href=/>{self.text(1, 2)}</a><p>{self.text(2, 55)}</p></div>" for _ in range(3))
-        return self.wrap("comments", "".join(posts))
+        teasers = f"<h3>{self.text(1, 3)}</h3>{self.links()}" if self.chance(0.7) else ""
+        return self.wrap("sidebar", teasers + self.remark())
+
+    def comments(self, must_tell: bool = False) -> str:
+        caption = self.random.choice(["", "<h3>3 Comments</h3>", "<h2>Comments</h2>", "<h3>Replies</h3>"])
+        caption = "" if self.style == "flat" else caption
+        is_signed = self.chance(0.3) or not (caption or (self.is_marked and not must_tell))
+        texts = (self.text(2, self.random.choice([60, 60, 350])) for _ in range(self.random.randint(1, 3)))
+        posts = [is_signed * f"<a href=/>{self.text(1, 2)}</a>" + f"<p>{text}</p>" for text in texts]
+        if self.style != "flat" and self.chance(0.6):
+            tag = "article" if self.style == "semantic" else "div"
+            posts = [f"<{tag}>{post}</{tag}>" for post in posts]
+        return self.wrap("comments", caption + "".join(posts))
+
+    def stray(self) -> str:
+        """Text that nothing marks as furniture, except that the page has an element for its article."""
+        return self.remark() if self.style == "semantic" else ""
 
     def notice(self) -> str:
         return self.wrap("notice", self.remark())
@@ -104,26 +145,33 @@ class _Page:
         return self.wrap("newsletter", self.remark())
 
     def footer(self) -> str:
-        return self.wrap("footer", self.some(self.links) + self.remark())
+        imprint = f"{self.text(2, 4)} <a href=/>{self.text(1, 3)}</a><br>"
+        return self.wrap("footer", imprint if self.chance(0.3) else self.some(self.links) + self.remark())
 
     def links(self) -> str:
         longest = self.random.choice([3, 9, 30])
-        items = (f"<li><a href=/>{self.text(1, longest)}</a></li>" for _ in range(self.random.randint(2, 5)))
+        items = (f"<li><a href=/>{self.text(1, longest)}</a></li>" for _ in range(self.random.randint(2, 4)))
         return f"<ul>{''.join(items)}</ul>"
 
     def remark(self) -> str:
-        tag = self.random.choice(["p", "div"])
-        return f"<{tag}>{self.text(2, self.random.choice([16, 60, 300]) if self.is_marked else 16)}</{tag}>"
+        text = self.text(1, self.random.choice([16, 60, 300]) if self.is_marked else 16)
+        return self.random.choice([f"<p>{text}</p>", f"<div>{text}</div>", f"{text}<br>"])
 
     def wrap(self, part: str, html: str) -> str:
-        if self.style == "semantic" and _PARTS[part]:
-            return f"<{_PARTS[part]}>{html}</{_PARTS[part]}>"
+        element, names = _PARTS[part]
+        if self.style == "semantic" and element:
+            return f"<{element}>{html}</{element}>"
         if self.is_marked:
-            return f'<div class="{part}">{html}</div>'
-        return html if self.style == "flat" else f"<div>{html}</div>"
+            return f'<div class="{self.random.choice(names.split())}">{html}</div>'
+        return {"anonymous": f"<div>{html}</div>", "table": f"<td>{html}</td>", "flat": html}[self.style]
+
+    def misleading_name(self) -> str:
+        _, names = self.random.choice(list(_PARTS.values()))
+        return f"id={self.random.choice(names.split())}" if self.chance(0.5) else ""
 
     def some(self, *parts) -> str:
-        return "".join(part() for part in parts if self.chance(0.6))
+        clutter = self.random.choice([0, 0.3, 0.5, 0.8])
+        return "".join(part() for part in parts if self.chance(clutter))
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -134,4 +182,5 @@ class _Page:
 
     def text(self, fewest: int, most: int) -> str:
         """Filler that differs from all other text on the page."""
-        return " ".join([f"w{next(self._numbers):03d}"] * self.random.randint(fewest, most))
+        word = "".join(self.random.choices(ascii_lowercase, k=6))
+        return " ".join([word] * self.random.randint(fewest, most))

@@ -4,10 +4,11 @@ Tasks only parse. The tree is fitted by MLlib and applied as a Spark expression,
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,18 @@ from ledgerrisk.defaults import SEED
 from ledgerrisk.errors import UnusableDataError
 from ledgerrisk.llm.batches import text_slices
 from ledgerrisk.llm.frames import text_of, with_fields
-from ledgerrisk.llm.html_blocks import FEATURES, page_blocks
+from ledgerrisk.llm.html_blocks import CLUES, FEATURES, page_blocks
 from ledgerrisk.llm.html_examples import example_pages
 from ledgerrisk.sources.scratch import scratch_scope, stage_counted
 
 LABELLED_PAGES = 1000
-MAX_DEPTH = 8
+MAX_DEPTH = 14
 
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), **dict.fromkeys(FEATURES, pa.float64())}))
+# A name or caption is suspect if this many labelled pages have it, and under this share of its blocks is content.
+_SUSPECT_PAGES, _SUSPECT_SHARE = 5, 0.5
+
+_FIELDS = dict.fromkeys(FEATURES, pa.float64()) | dict.fromkeys(CLUES, pa.list_(pa.string()))
+_BLOCKS = pa.list_(pa.struct({"text": pa.string()} | _FIELDS))
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
@@ -44,46 +49,72 @@ def labelled_examples(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(map(list, zip(*example_pages()))), ["html", "main_text"]))
 
 
-def fit_block_tree(labelled: DataFrame, labelled_pages: int = LABELLED_PAGES, max_depth: int = MAX_DEPTH) -> str:
+class BlockTree(NamedTuple):
+    """A fitted tree, and the SQL on a struct ``block`` for each of its inputs."""
+
+    model: DecisionTreeClassificationModel
+    inputs: list[str]
+
+    @property
+    def condition(self) -> str:
+        """The tree as a SQL condition on ``block``. Keep this text to extract later without fitting again."""
+        return self._subtree(iter(self.model.toDebugString.splitlines()[1:]))
+
+    def _subtree(self, lines: Iterator[str]) -> str:
+        line = next(lines).strip()
+        if not (split := _SPLIT.fullmatch(line)):
+            return {"Predict: 0.0": "false", "Predict: 1.0": "true"}[line]
+        at_most, _, above = self._subtree(lines), next(lines), self._subtree(lines)
+        return f"if({self.inputs[int(split[1])]} <= {split[2]}D, {at_most}, {above})"
+
+
+def fit_block_tree(
+    labelled: DataFrame,
+    labelled_pages: int = LABELLED_PAGES,
+    max_depth: int = MAX_DEPTH,
+    features: Sequence[str] = FEATURES,
+) -> BlockTree:
     """Fit a tree to at most ``labelled_pages`` rows of ``html`` and ``main_text``, drawn by hash.
 
-    A block is content if it is a line of the main text. Returns the tree as a SQL condition on ``block``.
+    A block is content if it is a line of the main text. Beside its ``features``, the tree is told whether it bears a
+    name or caption that mostly marked other text on these pages, and learns from them too how far to trust that.
     Pages without any text teach nothing, and raise ``UnusableDataError`` if there are no others.
     """
     pages = labelled.select(text_of("html").alias("html"), F.split(text_of("main_text"), "\n").alias("lines"))
-    drawn = pages.orderBy(F.xxhash64("html", "lines")).limit(labelled_pages)
-    blocks = drawn.select("lines", F.inline(blocks_of(F.col("html")))).select(
-        F.array(*FEATURES).alias("features"), F.expr("double(array_contains(lines, text)) AS label")
+    drawn = pages.withColumn("page", F.xxhash64("html", "lines")).orderBy("page").limit(labelled_pages)
+    blocks = drawn.withColumn("block", F.explode(blocks_of(F.col("html")))).selectExpr(
+        "page", "block", "double(array_contains(lines, block.text)) AS label"
     )
     with scratch_scope(labelled.sparkSession):
         blocks, size = stage_counted(blocks)
         if not size:
             raise UnusableDataError("the labelled pages hold no text")
+        inputs = [*(f"block.{name}" for name in features), *(_has_suspect(blocks, clue) for clue in CLUES)]
         learner = DecisionTreeClassifier(
-            impurity="entropy", maxDepth=max_depth, maxBins=128, minInstancesPerNode=5, seed=SEED
+            impurity="entropy", maxDepth=max_depth, maxBins=64, minInstancesPerNode=5, seed=SEED
         )
-        model = learner.fit(blocks.withColumn("features", array_to_vector("features")))
-    return _condition(iter(model.toDebugString.splitlines()[1:]))
+        vectors = array_to_vector(F.array(*map(F.expr, inputs)))
+        return BlockTree(learner.fit(blocks.select("label", vectors.alias("features"))), inputs)
 
 
-def _condition(lines: Iterator[str]) -> str:
-    """The next subtree in MLlib's description of a tree, as SQL."""
-    line = next(lines).strip()
-    if not (split := _SPLIT.fullmatch(line)):
-        return {"Predict: 0.0": "false", "Predict: 1.0": "true"}[line]
-    at_most, _, above = _condition(lines), next(lines), _condition(lines)
-    return f"if(block.{FEATURES[int(split[1])]} <= {split[2]}D, {at_most}, {above})"
+def _has_suspect(blocks: DataFrame, clue: str) -> str:
+    """SQL that is 1 for a block with a suspect value of a clue. The values go in as hex, as they may hold anything."""
+    uses = blocks.selectExpr("page", "label", f"explode(block.{clue}) AS value").groupBy("value")
+    judged = uses.agg(F.expr(f"count(DISTINCT page) >= {_SUSPECT_PAGES} AND avg(label) < {_SUSPECT_SHARE} AS suspect"))
+    listed = ", ".join(f"string(X'{value.encode().hex()}')" for value, _ in sorted(judged.where("suspect").collect()))
+    return f"double(arrays_overlap(block.{clue}, array({listed})))"
 
 
-def extract_main_text(pages: DataFrame, tree: str | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: BlockTree | str | None = None) -> DataFrame:
     """Add ``text``, the content blocks of ``html`` joined by newlines, and ``n_chars``, its code points.
 
     Character references are decoded, and white space inside a block becomes one space. A line break element
     ends a block. A page that is null, empty or without content has an empty text, and broken markup is read
-    as far as it goes. Without a ``tree``, one is fitted to the built-in examples.
+    as far as it goes. Without a ``tree`` or its ``condition``, one is fitted to the built-in examples.
     """
     tree = tree or fit_block_tree(labelled_examples(pages.sparkSession))
+    condition = tree if isinstance(tree, str) else tree.condition
     # The column holds the blocks for a moment, so no other column of the caller is touched.
     parsed = with_fields(pages, F.struct(blocks_of(text_of("html")).alias("text")))
-    content = F.array_join(F.expr(f"filter(text, block -> {tree}).text"), "\n")
+    content = F.array_join(F.expr(f"filter(text, block -> {condition}).text"), "\n")
     return parsed.withColumn("text", content).withColumn("n_chars", F.length("text").cast("long"))

@@ -3,12 +3,14 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from ledgerrisk.errors import UnusableDataError
 from ledgerrisk.llm import queries
-from ledgerrisk.llm.html_blocks import FEATURES, page_blocks
+from ledgerrisk.llm.html_blocks import FEATURES, NEIGHBOR_FEATURES, page_blocks
 from ledgerrisk.llm.html_examples import example_pages
-from ledgerrisk.llm.main_text import extract_main_text, fit_block_tree, labelled_examples
+from ledgerrisk.llm.main_text import blocks_of, extract_main_text, fit_block_tree, labelled_examples
 from tests.llm.corpus import frame, prose, same_rows, with_clashes
 
 LABELLED = "html string, main_text string"
@@ -18,6 +20,7 @@ ONE, TWO, REMARK = prose(1, 70), prose(2, 45), prose(3, 40)
 STORY, TEXT = f"<h1>A title</h1><p>{ONE}</p><p>Yes.</p><h2>More</h2><p>{TWO}</p>", f"A title\n{ONE}\nYes.\nMore\n{TWO}"
 BODY = STORY.partition("</h1>")[2]
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>About us</a><li><a href=/b>Contact</a></ul>"
+SIGNED = f"<a href=/u>Ann</a><p>{REMARK}</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}<footer>Filed under x</footer>
         </article><section id=comments><article><p>{prose(4, 300)}</p></article></section></main>
@@ -33,11 +36,25 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div id=nav>{LINKS}</div><div>{STORY}</div><div id=footer>Bye</div></form>",
     "links inside": f"<article>{STORY}{LINKS}<aside>{REMARK}</aside><p hidden>{REMARK}</p></article><p>{REMARK}</p>",
     "site name on top": f"""<title>A title | Site</title><div><h1>Site</h1><p>{REMARK}</p></div>
-        <div>{STORY.replace('h1', 'h2')}</div><div><p>{prose(5, 300)}</p></div>""",
-    "main column": f"<main><div class=c1>{STORY}</div><div class=c2><p>{REMARK}</p><p>{REMARK}</p></div></main>",
+        <div>{STORY.replace('h1', 'h2')}</div><div><a href=/u>Ann</a><p>{prose(5, 300)}</p></div>""",
+    "main column": f"<main><div class=c1>{STORY}</div><div class=c2>{SIGNED}{SIGNED}</div></main>",
     "captioned comments": f"<div>{STORY}<div><h3>2 Comments</h3><p>{REMARK}</p><p>{REMARK}</p></div></div>",
     "paragraphs as boxes": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>Made by us.</div>",
 }
+OPENING, SECTION = STORY.split("<h2>")[0], f"<h2>More</h2><p>{TWO}</p>"
+MISLEADING = {
+    **{
+        name: f"<nav>{LINKS}</nav><article>{OPENING}<section id={name}>{SECTION}</section></article>"
+        for name in ("side-effects", "related-work", "legal-history", "menu", "copyright")
+    },
+    "named heading": f"<article>{STORY.replace('<h2>', '<h2 id=binary-search>')}</article>",
+    "open for comments": f"<article class='post format-standard comments-open'>{STORY.replace('h1', 'h2')}</article>",
+    "recipe": f"{LINKS}<div id=cookie-recipe>{STORY}</div>",
+    "called a sidebar": f"{LINKS}<div class=sidebar>{STORY}</div>",
+    "two boxes": f"{LINKS}<div class=first>{OPENING}</div><div class=second>{SECTION}</div>",
+    "two boxes without headings": f"<div class=a><p>{ONE}</p></div><div class=b><p>{TWO}</p></div>",
+    "short": "<body><p>Only a short text.</p></body>",
+}
 
 
 @pytest.fixture(scope="module")
@@ -77,11 +94,29 @@ def test_the_article_is_found_in_layouts_that_the_tree_was_not_fitted_on(spark,
     assert dict(found.select("layout", "text").collect()) == dict.fromkeys(LAYOUTS, TEXT)
 
 
-def test_accuracy_on_held_out_examples(spark, tree):
+def test_no_name_or_division_of_the_story_costs_any_of_its_text(spark, tree):
+    found = extract_main_text(frame(spark, list(MISLEADING.items()), "layout string, html string"), tree)
+    others = {"two boxes without headings": f"{ONE}\n{TWO}", "short": "Only a short text."}
+    assert dict(found.select("layout", "text").collect()) == dict.fromkeys(MISLEADING, TEXT) | others
+
+
+def held_out_error(spark, tree) -> float:
     found = extract_main_text(frame(spark, example_pages(200, seed=7), LABELLED), tree).collect()
     wrong = sum(len(set(row.text.splitlines()) ^ set(row.main_text.splitlines())) for row in found)
-    assert wrong < 0.02 * sum(len(page_blocks(row.html)) for row in found)
-    assert re.search(r"block\.(previous|next)_", tree)
+    return wrong / sum(len(page_blocks(row.html)) for row in found)
+
+
+def test_accuracy_on_held_out_examples_depends_on_the_neighbours(spark, tree):
+    alone = [name for name in FEATURES if name not in NEIGHBOR_FEATURES]
+    error, blind = (held_out_error(spark, t) for t in (tree, fit_block_tree(labelled_examples(spark), features=alone)))
+    assert error < 0.02 and blind > 1.5 * error
+    assert all(f"block.{name}" in tree.condition for name in NEIGHBOR_FEATURES)
+
+
+def test_the_sql_condition_decides_as_the_fitted_model_does(spark, tree):
+    blocks = frame(spark, example_pages(100, seed=8), LABELLED).select(F.explode(blocks_of("html")).alias("block"))
+    judged = tree.model.transform(blocks.withColumn("features", array_to_vector(F.array(*map(F.expr, tree.inputs)))))
+    assert set(judged.selectExpr("prediction", tree.condition).collect()) == {(0, False), (1, True)}
 
 
 def test_odd_pages_and_clashing_columns(spark, tree):
