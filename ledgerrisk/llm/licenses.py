@@ -26,11 +26,15 @@ from ledgerrisk.llm.frames import text_of, with_fields
 
 
 class Notice(NamedTuple):
-    """A phrase, the label that it earns, and how many character edits an occurrence may have."""
+    """A phrase, the label that it earns, and how many character edits an occurrence may have.
+
+    ``look_alikes`` are lower-case openings that lie within those edits but mean something else.
+    """
 
     label: str
     phrase: str
     max_edits: int = 0
+    look_alikes: tuple[str, ...] = ()
 
 
 class Match(NamedTuple):
@@ -45,7 +49,7 @@ class Match(NamedTuple):
     edits: int
 
 
-# Telling phrases of common licenses. Where a few edits would make another license or everyday words, none is allowed.
+# Telling phrases of common licenses. Where a few edits would make another license, none is allowed.
 NOTICES = (
     Notice("agpl", "affero general public license", 3),
     Notice("apache", "apache license version", 3),
@@ -71,7 +75,7 @@ NOTICES = (
     Notice("mit", "spdx license identifier mit"),
     Notice("mpl", "mozilla public license", 2),
     Notice("public-domain", "released into the public domain", 3),
-    Notice("reserved", "all rights reserved", 2),
+    Notice("reserved", "all rights reserved", 2, ("all flights", "all lights", "all nights", "all sights")),
 )
 
 _MATCH = pa.struct({name: pa.string() if kind is str else pa.int64() for name, kind in Match.__annotations__.items()})
@@ -88,10 +92,10 @@ class Scanner:
             raise ValueError("give at least one notice, each with more characters than edits")
         self._patterns = [
             [regex.compile(f" (?:{regex.escape(phrase)}){{e<={edits}}} ") for edits in range(max_edits + 1)]
-            for _, phrase, max_edits in self._notices
+            for _, phrase, max_edits, _ in self._notices
         ]
         owners = defaultdict(list)
-        for number, (_, phrase, max_edits) in enumerate(self._notices):
+        for number, (_, phrase, max_edits, _) in enumerate(self._notices):
             for first, last in pairwise(len(phrase) * part // (max_edits + 1) for part in range(max_edits + 2)):
                 owners[phrase[first:last]].append((number, last))
         self._seeds = ahocorasick.Automaton()
@@ -117,10 +121,11 @@ class Scanner:
 
     def _verified(self, words: str, number: int, start: int) -> Iterator[tuple[int, int, int, int]]:
         """The match with the fewest edits from each word that begins close enough to ``start``."""
-        _, phrase, max_edits = self._notices[number]
+        _, phrase, max_edits, look_alikes = self._notices[number]
         for before in range(max(start - max_edits - 1, 0), start + max_edits):
             window = words[before : before + len(phrase) + max_edits + 2]
-            if window.startswith(" ") and self._patterns[number][-1].match(window):
+            may_match = window.startswith(" ") and not window.startswith(look_alikes, 1)
+            if may_match and self._patterns[number][-1].match(window):
                 attempts = enumerate(pattern.match(window) for pattern in self._patterns[number])
                 yield next((edits, before, before + match.end() - 1, number) for edits, match in attempts if match)
 
@@ -138,7 +143,7 @@ def _located(found: list[tuple[int, int, Notice, int]], words: str, text: str) -
     in_word = np.frombuffer(WORD_BYTES, np.uint8)[np.minimum(points, 128)] != SPACE
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
     matches = []
-    for before, after, (label, phrase, _), edits in found:
+    for before, after, (label, phrase, *_), edits in found:
         first, beyond = np.searchsorted(spaces, [before, after]).tolist()
         matches.append(Match(first, beyond - 1, int(starts[first]), int(ends[beyond - 1]), label, phrase, edits))
     return matches

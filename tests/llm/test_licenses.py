@@ -37,6 +37,11 @@ def test_every_exact_place_is_reported_and_only_whole_words_count():
     assert [match.edits for match in matches("a general public license a general public licenses")] == [0, 1]
 
 
+def test_everyday_phrases_that_look_like_a_notice_are_no_notice():
+    found = matches("All flights reserved, all nights reserved, all right reserved")
+    assert [(match.first_word, match.edits) for match in found] == [(6, 1)]
+
+
 def test_seeds_miss_nothing_that_comparing_all_word_ranges_finds():
     notice, random = Notice("gpl", "general public license", 3), Random(0)
     scanner = Scanner([notice])
