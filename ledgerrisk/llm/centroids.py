@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerrisk.errors import ConfigurationError
+from ledgerrisk.errors import ConfigurationError, UnusableDataError
 from ledgerrisk.llm.frames import with_fields
 from ledgerrisk.llm.vectors import LARGEST_COMPONENT, SCALE, is_usable, matrix_of, quantized, require_exact
 from ledgerrisk.sources.scratch import release, stage_measured
@@ -42,13 +42,24 @@ class Centroids(NamedTuple):
     inertias: np.ndarray
     scale: int = SCALE
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Centroids":
+        """Load what ``table`` gave, to assign later embeddings to the same clusters."""
+        clusters, narrowest, widest = table.selectExpr("count(*)", "min(size(centroid))", "max(size(centroid))").first()
+        if not widest or narrowest != widest or clusters * widest > MAX_CENTROID_COMPONENTS:
+            raise UnusableDataError(f"centroids must be equally long, with 1 to {MAX_CENTROID_COMPONENTS} components")
+        rows = table.toArrow().sort_by("cluster")
+        totals = (rows[name].to_numpy() for name in ("cluster_size", "cluster_inertia"))
+        return cls(matrix_of(rows["centroid"].combine_chunks(), widest), *totals, rows["scale"][0].as_py())
+
     def table(self, spark: SparkSession) -> DataFrame:
-        """``cluster``, ``centroid``, ``cluster_size`` and ``cluster_inertia``, to store or to join."""
+        """``cluster``, ``centroid``, ``cluster_size``, ``cluster_inertia`` and ``scale``, to store or to join."""
         columns = {
             "cluster": np.arange(len(self.points), dtype=np.int32),
             "centroid": pa.array(self.points.tolist(), pa.list_(pa.int64())),
             "cluster_size": self.sizes,
             "cluster_inertia": self.inertias,
+            "scale": np.full(len(self.points), self.scale),
         }
         return spark.createDataFrame(pa.table(columns))
 
@@ -65,8 +76,9 @@ def fit_centroids(
 
     The centroids start as the vectors with the smallest SHA-256 of ``seed:vec_id``. Null ids come last, and the
     smaller vector goes first under one id. A round moves each centroid to the floor of its vectors' mean, and leaves
-    one without vectors where it is. Repeated rows all count. With fewer vectors than ``clusters`` there is one
-    centroid for each, so an empty table gives none.
+    one without vectors where it is. Once no centroid moves, the remaining rounds would change nothing and are saved.
+    Repeated rows all count. With fewer vectors than ``clusters`` there is one centroid for each, so an empty table
+    gives none.
     """
     if not 0 < clusters * dimensions <= MAX_CENTROID_COMPONENTS:
         raise ConfigurationError(f"clusters times dimensions must be 1 to {MAX_CENTROID_COMPONENTS}")
@@ -79,7 +91,9 @@ def fit_centroids(
     points = matrix_of(first["vector"].combine_chunks(), dimensions)
     sizes, inertias, sums = _cluster_totals(vectors, points)
     for _ in range(rounds):
-        points = np.where(sizes[:, None] > 0, sums // np.maximum(sizes, 1)[:, None], points)
+        previous, points = points, np.where(sizes[:, None] > 0, sums // np.maximum(sizes, 1)[:, None], points)
+        if np.array_equal(points, previous):
+            break
         sizes, inertias, sums = _cluster_totals(vectors, points)
     release(vectors)
     return Centroids(points, sizes, inertias, scale)
