@@ -115,8 +115,8 @@ def _neighbors_within_cores(cores: DataFrame) -> DataFrame:
 def _neighbors_beyond_cores(profiles: DataFrame, held: DataFrame, cores: DataFrame) -> DataFrame:
     """Per profile, the wallets that share an IP with it although their cores do not meet.
 
-    Each IP has two sets of users: those with it in their core, and the others. Wallets are numbered in the order of
-    their cores, so that a set's members tend to share their bitmaps.
+    Each IP has three sets of users: those with it in their core, the rest, and all. Wallets are numbered in the order
+    of their cores, so that a set's members tend to share their bitmaps.
     """
     described = skew_join(held.drop("wallets"), cores, "profile")
     kin = skew_join(profiles, cores.selectExpr("profile", "has_more", "get(core, 0) AS home"), "profile")
@@ -126,11 +126,11 @@ def _neighbors_beyond_cores(profiles: DataFrame, held: DataFrame, cores: DataFra
         lambda: with_bit_numbers(stage(kin), "has_more", "home", "profile", "wallet").select("profile", "bit"),
     )
     members = skew_join(numbered, marked, "profile", hot_right=hot_keys(marked, "profile"))
-    both_sets = marked.selectExpr("*", "explode(array(true, false)) AS of_cores").selectExpr(
-        "profile AS owner", "concat(int(of_cores), ip) AS set", "in_core AND of_cores AS is_excluded"
-    )
-    sizes = union_sizes(members.selectExpr("concat(int(in_core), ip) AS set", "bit"), both_sets)
-    return sizes.toDF("profile", "neighbors")
+    kinds = "explode(array('all', if(in_core, 'core', 'rest'))) AS kind"
+    wanted_kinds = "explode(if(in_core, array('core', 'rest'), array('all'))) AS kind"
+    name = "concat(kind, ' ', ip) AS set"
+    choices = marked.selectExpr("*", wanted_kinds).selectExpr("profile AS owner", name, "kind = 'core' AS is_excluded")
+    return union_sizes(members.selectExpr("*", kinds).selectExpr(name, "bit"), choices).toDF("profile", "neighbors")
 
 
 def shared_ip_transfers(payments: DataFrame, uses: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ _NARROW_FRONTIER = 1000
 _BUSY_WIDTH = 10**12
 _VISIT = ("lookup_id", "forward", "id")
 _POINTER_JOINS_AT_ONCE = 8
+# Visits are grouped by sorting. Leading with this key spares the sort from comparing ids, which share long prefixes.
+_SORT_KEY = "xxhash64(lookup_id, id) AS sort_key"
 
 
 @dataclass(frozen=True)
@@ -142,9 +144,8 @@ def _first_visits(visits: DataFrame) -> DataFrame:
     A visit's ``trail`` is the frontier vertex that it came from, and the transaction or IP in between, if any.
     """
     visit = "struct(hops, trail, on_frontier)"
-    return visits.groupBy("lookup_id", "id").agg(
-        *exprs(f"min(if(forward, {visit}, NULL)) AS out", f"min(if(forward, NULL, {visit})) AS back")
-    )
+    nearest = f"min(if(forward, {visit}, NULL)) AS out", f"min(if(forward, NULL, {visit})) AS back"
+    return visits.groupBy(*exprs(_SORT_KEY, "lookup_id", "id")).agg(*exprs(*nearest)).drop("sort_key")
 
 
 def _search_states(rims: DataFrame, graph: Adjacency) -> DataFrame:
@@ -192,7 +193,7 @@ def _grown(visits: DataFrame, graph: Adjacency, narrow: bool) -> DataFrame:
 
     movers = visits.where("moves").withColumn("trail", *exprs("slice(trail, 1, 0)"))
     crossed_before = visits.where("hops % 2 = 1").select(*_VISIT)
-    crossings = union_all([moved(movers.where("NOT held")), crossed_before]).groupBy(*_VISIT).agg(
+    crossings = union_all([moved(movers.where("NOT held")), crossed_before]).groupBy(*exprs(_SORT_KEY, *_VISIT)).agg(
         *exprs("min(hops) AS hops", "min(trail) AS trail", "count(hops) = count(*) AS is_new")
     )
     crossings = graph.busy_others.marked(crossings.where("is_new"), "id", "slices")

@@ -104,7 +104,8 @@ def test_a_ring_starts_over_alone_while_the_rest_of_the_ledger_is_searched_once(
 
     def recording(runs, **aggregates):
         table, measured = stage_measured(runs, **aggregates)
-        stored.append(table.selectExpr("startswith(wallet, 'ring/') AS in_ring", "depth"))
+        if "depth" in table.columns:
+            stored.append(table.selectExpr("startswith(wallet, 'ring/') AS in_ring", "depth"))
         return table, measured
 
     def search(payments):

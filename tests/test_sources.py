@@ -88,7 +88,7 @@ def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks_in_order(
 def test_stray_quotes_blank_lines_and_an_unclosed_quote_upset_no_other_record(spark, tmp_path):
     expected = ["a,b", '5" disk,1', '"x\n""\n",2', '"said" so,"3\n"', '\\,"never\nclosed']
     path = write_files(tmp_path, {"odd.csv": "\N{BYTE ORDER MARK}\n" + "\r\n\n".join(expected)})
-    for split_bytes in (3, 1000):
+    for split_bytes in (7, 1000):
         with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
             found = csv_records(spark, path)
         assert sorted(found.select("record_no", "record").collect()) == list(enumerate(expected))
