@@ -4,6 +4,7 @@ No job sets a watermark. An observation that is weeks late still counts, so the
 transactions. It is kept in RocksDB, where a batch looks up only its own keys and checkpoints only its own changes.
 """
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,12 @@ from ledgerrisk.session import overridden
 from ledgerrisk.sources import files
 from ledgerrisk.sources.batch_table import BatchTable
 from ledgerrisk.sources.ledger import Ledger
-from ledgerrisk.sources.scratch import scratch_scope
+from ledgerrisk.sources.scratch import estimated_bytes, scratch_scope
 
 # SQL for a text that is the same throughout a batch, also when it is replayed, and differs from every other batch's.
 THIS_BATCH = "string(unix_micros(current_timestamp()))"
 
+_LEDGER_BYTES_PER_PARTITION = (2**20, 2**26)
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,6 +60,8 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
+        # The session settings that the job's queries start with. Change them before the first start if need be.
+        self.settings = dict(_STREAM_SETTINGS)
 
     @abstractmethod
     def changes(self, observations: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ class StreamJob(ABC):
     def _started(self, writer, name: str, trigger: dict) -> StreamingQuery:
         writer = writer.option("checkpointLocation", files.child(self.path, "checkpoints", name))
         # A query copies the session's settings when it starts.
-        with overridden(self.spark, _STREAM_SETTINGS):
+        with overridden(self.spark, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _on_batch(self, changes: DataFrame, batch: int) -> None:
@@ -116,7 +120,9 @@ class PaymentStreamJob(StreamJob):
                 entries = self.annotated(fields.where(ingest.AWAITS_SIGHTING).select(*ingest.LEDGER_FIELDS))
                 # An entry that a stopped attempt left behind is merged with its copy in the state.
                 entries.write.parquet(self._ledger_path, mode="append")
-        self._ledger_schema = self.spark.read.parquet(self._ledger_path).schema
+        copy = self.spark.read.parquet(self._ledger_path)
+        self._ledger_schema = copy.schema
+        self.settings["spark.sql.shuffle.partitions"] = str(_state_partitions(copy))
 
     def annotated(self, entries: DataFrame) -> DataFrame:
         """The ledger's entries with any further static columns that the job's payments are to carry."""
@@ -141,6 +147,12 @@ class PaymentStreamJob(StreamJob):
         return payments.select("txid", "entry.*", "sighting.*", "is_first").withColumnRenamed("ord", "observation_ord")
 
 
+def _state_partitions(ledger: DataFrame) -> int:
+    """State keeps its first number of partitions for good, and ends up in proportion to the ledger."""
+    fewest, most = (math.ceil(estimated_bytes(ledger) / size) for size in reversed(_LEDGER_BYTES_PER_PARTITION))
+    return max(2, fewest, min(most, ledger.sparkSession.sparkContext.defaultParallelism))
+
+
 def valid_sightings(observations: DataFrame) -> DataFrame:
     """The txid and parsed fields of each valid observation."""
     return ingest.sighting_pieces(observations.where(passes(FEED_RULES))).drop("source")
