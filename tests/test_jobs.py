@@ -125,6 +125,22 @@ def test_tuning_reaches_every_step_of_a_run(spark, output, tmp_path, caplog):
     assert "Score by label" in caplog.text and "hit_rate" in caplog.text
 
 
+def test_a_backtest_of_a_scored_folder_is_stored_and_summed_up(spark, output, tmp_path, capsys):
+    copy = OutputFolder(spark, str(tmp_path))
+    for name in ("payments", "classifier", "forest"):
+        copy.write(name, output.read(name))
+    assert cli.main(["backtest", copy.path, "2026-03-01", "--top", "5"]) == 0
+    past = output.read("payments").where("timestamp < '2026-03-01'").select("src_wallet", "dst_wallet").collect()
+    assert by_key(copy.read("backtest"), "wallet").keys() == {wallet for ends in past for wallet in ends}
+    assert "top_share" in capsys.readouterr().out
+
+
+def test_the_load_command_stores_the_named_exports(spark, tmp_path):
+    (tmp_path / "addr_tx.csv").write_text('input_address,txid\n"two\nlines",t\n')
+    assert cli.main(["load", str(tmp_path), str(tmp_path / "typed"), "--names", "addr_tx"]) == 0
+    assert spark.read.parquet(str(tmp_path / "typed" / "addr_tx.parquet")).collect() == [(1, "two\nlines", "t")]
+
+
 def test_too_many_trees_are_refused_before_anything_is_written(output, caplog):
     before = file_times(output.path)
     assert cli.main(["score", output.path, "--trees", "2500"]) == 1
