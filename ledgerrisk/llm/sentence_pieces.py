@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from ledgerrisk.errors import ConfigurationError
 from ledgerrisk.llm.batches import Ragged, broadcast_model, bytes_of, offsets_of, releasing, text_slices
 from ledgerrisk.llm.frames import text_of, with_fields
+from ledgerrisk.sources.scratch import stage
 
 MODEL_FILE = "piece_bpe_32k.model"
 # The table that is sent to the tasks has at most this many chunks, of at most this many bytes each.
@@ -118,7 +119,10 @@ def chunk_table(docs: DataFrame, model_path: str | None = None, size: int = TABL
 
     counted = docs.select(text_of().alias("text")).mapInArrow(repeated, "chunk binary, repeats long")
     totals = _short(counted).groupBy("chunk").agg(F.sum("repeats").alias("repeats"))
-    return totals.orderBy(F.desc("repeats"), "chunk").limit(size).withColumn("ids", segmented("chunk"))
+    # Unstaged, Spark would move the limit past the segmenting, and sort and segment every counted chunk.
+    commonest = stage(totals.orderBy(F.desc("repeats"), "chunk").limit(size))
+    spread = commonest.repartition(docs.sparkSession.sparkContext.defaultParallelism, "chunk")
+    return spread.withColumn("ids", segmented("chunk"))
 
 
 def encode_pieces(
