@@ -159,8 +159,8 @@ def test_a_chain_of_a_hundred_wallets_is_searched_with_a_constant_rim(spark, mon
     lookups = frame(spark, RAW_TABLES["wallet_lookups"].columns, [(1, "w0", "w99")])
     [found] = traversal.shortest_paths(lookups, chain).collect()
     assert found.path[::2] == [f"wallet::w{i}" for i in range(100)]
-    # The two ends, one pass for every two of the 99 payments, and the two halves after every eight pointers back.
-    assert len(written) == 1 + 50 + 6 and max(written) <= 8
+    # One pass for every two of the 99 payments, and then the two halves after every eight pointers back.
+    assert len(written) == 50 + 6 and max(written) <= 8
 
 
 def test_a_narrow_search_reads_only_the_shards_of_its_frontier(spark):
