@@ -167,14 +167,17 @@ class _Flattener(HTMLParser):
 def page_blocks(html: str) -> list[tuple]:
     """The text, the ``FEATURES`` and the ``CLUES`` of each visible block, in page order.
 
-    A block ``is_set_aside`` in a side element such as ``nav``, and outside the ``article`` elements if there are any.
+    A block ``is_set_aside`` in a side element such as ``nav``, and outside the page's ``article`` elements. Those
+    do not count if the headline lies outside them, as comments and teasers are marked up that way too.
     """
     page = _Flattener()
     page.feed(html)
     page.close()
     blocks, headlines = page.blocks, _headlines(page.blocks, " ".join(page.title_words))
     _place(page.elements, [blocks[place].element for place in headlines])
-    has_article = any(own.in_article and not own.in_side_element for own in (b.element.setting for b in blocks))
+    settings = [block.element.setting for block in blocks]
+    leading = [settings[place] for place in headlines if not settings[place].in_side_element] or settings
+    has_article = any(setting.in_article and not setting.in_side_element for setting in leading)
     shallow = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
 
     def described(place: int, element: _Element) -> tuple:

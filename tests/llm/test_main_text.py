@@ -53,6 +53,8 @@ MISLEADING = {
     "called a sidebar": f"{LINKS}<div class=sidebar>{STORY}</div>",
     "two boxes": f"{LINKS}<div class=first>{OPENING}</div><div class=second>{SECTION}</div>",
     "two boxes without headings": f"<div class=a><p>{ONE}</p></div><div class=b><p>{TWO}</p></div>",
+    "only comments are articles": f"{LINKS}<div>{STORY}</div><div id=comments><article>{SIGNED}</article></div>",
+    "headline before the article": f"<main><h1>A title</h1><article>{BODY}</article></main>",
     "short": "<body><p>Only a short text.</p></body>",
 }
 
