@@ -15,6 +15,7 @@ from ledgerrisk.sources.scratch import stage, stage_measured
 
 # A wallet's busiest shared IPs are counted by inclusion and exclusion, at 2^n - 1 rows for n of them.
 _COUNTED_IPS = 4
+_FEW_BUSY_IPS = 8
 _LARGEST_CORE = 12
 
 
@@ -56,9 +57,9 @@ def shared_ip_degrees(uses: DataFrame, counted_ips: int = _COUNTED_IPS) -> DataF
     """Each wallet's number of IPs and its exact number of distinct neighbours on them.
 
     IPs with the same users act as one, and wallets with the same shared IPs as one weighted *profile*. A
-    profile's busiest IPs are its *core*: the first ``counted_ips``, and every further one that takes more bitmaps
-    than subsets. Neighbours whose cores meet are counted by inclusion and exclusion, whose cost does not depend on how
-    busy an IP is. All others are the bits of a union of bitmaps. No row ever stands for a pair.
+    profile's busiest IPs are its *core*: the first ``counted_ips``, all busy ones if those are few, and any that takes
+    more bitmaps than subsets. Neighbours whose cores meet are counted by inclusion and exclusion, whose cost does not
+    depend on how busy an IP is. All others are the bits of a union of bitmaps. No row ever stands for a pair.
     """
     crowds = uses.groupBy("ip").agg(*exprs("count(*) AS users", f"{_set_name('wallet')} AS crowd")).where("users > 1")
     shared = stage(skew_join(uses, crowds.groupBy("crowd").agg(*exprs("min(ip) AS ip")), "ip", "left_semi"))
@@ -69,9 +70,13 @@ def shared_ip_degrees(uses: DataFrame, counted_ips: int = _COUNTED_IPS) -> DataF
     placed = skew_join(held, held.groupBy("ip").agg(*exprs("count(*) AS holders")), "ip").selectExpr(
         "*", "row_number() OVER (PARTITION BY profile ORDER BY holders DESC, ip) AS place"
     )
-    is_counted = f"place <= {_LARGEST_CORE} AND (place <= {counted_ips} OR holders / {BITMAP_BITS} > pow(2, place))"
+    leading = placed.where(f"place <= {_LARGEST_CORE + 1}").selectExpr(
+        "*", "count_if(holders > pow(2, place)) OVER (PARTITION BY profile) AS busy_ips"
+    )
+    core_size = f"greatest({counted_ips}, if(busy_ips <= {_FEW_BUSY_IPS}, busy_ips, 0))"
+    is_counted = f"place <= {_LARGEST_CORE} AND (place <= {core_size} OR holders / {BITMAP_BITS} > pow(2, place))"
     cores, measured = stage_measured(
-        placed.where(f"place <= {_LARGEST_CORE + 1}").groupBy("profile", "wallets").agg(
+        leading.groupBy("profile", "wallets").agg(
             *exprs(
                 f"sort_array(collect_list(if({is_counted}, ip, NULL))) AS core", f"NOT every({is_counted}) AS has_more"
             )
