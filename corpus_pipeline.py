@@ -48,7 +48,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the lowest id in each group of exact and near copies.
 
-    Null, empty and wordless texts are copies of one another. Of repeated rows one stays, and a null id comes last.
+    Null equals empty, and any other text without words matches only its exact copies. Of repeated rows one stays,
+    and a null id comes last.
     """
     return drop_near_duplicates(docs)
 

@@ -73,7 +73,7 @@ def test_a_stage_takes_an_empty_table(spark, folder, step):
 
 
 @pytest.mark.parametrize(
-    "name, lost", [("near_duplicates", [0, 901, 902, 903, 904]), ("decontamination", []), ("packing", [])]
+    "name, lost", [("near_duplicates", [0, 901, 904]), ("decontamination", []), ("packing", [])]
 )
 def test_a_later_stage_takes_odd_rows_that_no_filter_has_removed(spark, folder, name, lost):
     docs = stage(with_clashes(frame(spark, ODD_ROWS), "digest", "row", "ids", "piece"))
