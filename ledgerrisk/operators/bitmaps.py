@@ -1,7 +1,9 @@
 """Exact sizes of very many unions of sets, from Spark's bitmap aggregates.
 
-Members are numbered, and a set is one bitmap for each *block* of numbers in which it has any. A union then costs a row
-per set and block, where listing it would cost a row per set and member.
+Members are numbered, and a set has one *container* for each *block* of numbers in which it has any. A union then costs
+a row per set and block, where listing it would cost a row per set and member. A bitmap takes 4 KB however empty it is,
+so a container with few members is a list of their positions instead, as in Roaring (Chambi et al., 2016). The two
+kinds are merged apart, and a listed position then counts unless the merged bitmap has it too.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.operators.skew import skew_join
+from ledgerrisk.session import concurrently
 from ledgerrisk.sources.scratch import stage
 
 BITMAP_BITS = 32_768
 
+# A container with more members than this is a bitmap.
+_LONGEST_LIST = 32
 # This many of the most wanted bitmaps, 32 MB, are broadcast. The others are shuffled to the unions that want them.
 _BROADCAST_BITMAPS = 8192
 _UNION = ["owner", "block"]
@@ -29,31 +34,59 @@ def union_sizes(members: DataFrame, choices: DataFrame) -> DataFrame:
     ``members`` has rows of ``set`` and ``bit``. ``choices`` is a cheap view of stored rows with ``owner``, ``set``
     and ``is_excluded``; an owner may exclude a few sets. One whose other sets are all empty gets no row.
     """
-    bitmaps = stage(
+    containers = stage(
         members.groupBy("set", *exprs("bitmap_bucket_number(bit) AS block"))
-        .agg(*exprs("bitmap_construct_agg(bitmap_bit_position(bit)) AS bitmap"))
-        .withColumn("bitmap_id", F.monotonically_increasing_id())
+        .agg(*exprs("collect_set(smallint(bitmap_bit_position(bit))) AS positions"))
+        .selectExpr("*", f"size(positions) > {_LONGEST_LIST} AS is_dense", "monotonically_increasing_id() AS container")
     )
-    wanted = stage(_wanted_bitmaps(choices, bitmaps.drop("bitmap")))
-    most_wanted = wanted.groupBy("bitmap_id").count().orderBy(F.desc("count"), "bitmap_id").limit(_BROADCAST_BITMAPS)
-    popular = stage(bitmaps.join(most_wanted, "bitmap_id", "left_semi").selectExpr("bitmap_id", "bitmap AS shared"))
-    popular_ids = F.broadcast(popular.select("bitmap_id"))
-
-    rare = wanted.join(popular_ids, "bitmap_id", "left_anti")
-    fetched = skew_join(rare, bitmaps.select("bitmap_id", "bitmap"), "bitmap_id")
-    merged = fetched.groupBy(*_UNION, "is_excluded").agg(*exprs("bitmap_or_agg(bitmap) AS bitmap"))
-    # A popular bitmap is attached only after the sort, so its copies stream into the aggregate and are never stored.
-    parts = union_all([wanted.join(popular_ids, "bitmap_id", "left_semi"), merged])
-    in_order = parts.repartition(*_UNION).sortWithinPartitions(*_UNION).join(F.broadcast(popular), "bitmap_id", "left")
-    bits = "bitmap_count(bitmap_or_agg(coalesce(bitmap, shared)) {})"
-    size = f"{bits.format('')} - {bits.format('FILTER (WHERE is_excluded)')} AS size"
-    return in_order.groupBy(*_UNION).agg(*exprs(size)).groupBy("owner").agg(*exprs("sum(size) AS size"))
+    dense = containers.where("is_dense").selectExpr("container", "explode(positions) AS position")
+    bitmaps, wanted = concurrently(
+        members.sparkSession,
+        lambda: stage(dense.groupBy("container").agg(*exprs("bitmap_construct_agg(position) AS bitmap"))),
+        lambda: stage(_wanted_containers(choices, containers.drop("positions"))),
+    )
+    mapped = _merged_bitmaps(wanted.where("is_dense"), bitmaps)
+    listed = _merged_lists(wanted.where("NOT is_dense"), containers.where("NOT is_dense"))
+    size = f"sum({_counted('all_bits', 'all_listed')} - {_counted('excluded_bits', 'excluded_listed')}) AS size"
+    return mapped.join(listed.hint("merge"), _UNION, "full").groupBy("owner").agg(*exprs(size))
 
 
-def _wanted_bitmaps(choices: DataFrame, catalog: DataFrame) -> DataFrame:
-    """All bitmaps of an owner's own sets, and those of its excluded sets in the same blocks."""
+def _wanted_containers(choices: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All containers of an owner's own sets, and those of its excluded sets in the same blocks."""
     own = stage(skew_join(choices.where("NOT is_excluded"), catalog, "set").drop("set"))
     blocks = own.select(*_UNION).distinct().join(choices.where("is_excluded"), "owner")
     place = "concat(block, ' ', set) AS place"
     asked = stage(blocks.selectExpr(*_UNION, "is_excluded", place))
-    return own.unionByName(skew_join(asked, catalog.selectExpr("bitmap_id", place), "place").drop("place"))
+    return own.unionByName(skew_join(asked, catalog.selectExpr("container", "is_dense", place), "place").drop("place"))
+
+
+def _merged_bitmaps(wanted: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """A union's ``all_bits`` and ``excluded_bits`` per block, partitioned and sorted as a merge join needs them."""
+    most_wanted = wanted.groupBy("container").count().orderBy(F.desc("count"), "container").limit(_BROADCAST_BITMAPS)
+    popular = stage(bitmaps.join(most_wanted, "container", "left_semi").selectExpr("container", "bitmap AS shared"))
+    popular_ids = F.broadcast(popular.select("container"))
+
+    fetched = skew_join(wanted.join(popular_ids, "container", "left_anti"), bitmaps, "container")
+    merged = fetched.groupBy(*_UNION, "is_excluded").agg(*exprs("bitmap_or_agg(bitmap) AS bitmap"))
+    # A popular bitmap is attached only after the sort, so its copies stream into the aggregate and are never stored.
+    parts = union_all([wanted.join(popular_ids, "container", "left_semi"), merged])
+    in_order = parts.repartition(*_UNION).sortWithinPartitions(*_UNION).join(F.broadcast(popular), "container", "left")
+    return _all_and_excluded(in_order, "bitmap_or_agg(coalesce(bitmap, shared))", "bits")
+
+
+def _merged_lists(wanted: DataFrame, lists: DataFrame) -> DataFrame:
+    """A union's distinct positions per block, as ``all_listed`` and ``excluded_listed``."""
+    fetched = skew_join(wanted, lists.select("container", "positions"), "container")
+    return _all_and_excluded(fetched.withColumn("position", F.explode("positions")), "collect_set(position)", "listed")
+
+
+def _all_and_excluded(parts: DataFrame, aggregate: str, name: str) -> DataFrame:
+    merged = f"{aggregate} AS all_{name}", f"{aggregate} FILTER (WHERE is_excluded) AS excluded_{name}"
+    return parts.groupBy(*_UNION).agg(*exprs(*merged))
+
+
+def _counted(bitmap: str, positions: str) -> str:
+    """SQL for the number of members in a bitmap or a list. Either may be null."""
+    byte = f"coalesce(int(conv(hex(substring({bitmap}, position DIV 8 + 1, 1)), 16, 10)), 0)"
+    only_listed = f"array_size(filter({positions}, position -> bit_get({byte}, position % 8) = 0))"
+    return f"(coalesce(bitmap_count({bitmap}), 0) + coalesce({only_listed}, 0))"

@@ -57,6 +57,19 @@ def bytes_read(spark):
         yield sizes
 
 
+def uncompressed_shuffle_bytes(collected) -> int:
+    """The size of the rows in all shuffles of a frame that has been collected."""
+    total, nodes = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def stored_bytes(folder: Path) -> int:
     return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
 

@@ -24,6 +24,7 @@ from tests.support import (
     run_sql,
     settings,
     shuffled_rows,
+    uncompressed_shuffle_bytes,
     write_raw,
 )
 
@@ -180,8 +181,9 @@ def test_a_narrow_search_reads_only_the_shards_of_its_frontier(spark):
     assert sum(search) < sum(one_scan) / 10
 
 
-@pytest.mark.parametrize("broadcast_bitmaps", [0, 3, 100])
-def test_union_sizes_equal_those_of_sets_across_blocks(spark, monkeypatch, broadcast_bitmaps):
+@pytest.mark.parametrize("broadcast_bitmaps, longest_list", [(0, 0), (3, 0), (100, 0), (3, 1), (3, 32)])
+def test_union_sizes_equal_those_of_sets_across_blocks(spark, monkeypatch, broadcast_bitmaps, longest_list):
+    monkeypatch.setattr(bitmaps, "_LONGEST_LIST", longest_list)
     monkeypatch.setattr(bitmaps, "_BROADCAST_BITMAPS", broadcast_bitmaps)
     rng, edges = random.Random(9), [1, 2, 32_767, 32_768, 32_769, 65_536, 65_537, 2**33 + 1, 2**40]
     sets = {f"s{n}": set(rng.sample(edges, n % 6)) for n in range(12)}
@@ -197,6 +199,30 @@ def test_union_sizes_equal_those_of_sets_across_blocks(spark, monkeypatch, broad
     assert by_key(found, "owner", "size") == expected
 
 
+def test_a_member_of_both_a_list_and_a_bitmap_counts_once(spark):
+    rng, bits = random.Random(10), [*range(1, 200), *range(32_700, 32_900)]
+    sets = {f"s{n}": set(rng.sample(bits, rng.choice([1, 5, 40, 200]))) for n in range(30)}
+    picks = {owner: rng.sample(sorted(sets), 6) for owner in range(100)}
+    choices = [(owner, name, name in names[4:]) for owner, names in picks.items() for name in names]
+    found = bitmaps.union_sizes(
+        frame(spark, "set string, bit long", [(name, bit) for name in sets for bit in sets[name]]),
+        frame(spark, "owner int, set string, is_excluded boolean", choices),
+    )
+    assert by_key(found, "owner", "size") == {
+        owner: len(set().union(*map(sets.get, names[:4])).difference(*map(sets.get, names[4:])))
+        for owner, names in picks.items()
+    }
+
+
+def test_neither_a_small_set_nor_a_copy_of_a_popular_one_is_shuffled_as_a_bitmap(spark):
+    owners = spark.range(20_000)
+    members = owners.selectExpr("explode(array(string(id DIV 2), concat('half', id % 2))) AS set", "id + 1 AS bit")
+    choices = members.selectExpr("bit AS owner", "set", "false AS is_excluded")
+    found = bitmaps.union_sizes(members, choices)
+    assert Counter(row.size for row in found.collect()) == {10_001: 20_000}
+    assert 0 < uncompressed_shuffle_bytes(found) < 20_000 * bitmaps.BITMAP_BITS / 8 / 10
+
+
 @pytest.mark.slow
 def test_degrees_of_wallets_that_each_use_twenty_of_forty_busy_ips(spark):
     """Two such wallets are neighbours unless one uses exactly the IPs that the other does not, as 1,000 couples do."""
