@@ -29,7 +29,7 @@ from ledgerrisk.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, most_rows_
 from ledgerrisk.operators.subsets import keep_rows
 from ledgerrisk.session import HUB_HANDOFFS
 from ledgerrisk.sources.scratch import stage, stage_counted, stage_measured
-from ledgerrisk.sources.shards import Slots, stage_keys
+from ledgerrisk.sources.shards import SLOTS, Slots, stage_keys
 
 CHAIN_COLUMNS = ("txid", "timestamp", "src_wallet", "dst_wallet", "amount_btc")
 
@@ -43,7 +43,8 @@ _ON_OFFER = "follows AND NOT from_hub"
 
 # A wallet is crowded once its pairs of runs are this many times a hub's hand-offs, and this many times its runs.
 _CROWDED_FACTOR = 8
-_TRACED_HOPS = 8
+# An update follows hand-offs back for this many hops, or until they have read this many times the history.
+_TRACED_HOPS, _TRACED_SCANS = 8, 2
 
 
 def peel_chain_depths(
@@ -82,24 +83,31 @@ def peel_chain_traces(payments: DataFrame, wallets: DataFrame, tolerance: float
 
 
 def payments_leading_to(
-    new: DataFrame, old: Callable[[str, Slots], DataFrame], old_depths: DataFrame, tolerance: float = PEEL_TOLERANCE
+    new: DataFrame,
+    old: Callable[[str, Slots], DataFrame],
+    old_depths: DataFrame,
+    tolerance: float = PEEL_TOLERANCE,
+    share_read: Callable[[Slots], float] = lambda slots: len(slots) / SLOTS,
 ) -> DataFrame:
     """The ``new`` payments, and every one of the earlier ones that a chain into them can use.
 
     ``old(end, slots)`` gives at least the earlier payments whose ``src_wallet`` or ``dst_wallet`` is in those slots.
     Hand-offs are followed back for a few hops. A payment further back starts a longer chain than that, which its
-    sender's row in ``old_depths`` shows.
+    sender's row in ``old_depths`` shows. ``share_read(slots)`` is the share of the history that a hop scans, so
+    that an update too wide to skip any shard turns to the depths early.
     """
     level, slots = stage_keys(new.select(*CHAIN_COLUMNS), "src_wallet")
     levels, condition = [level], _hands_off("timestamp", "amount_btc", "last_out", "least_out", tolerance)
-    while slots and len(levels) <= _TRACED_HOPS:
+    hops, scans = 0, 0.0
+    while slots and hops < _TRACED_HOPS and scans < _TRACED_SCANS:
+        hops, scans = hops + 1, scans + share_read(slots)
         onward = level.groupBy("src_wallet").agg(*exprs("max(timestamp)", "min(amount_btc)"))
         wanted, receipts = onward.toDF("dst_wallet", "last_out", "least_out"), old("dst_wallet", slots)
         usable = skew_join(receipts.select(*CHAIN_COLUMNS), wanted, "dst_wallet", "left_semi", condition=condition)
         level, slots = stage_keys(usable, "src_wallet")
         levels.append(level)
     if slots:
-        deep = old_depths.where(f"peel_chain_depth > {_TRACED_HOPS}").select("wallet").distinct()
+        deep = old_depths.where(f"peel_chain_depth > {hops}").select("wallet").distinct()
         deep, slots = stage_keys(deep, "wallet")
         levels.append(keep_rows(old("src_wallet", slots).select(*CHAIN_COLUMNS), src_wallet=deep))
     return stage(union_all(levels).distinct())

@@ -128,8 +128,12 @@ class StoredFeatures:
         return ip_reuse(stage(earlier.union(new.select(*earlier.columns))))
 
     def _chains_into(self, new: DataFrame, batch: int) -> DataFrame:
-        depths = self._table.appended(batch)
-        return payments_leading_to(new, lambda end, slots: self._payments[end].appended(batch, slots), depths)
+        return payments_leading_to(
+            new,
+            lambda end, slots: self._payments[end].appended(batch, slots),
+            self._table.appended(batch),
+            share_read=partial(self._payments["dst_wallet"].share_read, batch),
+        )
 
 
 def _changed_features(candidates: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.schemas import Columns, ddl
 from ledgerrisk.sources import files
 from ledgerrisk.sources.scratch import release, stage_counted
-from ledgerrisk.sources.shards import ShardedTable, Slots, write_sharded
+from ledgerrisk.sources.shards import ShardedTable, Slots, share_holding, write_sharded
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,10 @@ class BatchTable:
         )
         return latest.select("*", "latest.*").where("NOT _deleted").select(*self.columns)
 
+    def share_read(self, before: int | None, slots: Slots) -> float:
+        """About which share of the stored rows a read of ``slots`` scans. Runs no job."""
+        return share_holding(self.spark, self._folders(before), slots)
+
     def _write(self, kind: str, number: int, rows: DataFrame, row_count: int | None = None) -> None:
         if self.shard_by is None:
             rows.write.parquet(self._folder(kind, number), mode="overwrite")

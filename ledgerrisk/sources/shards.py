@@ -38,6 +38,12 @@ def write_sharded(rows: DataFrame, path: str, key: str, row_count: int) -> None:
     placed.hint("rebalance", "shard").write.partitionBy("shards", "shard").parquet(path, mode="overwrite")
 
 
+def share_holding(spark: SparkSession, paths: Sequence[str], slots: Slots) -> float:
+    """The share of the shards in written tables, and so roughly of their rows, that a lookup of ``slots`` reads."""
+    counts = [_written_shards(spark, path) for path in paths]
+    return sum(len({slot % shards for slot in slots}) for shards in counts) / max(sum(counts), 1)
+
+
 @dataclass(frozen=True)
 class ShardedTable:
     """A scan whose partition column ``shard`` has ``shards`` values."""
@@ -48,9 +54,8 @@ class ShardedTable:
     @classmethod
     def at(cls, spark: SparkSession, path: str, columns: Columns) -> "ShardedTable":
         """What ``write_sharded`` wrote. An empty table has no folders."""
-        [folder] = files.names(spark, files.child(path, "shards=*")) or ["shards=1"]
         scan = spark.read.schema(ddl(columns | {"shards": "int", "shard": "int"})).parquet(path)
-        return cls(scan.drop("shards"), int(folder.removeprefix("shards=")))
+        return cls(scan.drop("shards"), _written_shards(spark, path))
 
     @classmethod
     def staged(cls, rows: DataFrame, keys: Sequence[str], row_count: int) -> "ShardedTable":
@@ -75,5 +80,10 @@ class ShardedTable:
         return sorted({slot % self.shards for slot in slots})
 
 
+def _written_shards(spark: SparkSession, path: str) -> int:
+    [folder] = files.names(spark, files.child(path, "shards=*")) or ["shards=1"]
+    return int(folder.removeprefix("shards="))
+
+
 def _shard_count(wanted: float) -> int:
     return min(1 << max(math.ceil(wanted) - 1, 0).bit_length(), SLOTS)
