@@ -4,6 +4,8 @@ import math
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
+
 from ledgerrisk.schemas import FEATURES
 
 
@@ -108,3 +110,26 @@ def fund_exposure(payments) -> list[dict]:
         }
         for wallet, rows in receipts.items()
     ]
+
+
+def isolation_scores(points: np.ndarray, seed: int, trees: int = 200) -> np.ndarray:
+    """The anomaly score of each row, from a forest that is grown and walked in one recursion."""
+    generator, drawn = np.random.default_rng(seed), min(256, len(points))
+    lengths = np.zeros(len(points))
+
+    def usual_length(size):
+        return max(size - 1, 0) if size <= 2 else 2 * (np.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
+
+    def isolate(sample, rows, depth):
+        varying = np.flatnonzero(np.ptp(sample, axis=0))
+        if depth >= np.log2(drawn) or not len(varying):
+            lengths[rows] += depth + usual_length(len(sample))
+            return
+        feature = generator.choice(varying)
+        cut = generator.uniform(sample[:, feature].min(), sample[:, feature].max())
+        for side in (np.less_equal, np.greater):
+            isolate(sample[side(sample[:, feature], cut)], rows[side(points[rows, feature], cut)], depth + 1)
+
+    for _ in range(trees):
+        isolate(generator.choice(points, drawn, replace=False), np.arange(len(points)), 0)
+    return 2 ** (-lengths / trees / usual_length(drawn))
