@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerrisk.functions.sql import exprs, union_all
 from ledgerrisk.operators.graph import undirected_links, vertex_id, vertex_key, vertex_type
 from ledgerrisk.operators.labels import IS_ILLICIT
-from ledgerrisk.operators.skew import HotKeys, hot_keys, skew_join
+from ledgerrisk.operators.skew import HotKeys, hot_keys, most_rows_per_key, skew_join
 from ledgerrisk.session import concurrently
 from ledgerrisk.sources.scratch import stage, stage_counted, stage_measured, stage_outcome
 from ledgerrisk.sources.shards import ShardedTable, stage_keys
@@ -36,9 +36,10 @@ class Adjacency:
 
     @classmethod
     def of(cls, edges: DataFrame) -> "Adjacency":
-        links, count = stage_counted(undirected_links(edges))
-        ends = (partial(hot_keys, links, end, count) for end in ("wallet_id", "other_id"))
-        return cls(links, count, *concurrently(links.sparkSession, *ends))
+        most_links = {end: most_rows_per_key(end) for end in ("wallet_id", "other_id")}
+        links, measured = stage_measured(undirected_links(edges), link_count="count(*)", **most_links)
+        ends = (partial(hot_keys, links, end, measured[end]) for end in most_links)
+        return cls(links, measured["link_count"], *concurrently(links.sparkSession, *ends))
 
     def from_wallets(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Rows with a ``wallet_id``, once for each transaction and IP next to it.
@@ -71,6 +72,13 @@ class Adjacency:
         rows, slots = stage_keys(rows, *self._step_keys) if narrow else (rows, None)
         return self._neighbors.rows(slots).join(rows.hint("shuffle_hash"), self._step_keys).drop("slice")
 
+    def beside_links(self, rows: DataFrame) -> DataFrame:
+        """Partition rows as the links of their ``id`` are, so that grouping them and a ``step`` share one shuffle.
+
+        Where a vertex is busy they stay as they are, to be grouped before they move.
+        """
+        return rows if self.busy_vertices else rows.repartition(self._neighbors.shards, "id")
+
     @property
     def _step_keys(self) -> list[str]:
         return ["id", "slice"] if self.busy_vertices else ["id"]
@@ -193,7 +201,8 @@ def _grown(visits: DataFrame, graph: Adjacency, narrow: bool) -> DataFrame:
 
     movers = visits.where("moves").withColumn("trail", *exprs("slice(trail, 1, 0)"))
     crossed_before = visits.where("hops % 2 = 1").select(*_VISIT)
-    crossings = union_all([moved(movers.where("NOT held")), crossed_before]).groupBy(*exprs(_SORT_KEY, *_VISIT)).agg(
+    reached = union_all([moved(movers.where("NOT held")), crossed_before])
+    crossings = (reached if narrow else graph.beside_links(reached)).groupBy(*exprs(_SORT_KEY, *_VISIT)).agg(
         *exprs("min(hops) AS hops", "min(trail) AS trail", "count(hops) = count(*) AS is_new")
     )
     crossings = graph.busy_others.marked(crossings.where("is_new"), "id", "slices")

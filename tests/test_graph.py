@@ -142,6 +142,21 @@ def test_a_step_shuffles_only_the_frontier(spark, at_any_scale):
     assert max(sizes) < links.links.count() / 4
 
 
+def test_rows_beside_their_links_are_grouped_and_stepped_in_one_shuffle(spark):
+    links, visits = adjacency(spark), frame(spark, "lookup_id int, id string", [(1, "wallet::island")] * 2)
+
+    def shuffles(rows):
+        stepped = links.step(rows.groupBy("lookup_id", "id").count())
+        return stepped._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert (shuffles(visits), shuffles(links.beside_links(visits))) == (2, 1)
+
+
+def test_an_empty_ledger_links_no_wallets(spark):
+    lookups = frame(spark, RAW_TABLES["wallet_lookups"].columns, [(1, "a", "b"), (2, "a", "a")])
+    assert by_key(traversal.shortest_paths(lookups, adjacency(spark, [])), "lookup_id", "hops") == {1: None, 2: None}
+
+
 @pytest.mark.slow
 def test_a_chain_of_a_hundred_wallets_is_searched_with_a_constant_rim(spark, monkeypatch):
     chain = adjacency(spark, [payment(f"t{i}", i, f"w{i}", f"w{i + 1}") for i in range(99)])
