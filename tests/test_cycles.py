@@ -65,3 +65,12 @@ def test_structure_counts_distinct_values_and_names_every_txid(spark):
         ("é", 0, 0, 1, 1, 1, "", 3),
     ]
     assert transaction_structure(inputs.limit(0), outputs.limit(0), frame(spark, LINKS, [])).isEmpty()
+
+
+def test_long_paths_and_loops_are_solved_without_passing_labels_along_them(spark, monkeypatch):
+    monkeypatch.setattr(cycles, "_lowest_reaching", None)
+    ring = [(f"r{i}", f"r{(i + 1) % 300}") for i in range(300)]
+    path = [(f"p{i}", f"p{i + 1}") for i in range(300)]
+    links = [*ring, *path, ("r7", "p0"), ("p20", "p19"), ("p90", "p60"), *tangle(3, nodes=60, links=75)]
+    with settings(spark, {SINGLE_TASK_ROWS.key: 150}):
+        assert set(named_loops(stage(frame(spark, LINKS, links))).collect()) == mutually_reachable(links)
