@@ -7,7 +7,7 @@ from ledgerrisk.operators.structure import named_loops, transaction_structure
 from ledgerrisk.session import SINGLE_TASK_ROWS
 from ledgerrisk.sources.scratch import stage, stage_measured
 from tests import brute_force
-from tests.support import frame, settings
+from tests.support import frame, settings, stage_figures
 
 LINKS = "txid1 string, txid2 string"
 
@@ -74,3 +74,10 @@ def test_long_paths_and_loops_are_solved_without_passing_labels_along_them(spark
     links = [*ring, *path, ("r7", "p0"), ("p20", "p19"), ("p90", "p60"), *tangle(3, nodes=60, links=75)]
     with settings(spark, {SINGLE_TASK_ROWS.key: 150}):
         assert set(named_loops(stage(frame(spark, LINKS, links))).collect()) == mutually_reachable(links)
+
+
+def test_labels_do_not_pass_through_the_driver(spark):
+    star = stage(spark.range(1, 30_000).selectExpr("'centre' AS a", "md5(string(id)) AS b"))
+    with stage_figures(spark, "resultSize") as sizes:
+        cycles._lowest_reaching(star, 0)
+    assert max(sizes) < 200_000
