@@ -15,7 +15,7 @@ from ledgerrisk.operators.link_chains import link_chain_depths
 from ledgerrisk.operators.peel_chains import peel_chain_depths, peel_chain_traces
 from ledgerrisk.operators.skew import HotKeys
 from ledgerrisk.plans.analysis import Analysis
-from ledgerrisk.session import HUB_HANDOFFS
+from ledgerrisk.session import HUB_HANDOFFS, SINGLE_TASK_ROWS
 from ledgerrisk.sources.scratch import stage, stage_measured
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, frame, payment, payments_frame, random_payments, records, settings
@@ -134,6 +134,28 @@ def test_routes_that_cannot_come_back_are_merged_even_at_equal_times(spark):
     assert depths_of(spark, ladder) == {f"{a}{i}": 26 - i for i in range(26) for a in "xyz"}
 
 
+def test_a_large_ledger_of_short_chains_is_searched_without_finding_its_cyclic_groups(spark, monkeypatch):
+    monkeypatch.setattr(peel_chains, "strong_components", None)
+    ledger = separate_ledgers(20, payments=14, wallets=9, hours=2)
+    with settings(spark, {SINGLE_TASK_ROWS.key: 4}):
+        assert depths_of(spark, ledger) == brute_force.peel_depths(ledger)
+
+
+@pytest.mark.parametrize(("lanes", "hops"), [("xyz", 10), ("x", 150)], ids=["many routes", "many senders"])
+def test_cyclic_groups_are_found_after_all_once_the_runs_grow(spark, monkeypatch, lanes, hops):
+    searches, find = [], peel_chains.strong_components
+
+    def recording(links, count):
+        searches.append(count)
+        return find(links, 0)
+
+    monkeypatch.setattr(peel_chains, "strong_components", recording)
+    ladder = [payment(f"{a}{b}{i}", 0, f"{a}{i}", f"{b}{i + 1}") for i in range(hops) for a in lanes for b in lanes]
+    with settings(spark, {SINGLE_TASK_ROWS.key: 4}):
+        assert depths_of(spark, ladder) == {f"{a}{i}": hops - i for i in range(hops) for a in lanes}
+    assert len(searches) == 1
+
+
 def test_runs_that_pile_up_at_the_end_of_a_funnel_are_salted(spark, monkeypatch):
     senders = spark.range(200_000).selectExpr("0 AS second", "string(id) AS src_wallet", "concat('c', id % 100)")
     collectors = spark.range(100).selectExpr("1", "concat('c', id)", "'neck'")
