@@ -213,3 +213,22 @@ def test_separation_equals_comparing_every_pair(spark):
     outcomes = [(rng.randrange(2), score) for score in scores]
     expected = brute_force.roc_auc(*([score for target, score in outcomes if target == side] for side in (1, 0)))
     assert evaluation.separation(scored_frame(spark, outcomes), ["gbt_prob"]).first().roc_auc == pytest.approx(expected)
+
+
+def test_subtracted_histograms_save_work_and_give_the_same_trees(monkeypatch):
+    generator = np.random.default_rng(5)
+    values = np.floor(generator.lognormal(2, 1, (len(FEATURES), 5000)))
+    values[3] = -values[1]
+    targets, weights = (generator.random(5000) < values[1] / (values[1] + values[0])).astype(int), np.ones(5000)
+    counted, bincount = [], np.bincount
+
+    def counting(cells, *rest):
+        counted.append(len(cells))
+        return bincount(cells, *rest)
+
+    monkeypatch.setattr(np, "bincount", counting)
+    fitted, _ = boosting.boost(values, targets, weights, trees=10)
+    splits = [node for tree in fitted for node in tree if "feature" in node]
+    assert sum(counted) < 0.75 * 3 * len(FEATURES) * sum(node["cover"] for node in splits)
+    monkeypatch.setattr(boosting, "_ROUNDING", 1.0)
+    assert boosting.boost(values, targets, weights, trees=10)[0] == fitted
