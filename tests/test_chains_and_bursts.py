@@ -18,7 +18,17 @@ from ledgerrisk.plans.analysis import Analysis
 from ledgerrisk.session import HUB_HANDOFFS, SINGLE_TASK_ROWS
 from ledgerrisk.sources.scratch import stage, stage_measured
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, frame, payment, payments_frame, random_payments, records, settings
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    payment,
+    payments_frame,
+    random_payments,
+    records,
+    settings,
+    stage_figures,
+)
 
 
 def depths_of(spark, ledger, **options):
@@ -156,6 +166,31 @@ def test_cyclic_groups_are_found_after_all_once_the_runs_grow(spark, monkeypatch
     assert len(searches) == 1
 
 
+def lanes_of(spark, lanes, hops):
+    """Separate chains of equal payments, each of ``hops`` payments."""
+    return spark.range(lanes * hops).selectExpr(
+        "string(id) AS txid",
+        f"timestamp_seconds(id % {hops}) AS timestamp",
+        f"md5(concat(id DIV {hops}, '/', id % {hops})) AS src_wallet",
+        f"md5(concat(id DIV {hops}, '/', id % {hops} + 1)) AS dst_wallet",
+        "1D AS amount_btc",
+    )
+
+
+def test_the_passes_of_one_long_chain_do_not_read_the_short_chains_again(spark):
+    def rows_read(hops):
+        chain = payments_frame(spark, [payment(f"c{i}", i, f"c{i}", f"c{i + 1}") for i in range(hops)])
+        short = lanes_of(spark, 10_000, 2)
+        ledger = stage(short.union(chain.select(*short.columns)))
+        with settings(spark, {SINGLE_TASK_ROWS.key: 5_000}), stage_figures(spark, "inputRecords") as rows:
+            depths = peel_chain_depths(ledger)
+        expected = Counter({1: 10_000, 2: 10_000}) + Counter(range(1, hops + 1))
+        assert dict(depths.groupBy("peel_chain_depth").count().collect()) == expected
+        return sum(rows)
+
+    assert rows_read(60) - rows_read(4) < 10_000
+
+
 def test_runs_that_pile_up_at_the_end_of_a_funnel_are_salted(spark, monkeypatch):
     senders = spark.range(200_000).selectExpr("0 AS second", "string(id) AS src_wallet", "concat('c', id % 100)")
     collectors = spark.range(100).selectExpr("1", "concat('c', id)", "'neck'")
