@@ -191,6 +191,15 @@ def test_the_passes_of_one_long_chain_do_not_read_the_short_chains_again(spark):
     assert rows_read(60) - rows_read(4) < 10_000
 
 
+def test_the_tasks_of_a_large_pass_send_the_driver_no_wallets(spark):
+    ledger = stage(lanes_of(spark, 20_000, 3))
+    limits = {SINGLE_TASK_ROWS.key: 5_000, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, limits), stage_figures(spark, "resultSize") as sizes:
+        depths = peel_chain_depths(ledger)
+    assert dict(depths.groupBy("peel_chain_depth").count().collect()) == {1: 20_000, 2: 20_000, 3: 20_000}
+    assert max(sizes) < 300_000
+
+
 def test_runs_that_pile_up_at_the_end_of_a_funnel_are_salted(spark, monkeypatch):
     senders = spark.range(200_000).selectExpr("0 AS second", "string(id) AS src_wallet", "concat('c', id % 100)")
     collectors = spark.range(100).selectExpr("1", "concat('c', id)", "'neck'")
