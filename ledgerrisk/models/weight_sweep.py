@@ -1,13 +1,15 @@
 """The alert lists that other blend weights would give.
 
 Wallets are not ranked once per weighting. The leaders by each signal already fill every list, so the last
-score among them is a floor for the true list. One scan keeps the wallets that reach a weighting's floor, and
-each task cuts those to the length of the list before they are shuffled, however many wallets tie.
+score among them is a floor for the true list. One scan skips the wallets whose signals are all too low for any floor,
+and keeps of the others those that reach a weighting's floor. Each task cuts those to the length of the list before they
+are shuffled, however many wallets tie.
 """
 
 from collections.abc import Mapping, Sequence
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,8 +70,22 @@ def _each_weighting(floors: Mapping[Weighting, float]) -> str:
     return f"inline(array({', '.join(rows)})) AS ({', '.join(_SIGNALS)}, floor)"
 
 
+def _may_reach(floors: Mapping[Weighting, float]) -> str:
+    """A SQL condition that every wallet meets which reaches some floor.
+
+    Each signal's own floor is lowered by one margin, until no weighting of the four exceeds its floor. Weights are not
+    negative, so a wallet that is below all four stays below every floor.
+    """
+    weights, heights = np.array(list(floors)) / 10, np.array(list(floors.values()))
+    own = heights[weights.argmax(axis=0)]
+    bars = own - (weights @ own - heights).max() - _ROUNDING_SLACK
+    below = (f"{signal} < {double(bar)}" for signal, bar in zip(_SIGNALS.values(), bars))
+    return f"NOT ({' AND '.join(below)})" if np.isfinite(bars).all() else "true"
+
+
 def _alert_lists(wallets: DataFrame, floors: Mapping[Weighting, float], length: int) -> DataFrame:
     score = f"({' + '.join(f'{tenths} * {signal}' for tenths, signal in _SIGNALS.items())}) / 10 AS score"
-    contenders = wallets.selectExpr("*", _each_weighting(floors)).selectExpr("*", score).where("score >= floor")
+    weighted = wallets.where(_may_reach(floors)).selectExpr("*", _each_weighting(floors))
+    contenders = weighted.selectExpr("*", score).where("score >= floor")
     place = F.row_number().over(Window.partitionBy(*_SIGNALS).orderBy(*highest_first("score")))
     return contenders.select(*_SIGNALS, "wallet", "wallet_label", place.alias("place")).where(f"place <= {length}")
