@@ -12,7 +12,7 @@ from ledgerrisk.operators import audit, enrichment, ingest
 from ledgerrisk.plans import prepare
 from ledgerrisk.queries import features, ingest_sql
 from ledgerrisk.queries import ingest as queries
-from ledgerrisk.schemas import RAW_TABLES
+from ledgerrisk.schemas import PAYMENTS, RAW_TABLES
 from ledgerrisk.sources.ledger import Ledger, RawFolder
 from ledgerrisk.sources.outputs import OutputFolder
 from tests.support import (
@@ -121,6 +121,28 @@ def test_a_transaction_repeated_in_every_table_is_counted_without_being_multipli
     assert funnel == (2_200_000**3, 0, 0, 2_200_000**3 - 1, 1)
 
 
+def test_only_repeated_or_faulty_transactions_are_counted_in_decimals(spark, tmp_path):
+    tables = raw_tables([payment(txid, 0, "a", "b") for txid in ("plain", "twice", "negative", "unseen", "also plain")])
+    tables["txs_classes"].append(tables["txs_classes"][1] | {"ord": 99})
+    tables["txs_features"][2]["total_btc_transacted"] = -1.0
+    del tables["net_observations"][3]
+    raw = RawFolder(spark, write_raw(tmp_path, tables))
+    audited, funnel = audit.audited_transactions(*raw.ledger_and_observations())
+    assert funnel == audit.Funnel(joined_rows=6, incomplete_rows=1, invalid_rows=1, duplicate_rows=1, payments=3)
+    in_decimals = audited.where("coalesce(joined_rows, complete_rows, valid_rows) IS NOT NULL")
+    assert {row.txid for row in in_decimals.collect()} == {"twice", "negative", "unseen"}
+
+
+def test_stored_payments_keep_dictionaries_only_for_columns_with_few_values(spark, tmp_path):
+    payments = [payment(f"t{number}", 0, "a", "b") for number in range(200)]
+    stored = OutputFolder(spark, str(tmp_path)).write("payments", frame(spark, PAYMENTS, payments).coalesce(1))
+    [file] = (tmp_path / "payments").glob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    with_dictionary = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert with_dictionary == {"dst_port", "country", "asn", "tx_class"}
+    assert_same_rows(stored, payments)
+
+
 def test_nothing_is_overwritten_when_no_row_survives(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path / "out"))
     good, bad = payment("t", 0, "a", "b"), payment("t", 0, "a", "b", tx_class=4)
