Share one history between the cutoffs of risk_backtest

Symptom: risk_backtest started afresh at every cutoff: each feature scanned all payments, later ones included, and the same peel chains were searched again.
Evidence: On 0.01 GB it read 3,389,667 rows in 157 scans and 200 stages. On 0.10 GB it had read 18,888,571 rows, and scored no wallet yet, when it was stopped at 1,500 MB of Spark driver memory.
Fix: Stage the payments once by the period between cutoffs, so that a cutoff reads only its past. Search chains once and label each with the period of its last payment; each cutoff joins its depths from that, with no second staged copy of its features.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2321 -> 2415 s, shuffle 8.58 -> 7.76 GB, spill 0.00 -> 0.00 GB, read 13.96 -> 8.88 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8186 -> 6866 s, shuffle 56.36 -> 50.58 GB, spill 0.00 -> 0.00 GB, read 89.49 -> 55.74 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2432 -> 1860 s, shuffle 8.06 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 12.93 -> 8.08 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -38,11 +38,15 @@ def wallet_features(
     directory: DataFrame,
     peel_tolerance: float = PEEL_TOLERANCE,
     burst_seconds: int = BURST_WINDOW_SECONDS,
+    known_depths: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per wallet in ``payments``, which should be a stored table as it is read several times."""
+    """One row per wallet in ``payments``, which should be a stored table as it is read several times.
+
+    ``known_depths`` are its ``peel_chain_depths``, if the caller has found them already.
+    """
     aggregates, depths = concurrently(
         payments.sparkSession,
         lambda: stage(aggregate_features(payments, directory, burst_seconds)),
-        lambda: peel_chain_depths(payments, peel_tolerance),
+        lambda: peel_chain_depths(payments, peel_tolerance) if known_depths is None else known_depths,
     )
     return aggregates.join(depths.hint(shuffle_strategy(payments)), "wallet", "left").fillna(0).select(*FEATURE_TABLE)

@@ -62,18 +62,21 @@ _TRACED_HOPS, _TRACED_SCANS = 8, 2
 
 
 def peel_chain_depths(
-    payments: DataFrame, tolerance: float = PEEL_TOLERANCE, last_payment: str = "true"
+    payments: DataFrame, tolerance: float = PEEL_TOLERANCE, last_payment: str = "true", by_period: bool = False
 ) -> DataFrame:
     """The length of the longest chain from each sender; 0 if none of its payments has an amount.
 
     ``last_payment`` is a SQL condition on payments; only chains that end in such a payment count.
+    ``by_period`` gives a row per sender and value of the payments' column ``period``, for the chains that end in it.
     """
-    runs = _ChainSearch(payments, tolerance, last_payment).run().where("depth > 1").select("wallet", "depth")
+    period = ["period"] if by_period else []
+    runs = _ChainSearch(payments, tolerance, last_payment, by_period=by_period).run().where("depth > 1")
     # The scan for payments without an amount also gives the chains of one payment, so their runs are not read again.
     singles = payments.where(f"amount_btc IS NULL OR ({last_payment})").selectExpr(
-        "src_wallet AS wallet", "if(amount_btc IS NULL, 0L, 1L) AS depth"
+        "src_wallet AS wallet", *period, "if(amount_btc IS NULL, 0L, 1L) AS depth"
     )
-    return runs.union(singles).groupBy("wallet").agg(*exprs("max(depth) AS peel_chain_depth"))
+    chains = runs.select(*singles.columns).union(singles)
+    return chains.groupBy("wallet", *period).agg(*exprs("max(depth) AS peel_chain_depth"))
 
 
 def peel_chain_traces(payments: DataFrame, wallets: DataFrame, tolerance: float = PEEL_TOLERANCE) -> DataFrame:
@@ -133,7 +136,14 @@ def payments_leading_to(
 class _ChainSearch:
     """The three steps above over one stored table of payments, whose hot wallets are measured once."""
 
-    def __init__(self, payments: DataFrame, tolerance: float, last_payment: str = "true", with_parts: bool = False):
+    def __init__(
+        self,
+        payments: DataFrame,
+        tolerance: float,
+        last_payment: str = "true",
+        with_parts: bool = False,
+        by_period: bool = False,
+    ):
         self._tolerance = tolerance
         # Which of several longest chains is traced depends on the order of the runs, so traces keep to one plan.
         self._is_tracing = with_parts
@@ -143,6 +153,8 @@ class _ChainSearch:
             "unix_micros(timestamp) AS time",
             "amount_btc AS amount",
             f"{last_payment} AS may_end",
+            # A run is of its last payment's period. Runs of different periods neither merge nor beat one another.
+            *(["period"] if by_period else []),
             *(["struct(txid AS head, string(NULL) AS tail, 0L AS head_depth) AS parts"] if with_parts else []),
         )
         self._profiles, most = self._passing_wallets()
@@ -346,7 +358,7 @@ class _ChainSearch:
         made_of = "struct(id AS head, next_id AS tail, depth AS head_depth)"
         return joined.selectExpr(
             *_START,
-            *(f"next_{name} AS {name}" for name in (*_END[:-1], "may_end")),
+            *(f"next_{name} AS {name}" for name in (*_END[:-1], "may_end", *_present(runs, "period"))),
             f"if(next_receiver IS NULL, NULL, {last_senders}) AS last_senders",
             *(f"if(last_senders IS NULL, sort_array(concat({name}, next_{name})), {name}) AS {name}" for name in sets),
             *(f"{made_of} AS {name}" for name in _present(runs, "parts")),
@@ -376,7 +388,7 @@ def _single_runs(payments: DataFrame, src_group: str, dst_group: str) -> DataFra
         f"if(may_recur AND {src_group} IS NOT NULL, array(xxhash64(src_wallet)), {nobody}) AS senders",
         "may_end",
         "1L AS depth",
-        *_present(payments, "parts"),
+        *_present(payments, "period", "parts"),
     )
 
 
@@ -444,7 +456,8 @@ def _with_hubs(single_payments: DataFrame, hubs: DataFrame) -> DataFrame:
 
 def _merged(runs: DataFrame) -> DataFrame:
     evidence = (f"max(struct(depth, {name})).{name} AS {name}" for name in _present(runs, "parts"))
-    return runs.groupBy(*_START, *_END, "senders", "may_end").agg(*exprs("max(depth) AS depth", *evidence))
+    alike = runs.groupBy(*_START, *_END, "senders", "may_end", *_present(runs, "period"))
+    return alike.agg(*exprs("max(depth) AS depth", *evidence))
 
 
 def _closed(runs: DataFrame, which: str = "true") -> DataFrame:
@@ -455,10 +468,10 @@ def _closed(runs: DataFrame, which: str = "true") -> DataFrame:
 
 def _exits(hub_runs: DataFrame, busy_hubs: HotKeys) -> DataFrame:
     """A hot hub's runs are thinned slice by slice before the rest meet in one task."""
-    candidates = _closed(hub_runs.where("may_end"))
+    candidates, group = _closed(hub_runs.where("may_end")), ", ".join(_present(hub_runs, "wallet", "period"))
     if busy_hubs:
-        candidates = _unbeaten(busy_hubs.sliced(candidates, "wallet", "slice"), "wallet, slice").drop("slice")
-    return _unbeaten(candidates, "wallet")
+        candidates = _unbeaten(busy_hubs.sliced(candidates, "wallet", "slice"), f"{group}, slice").drop("slice")
+    return _unbeaten(candidates, group)
 
 
 def _unbeaten(runs: DataFrame, group: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 Features, clusters, labels and scaling see only the payments before the cutoff. The wallet directory has no dates and
 would give the future away, so labels are voted by those payments alone. The models are used as they were saved.
+
+The cutoffs divide the history into periods, and each reads only the periods before it. Peel chains are searched once
+for all of them: a chain runs forward in time, so it lies before a cutoff exactly if its last payment does.
 """
 
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +22,13 @@ from ledgerrisk.models.trees import Tree
 from ledgerrisk.operators import graph
 from ledgerrisk.operators.clusters import ip_clusters
 from ledgerrisk.operators.features import wallet_features
+from ledgerrisk.operators.peel_chains import peel_chain_depths
 from ledgerrisk.plans.refresh import paid_since
 from ledgerrisk.plans.stages import report
 from ledgerrisk.schemas import ILLICIT, SCORES
 from ledgerrisk.session import concurrently
 from ledgerrisk.sources.ledger import no_directory
-from ledgerrisk.sources.scratch import stage, stage_outcome
+from ledgerrisk.sources.scratch import release, stage_outcome, stage_partitions
 
 _CUTOFFS_AT_ONCE = 3
 
@@ -45,9 +50,13 @@ def backtest(
     if not dates:
         raise ConfigurationError("a backtest needs at least one cutoff")
     spark, tables = payments.sparkSession, []
-    replays = [partial(stage_outcome, spark, partial(_as_of, payments, classifier, forest, weights, d)) for d in dates]
+    history = _by_period(payments, dates)
+    depths = stage_outcome(spark, partial(peel_chain_depths, history, by_period=True))
+    as_of = partial(_as_of, payments, history, depths, classifier, forest, weights)
+    replays = [partial(stage_outcome, spark, partial(as_of, period, date)) for period, date in enumerate(dates)]
     for first in range(0, len(replays), _CUTOFFS_AT_ONCE):
         tables += concurrently(spark, *replays[first : first + _CUTOFFS_AT_ONCE])
+    release(history, depths)
     report("Backtest", hit_rates(union_all(tables), k).orderBy("cutoff"))
     return union_all(tables)
 
@@ -60,13 +69,29 @@ def hit_rates(replayed: DataFrame, k: int = TOP_K) -> DataFrame:
     return rates.selectExpr("*", "try_divide(top_share, overall_share) AS lift")
 
 
+def _by_period(payments: DataFrame, dates: list[datetime]) -> DataFrame:
+    """The payments before the last of the sorted ``dates``, staged by ``period``: the place of the first date after."""
+    between = (f"{paid_since(start)} AND NOT {paid_since(end)}" for start, end in pairwise(dates))
+    periods = f"NOT {paid_since(dates[0])}", *between
+    return stage_partitions([payments.drop("src_port", "dst_port").where(period) for period in periods], "period")
+
+
 def _as_of(
-    payments: DataFrame, classifier: list[Tree], forest: list[Tree], weights: BlendWeights, cutoff: datetime
+    payments: DataFrame,
+    history: DataFrame,
+    depths: DataFrame,
+    classifier: list[Tree],
+    forest: list[Tree],
+    weights: BlendWeights,
+    period: int,
+    cutoff: datetime,
 ) -> DataFrame:
-    spark, past = payments.sparkSession, payments.where(f"NOT {paid_since(cutoff)}")
+    spark, is_past = payments.sparkSession, f"period <= {period}"
+    past = history.where(is_past)
+    past_depths = depths.where(is_past).groupBy("wallet").agg(*exprs("max(peel_chain_depth) AS peel_chain_depth"))
     features, clusters = concurrently(
         spark,
-        lambda: stage(wallet_features(past, no_directory(spark))),
+        lambda: wallet_features(past, no_directory(spark), known_depths=past_depths),
         lambda: ip_clusters(graph.ip_uses(graph.edges(past))),
     )
     later = payments.where(paid_since(cutoff)).groupBy(*exprs("src_wallet AS wallet"))

@@ -90,6 +90,20 @@ def _stage_at(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     return staged
 
 
+def stage_partitions(frames: Sequence[DataFrame], column: str) -> DataFrame:
+    """Stage frames of one schema as one table, numbered from 0 in ``column``. A filter on it skips the others' files.
+
+    Each frame is written by itself, since ``partitionBy`` would have every task hold and sort its rows.
+    """
+    spark = frames[0].sparkSession
+    path = scratch_location(spark, "stage")
+    for number, frame in enumerate(frames):
+        _stage_at(frame, spark, files.child(path, f"{column}={number}"))
+    staged = spark.read.schema(f"{frames[0].schema.toDDL()}, {column} int").parquet(path)
+    _staged_paths[staged] = path
+    return staged
+
+
 def stage_bucketed(frame: DataFrame, keys: Sequence[str], size_bytes: int) -> DataFrame:
     """Stage a table of about ``size_bytes`` so that no later join on ``keys`` shuffles it."""
     tasks = frame.sparkSession.sparkContext.defaultParallelism

@@ -3,10 +3,29 @@ from datetime import timedelta
 import pytest
 
 from ledgerrisk.errors import ConfigurationError
+from ledgerrisk.models import blend
+from ledgerrisk.operators import graph
+from ledgerrisk.operators.clusters import ip_clusters
+from ledgerrisk.operators.features import wallet_features
+from ledgerrisk.operators.peel_chains import peel_chain_depths
 from ledgerrisk.plans.analysis import Analysis
 from ledgerrisk.plans.backtest import backtest, hit_rates
+from ledgerrisk.session import HOT_KEY_ROWS, HUB_HANDOFFS
+from ledgerrisk.sources.ledger import no_directory
 from ledgerrisk.sources.scratch import stage
-from tests.support import START, assert_same_rows, by_key, frame, payment, payments_frame, random_payments
+from tests import brute_force
+from tests.support import (
+    START,
+    assert_same_rows,
+    by_key,
+    frame,
+    payment,
+    payments_frame,
+    random_payments,
+    settings,
+    stage_figures,
+    unrelated_payments,
+)
 
 CUTOFF = START + timedelta(hours=100)
 PAST = random_payments(21, 60, wallets=40, ips=6, hours=100)
@@ -33,6 +52,39 @@ def test_later_payments_change_nothing_but_the_two_counts(spark, models):
     assert replayed.where("later_sends > 0").select("wallet", *counts).collect() == [("hub", 2, 1)]
 
 
+def test_each_cutoff_is_scored_as_if_only_its_past_existed(spark, models):
+    odd = [PAST[0], payment("no sender", 0, None, "hub"), payment("no ip", 0, "w1", "w2", src_ip=None, dst_ip=None)]
+    untimed = payment("no time", 0, "hub", "nobody else", timestamp=None)
+    cutoffs = [START + timedelta(hours=50), CUTOFF]
+    replayed = backtest(stage(payments_frame(spark, [*PAST, *odd, untimed])), *models, cutoffs)
+    for cutoff in cutoffs:
+        past = stage(payments_frame(spark, [row for row in PAST + odd if row["timestamp"] < cutoff]))
+        features, clusters = wallet_features(past, no_directory(spark)), ip_clusters(graph.ip_uses(graph.edges(past)))
+        alone = blend.ranked(blend.risk_scores(features, clusters, *models))
+        assert_same_rows(replayed.where(replayed.cutoff == cutoff).select(*alone.columns), alone)
+
+
+@pytest.mark.parametrize("limits", [{}, {HUB_HANDOFFS.key: 40, HOT_KEY_ROWS.key: 8}], ids=["no hub", "a hot hub"])
+def test_one_search_gives_the_depths_at_the_end_of_every_period(spark, limits):
+    payments = stage(payments_frame(spark, PAST).selectExpr("*", "day(timestamp) AS period"))
+    with settings(spark, limits):
+        depths = peel_chain_depths(payments, by_period=True).orderBy("peel_chain_depth").collect()
+    for day in range(1, 6):
+        longest = {wallet: depth for wallet, period, depth in depths if period <= day}
+        assert longest == brute_force.peel_depths([row for row in PAST if row["timestamp"].day <= day])
+
+
+def test_a_cutoff_reads_later_payments_only_to_set_them_apart_and_to_count_them(spark, models):
+    payments = stage(unrelated_payments(spark, 10_000))
+    with stage_figures(spark, "inputRecords") as rows:
+        replayed = backtest(payments, *models, [START + timedelta(seconds=10)])
+    assert replayed.count() == 20 and sum(rows) < 3 * 10_000
+
+
+def test_a_backtest_of_no_payments_has_no_rows(spark, models):
+    assert backtest(stage(payments_frame(spark, [])), *models, [CUTOFF]).isEmpty()
+
+
 def test_hit_rates_hold_the_top_against_all_wallets(spark):
     rows = [(1, rank, sends) for rank, sends in enumerate([3, 0, 0, 0, 0, 0, 0, 1], start=1)] + [(2, 1, 0)]
     rates = hit_rates(frame(spark, "cutoff int, risk_rank long, later_illicit_sends long", rows), k=2)
